@@ -175,3 +175,31 @@ def approx_percentiles(df: DataFrame, column: str, percents: Sequence[int],
     return (sketch.filter(F.col("_v").isNotNull())
             .select(F.inline(F.arrays_zip(labels.alias("percentil"), F.col("_v").alias(column))))
             .select(F.col("percentil").cast("int"), F.col(column).cast("double")))
+
+
+def headline(rows: DataFrame, measure: str, label: str, names: Sequence[str]) -> DataFrame:
+    """Total, row count, mean of ``measure`` and the ``label`` with the largest total.
+
+    One pass: rows are reduced per label first (partial aggregation absorbs a
+    dominant label), and the four figures come from that per-label table.  The
+    top label ignores null labels, breaks ties by the smaller label and is
+    'N/A' when there is none; the total is 0 and the mean null on no rows.
+    ``names`` gives the four output column names in that order.
+    """
+    per_label = rows.groupBy(label).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(cents(measure)).alias("_c"),
+        F.count(F.col(measure)).alias("_k"))
+    tag = F.col(label)
+    figures = per_label.agg(
+        F.coalesce(F.sum("_c"), F.lit(0)).alias("_c"),
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("_n"),
+        F.coalesce(F.sum("_k"), F.lit(0)).alias("_k"),
+        F.min_by(tag, F.when(tag.isNotNull(),
+                             F.struct(-F.coalesce(F.col("_c"), F.lit(0)), tag))).alias("_top"))
+    total, count, mean, top = names
+    return figures.select(
+        from_cents("_c").alias(total),
+        F.col("_n").cast("long").alias(count),
+        F.try_divide(from_cents("_c"), F.col("_k")).cast("double").alias(mean),
+        F.coalesce(F.col("_top"), F.lit("N/A")).alias(top))

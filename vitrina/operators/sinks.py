@@ -28,6 +28,9 @@ CSV_OPTIONS = {
     "emptyValue": '""',
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
+    # keep leading and trailing spaces of text exactly (the writer trims by default)
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 # Above this many rows a "single file" export is written as a folder of parts

@@ -8,7 +8,7 @@ their own names); the tests compare the two.
 
 from __future__ import annotations
 
-from vitrina.plans import sales
+from vitrina.plans import sales, star
 
 JOBS = {
     "sales_detail": sales.sales_detail,
@@ -24,6 +24,23 @@ JOBS = {
     "sales_by_card": sales.sales_by_card,
     "sales_product_month": sales.sales_product_month,
     "sales_kpis_per_sale": sales.sales_kpis_per_sale,
+    "star_detail": star.star_detail,
+    "star_page": star.star_page,
+    "star_filtered": star.star_filtered,
+    "star_options": star.star_options,
+    "star_kpis": star.star_kpis,
+    "star_by_timestamp": star.star_by_timestamp,
+    "star_by_month": star.star_by_month,
+    "star_top_products": star.star_top_products,
+    "star_by_brand": star.star_by_brand,
+    "star_by_category": star.star_by_category,
+    "star_top_clients": star.star_top_clients,
+    "star_by_gender": star.star_by_gender,
+    "star_top_cities": star.star_top_cities,
+    "star_by_branch": star.star_by_branch,
+    "star_by_payment": star.star_by_payment,
+    "star_payment_month": star.star_payment_month,
+    "export_csv": star.export_csv,
 }
 
 REFERENCE_SQL = {
@@ -39,4 +56,21 @@ REFERENCE_SQL = {
     "sales_by_card": sales.SALES_BY_CARD_SQL,
     "sales_product_month": sales.SALES_PRODUCT_MONTH_SQL,
     "sales_kpis_per_sale": sales.SALES_KPIS_PER_SALE_SQL,
+    "star_detail": star.STAR_DETAIL_SQL,
+    "star_page": star.STAR_PAGE_SQL,
+    "star_filtered": star.STAR_FILTERED_SQL,
+    "star_options": star.STAR_OPTIONS_SQL,
+    "star_kpis": star.STAR_KPIS_SQL,
+    "star_by_timestamp": star.STAR_BY_TIMESTAMP_SQL,
+    "star_by_month": star.STAR_BY_MONTH_SQL,
+    "star_top_products": star.STAR_TOP_PRODUCTS_SQL,
+    "star_by_brand": star.STAR_BY_BRAND_SQL,
+    "star_by_category": star.STAR_BY_CATEGORY_SQL,
+    "star_top_clients": star.STAR_TOP_CLIENTS_SQL,
+    "star_by_gender": star.STAR_BY_GENDER_SQL,
+    "star_top_cities": star.STAR_TOP_CITIES_SQL,
+    "star_by_branch": star.STAR_BY_BRANCH_SQL,
+    "star_by_payment": star.STAR_BY_PAYMENT_SQL,
+    "star_payment_month": star.STAR_PAYMENT_MONTH_SQL,
+    "export_csv": star.EXPORT_CSV_SQL,
 }

@@ -8,6 +8,8 @@ written there survives the loss of any executor, unlike cached blocks.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings the plans rely on at scale.  Adaptive execution re-plans joins from
@@ -46,12 +48,19 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder for snapshots and checkpoints.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    There is deliberately no fallback to a machine-local temporary folder: on a
-    cluster such a folder is invisible to other executors and lost with them.
+    On a cluster there is deliberately no fallback to a machine-local folder:
+    such a folder is invisible to other executors and lost with them.  Only a
+    local-mode session, whose executors all live in one process, gets a fresh
+    scratch folder when none is configured.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
+    if not folder and spark.sparkContext.master.startswith("local"):
+        # Local mode runs every executor in this one process, so a scratch
+        # folder of this machine is shared by all of them.
+        folder = tempfile.mkdtemp(prefix="vitrina-")
+        spark.conf.set("spark.checkpoint.dir", folder)
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: point it at a folder shared by all "
