@@ -59,7 +59,7 @@ def full_name(*parts: str | Column) -> Column:
 def lenient_number(c: str | Column) -> Column:
     """Text read as a plain decimal number, else 0 (never fails on bad text)."""
     text = col(c)
-    return (F.when(text.rlike(PLAIN_DECIMAL), F.try_cast(F.trim(text), "double"))
+    return (F.when(text.rlike(PLAIN_DECIMAL), F.trim(text).try_cast("double"))
             .otherwise(F.lit(0.0)))
 
 

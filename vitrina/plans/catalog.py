@@ -8,7 +8,7 @@ their own names); the tests compare the two.
 
 from __future__ import annotations
 
-from vitrina.plans import sales, star
+from vitrina.plans import client, sales, star
 
 JOBS = {
     "sales_detail": sales.sales_detail,
@@ -41,6 +41,25 @@ JOBS = {
     "star_by_payment": star.star_by_payment,
     "star_payment_month": star.star_payment_month,
     "export_csv": star.export_csv,
+    "client_detail": client.client_detail,
+    "client_detail_reduced": client.client_detail_reduced,
+    "client_page": client.client_page,
+    "client_filtered": client.client_filtered,
+    "client_bounds": client.client_bounds,
+    "client_options": client.client_options,
+    "client_kpis": client.client_kpis,
+    "client_kpis_reduced": client.client_kpis_reduced,
+    "client_count_approx": client.client_count_approx,
+    "client_by_city": client.client_by_city,
+    "client_by_city_approx": client.client_by_city_approx,
+    "client_by_level": client.client_by_level,
+    "client_by_gender": client.client_by_gender,
+    "client_registrations_month": client.client_registrations_month,
+    "client_top_by_purchases": client.client_top_by_purchases,
+    "client_best_buyers": client.client_best_buyers,
+    "client_points_ranking": client.client_points_ranking,
+    "client_city_summary": client.client_city_summary,
+    "client_directory": client.client_directory,
 }
 
 REFERENCE_SQL = {
@@ -73,4 +92,20 @@ REFERENCE_SQL = {
     "star_by_payment": star.STAR_BY_PAYMENT_SQL,
     "star_payment_month": star.STAR_PAYMENT_MONTH_SQL,
     "export_csv": star.EXPORT_CSV_SQL,
+    "client_detail": client.CLIENT_DETAIL_SQL,
+    "client_detail_reduced": client.CLIENT_DETAIL_REDUCED_SQL,
+    "client_page": client.CLIENT_PAGE_SQL,
+    "client_filtered": client.CLIENT_FILTERED_SQL,
+    "client_bounds": client.CLIENT_BOUNDS_SQL,
+    "client_options": client.CLIENT_OPTIONS_SQL,
+    "client_kpis": client.CLIENT_KPIS_SQL,
+    "client_kpis_reduced": client.CLIENT_KPIS_REDUCED_SQL,
+    "client_by_city": client.CLIENT_BY_CITY_SQL,
+    "client_by_level": client.CLIENT_BY_LEVEL_SQL,
+    "client_by_gender": client.CLIENT_BY_GENDER_SQL,
+    "client_registrations_month": client.CLIENT_REGISTRATIONS_MONTH_SQL,
+    "client_top_by_purchases": client.CLIENT_TOP_BY_PURCHASES_SQL,
+    "client_best_buyers": client.CLIENT_BEST_BUYERS_SQL,
+    "client_points_ranking": client.CLIENT_POINTS_RANKING_SQL,
+    "client_city_summary": client.CLIENT_CITY_SUMMARY_SQL,
 }
