@@ -77,7 +77,7 @@ def midnight(day: dt.date | str) -> Column:
 def iso_date(c: str | Column) -> Column:
     """A 'yyyy-MM-dd' text as a date; null for any other writing or an invalid day."""
     text = col(c)
-    return F.when(text.rlike(ISO_DATE), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def round_half_up_ratio(numerator: str | Column, denominator: str | Column,

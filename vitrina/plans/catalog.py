@@ -8,7 +8,7 @@ their own names); the tests compare the two.
 
 from __future__ import annotations
 
-from vitrina.plans import client, sales, star
+from vitrina.plans import client, employee, inventory, purchase, sales, star
 
 JOBS = {
     "sales_detail": sales.sales_detail,
@@ -60,6 +60,39 @@ JOBS = {
     "client_points_ranking": client.client_points_ranking,
     "client_city_summary": client.client_city_summary,
     "client_directory": client.client_directory,
+    "purchase_detail": purchase.purchase_detail,
+    "purchase_page": purchase.purchase_page,
+    "purchase_filtered": purchase.purchase_filtered,
+    "purchase_options": purchase.purchase_options,
+    "purchase_kpis": purchase.purchase_kpis,
+    "purchase_by_timestamp": purchase.purchase_by_timestamp,
+    "purchase_histogram": purchase.purchase_histogram,
+    "purchase_top_products": purchase.purchase_top_products,
+    "purchase_net_quantiles": purchase.purchase_net_quantiles,
+    "inventory_page": inventory.inventory_page,
+    "inv_options": inventory.inv_options,
+    "inv_kpis": inventory.inv_kpis,
+    "inv_low_stock": inventory.inv_low_stock,
+    "inv_stock_by_brand": inventory.inv_stock_by_brand,
+    "inv_status": inventory.inv_status,
+    "inv_price_by_category": inventory.inv_price_by_category,
+    "inv_by_provider": inventory.inv_by_provider,
+    "inv_timeline": inventory.inv_timeline,
+    "inv_search": inventory.inv_search,
+    "inv_scaled": inventory.inv_scaled,
+    "inv_top_stock": inventory.inv_top_stock,
+    "inv_top_value": inventory.inv_top_value,
+    "inv_top_count": inventory.inv_top_count,
+    "inv_movements": inventory.inv_movements,
+    "employee_page": employee.employee_page,
+    "emp_kpis": employee.emp_kpis,
+    "emp_by_branch": employee.emp_by_branch,
+    "emp_by_state": employee.emp_by_state,
+    "emp_durations": employee.emp_durations,
+    "emp_search": employee.emp_search,
+    "emp_top_branches": employee.emp_top_branches,
+    "emp_top_states": employee.emp_top_states,
+    "emp_top_shifts": employee.emp_top_shifts,
 }
 
 REFERENCE_SQL = {
@@ -108,4 +141,36 @@ REFERENCE_SQL = {
     "client_best_buyers": client.CLIENT_BEST_BUYERS_SQL,
     "client_points_ranking": client.CLIENT_POINTS_RANKING_SQL,
     "client_city_summary": client.CLIENT_CITY_SUMMARY_SQL,
+    "purchase_detail": purchase.PURCHASE_DETAIL_SQL,
+    "purchase_page": purchase.PURCHASE_PAGE_SQL,
+    "purchase_filtered": purchase.PURCHASE_FILTERED_SQL,
+    "purchase_options": purchase.PURCHASE_OPTIONS_SQL,
+    "purchase_kpis": purchase.PURCHASE_KPIS_SQL,
+    "purchase_by_timestamp": purchase.PURCHASE_BY_TIMESTAMP_SQL,
+    "purchase_histogram": purchase.PURCHASE_HISTOGRAM_SQL,
+    "purchase_top_products": purchase.PURCHASE_TOP_PRODUCTS_SQL,
+    "inventory_page": inventory.INVENTORY_PAGE_SQL,
+    "inv_options": inventory.INV_OPTIONS_SQL,
+    "inv_kpis": inventory.INV_KPIS_SQL,
+    "inv_low_stock": inventory.INV_LOW_STOCK_SQL,
+    "inv_stock_by_brand": inventory.INV_STOCK_BY_BRAND_SQL,
+    "inv_status": inventory.INV_STATUS_SQL,
+    "inv_price_by_category": inventory.INV_PRICE_BY_CATEGORY_SQL,
+    "inv_by_provider": inventory.INV_BY_PROVIDER_SQL,
+    "inv_timeline": inventory.INV_TIMELINE_SQL,
+    "inv_search": inventory.INV_SEARCH_SQL,
+    "inv_scaled": inventory.INV_SCALED_SQL,
+    "inv_top_stock": inventory.INV_TOP_STOCK_SQL,
+    "inv_top_value": inventory.INV_TOP_VALUE_SQL,
+    "inv_top_count": inventory.INV_TOP_COUNT_SQL,
+    "inv_movements": inventory.INV_MOVEMENTS_SQL,
+    "employee_page": employee.EMPLOYEE_PAGE_SQL,
+    "emp_kpis": employee.EMP_KPIS_SQL,
+    "emp_by_branch": employee.EMP_BY_BRANCH_SQL,
+    "emp_by_state": employee.EMP_BY_STATE_SQL,
+    "emp_durations": employee.EMP_DURATIONS_SQL,
+    "emp_search": employee.EMP_SEARCH_SQL,
+    "emp_top_branches": employee.EMP_TOP_BRANCHES_SQL,
+    "emp_top_states": employee.EMP_TOP_STATES_SQL,
+    "emp_top_shifts": employee.EMP_TOP_SHIFTS_SQL,
 }
