@@ -8,7 +8,7 @@ their own names); the tests compare the two.
 
 from __future__ import annotations
 
-from vitrina.plans import client, employee, inventory, purchase, sales, star
+from vitrina.plans import app, client, employee, inventory, purchase, sales, star
 
 JOBS = {
     "sales_detail": sales.sales_detail,
@@ -93,6 +93,7 @@ JOBS = {
     "emp_top_branches": employee.emp_top_branches,
     "emp_top_states": employee.emp_top_states,
     "emp_top_shifts": employee.emp_top_shifts,
+    "shop_app": app.shop_app,
 }
 
 REFERENCE_SQL = {
@@ -173,4 +174,5 @@ REFERENCE_SQL = {
     "emp_top_branches": employee.EMP_TOP_BRANCHES_SQL,
     "emp_top_states": employee.EMP_TOP_STATES_SQL,
     "emp_top_shifts": employee.EMP_TOP_SHIFTS_SQL,
+    "shop_app": app.SHOP_APP_SQL,
 }
