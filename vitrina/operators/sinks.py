@@ -12,7 +12,8 @@ import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from vitrina.functions.columns import checksum
 from vitrina.sources.snapshot import delete_path
@@ -25,7 +26,6 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
     # keep leading and trailing spaces of text exactly (the writer trims by default)
@@ -43,10 +43,23 @@ def write_csv(df: DataFrame, folder: str) -> None:
     df.write.options(**CSV_OPTIONS).mode("errorifexists").csv(folder)
 
 
+# Read-side stand-in for a quoted empty field, so it is not taken for a null
+# (both would otherwise read as the empty null marker); turned back into ''.
+_EMPTY_MARK = "\u0000"
+
+
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read a folder written by :func:`write_csv` with a known schema."""
-    return (spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
-            .option("mode", "FAILFAST").schema(schema).csv(folder))
+    """Read a folder written by :func:`write_csv` with a known schema.
+
+    An unquoted empty field is a null and a quoted one ("") an empty string.
+    """
+    raw = (spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
+           .option("emptyValue", _EMPTY_MARK).option("mode", "FAILFAST")
+           .schema(schema).csv(folder))
+    return raw.select(*[
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, StringType) else F.col(f.name)
+        for f in schema.fields])
 
 
 def same_rows(left: DataFrame, right: DataFrame) -> bool:
