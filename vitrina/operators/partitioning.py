@@ -1,0 +1,22 @@
+"""Partitioning of fact reads.
+
+A fact table stored as a few large Parquet row groups is read by as many
+tasks as it has row groups; on a small extract that can be a single task
+running every join of a page.  ``spread`` hash-partitions such a read on the
+key of its next shuffle join, so the joins run on every core and the
+partitioning is reused by that join.  On a large extract, whose scan already
+yields at least as many splits as the shuffle parallelism, it changes
+nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` when its scan has fewer splits than shuffle partitions."""
+    target = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys)

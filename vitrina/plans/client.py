@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from vitrina.functions.columns import cents, from_cents, full_name, lenient_number, month_label
 from vitrina.operators.filters import Empty, instant_range, member
+from vitrina.operators.partitioning import spread
 from vitrina.operators.measures import distinct_by, options, top_k, with_share
 from vitrina.operators.sinks import CSV_OPTIONS, dated_name, write_single_csv
 from vitrina.plans.common import Page, day_bounds, empty_like, instant_bounds
@@ -93,7 +94,7 @@ def client_frame(tables: ShopTables) -> DataFrame:
         "id_cliente_registrado", F.col("estado").alias("estado_membresia"))
     per_client = (clients.join(phones, "id_cliente", "left")
                   .join(memberships, "id_cliente_registrado", "left"))
-    sales = tables.venta.filter(F.col("id_cliente").isNotNull()).select(
+    sales = spread(tables.venta, "id_venta").filter(F.col("id_cliente").isNotNull()).select(
         "id_venta", "id_cliente", F.col("monto_total").alias("monto_venta"),
         "descuento_aplicado")
     products = tables.producto.select("id_venta",
@@ -127,7 +128,7 @@ def reduced_frame(tables: ShopTables) -> DataFrame:
     memberships = tables.historial_membresia.select(
         "id_cliente_registrado", F.col("estado").alias("estado_membresia"))
     per_client = clients.join(memberships, "id_cliente_registrado", "left")
-    sales = tables.venta.filter(F.col("id_cliente").isNotNull()).select(
+    sales = spread(tables.venta, "id_cliente").filter(F.col("id_cliente").isNotNull()).select(
         "id_cliente", F.col("monto_total").alias("monto_venta"), "descuento_aplicado",
         "fecha_venta")
     frame = _with_sales(per_client, sales)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from vitrina.functions.columns import full_name, month_label
 from vitrina.operators.filters import Empty, day_range, member
+from vitrina.operators.partitioning import spread
 from vitrina.operators.measures import (approx_percentiles, headline, histogram, money_by,
                                         options, top_k)
 from vitrina.operators.sinks import write_csv
@@ -56,7 +57,7 @@ def purchase_frame(tables: ShopTables) -> DataFrame:
     Client and article lookups run at purchase grain; the branch list is
     exploded last and the (small) branch table looked up after it.
     """
-    purchases = tables.compra.select(
+    purchases = spread(tables.compra, "id_producto").select(
         "id_compra", "fecha_compra", "monto",
         F.coalesce(F.col("descuento"), F.lit(0.0)).alias("descuento"),
         F.col("id_producto").alias("_articulo"), F.col("id_cliente").alias("_cliente"),

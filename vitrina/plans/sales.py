@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from vitrina.functions.columns import cents, from_cents, month_label, round_half_up_ratio
 from vitrina.operators.filters import Empty, instant_range, member, member_or_null
+from vitrina.operators.partitioning import spread
 from vitrina.operators.measures import money_by, options, top_k, with_share
 from vitrina.plans.common import Page, day_bounds, empty_like, instant_bounds
 from vitrina.sources.snapshot import SNAPSHOTS, SnapshotStore
@@ -53,7 +54,7 @@ def sales_frame(tables: ShopTables) -> DataFrame:
     The 1:1 payment lookup runs at sale grain first; the 1:N invoice-line
     join comes last so the fanned-out rows are never shuffled again.
     """
-    sales = tables.venta.select("id_venta", "fecha_venta", "monto_total",
+    sales = spread(tables.venta, "id_factura").select("id_venta", "fecha_venta", "monto_total",
                                 "descuento_aplicado", "id_pago", "id_factura")
     payments = tables.pago.select("id_pago", "id_qr", "id_efectivo", "id_tarjeta",
                                   "tipo_tarjeta")

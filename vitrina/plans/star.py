@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from vitrina.functions.columns import full_name, month_label
 from vitrina.operators.filters import Empty, day_range, member
+from vitrina.operators.partitioning import spread
 from vitrina.operators.measures import headline, money_by, options, top_k, with_share
 from vitrina.operators.sinks import export_csv as write_and_check_csv
 from vitrina.plans.common import Page, day_bounds, empty_like
@@ -67,7 +68,7 @@ def star_frame(tables: ShopTables) -> DataFrame:
     sales side is always the preserved (left) side, which lets adaptive
     execution split a hot client or employee partition.
     """
-    sales = tables.venta.filter(F.col("fecha_venta").isNotNull()).select(
+    sales = spread(tables.venta, "id_venta").filter(F.col("fecha_venta").isNotNull()).select(
         "id_venta", "fecha_venta", "monto_total", "impuesto",
         F.coalesce(F.col("descuento_aplicado"), F.lit(0.0)).alias("descuento_aplicado"),
         "precio_momento", F.col("id_cliente").alias("_cliente"),
