@@ -2,11 +2,11 @@
 
 A fact table stored as a few large Parquet row groups is read by as many
 tasks as it has row groups; on a small extract that can be a single task
-running every join of a page.  ``spread`` hash-partitions such a read on the
-key of its next shuffle join, so the joins run on every core and the
-partitioning is reused by that join.  On a large extract, whose scan already
-yields at least as many splits as the shuffle parallelism, it changes
-nothing.
+running every join of a page.  ``spread`` hash-partitions such a read on its
+row key (unique, so the partitions come out even; a join key such as the
+client id would gather a hot client into one partition), so the joins run on
+every core.  On a large extract, whose scan already yields at least as many
+splits as the shuffle parallelism, it changes nothing.
 """
 
 from __future__ import annotations

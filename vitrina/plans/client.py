@@ -128,7 +128,7 @@ def reduced_frame(tables: ShopTables) -> DataFrame:
     memberships = tables.historial_membresia.select(
         "id_cliente_registrado", F.col("estado").alias("estado_membresia"))
     per_client = clients.join(memberships, "id_cliente_registrado", "left")
-    sales = spread(tables.venta, "id_cliente").filter(F.col("id_cliente").isNotNull()).select(
+    sales = spread(tables.venta, "id_venta").filter(F.col("id_cliente").isNotNull()).select(
         "id_cliente", F.col("monto_total").alias("monto_venta"), "descuento_aplicado",
         "fecha_venta")
     frame = _with_sales(per_client, sales)
@@ -146,7 +146,8 @@ def detail_snapshot(spark: SparkSession, folder: str,
                     store: SnapshotStore = SNAPSHOTS) -> DataFrame:
     """The full client frame written once as a table and reused by the page results."""
     return store.frame(spark, "client_detail", folder,
-                       lambda: client_frame(ShopTables(spark, folder)))
+                       lambda: client_frame(ShopTables(spark, folder)),
+                       cluster_by="fecha_registro")
 
 
 def reduced_snapshot(spark: SparkSession, folder: str,

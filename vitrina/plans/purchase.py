@@ -57,7 +57,7 @@ def purchase_frame(tables: ShopTables) -> DataFrame:
     Client and article lookups run at purchase grain; the branch list is
     exploded last and the (small) branch table looked up after it.
     """
-    purchases = spread(tables.compra, "id_producto").select(
+    purchases = spread(tables.compra, "id_compra").select(
         "id_compra", "fecha_compra", "monto",
         F.coalesce(F.col("descuento"), F.lit(0.0)).alias("descuento"),
         F.col("id_producto").alias("_articulo"), F.col("id_cliente").alias("_cliente"),
@@ -94,7 +94,8 @@ def detail_snapshot(spark: SparkSession, folder: str,
                     store: SnapshotStore = SNAPSHOTS) -> DataFrame:
     """The purchase frame written once as a table and reused by the page results."""
     return store.frame(spark, "purchase_detail", folder,
-                       lambda: purchase_frame(ShopTables(spark, folder)))
+                       lambda: purchase_frame(ShopTables(spark, folder)),
+                       cluster_by="fecha_compra")
 
 
 def filter_rows(detail: DataFrame, first: dt.date | None, last: dt.date | None = None,

@@ -54,7 +54,7 @@ def sales_frame(tables: ShopTables) -> DataFrame:
     The 1:1 payment lookup runs at sale grain first; the 1:N invoice-line
     join comes last so the fanned-out rows are never shuffled again.
     """
-    sales = spread(tables.venta, "id_factura").select("id_venta", "fecha_venta", "monto_total",
+    sales = spread(tables.venta, "id_venta").select("id_venta", "fecha_venta", "monto_total",
                                 "descuento_aplicado", "id_pago", "id_factura")
     payments = tables.pago.select("id_pago", "id_qr", "id_efectivo", "id_tarjeta",
                                   "tipo_tarjeta")
@@ -78,7 +78,8 @@ def detail_snapshot(spark: SparkSession, folder: str,
                     store: SnapshotStore = SNAPSHOTS) -> DataFrame:
     """The sales frame written once as a table and reused by the page results."""
     return store.frame(spark, "sales_detail", folder,
-                       lambda: sales_frame(ShopTables(spark, folder)))
+                       lambda: sales_frame(ShopTables(spark, folder)),
+                       cluster_by="fecha_venta")
 
 
 def filter_rows(detail: DataFrame, first: dt.date | None, last: dt.date | None,

@@ -124,7 +124,8 @@ def detail_snapshot(spark: SparkSession, folder: str,
                     store: SnapshotStore = SNAPSHOTS) -> DataFrame:
     """The wide frame written once as a table and reused by the page results."""
     return store.frame(spark, "star_detail", folder,
-                       lambda: star_frame(ShopTables(spark, folder)))
+                       lambda: star_frame(ShopTables(spark, folder)),
+                       cluster_by="fecha_venta")
 
 
 def filter_rows(detail: DataFrame, first: dt.date | None, last: dt.date | None = None,

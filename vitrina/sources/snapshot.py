@@ -50,8 +50,13 @@ class SnapshotStore:
         self._lock = threading.Lock()
 
     def frame(self, spark: SparkSession, name: str, key: Hashable,
-              build: Callable[[], DataFrame]) -> DataFrame:
-        """The snapshot for ``key``, building and writing it when missing or expired."""
+              build: Callable[[], DataFrame], cluster_by: str | None = None) -> DataFrame:
+        """The snapshot for ``key``, building and writing it when missing or expired.
+
+        ``cluster_by`` sorts the rows of every written file by that column, so
+        each Parquet row group covers a narrow range of it and a range filter
+        on it skips row groups by their statistics (a local sort, no shuffle).
+        """
         full_key = (spark.sparkContext.applicationId, name, key)
         with self._lock:
             entry = self._entries.get(full_key)
@@ -59,7 +64,10 @@ class SnapshotStore:
             if entry is not None and now - entry.created < self.ttl_seconds:
                 return spark.read.parquet(entry.path)
             path = f"{shared_folder(spark)}/vitrina-snapshots/{name}-{uuid.uuid4().hex}"
-            build().write.parquet(path)
+            frame = build()
+            if cluster_by:
+                frame = frame.sortWithinPartitions(cluster_by)
+            frame.write.parquet(path)
             self._entries[full_key] = _Entry(path, now)
         if entry is not None:
             delete_path(spark, entry.path)
