@@ -91,3 +91,16 @@ def test_staff_defaults_drop_unknown_labels(spark):
         "nombre_estado string")
     assert sorted(r[0] for r in employee.filter_rows(rows).select("id_empleado").collect()) == [1, 5]
     assert employee.filter_rows(rows, branches=[]).count() == 0
+
+
+def test_timeline_reports_rejected_rows(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    page = inventory.page(spark, folder)
+    reported = page.result("inv_timeline_rejects").first()["sin_fecha_valida"]
+    counted = duck(folder).sql(
+        "SELECT count(*) FROM inventario WHERE fecha_ingreso IS NULL OR NOT "
+        "regexp_full_match(fecha_ingreso, '[0-9]{4}-[0-9]{2}-[0-9]{2}') OR "
+        "try_strptime(fecha_ingreso, '%Y-%m-%d') IS NULL").fetchall()[0][0]
+    assert reported == counted
+    timeline_total = sum(r["productos"] for r in page.result("inv_timeline").collect())
+    assert timeline_total + reported == page.rows.count()

@@ -36,7 +36,7 @@ from vitrina.functions.columns import cents, from_cents, full_name, lenient_numb
 from vitrina.operators.filters import Empty, instant_range, member
 from vitrina.operators.partitioning import spread
 from vitrina.operators.measures import distinct_by, options, top_k, with_share
-from vitrina.operators.sinks import CSV_OPTIONS, dated_name, write_single_csv
+from vitrina.operators.sinks import dated_name, read_csv, write_single_csv
 from vitrina.plans.common import Page, day_bounds, empty_like, instant_bounds
 from vitrina.session import shared_folder
 from vitrina.sources.snapshot import SNAPSHOTS, SnapshotStore
@@ -99,7 +99,7 @@ def client_frame(tables: ShopTables) -> DataFrame:
         "descuento_aplicado")
     products = tables.producto.select("id_venta",
                                       F.col("descripcion").alias("producto_descripcion"))
-    items = sales.join(products, "id_venta", "left").drop("id_venta")
+    items = sales.join(products.hint("merge"), "id_venta", "left").drop("id_venta")
     frame = _with_sales(per_client, items)
     return frame.select(
         "id_cliente", "nombre_completo",
@@ -417,9 +417,7 @@ def client_directory(spark: SparkSession, folder: str, out: str | None = None) -
     target = out or f"{shared_folder(spark)}/exports/clientes-{uuid.uuid4().hex}"
     rows = page(spark, folder).rows
     path = write_directory(rows, target)
-    schema = directory(rows).schema
-    return (spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema)
-            .csv(path))
+    return read_csv(spark, path, directory(rows).schema)
 
 
 # ------------------------------------------------------ reference SQL (DuckDB)

@@ -12,7 +12,6 @@ failing the page.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,8 +25,6 @@ from vitrina.plans.common import Page
 from vitrina.sources.snapshot import SNAPSHOTS, SnapshotStore
 from vitrina.sources.tables import ShopTables
 
-log = logging.getLogger(__name__)
-
 COLUMNS = ["id", "nombre", "marca", "categoria", "precio", "stock_actual", "stock_minimo",
            "stock_maximo", "estado", "proveedor", "fecha_ingreso", "ultima_venta"]
 
@@ -110,10 +107,12 @@ def timeline_and_rejects(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def timeline(rows: DataFrame) -> DataFrame:
-    monthly, rejects = timeline_and_rejects(rows)
-    if log.isEnabledFor(logging.INFO):
-        log.info("inventory timeline: %d rows without a valid entry date", rejects.count())
-    return monthly
+    return timeline_and_rejects(rows)[0]
+
+
+def timeline_rejects(rows: DataFrame) -> DataFrame:
+    """One row: how many products were left out of the timeline for their entry date."""
+    return timeline_and_rejects(rows)[1].agg(F.count(F.lit(1)).alias("sin_fecha_valida"))
 
 
 def search(rows: DataFrame, term: str | None = "", sort_by: str = "id",
@@ -180,6 +179,7 @@ RESULTS = {
     "inv_price_by_category": price_by_category,
     "inv_by_provider": by_provider,
     "inv_timeline": timeline,
+    "inv_timeline_rejects": timeline_rejects,
     "inv_search": search,
     "inv_scaled": scaled,
     "inv_top_stock": top_stock,

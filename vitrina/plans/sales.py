@@ -52,7 +52,9 @@ def sales_frame(tables: ShopTables) -> DataFrame:
     """The lazy sales frame (see the module docstring for the grain).
 
     The 1:1 payment lookup runs at sale grain first; the 1:N invoice-line
-    join comes last so the fanned-out rows are never shuffled again.
+    join comes last so the fanned-out rows are never shuffled again.  Invoice
+    lines are the largest table, so that join is a sort-merge join, never a
+    broadcast.
     """
     sales = spread(tables.venta, "id_venta").select("id_venta", "fecha_venta", "monto_total",
                                 "descuento_aplicado", "id_pago", "id_factura")
@@ -62,7 +64,7 @@ def sales_frame(tables: ShopTables) -> DataFrame:
         "id_factura", F.col("descripcion_producto").alias("nombre_producto"),
         "cantidad", F.col("monto_total").alias("subtotal"))
     paid = sales.join(payments, "id_pago", "left")
-    return paid.join(lines, "id_factura", "left").select(
+    return paid.join(lines.hint("merge"), "id_factura", "left").select(
         "id_venta", "fecha_venta",
         month_label("fecha_venta").alias("mes"),
         "monto_total", "descuento_aplicado",

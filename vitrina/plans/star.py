@@ -66,7 +66,8 @@ def star_frame(tables: ShopTables) -> DataFrame:
     Lookups (client, employee with branch, payment) run at sale grain; the
     1:N product join comes last, so the fan-out is never shuffled again.  The
     sales side is always the preserved (left) side, which lets adaptive
-    execution split a hot client or employee partition.
+    execution split a hot client or employee partition.  Products sold grow
+    with the sales, so that join is a sort-merge join, never a broadcast.
     """
     sales = spread(tables.venta, "id_venta").filter(F.col("fecha_venta").isNotNull()).select(
         "id_venta", "fecha_venta", "monto_total", "impuesto",
@@ -97,7 +98,7 @@ def star_frame(tables: ShopTables) -> DataFrame:
             .join(clients, F.col("_cliente") == F.col("id_cliente"), "left")
             .join(staff, F.col("_empleado") == F.col("id_empleado"), "left")
             .join(payments, F.col("_pago") == F.col("id_pago"), "left")
-            .join(products, F.col("id_venta") == F.col("_venta"), "left"))
+            .join(products.hint("merge"), F.col("id_venta") == F.col("_venta"), "left"))
     ts = F.col("fecha_venta")
     return wide.select(
         "id_venta", "fecha_venta", "monto_total", "impuesto", "descuento_aplicado",
