@@ -46,6 +46,17 @@ def money_mean(c: str | Column) -> Column:
     return F.try_divide(from_cents(F.sum(cents(c))), F.count(col(c))).cast("double")
 
 
+def exact_mean(c: str | Column, scale: int = 6) -> Column:
+    """Mean of non-null decimal values: an exact decimal sum, then one division.
+
+    Independent of row order and partitioning (a double average is not).
+    Null when there is no value.
+    """
+    value = col(c)
+    total = F.sum(value.cast(f"decimal(38,{scale})")).cast("double")
+    return F.try_divide(total, F.count(value)).cast("double")
+
+
 def full_name(*parts: str | Column) -> Column:
     """Parts joined by single spaces; null when any part is null."""
     pieces: list[Column] = []

@@ -69,9 +69,17 @@ def ranked_top(df: DataFrame, k: int, measure: str, key: str,
     return top.select(F.row_number().over(order).cast("int").alias(rank), key, measure)
 
 
-def with_share(grouped: DataFrame, measure: str, share: str = "share") -> DataFrame:
-    """Add measure / total over all groups; null when the total is 0."""
-    total = grouped.agg(F.sum(F.col(measure).cast("double")).alias("_total"))
+def with_share(grouped: DataFrame, measure: str, share: str = "share",
+               money: bool = False) -> DataFrame:
+    """Add measure / total over all groups; null when the total is 0.
+
+    With ``money`` the measure holds two-decimal amounts and the total is
+    added in exact cents, so the shares do not depend on summation order.
+    """
+    if money:
+        total = grouped.agg(from_cents(F.sum(cents(measure))).alias("_total"))
+    else:
+        total = grouped.agg(F.sum(F.col(measure).cast("double")).alias("_total"))
     return (grouped.crossJoin(F.broadcast(total))
             .withColumn(share, F.when(F.col("_total") != 0,
                                       F.col(measure).cast("double") / F.col("_total")))

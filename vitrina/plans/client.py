@@ -32,7 +32,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.functions.columns import cents, from_cents, full_name, lenient_number, month_label
+from vitrina.functions.columns import (cents, exact_mean, from_cents, full_name, lenient_number,
+                                       month_label)
 from vitrina.operators.filters import Empty, instant_range, member
 from vitrina.operators.partitioning import spread
 from vitrina.operators.measures import distinct_by, options, top_k, with_share
@@ -186,7 +187,7 @@ def kpis(rows: DataFrame) -> DataFrame:
     return per_client.agg(
         F.count(F.lit(1)).alias("total_clientes"),
         F.coalesce(F.sum("_active"), F.lit(0)).cast("long").alias("membresias_activas"),
-        F.avg("_points").alias("promedio_puntos"),
+        exact_mean("_points").alias("promedio_puntos"),
         from_cents(F.coalesce(F.sum("_c"), F.lit(0))).alias("total_ventas"))
 
 
@@ -244,7 +245,7 @@ def city_summary(rows: DataFrame, k: int = 15) -> DataFrame:
     grouped = rows.filter(F.col("ciudad").isNotNull()).groupBy("ciudad").agg(
         F.count_distinct("id_cliente").alias("total_clientes"),
         from_cents(F.coalesce(F.sum(cents("monto_venta")), F.lit(0))).alias("ventas_totales"),
-        F.avg("puntos_acumulados").alias("puntos_promedio"))
+        exact_mean("puntos_acumulados").alias("puntos_promedio"))
     return top_k(grouped, k, "total_clientes", "ciudad")
 
 
@@ -496,7 +497,8 @@ _KPIS_SQL = """
   FROM page GROUP BY id_cliente
 )
 SELECT count(*) AS total_clientes, CAST(coalesce(sum(a), 0) AS BIGINT) AS membresias_activas,
-       avg(p) AS promedio_puntos, CAST(coalesce(sum(s), 0) AS DOUBLE) AS total_ventas
+       CAST(sum(CAST(p AS DECIMAL(38,6))) AS DOUBLE) / nullif(count(p), 0) AS promedio_puntos,
+       CAST(coalesce(sum(s), 0) AS DOUBLE) AS total_ventas
 FROM per_client
 """
 
@@ -572,7 +574,8 @@ ORDER BY puntos_acumulados DESC, id_cliente LIMIT 15
 CLIENT_CITY_SUMMARY_SQL = CLIENT_PAGE_CTE + """
 SELECT ciudad, count(DISTINCT id_cliente) AS total_clientes,
        CAST(sum(CAST(monto_venta AS DECIMAL(18,2))) AS DOUBLE) AS ventas_totales,
-       avg(puntos_acumulados) AS puntos_promedio
+       CAST(sum(CAST(puntos_acumulados AS DECIMAL(38,6))) AS DOUBLE)
+         / nullif(count(puntos_acumulados), 0) AS puntos_promedio
 FROM page GROUP BY ciudad
 ORDER BY total_clientes DESC, ciudad LIMIT 15
 """

@@ -171,7 +171,7 @@ def top_products(rows: DataFrame, k: int = 10) -> DataFrame:
 
 
 def by_payment(rows: DataFrame) -> DataFrame:
-    return with_share(money_by(rows, ["metodo_pago"], "monto_neto"), "monto_neto")
+    return with_share(money_by(rows, ["metodo_pago"], "monto_neto"), "monto_neto", money=True)
 
 
 def by_card(rows: DataFrame) -> DataFrame:
@@ -382,11 +382,12 @@ ORDER BY sum(CAST(subtotal AS DECIMAL(18,2))) DESC NULLS LAST, nombre_producto L
 
 SALES_BY_PAYMENT_SQL = SALES_PAGE_CTE + """
 , g AS (
-  SELECT metodo_pago, CAST(coalesce(sum(CAST(monto_neto AS DECIMAL(18,2))), 0) AS DOUBLE) AS monto_neto
+  SELECT metodo_pago, coalesce(sum(CAST(monto_neto AS DECIMAL(18,2))), 0) AS d
   FROM page WHERE metodo_pago IS NOT NULL GROUP BY metodo_pago
 )
-SELECT metodo_pago, monto_neto,
-       CASE WHEN sum(monto_neto) OVER () <> 0 THEN monto_neto / sum(monto_neto) OVER () END AS share
+SELECT metodo_pago, CAST(d AS DOUBLE) AS monto_neto,
+       CASE WHEN sum(d) OVER () <> 0
+            THEN CAST(d AS DOUBLE) / CAST(sum(d) OVER () AS DOUBLE) END AS share
 FROM g
 """
 

@@ -166,7 +166,7 @@ def top_products(rows: DataFrame, k: int = 10) -> DataFrame:
 
 
 def by_brand(rows: DataFrame) -> DataFrame:
-    return with_share(money_by(rows, ["marca"], "monto_neto"), "monto_neto")
+    return with_share(money_by(rows, ["marca"], "monto_neto"), "monto_neto", money=True)
 
 
 def by_category(rows: DataFrame) -> DataFrame:
@@ -179,7 +179,7 @@ def top_clients(rows: DataFrame, k: int = 10) -> DataFrame:
 
 
 def by_gender(rows: DataFrame) -> DataFrame:
-    return with_share(money_by(rows, ["genero"], "monto_neto"), "monto_neto")
+    return with_share(money_by(rows, ["genero"], "monto_neto"), "monto_neto", money=True)
 
 
 def top_cities(rows: DataFrame, k: int = 10) -> DataFrame:
@@ -192,7 +192,7 @@ def by_branch(rows: DataFrame) -> DataFrame:
 
 
 def by_payment(rows: DataFrame) -> DataFrame:
-    return with_share(money_by(rows, ["tipo_pago"], "monto_neto"), "monto_neto")
+    return with_share(money_by(rows, ["tipo_pago"], "monto_neto"), "monto_neto", money=True)
 
 
 def payment_month(rows: DataFrame) -> DataFrame:
@@ -376,9 +376,10 @@ def _top_sql(cte: str, key: str, k: int, measure: str = "monto_neto") -> str:
 
 
 def _share_sql(cte: str, key: str, measure: str = "monto_neto") -> str:
-    return (cte + f", g AS ({_grouped_sql('', key, measure)}) "
-            f"SELECT {key}, {measure}, CASE WHEN sum({measure}) OVER () <> 0 "
-            f"THEN {measure} / sum({measure}) OVER () END AS share FROM g")
+    return (cte + f", g AS (SELECT {key}, sum(CAST({measure} AS DECIMAL(18,2))) AS d "
+            f"FROM page WHERE {key} IS NOT NULL GROUP BY {key}) "
+            f"SELECT {key}, CAST(d AS DOUBLE) AS {measure}, CASE WHEN sum(d) OVER () <> 0 "
+            f"THEN CAST(d AS DOUBLE) / CAST(sum(d) OVER () AS DOUBLE) END AS share FROM g")
 
 
 STAR_DETAIL_SQL = STAR_PAGE_CTE + "SELECT * FROM detail"
