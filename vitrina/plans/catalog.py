@@ -40,6 +40,8 @@ JOBS = {
     "star_by_branch": star.star_by_branch,
     "star_by_payment": star.star_by_payment,
     "star_payment_month": star.star_payment_month,
+    "star_by_weekday": star.star_by_weekday,
+    "star_by_quarter": star.star_by_quarter,
     "export_csv": star.export_csv,
     "client_detail": client.client_detail,
     "client_detail_reduced": client.client_detail_reduced,
@@ -125,6 +127,8 @@ REFERENCE_SQL = {
     "star_by_branch": star.STAR_BY_BRANCH_SQL,
     "star_by_payment": star.STAR_BY_PAYMENT_SQL,
     "star_payment_month": star.STAR_PAYMENT_MONTH_SQL,
+    "star_by_weekday": star.STAR_BY_WEEKDAY_SQL,
+    "star_by_quarter": star.STAR_BY_QUARTER_SQL,
     "export_csv": star.EXPORT_CSV_SQL,
     "client_detail": client.CLIENT_DETAIL_SQL,
     "client_detail_reduced": client.CLIENT_DETAIL_REDUCED_SQL,

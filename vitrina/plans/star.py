@@ -23,10 +23,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.functions.columns import full_name, month_label
+from vitrina.functions.columns import cents, from_cents, full_name, month_label
 from vitrina.operators.filters import Empty, day_range, member
+from vitrina.operators.measures import headline, money_by, non_null, options, top_k, with_share
 from vitrina.operators.partitioning import spread
-from vitrina.operators.measures import headline, money_by, options, top_k, with_share
 from vitrina.operators.sinks import export_csv as write_and_check_csv
 from vitrina.plans.common import Page, day_bounds, empty_like
 from vitrina.session import shared_folder
@@ -199,6 +199,21 @@ def payment_month(rows: DataFrame) -> DataFrame:
     return money_by(rows, ["mes_anio", "tipo_pago"], "monto_neto")
 
 
+def by_weekday(rows: DataFrame) -> DataFrame:
+    """Net sales, rows and share of total per weekday of the sale."""
+    grouped = rows.filter(F.col("dia_semana").isNotNull()).groupBy("dia_semana").agg(
+        from_cents(F.coalesce(F.sum(cents("monto_neto")), F.lit(0))).alias("monto_neto"),
+        F.count(F.lit(1)).alias("filas"))
+    return with_share(grouped, "monto_neto", money=True)
+
+
+def by_quarter(rows: DataFrame) -> DataFrame:
+    """Net sales and rows per calendar quarter of the sale."""
+    return (non_null(rows, ["anio", "trimestre"]).groupBy("anio", "trimestre")
+            .agg(from_cents(F.coalesce(F.sum(cents("monto_neto")), F.lit(0))).alias("monto_neto"),
+                 F.count(F.lit(1)).alias("filas")))
+
+
 def choice_options(detail: DataFrame) -> DataFrame:
     return options(detail, {"producto": "nombre_producto", "ciudad": "ciudad_cliente",
                             "marca": "marca", "categoria": "nombre_categoria",
@@ -223,6 +238,8 @@ RESULTS = {
     "star_by_branch": by_branch,
     "star_by_payment": by_payment,
     "star_payment_month": payment_month,
+    "star_by_weekday": by_weekday,
+    "star_by_quarter": by_quarter,
 }
 
 
@@ -306,6 +323,14 @@ def star_payment_month(spark: SparkSession, folder: str) -> DataFrame:
     return payment_month(page(spark, folder).rows)
 
 
+def star_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    return by_weekday(page(spark, folder).rows)
+
+
+def star_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    return by_quarter(page(spark, folder).rows)
+
+
 def export_csv(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Export the page rows as a CSV folder (a new one in the shared folder by default)."""
     target = out or f"{shared_folder(spark)}/exports/ventas-{uuid.uuid4().hex}"
@@ -424,3 +449,16 @@ STAR_BY_BRANCH_SQL = _grouped_sql(STAR_PAGE_CTE, "nombre_sucursal")
 STAR_BY_PAYMENT_SQL = _share_sql(STAR_PAGE_CTE, "tipo_pago")
 STAR_PAYMENT_MONTH_SQL = _grouped_sql(STAR_PAGE_CTE, "mes_anio, tipo_pago")
 EXPORT_CSV_SQL = STAR_PAGE_CTE + f"SELECT {', '.join(EXPORT_COLUMNS)} FROM page"
+STAR_BY_WEEKDAY_SQL = STAR_PAGE_CTE + """
+, g AS (SELECT dia_semana, sum(CAST(monto_neto AS DECIMAL(18,2))) AS d, count(*) AS filas
+        FROM page WHERE dia_semana IS NOT NULL GROUP BY dia_semana)
+SELECT dia_semana, CAST(d AS DOUBLE) AS monto_neto, filas,
+       CASE WHEN sum(d) OVER () <> 0
+            THEN CAST(d AS DOUBLE) / CAST(sum(d) OVER () AS DOUBLE) END AS share
+FROM g
+"""
+STAR_BY_QUARTER_SQL = STAR_PAGE_CTE + """
+SELECT anio, trimestre, CAST(sum(CAST(monto_neto AS DECIMAL(18,2))) AS DOUBLE) AS monto_neto,
+       count(*) AS filas
+FROM page WHERE anio IS NOT NULL AND trimestre IS NOT NULL GROUP BY anio, trimestre
+"""
