@@ -71,3 +71,31 @@ def test_single_csv_file_is_named_and_complete(spark, scratch):
     assert visible == ["listado_20250101.csv"]
     back = read_csv(spark, path, df.schema)
     assert sorted(r["id"] for r in back.collect()) == list(range(50))
+
+
+class _CopiedTables:
+    """Tables handed over as DataFrames (as a database source hands them over)."""
+
+    def __init__(self, spark, folder):
+        self.folder = f"copy:{folder}"
+        self._inner = ShopTables(spark, folder)
+
+    def __getitem__(self, name):
+        return self._inner[name].select("*")
+
+    def __getattr__(self, name):
+        return self[name]
+
+
+def test_pages_accept_a_tables_object(spark, data_dir):
+    from vitrina.plans import star
+    folder = f"{data_dir}/sf0.001"
+    by_folder = star.kpis(star.page(spark, folder).rows).first()
+    by_tables = star.kpis(star.page(spark, _CopiedTables(spark, folder)).rows).first()
+    assert by_folder == by_tables
+
+
+def test_jdbc_reads_use_the_fixed_types():
+    from vitrina.sources.jdbc import _custom_schema
+    text = _custom_schema("venta")
+    assert text.startswith("id_venta bigint, fecha_venta timestamp_ntz, monto_total double")

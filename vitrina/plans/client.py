@@ -41,7 +41,7 @@ from vitrina.operators.sinks import dated_name, read_csv, write_single_csv
 from vitrina.plans.common import Page, day_bounds, empty_like, instant_bounds
 from vitrina.session import shared_folder
 from vitrina.sources.snapshot import SNAPSHOTS, SnapshotStore
-from vitrina.sources.tables import ShopTables
+from vitrina.sources.tables import ShopTables, open_tables, source_key
 
 DETAIL_COLUMNS = ["id_cliente", "nombre_completo", "genero", "ciudad", "pais",
                   "fecha_registro", "estado_membresia", "nivel_fidelizacion",
@@ -146,15 +146,15 @@ def reduced_frame(tables: ShopTables) -> DataFrame:
 def detail_snapshot(spark: SparkSession, folder: str,
                     store: SnapshotStore = SNAPSHOTS) -> DataFrame:
     """The full client frame written once as a table and reused by the page results."""
-    return store.frame(spark, "client_detail", folder,
-                       lambda: client_frame(ShopTables(spark, folder)),
+    return store.frame(spark, "client_detail", source_key(folder),
+                       lambda: client_frame(open_tables(spark, folder)),
                        cluster_by="fecha_registro")
 
 
 def reduced_snapshot(spark: SparkSession, folder: str,
                      store: SnapshotStore = SNAPSHOTS) -> DataFrame:
-    return store.frame(spark, "client_detail_reduced", folder,
-                       lambda: reduced_frame(ShopTables(spark, folder)))
+    return store.frame(spark, "client_detail_reduced", source_key(folder),
+                       lambda: reduced_frame(open_tables(spark, folder)))
 
 
 def filter_rows(detail: DataFrame, first: dt.date | None, last: dt.date | None,
@@ -356,11 +356,11 @@ def client_filtered(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def client_bounds(spark: SparkSession, folder: str) -> DataFrame:
-    return instant_bounds(ShopTables(spark, folder).cliente, "fecha_registro")
+    return instant_bounds(open_tables(spark, folder).cliente, "fecha_registro")
 
 
 def client_options(spark: SparkSession, folder: str) -> DataFrame:
-    return choice_options(ShopTables(spark, folder))
+    return choice_options(open_tables(spark, folder))
 
 
 def client_kpis(spark: SparkSession, folder: str) -> DataFrame:

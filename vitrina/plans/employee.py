@@ -18,7 +18,7 @@ from vitrina.functions.columns import full_name, round_half_up_ratio
 from vitrina.operators.filters import Empty, member, regex_search
 from vitrina.operators.measures import count_by, ranked_top, with_position, with_share
 from vitrina.plans.common import Page
-from vitrina.sources.tables import ShopTables
+from vitrina.sources.tables import open_tables
 
 COLUMNS = ["id_empleado", "empleado", "nombre_sucursal", "nombre_turno", "nombre_estado",
            "fecha_inicio_contrato", "fecha_fin_contrato", "duracion_contrato"]
@@ -115,7 +115,7 @@ RESULTS = {
 def page(spark: SparkSession, folder: str, branches: Sequence[str] | None = None,
          shifts: Sequence[str] | None = SHIFTS, states: Sequence[str] | None = STATES) -> Page:
     """The staff page job.  The staff table is small per branch; it is read directly."""
-    staff = staff_frame(ShopTables(spark, folder))
+    staff = staff_frame(open_tables(spark, folder))
     return Page(filter_rows(staff, branches, shifts, states), dict(RESULTS))
 
 

@@ -23,7 +23,7 @@ from vitrina.operators.measures import (count_by, min_max_scaled, non_null, opti
                                         ranked_top, top_k, with_position, with_share)
 from vitrina.plans.common import Page
 from vitrina.sources.snapshot import SNAPSHOTS, SnapshotStore
-from vitrina.sources.tables import ShopTables
+from vitrina.sources.tables import open_tables, source_key
 
 COLUMNS = ["id", "nombre", "marca", "categoria", "precio", "stock_actual", "stock_minimo",
            "stock_maximo", "estado", "proveedor", "fecha_ingreso", "ultima_venta"]
@@ -37,8 +37,8 @@ SORTABLE = ("id", "nombre", "precio", "stock_actual", "marca")
 
 def snapshot(spark: SparkSession, folder: str, store: SnapshotStore = SNAPSHOTS) -> DataFrame:
     """The inventory snapshot, read once (schema-checked) and reused."""
-    return store.frame(spark, "inventory", folder,
-                       lambda: ShopTables(spark, folder).inventario)
+    return store.frame(spark, "inventory", source_key(folder),
+                       lambda: open_tables(spark, folder).inventario)
 
 
 def filter_rows(stock: DataFrame, brands: Sequence[str] | None = None,
@@ -258,7 +258,7 @@ def inv_top_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def inv_movements(spark: SparkSession, folder: str) -> DataFrame:
-    tables = ShopTables(spark, folder)
+    tables = open_tables(spark, folder)
     return movements(page(spark, folder).rows, tables.detalle_factura, tables.venta)
 
 

@@ -30,7 +30,7 @@ from vitrina.operators.sinks import write_csv
 from vitrina.plans.common import Page, day_bounds, empty_like
 from vitrina.session import shared_folder
 from vitrina.sources.snapshot import SNAPSHOTS, SnapshotStore
-from vitrina.sources.tables import ShopTables
+from vitrina.sources.tables import ShopTables, open_tables, source_key
 
 DETAIL_COLUMNS = ["id_compra", "fecha_compra", "monto", "descuento", "monto_neto",
                   "id_producto", "codigo_producto", "descripcion", "color", "pais_fabrica",
@@ -93,8 +93,8 @@ def purchase_frame(tables: ShopTables) -> DataFrame:
 def detail_snapshot(spark: SparkSession, folder: str,
                     store: SnapshotStore = SNAPSHOTS) -> DataFrame:
     """The purchase frame written once as a table and reused by the page results."""
-    return store.frame(spark, "purchase_detail", folder,
-                       lambda: purchase_frame(ShopTables(spark, folder)),
+    return store.frame(spark, "purchase_detail", source_key(folder),
+                       lambda: purchase_frame(open_tables(spark, folder)),
                        cluster_by="fecha_compra")
 
 

@@ -28,7 +28,7 @@ from vitrina.operators.measures import money_by, options, top_k, with_share
 from vitrina.operators.partitioning import spread
 from vitrina.plans.common import Page, day_bounds, empty_like, instant_bounds
 from vitrina.sources.snapshot import SNAPSHOTS, SnapshotStore
-from vitrina.sources.tables import ShopTables
+from vitrina.sources.tables import ShopTables, open_tables, source_key
 
 DETAIL_COLUMNS = ["id_venta", "fecha_venta", "mes", "monto_total", "descuento_aplicado",
                   "monto_neto", "nombre_producto", "cantidad", "subtotal", "marca",
@@ -79,8 +79,8 @@ def sales_frame(tables: ShopTables) -> DataFrame:
 def detail_snapshot(spark: SparkSession, folder: str,
                     store: SnapshotStore = SNAPSHOTS) -> DataFrame:
     """The sales frame written once as a table and reused by the page results."""
-    return store.frame(spark, "sales_detail", folder,
-                       lambda: sales_frame(ShopTables(spark, folder)),
+    return store.frame(spark, "sales_detail", source_key(folder),
+                       lambda: sales_frame(open_tables(spark, folder)),
                        cluster_by="fecha_venta")
 
 
@@ -252,7 +252,7 @@ def sales_filtered(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_bounds(spark: SparkSession, folder: str) -> DataFrame:
-    return instant_bounds(ShopTables(spark, folder).venta, "fecha_venta")
+    return instant_bounds(open_tables(spark, folder).venta, "fecha_venta")
 
 
 def sales_options(spark: SparkSession, folder: str) -> DataFrame:
@@ -290,7 +290,7 @@ def sales_product_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_kpis_per_sale(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis_per_sale(ShopTables(spark, folder).venta)
+    return kpis_per_sale(open_tables(spark, folder).venta)
 
 
 # ------------------------------------------------------ reference SQL (DuckDB)

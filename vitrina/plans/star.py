@@ -31,7 +31,7 @@ from vitrina.operators.sinks import export_csv as write_and_check_csv
 from vitrina.plans.common import Page, day_bounds, empty_like
 from vitrina.session import shared_folder
 from vitrina.sources.snapshot import SNAPSHOTS, SnapshotStore
-from vitrina.sources.tables import ShopTables
+from vitrina.sources.tables import ShopTables, open_tables, source_key
 
 DETAIL_COLUMNS = [
     "id_venta", "fecha_venta", "monto_total", "impuesto", "descuento_aplicado",
@@ -124,8 +124,8 @@ def star_frame(tables: ShopTables) -> DataFrame:
 def detail_snapshot(spark: SparkSession, folder: str,
                     store: SnapshotStore = SNAPSHOTS) -> DataFrame:
     """The wide frame written once as a table and reused by the page results."""
-    return store.frame(spark, "star_detail", folder,
-                       lambda: star_frame(ShopTables(spark, folder)),
+    return store.frame(spark, "star_detail", source_key(folder),
+                       lambda: star_frame(open_tables(spark, folder)),
                        cluster_by="fecha_venta")
 
 

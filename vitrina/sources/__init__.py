@@ -2,7 +2,9 @@
 
 from vitrina.sources.schemas import SCHEMAS, schema_differences
 from vitrina.sources.snapshot import SNAPSHOTS, SnapshotStore
-from vitrina.sources.tables import SchemaMismatch, ShopTables, read_table
+from vitrina.sources.jdbc import JdbcShopTables, JdbcSource, read_jdbc_table
+from vitrina.sources.tables import SchemaMismatch, ShopTables, open_tables, read_table
 
 __all__ = ["SCHEMAS", "schema_differences", "SNAPSHOTS", "SnapshotStore",
-           "SchemaMismatch", "ShopTables", "read_table"]
+           "SchemaMismatch", "ShopTables", "open_tables", "read_table", "JdbcShopTables",
+           "JdbcSource", "read_jdbc_table"]

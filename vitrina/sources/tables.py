@@ -50,3 +50,13 @@ class ShopTables:
         if name in SCHEMAS:
             return self[name]
         raise AttributeError(name)
+
+
+def open_tables(spark: SparkSession, source) -> "ShopTables":
+    """Tables of an extract folder, or ``source`` itself when it already gives tables."""
+    return ShopTables(spark, source) if isinstance(source, str) else source
+
+
+def source_key(source) -> str:
+    """A stable name of a source, used to key page snapshots."""
+    return source if isinstance(source, str) else source.folder
