@@ -141,3 +141,22 @@ def test_approx_percentiles_are_close_to_exact_ranks(spark):
         target = -(-row["percentil"] * n // 100)
         ranks = [i + 1 for i, v in enumerate(ordered) if v == row["x"]]
         assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
+
+
+def test_salted_join_equals_the_plain_join(spark):
+    from vitrina.operators.joins import hot_keys, salted_join
+    # key 1 holds most rows, key None never matches, key 9 has no dimension row
+    fact = spark.createDataFrame(
+        [(i, 1 if i % 3 else (i % 7), float(i)) for i in range(600)] + [(900, None, 1.0),
+                                                                       (901, 9, 2.0)],
+        "id long, k long, v double")
+    dim = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (3, None), (5, "e")],
+                                "k long, label string")
+    assert [r["k"] for r in hot_keys(fact, "k", 0.2).collect()] == [1]
+    for how in ("inner", "left"):
+        plain = sorted(map(tuple, fact.join(dim, "k", how).collect()), key=str)
+        salted = sorted(map(tuple, salted_join(fact, dim, "k", how, buckets=8, share=0.2)
+                            .select("k", "id", "v", "label").collect()), key=str)
+        assert salted == sorted(map(tuple, fact.join(dim, "k", how)
+                                    .select("k", "id", "v", "label").collect()), key=str)
+        assert len(salted) == len(plain)

@@ -17,10 +17,10 @@ Page defaults: registrations from 00:00:00 of the first registration day to
 00:00:00 of the last one, so unregistered clients drop, and no list choice.
 
 Scale: the walk-in client holds a large share of sales.  The sales side is
-therefore joined to the per-client rows with an inner join (adaptive
-execution may split a hot partition on either side of an inner join), and
-clients without sales are added back through an anti join against the
-distinct client ids of the sales, which partial aggregation keeps small.
+therefore joined to the per-client rows with a salted inner join (the rows of
+a hot client are spread over many tasks), and clients without sales are added
+back through an anti join against the distinct client ids of the sales, which
+partial aggregation keeps small.
 """
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from vitrina.functions.columns import (cents, exact_mean, from_cents, full_name, lenient_number,
                                        month_label)
 from vitrina.operators.filters import Empty, instant_range, member
+from vitrina.operators.joins import salted_join
 from vitrina.operators.measures import distinct_by, options, top_k, with_share
 from vitrina.operators.partitioning import spread
 from vitrina.operators.sinks import dated_name, read_csv, write_single_csv
@@ -71,7 +72,7 @@ def _generic_label(column: str) -> str:
 
 def _with_sales(per_client: DataFrame, sales: DataFrame) -> DataFrame:
     """Every per-client row times each of its sales rows; one empty entry when none."""
-    matched = sales.join(per_client, "id_cliente", "inner")
+    matched = salted_join(sales, per_client, "id_cliente", "inner")
     buyers = sales.select("id_cliente").distinct()
     idle = per_client.join(buyers, "id_cliente", "left_anti")
     for field in sales.schema.fields:

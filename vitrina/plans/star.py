@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from vitrina.functions.columns import cents, from_cents, full_name, month_label
 from vitrina.operators.filters import Empty, day_range, member
+from vitrina.operators.joins import salted_join
 from vitrina.operators.measures import headline, money_by, non_null, options, top_k, with_share
 from vitrina.operators.partitioning import spread
 from vitrina.operators.sinks import export_csv as write_and_check_csv
@@ -65,8 +66,9 @@ def star_frame(tables: ShopTables) -> DataFrame:
 
     Lookups (client, employee with branch, payment) run at sale grain; the
     1:N product join comes last, so the fan-out is never shuffled again.  The
-    sales side is always the preserved (left) side, which lets adaptive
-    execution split a hot client or employee partition.  Products sold grow
+    client lookup is salted (the walk-in client holds a large share of sales);
+    the sales side is always the preserved (left) side, which also lets
+    adaptive execution split a hot employee partition.  Products sold grow
     with the sales, so that join is a sort-merge join, never a broadcast.
     """
     sales = spread(tables.venta, "id_venta").filter(F.col("fecha_venta").isNotNull()).select(
@@ -77,7 +79,7 @@ def star_frame(tables: ShopTables) -> DataFrame:
         "numero_factura", "nit", "razon_social", "tipo_promocion", "valor_promocion",
         "nombre_promocion")
     clients = tables.cliente.select(
-        "id_cliente",
+        F.col("id_cliente").alias("_cliente"), "id_cliente",
         full_name("nombre", "apellido_paterno", "apellido_materno").alias("nombre_cliente"),
         "genero", "ci", F.col("ciudad").alias("ciudad_cliente"),
         F.col("pais").alias("pais_cliente"))
@@ -94,8 +96,7 @@ def star_frame(tables: ShopTables) -> DataFrame:
         "precio", "material", "talla", "temporada", F.col("estado").alias("estado_producto"),
         "nombre_categoria", "descripcion_categoria", "nombre_proveedor", "tipo_proveedor")
 
-    wide = (sales
-            .join(clients, F.col("_cliente") == F.col("id_cliente"), "left")
+    wide = (salted_join(sales, clients, "_cliente", "left")
             .join(staff, F.col("_empleado") == F.col("id_empleado"), "left")
             .join(payments, F.col("_pago") == F.col("id_pago"), "left")
             .join(products.hint("merge"), F.col("id_venta") == F.col("_venta"), "left"))
