@@ -19,6 +19,7 @@ from vitrina.session import build_session
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job and write its result."""
     parser = argparse.ArgumentParser(prog="vitrina", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", nargs="?", help="job name (see --list)")

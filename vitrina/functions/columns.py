@@ -20,6 +20,7 @@ ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def col(c: str | Column) -> Column:
+    """A column from a name, or the column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -29,6 +30,7 @@ def cents(c: str | Column) -> Column:
 
 
 def from_cents(c: str | Column) -> Column:
+    """Cents back to a money double."""
     return (col(c) / F.lit(100)).cast("double")
 
 

@@ -26,6 +26,7 @@ from vitrina.session import shared_folder
 
 
 def non_null(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows whose ``keys`` are all non-null."""
     cond = None
     for k in keys:
         cond = F.col(k).isNotNull() if cond is None else cond & F.col(k).isNotNull()

@@ -154,6 +154,7 @@ def detail_snapshot(spark: SparkSession, folder: str,
 
 def reduced_snapshot(spark: SparkSession, folder: str,
                      store: SnapshotStore = SNAPSHOTS) -> DataFrame:
+    """The smaller client frame written once as a table and reused."""
     return store.frame(spark, "client_detail_reduced", source_key(folder),
                        lambda: reduced_frame(open_tables(spark, folder)))
 
@@ -193,25 +194,30 @@ def kpis(rows: DataFrame) -> DataFrame:
 
 
 def by_city(rows: DataFrame, k: int = 10) -> DataFrame:
+    """The k cities with the most distinct clients."""
     return top_k(distinct_by(rows, ["ciudad"], "id_cliente", "clientes"), k, "clientes", "ciudad")
 
 
 def by_level(rows: DataFrame) -> DataFrame:
+    """Distinct clients and share per loyalty level."""
     return with_share(distinct_by(rows, ["nivel_fidelizacion"], "id_cliente", "clientes"),
                       "clientes")
 
 
 def by_gender(rows: DataFrame) -> DataFrame:
+    """Distinct clients per gender label."""
     return distinct_by(rows, ["genero"], "id_cliente", "clientes")
 
 
 def registrations_month(rows: DataFrame) -> DataFrame:
+    """Distinct clients registered per month."""
     dated = rows.filter(F.col("fecha_registro").isNotNull()).withColumn(
         "mes_anio", month_label("fecha_registro"))
     return distinct_by(dated, ["mes_anio"], "id_cliente", "clientes")
 
 
 def top_by_purchases(rows: DataFrame, k: int = 10) -> DataFrame:
+    """The k clients with the most rows (fan-out counts), with points."""
     grouped = (rows.filter(F.col("nombre_completo").isNotNull())
                .groupBy("id_cliente", "nombre_completo", "ciudad")
                .agg(F.count(F.lit(1)).alias("num_compras"),
@@ -220,6 +226,7 @@ def top_by_purchases(rows: DataFrame, k: int = 10) -> DataFrame:
 
 
 def best_buyers(rows: DataFrame, k: int = 10) -> DataFrame:
+    """The k clients with the largest sales total, with discounts."""
     grouped = (rows.filter(F.col("nombre_completo").isNotNull())
                .groupBy("id_cliente", "nombre_completo", "nivel_fidelizacion")
                .agg(from_cents(F.coalesce(F.sum(cents("monto_venta")), F.lit(0)))
@@ -230,6 +237,7 @@ def best_buyers(rows: DataFrame, k: int = 10) -> DataFrame:
 
 
 def points_ranking(rows: DataFrame, k: int = 15) -> DataFrame:
+    """The k clients with the most loyalty points, with last purchase date."""
     grouped = (rows.filter(F.col("nombre_completo").isNotNull())
                .groupBy("id_cliente", "nombre_completo", "nivel_fidelizacion")
                .agg(F.max("puntos_acumulados").alias("puntos_acumulados"),
@@ -243,6 +251,7 @@ def points_ranking(rows: DataFrame, k: int = 15) -> DataFrame:
 
 
 def city_summary(rows: DataFrame, k: int = 15) -> DataFrame:
+    """The k cities with the most clients, with sales and row-weighted mean points."""
     grouped = rows.filter(F.col("ciudad").isNotNull()).groupBy("ciudad").agg(
         F.count_distinct("id_cliente").alias("total_clientes"),
         from_cents(F.coalesce(F.sum(cents("monto_venta")), F.lit(0))).alias("ventas_totales"),
@@ -284,6 +293,7 @@ def by_city_approx(rows: DataFrame, relative_error: float = 0.01) -> DataFrame:
 
 
 def count_approx(rows: DataFrame, relative_error: float = 0.01) -> DataFrame:
+    """Estimated distinct clients and clients with an active membership."""
     active = F.when(F.col("estado_membresia") == "Activa", F.col("id_cliente"))
     return rows.agg(F.approx_count_distinct("id_cliente", relative_error).alias("clientes"),
                     F.approx_count_distinct(active, relative_error).alias("activos"))
@@ -337,14 +347,17 @@ def page(spark: SparkSession, folder: str, first: dt.date | None = None,
 
 
 def client_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """The full client frame."""
     return detail_snapshot(spark, folder).select(*DETAIL_COLUMNS)
 
 
 def client_detail_reduced(spark: SparkSession, folder: str) -> DataFrame:
+    """The smaller client frame of the combined app."""
     return reduced_snapshot(spark, folder).select(*REDUCED_COLUMNS)
 
 
 def client_page(spark: SparkSession, folder: str) -> DataFrame:
+    """The client frame rows kept by the page defaults."""
     return page(spark, folder).rows.select(*DETAIL_COLUMNS)
 
 
@@ -357,60 +370,74 @@ def client_filtered(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def client_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Earliest and latest registration instant."""
     return instant_bounds(open_tables(spark, folder).cliente, "fecha_registro")
 
 
 def client_options(spark: SparkSession, folder: str) -> DataFrame:
+    """Cities, genders, levels and membership states present."""
     return choice_options(open_tables(spark, folder))
 
 
 def client_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline figures of the client page."""
     return kpis(page(spark, folder).rows)
 
 
 def client_kpis_reduced(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline client figures on the smaller frame."""
     reduced = reduced_snapshot(spark, folder)
     lo, hi = day_bounds(reduced, "fecha_registro")
     return kpis(filter_rows(reduced, lo, hi))
 
 
 def client_count_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated client counts on the client page."""
     return count_approx(page(spark, folder).rows)
 
 
 def client_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten cities with the most clients on the page."""
     return by_city(page(spark, folder).rows)
 
 
 def client_by_city_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct clients per city on the page."""
     return by_city_approx(page(spark, folder).rows)
 
 
 def client_by_level(spark: SparkSession, folder: str) -> DataFrame:
+    """Clients and share per loyalty level on the page."""
     return by_level(page(spark, folder).rows)
 
 
 def client_by_gender(spark: SparkSession, folder: str) -> DataFrame:
+    """Clients per gender on the page."""
     return by_gender(page(spark, folder).rows)
 
 
 def client_registrations_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Clients registered per month on the page."""
     return registrations_month(page(spark, folder).rows)
 
 
 def client_top_by_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten clients with the most purchase rows on the page."""
     return top_by_purchases(page(spark, folder).rows)
 
 
 def client_best_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten clients with the highest purchases on the page."""
     return best_buyers(page(spark, folder).rows)
 
 
 def client_points_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Fifteen clients with the most points on the page."""
     return points_ranking(page(spark, folder).rows)
 
 
 def client_city_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Fifteen cities with the most clients on the page."""
     return city_summary(page(spark, folder).rows)
 
 

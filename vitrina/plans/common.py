@@ -42,4 +42,5 @@ def instant_bounds(df: DataFrame, column: str) -> DataFrame:
 
 
 def empty_like(df: DataFrame) -> DataFrame:
+    """No rows, same columns (for a page whose date range is empty)."""
     return df.filter(F.lit(False))

@@ -56,6 +56,7 @@ def filter_rows(staff: DataFrame, branches: Sequence[str] | None = None,
 
 
 def kpis(rows: DataFrame) -> DataFrame:
+    """Employees, active employees, mean contract days (half up, 2 decimals), branches."""
     figures = rows.agg(
         F.count(F.lit(1)).alias("total_empleados"),
         F.count_if(F.col("nombre_estado") == "Activo").alias("activos"),
@@ -69,33 +70,40 @@ def kpis(rows: DataFrame) -> DataFrame:
 
 
 def by_branch(rows: DataFrame) -> DataFrame:
+    """Employees per branch."""
     return count_by(rows, ["nombre_sucursal"], "empleados")
 
 
 def by_state(rows: DataFrame) -> DataFrame:
+    """Employees and share per employment state."""
     return with_share(count_by(rows, ["nombre_estado"], "empleados"), "empleados")
 
 
 def durations(rows: DataFrame) -> DataFrame:
+    """Each employee with its contract length and place from shortest to longest."""
     order = [F.col("duracion_contrato").asc_nulls_last(), F.col("id_empleado").asc()]
     return with_position(rows, order).select("posicion", "id_empleado", "empleado",
                                              "duracion_contrato")
 
 
 def search(rows: DataFrame, term: str | None) -> DataFrame:
+    """Employees whose name contains a match of the regular expression."""
     return regex_search(rows, ["empleado"], term).select(*COLUMNS)
 
 
 def top_branches(rows: DataFrame) -> DataFrame:
+    """Three branches with the most employees, ranked."""
     return ranked_top(by_branch(rows), 3, "empleados", "nombre_sucursal")
 
 
 def top_states(rows: DataFrame) -> DataFrame:
+    """Three employment states with the most employees, ranked."""
     return ranked_top(count_by(rows, ["nombre_estado"], "empleados"), 3, "empleados",
                       "nombre_estado")
 
 
 def top_shifts(rows: DataFrame) -> DataFrame:
+    """Three shifts with the most employees, ranked."""
     return ranked_top(count_by(rows, ["nombre_turno"], "empleados"), 3, "empleados",
                       "nombre_turno")
 
@@ -123,22 +131,27 @@ def page(spark: SparkSession, folder: str, branches: Sequence[str] | None = None
 
 
 def employee_page(spark: SparkSession, folder: str) -> DataFrame:
+    """The staff rows kept by the page defaults."""
     return page(spark, folder).rows.select(*COLUMNS)
 
 
 def emp_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline staff figures."""
     return kpis(page(spark, folder).rows)
 
 
 def emp_by_branch(spark: SparkSession, folder: str) -> DataFrame:
+    """Employees per branch on the page."""
     return by_branch(page(spark, folder).rows)
 
 
 def emp_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Employees and share per state on the page."""
     return by_state(page(spark, folder).rows)
 
 
 def emp_durations(spark: SparkSession, folder: str) -> DataFrame:
+    """Contract lengths in order on the page."""
     return durations(page(spark, folder).rows)
 
 
@@ -148,14 +161,17 @@ def emp_search(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def emp_top_branches(spark: SparkSession, folder: str) -> DataFrame:
+    """Three branches with the most staff."""
     return top_branches(page(spark, folder).rows)
 
 
 def emp_top_states(spark: SparkSession, folder: str) -> DataFrame:
+    """Three states with the most staff."""
     return top_states(page(spark, folder).rows)
 
 
 def emp_top_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Three shifts with the most staff."""
     return top_shifts(page(spark, folder).rows)
 
 

@@ -44,6 +44,7 @@ def snapshot(spark: SparkSession, folder: str, store: SnapshotStore = SNAPSHOTS)
 def filter_rows(stock: DataFrame, brands: Sequence[str] | None = None,
                 categories: Sequence[str] | None = None,
                 states: Sequence[str] | None = None) -> DataFrame:
+    """Rows whose brand, category and state are in their lists (empty: all)."""
     rows = member(stock, "marca", brands, Empty.ALL)
     rows = member(rows, "categoria", categories, Empty.ALL)
     return member(rows, "estado", states, Empty.ALL)
@@ -58,6 +59,7 @@ def _value() -> Column:
 
 
 def kpis(rows: DataFrame) -> DataFrame:
+    """Products, available, stock, below minimum, prices, stock value, suppliers, brands."""
     return rows.agg(
         F.count(F.lit(1)).alias("total_productos"),
         F.count_if(F.col("estado") == "Disponible").alias("disponibles"),
@@ -71,28 +73,33 @@ def kpis(rows: DataFrame) -> DataFrame:
 
 
 def low_stock(rows: DataFrame) -> DataFrame:
+    """Products below their minimum stock, with the missing units."""
     return (rows.filter(F.col("stock_actual") < F.col("stock_minimo"))
             .select("id", "nombre", "marca", "stock_actual", "stock_minimo",
                     (F.col("stock_minimo") - F.col("stock_actual")).alias("faltante")))
 
 
 def stock_by_brand(rows: DataFrame) -> DataFrame:
+    """Current, minimum and maximum stock per brand."""
     return non_null(rows, ["marca"]).groupBy("marca").agg(
         *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
           for c in ("stock_actual", "stock_minimo", "stock_maximo")])
 
 
 def status(rows: DataFrame) -> DataFrame:
+    """Products and share per stock state."""
     return with_share(count_by(rows, ["estado"], "productos"), "productos")
 
 
 def price_by_category(rows: DataFrame) -> DataFrame:
+    """Minimum, mean and maximum price per category."""
     return non_null(rows, ["categoria"]).groupBy("categoria").agg(
         F.min("precio").alias("precio_min"), money_mean("precio").alias("precio_promedio"),
         F.max("precio").alias("precio_max"))
 
 
 def by_provider(rows: DataFrame, k: int = 10) -> DataFrame:
+    """The k suppliers with the most products."""
     return top_k(count_by(rows, ["proveedor"], "productos"), k, "productos", "proveedor")
 
 
@@ -107,6 +114,7 @@ def timeline_and_rejects(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def timeline(rows: DataFrame) -> DataFrame:
+    """Products entering stock per month (valid entry dates only)."""
     return timeline_and_rejects(rows)[0]
 
 
@@ -127,26 +135,31 @@ def search(rows: DataFrame, term: str | None = "", sort_by: str = "id",
 
 
 def scaled(rows: DataFrame) -> DataFrame:
+    """Price and current stock scaled to 0..1."""
     out = min_max_scaled(rows, {"precio": "precio_escala", "stock_actual": "stock_escala"})
     return out.select("id", "precio", "precio_escala", "stock_actual", "stock_escala")
 
 
 def top_stock(rows: DataFrame) -> DataFrame:
+    """Three brands with the most current stock, ranked."""
     return ranked_top(stock_by_brand(rows).select("marca", "stock_actual"), 3,
                       "stock_actual", "marca")
 
 
 def top_value(rows: DataFrame) -> DataFrame:
+    """Three brands with the highest stock value, ranked."""
     per_brand = non_null(rows, ["marca"]).groupBy("marca").agg(
         from_cents(F.coalesce(F.sum(_value()), F.lit(0))).alias("valor"))
     return ranked_top(per_brand, 3, "valor", "marca")
 
 
 def top_count(rows: DataFrame) -> DataFrame:
+    """Three brands with the most products, ranked."""
     return ranked_top(count_by(rows, ["marca"], "productos"), 3, "productos", "marca")
 
 
 def choice_options(stock: DataFrame) -> DataFrame:
+    """Brands, categories and states present in the snapshot."""
     return options(stock, {"marca": "marca", "categoria": "categoria", "estado": "estado"})
 
 
@@ -201,38 +214,47 @@ def page(spark: SparkSession, folder: str, brands: Sequence[str] | None = None,
 
 
 def inventory_page(spark: SparkSession, folder: str) -> DataFrame:
+    """The inventory rows kept by the page choices (all by default)."""
     return page(spark, folder).rows.select(*COLUMNS)
 
 
 def inv_options(spark: SparkSession, folder: str) -> DataFrame:
+    """Filter choices of the inventory page."""
     return choice_options(snapshot(spark, folder))
 
 
 def inv_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline inventory figures."""
     return kpis(page(spark, folder).rows)
 
 
 def inv_low_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """Products below their minimum stock."""
     return low_stock(page(spark, folder).rows)
 
 
 def inv_stock_by_brand(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock sums per brand."""
     return stock_by_brand(page(spark, folder).rows)
 
 
 def inv_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Products and share per stock state."""
     return status(page(spark, folder).rows)
 
 
 def inv_price_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Price profile per category."""
     return price_by_category(page(spark, folder).rows)
 
 
 def inv_by_provider(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten suppliers with the most products."""
     return by_provider(page(spark, folder).rows)
 
 
 def inv_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Products entering stock per month."""
     return timeline(page(spark, folder).rows)
 
 
@@ -242,22 +264,27 @@ def inv_search(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def inv_scaled(spark: SparkSession, folder: str) -> DataFrame:
+    """Price and stock scaled for cell shading."""
     return scaled(page(spark, folder).rows)
 
 
 def inv_top_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """Three brands with the most stock."""
     return top_stock(page(spark, folder).rows)
 
 
 def inv_top_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Three brands with the highest stock value."""
     return top_value(page(spark, folder).rows)
 
 
 def inv_top_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Three brands with the most products."""
     return top_count(page(spark, folder).rows)
 
 
 def inv_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """Units entering and leaving stock per month."""
     tables = open_tables(spark, folder)
     return movements(page(spark, folder).rows, tables.detalle_factura, tables.venta)
 

@@ -115,23 +115,28 @@ def filter_rows(detail: DataFrame, first: dt.date | None, last: dt.date | None =
 
 
 def kpis(rows: DataFrame) -> DataFrame:
+    """Net total, row count, mean net amount and top product description."""
     return headline(rows, "monto_neto", "descripcion",
                     ("total_ventas", "num_compras", "venta_promedio", "producto_top"))
 
 
 def by_timestamp(rows: DataFrame) -> DataFrame:
+    """Net purchase amount per exact purchase instant."""
     return money_by(rows, ["fecha_compra"], "monto_neto")
 
 
 def net_histogram(rows: DataFrame, bins: int = 20) -> DataFrame:
+    """Net purchase amounts in equal-width bins."""
     return histogram(rows, "monto_neto", bins)
 
 
 def top_products(rows: DataFrame, k: int = 10) -> DataFrame:
+    """The k descriptions with the largest net amount, ties by text."""
     return top_k(money_by(rows, ["descripcion"], "monto_neto"), k, "monto_neto", "descripcion")
 
 
 def net_quantiles(rows: DataFrame) -> DataFrame:
+    """Approximate percentiles of the net purchase amount."""
     return approx_percentiles(rows, "monto_neto", PERCENTILES)
 
 
@@ -170,10 +175,12 @@ def export(rows: DataFrame, out: str) -> str:
 
 
 def purchase_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """The purchase frame: each purchase per stocking branch."""
     return detail_snapshot(spark, folder).select(*DETAIL_COLUMNS)
 
 
 def purchase_page(spark: SparkSession, folder: str) -> DataFrame:
+    """The purchase frame rows kept by the page defaults."""
     return page(spark, folder).rows.select(*DETAIL_COLUMNS)
 
 
@@ -185,30 +192,37 @@ def purchase_filtered(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def purchase_options(spark: SparkSession, folder: str) -> DataFrame:
+    """Products, client cities and colours present in the frame."""
     return choice_options(detail_snapshot(spark, folder))
 
 
 def purchase_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline figures of the purchases page."""
     return kpis(page(spark, folder).rows)
 
 
 def purchase_by_timestamp(spark: SparkSession, folder: str) -> DataFrame:
+    """Net purchase amount per instant on the page."""
     return by_timestamp(page(spark, folder).rows)
 
 
 def purchase_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Net purchase amounts of the page in 20 bins."""
     return net_histogram(page(spark, folder).rows)
 
 
 def purchase_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten descriptions with the highest net amount on the page."""
     return top_products(page(spark, folder).rows)
 
 
 def purchase_net_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate percentiles of net amount on the page."""
     return net_quantiles(page(spark, folder).rows)
 
 
 def purchase_export(spark: SparkSession, folder: str, out: str | None = None) -> str:
+    """Write the page rows as a CSV folder; returns the folder."""
     target = out or f"{shared_folder(spark)}/exports/compras-{uuid.uuid4().hex}"
     return export(page(spark, folder).rows, target)
 

@@ -162,23 +162,28 @@ def kpis_formatted(rows: DataFrame) -> DataFrame:
 
 
 def by_month(rows: DataFrame) -> DataFrame:
+    """Net sales per calendar month (line repeats count)."""
     return money_by(rows, ["mes"], "monto_neto")
 
 
 def top_products(rows: DataFrame, k: int = 10) -> DataFrame:
+    """The k products with the largest line subtotal, ties by name."""
     return top_k(money_by(rows, ["nombre_producto"], "subtotal"), k, "subtotal",
                  "nombre_producto")
 
 
 def by_payment(rows: DataFrame) -> DataFrame:
+    """Net sales and share of total per payment method."""
     return with_share(money_by(rows, ["metodo_pago"], "monto_neto"), "monto_neto", money=True)
 
 
 def by_card(rows: DataFrame) -> DataFrame:
+    """Net sales per card type, types compared exactly."""
     return money_by(rows, ["tipo_tarjeta"], "monto_neto")
 
 
 def product_month(rows: DataFrame) -> DataFrame:
+    """Line subtotal per month and product."""
     return money_by(rows, ["mes", "nombre_producto"], "subtotal")
 
 
@@ -235,10 +240,12 @@ def page(spark: SparkSession, folder: str, first: dt.date | None = None,
 
 
 def sales_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales frame: every sale with its invoice lines and payment label."""
     return detail_snapshot(spark, folder).select(*DETAIL_COLUMNS)
 
 
 def sales_page(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales frame rows kept by the page defaults."""
     return page(spark, folder).rows.select(*DETAIL_COLUMNS)
 
 
@@ -252,44 +259,54 @@ def sales_filtered(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Earliest and latest sale instant (bounds of the date picker)."""
     return instant_bounds(open_tables(spark, folder).venta, "fecha_venta")
 
 
 def sales_options(spark: SparkSession, folder: str) -> DataFrame:
+    """Months, products, methods and card types offered after the default date range."""
     detail = detail_snapshot(spark, folder)
     lo, hi = day_bounds(detail, "fecha_venta")
     return choice_options(detail, lo, hi)
 
 
 def sales_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Net total, line count, mean ticket and best-selling product of the page."""
     return kpis(page(spark, folder).rows)
 
 
 def sales_kpis_formatted(spark: SparkSession, folder: str) -> DataFrame:
+    """The page KPIs as display texts."""
     return kpis_formatted(page(spark, folder).rows)
 
 
 def sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Net sales per month on the sales page."""
     return by_month(page(spark, folder).rows)
 
 
 def sales_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten best-selling products on the sales page."""
     return top_products(page(spark, folder).rows)
 
 
 def sales_by_payment(spark: SparkSession, folder: str) -> DataFrame:
+    """Net sales and share per payment method on the sales page."""
     return by_payment(page(spark, folder).rows)
 
 
 def sales_by_card(spark: SparkSession, folder: str) -> DataFrame:
+    """Net sales per card type on the sales page."""
     return by_card(page(spark, folder).rows)
 
 
 def sales_product_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Line subtotal per product and month on the sales page."""
     return product_month(page(spark, folder).rows)
 
 
 def sales_kpis_per_sale(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline figures counting each dated sale once."""
     return kpis_per_sale(open_tables(spark, folder).venta)
 
 

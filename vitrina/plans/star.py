@@ -149,54 +149,66 @@ def filter_rows(detail: DataFrame, first: dt.date | None, last: dt.date | None =
 
 
 def kpis(rows: DataFrame) -> DataFrame:
+    """Net total, row count, mean net amount and top product."""
     return headline(rows, "monto_neto", "nombre_producto",
                     ("total_ventas", "num_ventas", "venta_promedio", "producto_top"))
 
 
 def by_timestamp(rows: DataFrame) -> DataFrame:
+    """Net sales per exact sale instant."""
     return money_by(rows, ["fecha_venta"], "monto_neto")
 
 
 def by_month(rows: DataFrame) -> DataFrame:
+    """Net sales per 'yyyy-MM' month."""
     return money_by(rows, ["mes_anio"], "monto_neto")
 
 
 def top_products(rows: DataFrame, k: int = 10) -> DataFrame:
+    """The k products with the largest net sales, ties by name."""
     return top_k(money_by(rows, ["nombre_producto"], "monto_neto"), k, "monto_neto",
                  "nombre_producto")
 
 
 def by_brand(rows: DataFrame) -> DataFrame:
+    """Net sales and share of total per brand (filled label)."""
     return with_share(money_by(rows, ["marca"], "monto_neto"), "monto_neto", money=True)
 
 
 def by_category(rows: DataFrame) -> DataFrame:
+    """Net sales per category (filled label)."""
     return money_by(rows, ["nombre_categoria"], "monto_neto")
 
 
 def top_clients(rows: DataFrame, k: int = 10) -> DataFrame:
+    """The k client names with the largest net purchases (namesakes merge)."""
     return top_k(money_by(rows, ["nombre_cliente"], "monto_neto"), k, "monto_neto",
                  "nombre_cliente")
 
 
 def by_gender(rows: DataFrame) -> DataFrame:
+    """Net sales and share per client gender, over rows with a gender."""
     return with_share(money_by(rows, ["genero"], "monto_neto"), "monto_neto", money=True)
 
 
 def top_cities(rows: DataFrame, k: int = 10) -> DataFrame:
+    """The k client cities with the largest net sales."""
     return top_k(money_by(rows, ["ciudad_cliente"], "monto_neto"), k, "monto_neto",
                  "ciudad_cliente")
 
 
 def by_branch(rows: DataFrame) -> DataFrame:
+    """Net sales per branch of the selling employee, known branches only."""
     return money_by(rows, ["nombre_sucursal"], "monto_neto")
 
 
 def by_payment(rows: DataFrame) -> DataFrame:
+    """Net sales and share of total per payment type."""
     return with_share(money_by(rows, ["tipo_pago"], "monto_neto"), "monto_neto", money=True)
 
 
 def payment_month(rows: DataFrame) -> DataFrame:
+    """Net sales per month and payment type."""
     return money_by(rows, ["mes_anio", "tipo_pago"], "monto_neto")
 
 
@@ -216,6 +228,7 @@ def by_quarter(rows: DataFrame) -> DataFrame:
 
 
 def choice_options(detail: DataFrame) -> DataFrame:
+    """Products, cities, brands, categories and payment types present."""
     return options(detail, {"producto": "nombre_producto", "ciudad": "ciudad_cliente",
                             "marca": "marca", "categoria": "nombre_categoria",
                             "tipo_pago": "tipo_pago"})
@@ -257,10 +270,12 @@ def page(spark: SparkSession, folder: str, first: dt.date | None = None,
 
 
 def star_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide frame: every dated sale with products and dimensions."""
     return detail_snapshot(spark, folder).select(*DETAIL_COLUMNS)
 
 
 def star_page(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide frame rows kept by the page defaults (all of them)."""
     return page(spark, folder).rows.select(*DETAIL_COLUMNS)
 
 
@@ -273,62 +288,77 @@ def star_filtered(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def star_options(spark: SparkSession, folder: str) -> DataFrame:
+    """Filter choices of the sales-analysis page."""
     return choice_options(detail_snapshot(spark, folder))
 
 
 def star_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline figures of the sales-analysis page."""
     return kpis(page(spark, folder).rows)
 
 
 def star_by_timestamp(spark: SparkSession, folder: str) -> DataFrame:
+    """Net sales per exact sale instant on the page."""
     return by_timestamp(page(spark, folder).rows)
 
 
 def star_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Net sales per month on the page."""
     return by_month(page(spark, folder).rows)
 
 
 def star_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten products with the highest net sales on the page."""
     return top_products(page(spark, folder).rows)
 
 
 def star_by_brand(spark: SparkSession, folder: str) -> DataFrame:
+    """Net sales and share per brand on the page."""
     return by_brand(page(spark, folder).rows)
 
 
 def star_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Net sales per category on the page."""
     return by_category(page(spark, folder).rows)
 
 
 def star_top_clients(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten client names with the highest net purchases on the page."""
     return top_clients(page(spark, folder).rows)
 
 
 def star_by_gender(spark: SparkSession, folder: str) -> DataFrame:
+    """Net sales and share per client gender on the page."""
     return by_gender(page(spark, folder).rows)
 
 
 def star_top_cities(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten client cities with the highest net sales on the page."""
     return top_cities(page(spark, folder).rows)
 
 
 def star_by_branch(spark: SparkSession, folder: str) -> DataFrame:
+    """Net sales per branch on the page."""
     return by_branch(page(spark, folder).rows)
 
 
 def star_by_payment(spark: SparkSession, folder: str) -> DataFrame:
+    """Net sales and share per payment type on the page."""
     return by_payment(page(spark, folder).rows)
 
 
 def star_payment_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Net sales per month and payment type on the page."""
     return payment_month(page(spark, folder).rows)
 
 
 def star_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """Net sales, rows and share per weekday on the page."""
     return by_weekday(page(spark, folder).rows)
 
 
 def star_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Net sales and rows per year and quarter on the page."""
     return by_quarter(page(spark, folder).rows)
 
 

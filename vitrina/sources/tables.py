@@ -20,6 +20,7 @@ class SchemaMismatch(ValueError):
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of a base table inside an extract folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

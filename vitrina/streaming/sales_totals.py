@@ -43,6 +43,7 @@ def month_totals(sales: DataFrame) -> DataFrame:
 
 
 def month_table(state: DataFrame) -> DataFrame:
+    """The month totals table written from the aggregation state."""
     return state.select("mes", "num_ventas", from_cents("_net").alias("monto_neto"),
                         from_cents(F.coalesce("_disc", F.lit(0))).alias("descuentos"))
 
@@ -63,6 +64,7 @@ def payment_totals(sales: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def payment_table(state: DataFrame) -> DataFrame:
+    """The payment-type totals table written from the aggregation state."""
     return state.select("tipo_pago", "num_ventas", from_cents("_net").alias("monto_neto"))
 
 
@@ -91,6 +93,7 @@ def start_totals(totals: DataFrame, shape, table: str, checkpoint: str,
 
 def start_month_totals(spark: SparkSession, landing: str, table: str, checkpoint: str,
                        files_per_trigger: int | None = None, **trigger) -> StreamingQuery:
+    """Start keeping sales totals per month from the landing folder."""
     stream = sales_stream(spark, landing, files_per_trigger)
     return start_totals(month_totals(stream), month_table, table, checkpoint, **trigger)
 
@@ -98,6 +101,7 @@ def start_month_totals(spark: SparkSession, landing: str, table: str, checkpoint
 def start_payment_totals(spark: SparkSession, landing: str, payments: DataFrame, table: str,
                          checkpoint: str, files_per_trigger: int | None = None,
                          **trigger) -> StreamingQuery:
+    """Start keeping sales totals per payment type from the landing folder."""
     stream = sales_stream(spark, landing, files_per_trigger)
     return start_totals(payment_totals(stream, payments), payment_table, table, checkpoint,
                         **trigger)
