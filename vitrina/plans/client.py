@@ -42,7 +42,7 @@ from vitrina.operators.sinks import dated_name, read_csv, write_single_csv
 from vitrina.plans.common import Page, day_bounds, empty_like, instant_bounds
 from vitrina.session import shared_folder
 from vitrina.sources.snapshot import SNAPSHOTS, SnapshotStore
-from vitrina.sources.tables import ShopTables, open_tables, source_key
+from vitrina.sources.tables import ShopTables, open_tables, preload, source_key
 
 DETAIL_COLUMNS = ["id_cliente", "nombre_completo", "genero", "ciudad", "pais",
                   "fecha_registro", "estado_membresia", "nivel_fidelizacion",
@@ -83,6 +83,7 @@ def _with_sales(per_client: DataFrame, sales: DataFrame) -> DataFrame:
 
 def client_frame(tables: ShopTables) -> DataFrame:
     """The lazy full client frame (module docstring), plus fecha_ultima_compra."""
+    preload(tables, "cliente", "telefono_cliente", "historial_membresia", "venta", "producto")
     clients = tables.cliente.select(
         "id_cliente",
         full_name("nombre", "apellido_paterno", "apellido_materno").alias("nombre_completo"),
@@ -121,6 +122,7 @@ def client_frame(tables: ShopTables) -> DataFrame:
 
 def reduced_frame(tables: ShopTables) -> DataFrame:
     """Clients times memberships times sales, with generic missing-value labels."""
+    preload(tables, "cliente", "historial_membresia", "venta")
     clients = tables.cliente.select(
         "id_cliente",
         full_name("nombre", "apellido_paterno", "apellido_materno").alias("nombre_completo"),

@@ -30,7 +30,7 @@ from vitrina.operators.sinks import write_csv
 from vitrina.plans.common import Page, day_bounds, empty_like
 from vitrina.session import shared_folder
 from vitrina.sources.snapshot import SNAPSHOTS, SnapshotStore
-from vitrina.sources.tables import ShopTables, open_tables, source_key
+from vitrina.sources.tables import ShopTables, open_tables, preload, source_key
 
 DETAIL_COLUMNS = ["id_compra", "fecha_compra", "monto", "descuento", "monto_neto",
                   "id_producto", "codigo_producto", "descripcion", "color", "pais_fabrica",
@@ -57,6 +57,7 @@ def purchase_frame(tables: ShopTables) -> DataFrame:
     Client and article lookups run at purchase grain; the branch list is
     exploded last and the (small) branch table looked up after it.
     """
+    preload(tables, "compra", "cliente", "articulo", "sucursal")
     purchases = spread(tables.compra, "id_compra").select(
         "id_compra", "fecha_compra", "monto",
         F.coalesce(F.col("descuento"), F.lit(0.0)).alias("descuento"),

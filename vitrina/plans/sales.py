@@ -28,7 +28,7 @@ from vitrina.operators.measures import money_by, options, top_k, with_share
 from vitrina.operators.partitioning import spread
 from vitrina.plans.common import Page, day_bounds, empty_like, instant_bounds
 from vitrina.sources.snapshot import SNAPSHOTS, SnapshotStore
-from vitrina.sources.tables import ShopTables, open_tables, source_key
+from vitrina.sources.tables import ShopTables, open_tables, preload, source_key
 
 DETAIL_COLUMNS = ["id_venta", "fecha_venta", "mes", "monto_total", "descuento_aplicado",
                   "monto_neto", "nombre_producto", "cantidad", "subtotal", "marca",
@@ -56,6 +56,7 @@ def sales_frame(tables: ShopTables) -> DataFrame:
     lines are the largest table, so that join is a sort-merge join, never a
     broadcast.
     """
+    preload(tables, "venta", "pago", "detalle_factura")
     sales = spread(tables.venta, "id_venta").select("id_venta", "fecha_venta", "monto_total",
                                 "descuento_aplicado", "id_pago", "id_factura")
     payments = tables.pago.select("id_pago", "id_qr", "id_efectivo", "id_tarjeta",

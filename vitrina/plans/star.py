@@ -32,7 +32,7 @@ from vitrina.operators.sinks import export_csv as write_and_check_csv
 from vitrina.plans.common import Page, day_bounds, empty_like
 from vitrina.session import shared_folder
 from vitrina.sources.snapshot import SNAPSHOTS, SnapshotStore
-from vitrina.sources.tables import ShopTables, open_tables, source_key
+from vitrina.sources.tables import ShopTables, open_tables, preload, source_key
 
 DETAIL_COLUMNS = [
     "id_venta", "fecha_venta", "monto_total", "impuesto", "descuento_aplicado",
@@ -71,6 +71,7 @@ def star_frame(tables: ShopTables) -> DataFrame:
     adaptive execution split a hot employee partition.  Products sold grow
     with the sales, so that join is a sort-merge join, never a broadcast.
     """
+    preload(tables, "venta", "cliente", "empleado", "sucursal", "pago", "producto")
     sales = spread(tables.venta, "id_venta").filter(F.col("fecha_venta").isNotNull()).select(
         "id_venta", "fecha_venta", "monto_total", "impuesto",
         F.coalesce(F.col("descuento_aplicado"), F.lit(0.0)).alias("descuento_aplicado"),

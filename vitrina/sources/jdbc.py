@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.sources.schemas import SCHEMAS
-from vitrina.sources.tables import SchemaMismatch
+from vitrina.sources.tables import LazyTables, SchemaMismatch
 
 
 @dataclass(frozen=True)
@@ -65,21 +65,12 @@ def read_jdbc_table(spark: SparkSession, source: JdbcSource, name: str) -> DataF
     return df.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields])
 
 
-class JdbcShopTables:
+class JdbcShopTables(LazyTables):
     """The same lazy, memoised table access as ``ShopTables``, over JDBC."""
 
     def __init__(self, spark: SparkSession, source: JdbcSource):
-        self.spark = spark
+        super().__init__(spark, f"jdbc:{source.url}")
         self.source = source
-        self.folder = f"jdbc:{source.url}"
-        self._frames: dict[str, DataFrame] = {}
-
-    def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._frames:
-            self._frames[name] = read_jdbc_table(self.spark, self.source, name)
-        return self._frames[name]
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
-            return self[name]
-        raise AttributeError(name)
+
+    def read(self, name: str) -> DataFrame:
+        return read_jdbc_table(self.spark, self.source, name)
