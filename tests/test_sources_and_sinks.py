@@ -10,6 +10,7 @@ import pytest
 
 from vitrina.operators.sinks import export_csv, read_csv, same_rows, write_single_csv
 from vitrina.sources.snapshot import SnapshotStore
+from vitrina.sources.schemas import SCHEMAS
 from vitrina.sources.tables import SchemaMismatch, ShopTables, read_table
 
 
@@ -81,9 +82,13 @@ class _CopiedTables:
         self._inner = ShopTables(spark, folder)
 
     def __getitem__(self, name):
+        if name not in SCHEMAS:
+            raise AttributeError(name)
         return self._inner[name].select("*")
 
     def __getattr__(self, name):
+        if name.startswith("_"):
+            raise AttributeError(name)
         return self[name]
 
 
