@@ -47,7 +47,8 @@ class SnapshotStore:
     def __init__(self, ttl_seconds: float = DEFAULT_TTL_SECONDS):
         self.ttl_seconds = ttl_seconds
         self._entries: dict[Hashable, _Entry] = {}
-        self._lock = threading.Lock()
+        self._lock = threading.Lock()               # guards the two dictionaries
+        self._key_locks: dict[Hashable, threading.Lock] = {}
 
     def frame(self, spark: SparkSession, name: str, key: Hashable,
               build: Callable[[], DataFrame], cluster_by: str | None = None) -> DataFrame:
@@ -59,7 +60,10 @@ class SnapshotStore:
         """
         full_key = (spark.sparkContext.applicationId, name, key)
         with self._lock:
-            entry = self._entries.get(full_key)
+            key_lock = self._key_locks.setdefault(full_key, threading.Lock())
+        with key_lock:  # one build per page at a time; other pages build concurrently
+            with self._lock:
+                entry = self._entries.get(full_key)
             now = time.monotonic()
             if entry is not None and now - entry.created < self.ttl_seconds:
                 return spark.read.parquet(entry.path)
@@ -68,7 +72,8 @@ class SnapshotStore:
             if cluster_by:
                 frame = frame.sortWithinPartitions(cluster_by)
             frame.write.parquet(path)
-            self._entries[full_key] = _Entry(path, now)
+            with self._lock:
+                self._entries[full_key] = _Entry(path, now)
         if entry is not None:
             delete_path(spark, entry.path)
         return spark.read.parquet(path)
