@@ -104,3 +104,23 @@ def test_timeline_reports_rejected_rows(spark, data_dir):
     assert reported == counted
     timeline_total = sum(r["productos"] for r in page.result("inv_timeline").collect())
     assert timeline_total + reported == page.rows.count()
+
+
+@pytest.mark.parametrize("page_name", ["sales", "star", "client", "purchase", "inventory",
+                                       "employee"])
+def test_every_page_result_runs_on_odd_rows(spark, data_dir, page_name):
+    from vitrina.plans import purchase, star
+    module = {"sales": sales, "star": star, "client": client, "purchase": purchase,
+              "inventory": inventory, "employee": employee}[page_name]
+    page = module.page(spark, f"{data_dir}/odd")
+    for name, result in page.results().items():
+        assert result.count() >= 0, name
+
+
+def test_spread_only_splits_thin_reads(spark):
+    from vitrina.operators.partitioning import spread
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    thin = spark.range(100).coalesce(1)
+    assert spread(thin, "id").rdd.getNumPartitions() == partitions
+    wide = spark.range(100).repartition(partitions + 3)
+    assert spread(wide, "id").rdd.getNumPartitions() == partitions + 3
