@@ -30,15 +30,18 @@ def hot_keys(df: DataFrame, key: str, share: float) -> DataFrame:
 
 
 def salted_join(fact: DataFrame, dimension: DataFrame, key: str, how: str = "inner",
-                buckets: int = 32, share: float = 0.001) -> DataFrame:
+                buckets: int = 32, share: float = 0.001, salt: bool = True) -> DataFrame:
     """``fact.join(dimension, key, how)`` with the hot keys of ``fact`` salted.
 
     ``how`` is 'inner' or 'left' (the fact is the preserved side).  The salt
     of a fact row is a hash of all its columns, so a retried task salts it
-    the same way.
+    the same way.  ``salt=False`` gives the plain join (for a fact too small
+    to be skewed, see ``vitrina.operators.partitioning.is_thin``).
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
+    if not salt:
+        return fact.join(dimension, key, how)
     hot = F.broadcast(hot_keys(fact, key, share))
     is_hot = F.coalesce(F.col("_hot"), F.lit(False))
     salted_fact = (fact.join(hot, key, "left")

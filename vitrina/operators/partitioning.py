@@ -14,9 +14,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+def is_thin(df: DataFrame) -> bool:
+    """True when ``df`` is read in fewer splits than the shuffle parallelism.
+
+    Such a read is a few row groups at most, too small for any key in it to
+    overload a task, so skew handling can be skipped for it.
+    """
+    return df.rdd.getNumPartitions() < int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Hash-partition ``df`` on ``keys`` when its scan has fewer splits than shuffle partitions."""
-    target = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if df.rdd.getNumPartitions() >= target:
+    if not is_thin(df):
         return df
-    return df.repartition(target, *keys)
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -37,7 +37,7 @@ from vitrina.functions.columns import (cents, exact_mean, from_cents, full_name,
 from vitrina.operators.filters import Empty, instant_range, member
 from vitrina.operators.joins import salted_join
 from vitrina.operators.measures import distinct_by, options, top_k, with_share
-from vitrina.operators.partitioning import spread
+from vitrina.operators.partitioning import is_thin, spread
 from vitrina.operators.sinks import dated_name, read_csv, write_single_csv
 from vitrina.plans.common import Page, day_bounds, empty_like, instant_bounds
 from vitrina.session import shared_folder
@@ -70,9 +70,9 @@ def _generic_label(column: str) -> str:
     return f"Sin {column}"
 
 
-def _with_sales(per_client: DataFrame, sales: DataFrame) -> DataFrame:
+def _with_sales(per_client: DataFrame, sales: DataFrame, salt: bool = True) -> DataFrame:
     """Every per-client row times each of its sales rows; one empty entry when none."""
-    matched = salted_join(sales, per_client, "id_cliente", "inner")
+    matched = salted_join(sales, per_client, "id_cliente", "inner", salt=salt)
     buyers = sales.select("id_cliente").distinct()
     idle = per_client.join(buyers, "id_cliente", "left_anti")
     for field in sales.schema.fields:
@@ -103,7 +103,7 @@ def client_frame(tables: ShopTables) -> DataFrame:
     products = tables.producto.select("id_venta",
                                       F.col("descripcion").alias("producto_descripcion"))
     items = sales.join(products.hint("merge"), "id_venta", "left").drop("id_venta")
-    frame = _with_sales(per_client, items)
+    frame = _with_sales(per_client, items, salt=not is_thin(tables.venta))
     return frame.select(
         "id_cliente", "nombre_completo",
         F.coalesce(F.col("genero"), F.lit(PAGE_LABELS["genero"])).alias("genero"),
@@ -135,7 +135,7 @@ def reduced_frame(tables: ShopTables) -> DataFrame:
     sales = spread(tables.venta, "id_venta").filter(F.col("id_cliente").isNotNull()).select(
         "id_cliente", F.col("monto_total").alias("monto_venta"), "descuento_aplicado",
         "fecha_venta")
-    frame = _with_sales(per_client, sales)
+    frame = _with_sales(per_client, sales, salt=not is_thin(tables.venta))
     labelled = [F.coalesce(F.col(c), F.lit(_generic_label(c))).alias(c)
                 for c in ("genero", "ciudad", "pais", "estado_membresia", "nivel_fidelizacion")]
     return frame.select(
