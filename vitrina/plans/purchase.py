@@ -159,8 +159,23 @@ RESULTS = {
 
 def page(spark: SparkSession, folder: str, first: dt.date | None = None,
          last: dt.date | None = None, store: SnapshotStore = SNAPSHOTS, **choices) -> Page:
-    """The purchases page job: snapshot, default (or given) choices, results."""
+    """The purchases page job: snapshot, default (or given) choices, results.
+
+    The default range runs over whole days from the first to the last
+    purchase day, which keeps exactly the dated rows, so without a chosen
+    range no bounds need computing.
+    """
+    unknown = set(choices) - {"products", "cities", "colors"}
+    if unknown:
+        raise TypeError(f"unknown choices: {sorted(unknown)}")
     detail = detail_snapshot(spark, folder, store)
+    if first is None and last is None:
+        rows = detail.filter(F.col("fecha_compra").isNotNull())
+        for column, chosen in (("descripcion", choices.get("products")),
+                               ("ciudad_cliente", choices.get("cities")),
+                               ("color", choices.get("colors"))):
+            rows = member(rows, column, chosen, Empty.ALL)
+        return Page(rows, dict(RESULTS), {"detail": detail})
     lo, hi = day_bounds(detail, "fecha_compra")
     rows = filter_rows(detail, first or lo, last or hi, **choices)
     return Page(rows, dict(RESULTS), {"first": lo, "last": hi, "detail": detail})

@@ -140,13 +140,23 @@ def filter_rows(detail: DataFrame, first: dt.date | None, last: dt.date | None =
     if first is None:
         return empty_like(detail)
     rows = day_range(detail, "fecha_venta", first, last)
-    for column, chosen in (("nombre_producto", products), ("ciudad_cliente", cities),
-                           ("marca", brands), ("nombre_categoria", categories),
-                           ("tipo_pago", payment_types)):
+    for column, chosen in _list_choices(dict(products=products, cities=cities, brands=brands,
+                                             categories=categories,
+                                             payment_types=payment_types)):
         rows = member(rows, column, chosen, Empty.ALL)
     return rows
 
 
+def _list_choices(choices: dict) -> list[tuple[str, Sequence[str] | None]]:
+    """(column, chosen values) for each list choice of the page."""
+    columns = {"products": "nombre_producto", "cities": "ciudad_cliente", "brands": "marca",
+               "categories": "nombre_categoria", "payment_types": "tipo_pago"}
+    unknown = set(choices) - set(columns)
+    if unknown:
+        raise TypeError(f"unknown choices: {sorted(unknown)}")
+    return [(columns[name], choices.get(name)) for name in columns]
+
+
 # ---------------------------------------------------------------- results
 
 
@@ -261,8 +271,18 @@ RESULTS = {
 
 def page(spark: SparkSession, folder: str, first: dt.date | None = None,
          last: dt.date | None = None, store: SnapshotStore = SNAPSHOTS, **choices) -> Page:
-    """The sales-analysis page job: snapshot, default (or given) choices, results."""
+    """The sales-analysis page job: snapshot, default (or given) choices, results.
+
+    The default range runs over whole days from the first to the last sale
+    day, which keeps every dated row; the frame holds dated sales only, so
+    without a chosen range no bounds need computing.
+    """
     detail = detail_snapshot(spark, folder, store)
+    if first is None and last is None:
+        rows = detail
+        for column, chosen in _list_choices(choices):
+            rows = member(rows, column, chosen, Empty.ALL)
+        return Page(rows, dict(RESULTS), {"detail": detail})
     lo, hi = day_bounds(detail, "fecha_venta")
     rows = filter_rows(detail, first or lo, last or hi, **choices)
     return Page(rows, dict(RESULTS), {"first": lo, "last": hi, "detail": detail})
