@@ -124,3 +124,15 @@ def test_spread_only_splits_thin_reads(spark):
     assert spread(thin, "id").rdd.getNumPartitions() == partitions
     wide = spark.range(100).repartition(partitions + 3)
     assert spread(wide, "id").rdd.getNumPartitions() == partitions + 3
+
+
+def test_star_page_list_choices(spark, data_dir):
+    from vitrina.plans import star
+    folder = f"{data_dir}/sf0.001"
+    rows = star.page(spark, folder, brands=["Sin marca"], payment_types=["QR"]).rows
+    counted = duck(folder).sql(star.STAR_PAGE_CTE + """
+        SELECT count(*) FROM page WHERE marca = 'Sin marca' AND tipo_pago = 'QR'
+    """).fetchall()[0][0]
+    assert rows.count() == counted
+    with pytest.raises(TypeError):
+        star.page(spark, folder, colours=["Rojo"])

@@ -107,12 +107,12 @@ def filter_rows(detail: DataFrame, first: dt.date | None, last: dt.date | None,
 # ---------------------------------------------------------------- results
 
 
-def kpis(rows: DataFrame) -> DataFrame:
-    """Net total, line count, mean ticket and best-selling product, in one pass.
+def _figures(rows: DataFrame) -> DataFrame:
+    """One row: line count, net total in cents, count of net amounts, top product.
 
     Rows are first reduced per product name (partial aggregation, so a
-    dominant product never meets one reducer whole); the headline figures
-    then come from that small per-product table.
+    dominant product never meets one reducer whole); the figures then come
+    from that small per-product table, in one pass over the rows.
     """
     per_product = rows.groupBy("nombre_producto").agg(
         F.count(F.lit(1)).alias("n"),
@@ -120,12 +120,19 @@ def kpis(rows: DataFrame) -> DataFrame:
         F.count("monto_neto").alias("net_n"),
         F.coalesce(F.sum(cents("subtotal")), F.lit(0)).alias("sub_c"))
     name = F.col("nombre_producto")
-    figures = per_product.agg(
+    return per_product.agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
         F.coalesce(F.sum("net_c"), F.lit(0)).alias("net_c"),
         F.coalesce(F.sum("net_n"), F.lit(0)).alias("net_n"),
         F.min_by(name, F.when(name.isNotNull(), F.struct(-F.col("sub_c"), name))).alias("top"))
-    return figures.select(
+
+
+def kpis(rows: DataFrame) -> DataFrame:
+    """Net total, line count, mean ticket and best-selling product (by line subtotal).
+
+    The mean ticket is 0 on no rows and null when no row has a net amount.
+    """
+    return _figures(rows).select(
         from_cents("net_c").alias("ventas_totales"),
         F.col("rows").cast("long").alias("total_ventas"),
         F.when(F.col("rows") == 0, F.lit(0.0))
@@ -140,20 +147,12 @@ def _money_text(cents_col) -> F.Column:
 
 
 def kpis_formatted(rows: DataFrame) -> DataFrame:
-    """The headline figures as the texts the page shows ('1,234.50 Bs')."""
-    per_product = rows.groupBy("nombre_producto").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(cents("monto_neto")).alias("net_c"),
-        F.count("monto_neto").alias("net_n"),
-        F.coalesce(F.sum(cents("subtotal")), F.lit(0)).alias("sub_c"))
-    name = F.col("nombre_producto")
-    figures = per_product.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
-        F.coalesce(F.sum("net_c"), F.lit(0)).alias("net_c"),
-        F.coalesce(F.sum("net_n"), F.lit(0)).alias("net_n"),
-        F.min_by(name, F.when(name.isNotNull(), F.struct(-F.col("sub_c"), name))).alias("top"))
+    """The headline figures as the texts the page shows ('1,234.50 Bs').
+
+    Amounts are exact decimal sums rounded half up to two decimals.
+    """
     mean_cents = round_half_up_ratio(F.col("net_c"), F.col("net_n"), 0)
-    return figures.select(
+    return _figures(rows).select(
         _money_text(F.col("net_c")).alias("ventas_totales_txt"),
         F.col("rows").cast("string").alias("total_ventas_txt"),
         F.when(F.col("rows") == 0, F.lit("0.00 Bs"))
