@@ -104,3 +104,15 @@ def test_jdbc_reads_use_the_fixed_types():
     from vitrina.sources.jdbc import _custom_schema
     text = _custom_schema("venta")
     assert text.startswith("id_venta bigint, fecha_venta timestamp_ntz, monto_total double")
+
+
+def test_refresh_builds_a_new_snapshot(spark):
+    import math
+    store = SnapshotStore(ttl_seconds=600)
+    def build():
+        return spark.range(2)
+    first = store.frame(spark, "t", "k", build, ttl_seconds=math.inf).inputFiles()
+    assert store.frame(spark, "t", "k", build, ttl_seconds=math.inf).inputFiles() == first
+    fresh = store.frame(spark, "t", "k", build, ttl_seconds=math.inf, refresh=True).inputFiles()
+    assert not set(fresh) & set(first)
+    store.clear(spark)

@@ -12,6 +12,7 @@ failing the page.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,10 +36,12 @@ SEARCH_COLUMNS = ["posicion", "id", "nombre", "marca", "categoria", "precio", "s
 SORTABLE = ("id", "nombre", "precio", "stock_actual", "marca")
 
 
-def snapshot(spark: SparkSession, folder: str, store: SnapshotStore = SNAPSHOTS) -> DataFrame:
-    """The inventory snapshot, read once (schema-checked) and reused."""
+def snapshot(spark: SparkSession, folder: str, store: SnapshotStore = SNAPSHOTS,
+             refresh: bool = False) -> DataFrame:
+    """The inventory snapshot, read once (schema-checked) and kept until refreshed."""
     return store.frame(spark, "inventory", source_key(folder),
-                       lambda: open_tables(spark, folder).inventario)
+                       lambda: open_tables(spark, folder).inventario,
+                       ttl_seconds=math.inf, refresh=refresh)
 
 
 def filter_rows(stock: DataFrame, brands: Sequence[str] | None = None,
@@ -203,9 +206,9 @@ RESULTS = {
 
 def page(spark: SparkSession, folder: str, brands: Sequence[str] | None = None,
          categories: Sequence[str] | None = None, states: Sequence[str] | None = None,
-         store: SnapshotStore = SNAPSHOTS) -> Page:
-    """The inventory page job: snapshot, choices, results."""
-    stock = snapshot(spark, folder, store)
+         store: SnapshotStore = SNAPSHOTS, refresh: bool = False) -> Page:
+    """The inventory page job: snapshot (rebuilt on ``refresh``), choices, results."""
+    stock = snapshot(spark, folder, store, refresh)
     return Page(filter_rows(stock, brands, categories, states), dict(RESULTS),
                 {"snapshot": stock})
 

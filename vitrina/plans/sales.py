@@ -17,6 +17,7 @@ compares instants), and the month, product and payment-method choices are
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,12 +78,15 @@ def sales_frame(tables: ShopTables) -> DataFrame:
         F.when(F.col("id_tarjeta").isNotNull(), F.col("tipo_tarjeta")).alias("tipo_tarjeta"))
 
 
-def detail_snapshot(spark: SparkSession, folder: str,
-                    store: SnapshotStore = SNAPSHOTS) -> DataFrame:
-    """The sales frame written once as a table and reused by the page results."""
+def detail_snapshot(spark: SparkSession, folder: str, store: SnapshotStore = SNAPSHOTS,
+                    refresh: bool = False) -> DataFrame:
+    """The sales frame written once as a table and reused by the page results.
+
+    The sales page keeps its snapshot until it is refreshed.
+    """
     return store.frame(spark, "sales_detail", source_key(folder),
                        lambda: sales_frame(open_tables(spark, folder)),
-                       cluster_by="fecha_venta")
+                       cluster_by="fecha_venta", ttl_seconds=math.inf, refresh=refresh)
 
 
 def filter_rows(detail: DataFrame, first: dt.date | None, last: dt.date | None,
@@ -228,9 +232,9 @@ def page(spark: SparkSession, folder: str, first: dt.date | None = None,
          last: dt.date | None = None, months: Sequence[str] | None = None,
          products: Sequence[str] | None = None, methods: Sequence[str] | None = None,
          card_types: Sequence[str] | None = None,
-         store: SnapshotStore = SNAPSHOTS) -> Page:
-    """The sales page job: snapshot, default (or given) choices, results."""
-    detail = detail_snapshot(spark, folder, store)
+         store: SnapshotStore = SNAPSHOTS, refresh: bool = False) -> Page:
+    """The sales page job: snapshot (rebuilt on ``refresh``), choices, results."""
+    detail = detail_snapshot(spark, folder, store, refresh)
     lo, hi = day_bounds(detail, "fecha_venta")
     rows = filter_rows(detail, first or lo, last or hi, months, products, methods, card_types)
     return Page(rows, dict(RESULTS), {"first": lo, "last": hi, "detail": detail})

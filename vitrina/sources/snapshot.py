@@ -6,9 +6,9 @@ Parquet table in the shared folder and every result reads that table (with
 its own column pruning and filter pushdown).  The written table also cuts the
 lineage: losing an executor never forces the joins to run again.
 
-A snapshot is reused for at most ``ttl_seconds`` (600 by default, the refresh
-interval of the shop pages); after that the next request rebuilds it from the
-current extract.  A process that stops and starts again always builds a fresh
+A snapshot is reused for at most ``ttl_seconds`` (600 by default; a page may
+keep its snapshot until an explicit refresh instead); after that the next
+request rebuilds it from the current extract.  A process that stops and starts again always builds a fresh
 snapshot, so a rerun reads the current data.
 """
 
@@ -51,13 +51,17 @@ class SnapshotStore:
         self._key_locks: dict[Hashable, threading.Lock] = {}
 
     def frame(self, spark: SparkSession, name: str, key: Hashable,
-              build: Callable[[], DataFrame], cluster_by: str | None = None) -> DataFrame:
+              build: Callable[[], DataFrame], cluster_by: str | None = None,
+              ttl_seconds: float | None = None, refresh: bool = False) -> DataFrame:
         """The snapshot for ``key``, building and writing it when missing or expired.
 
         ``cluster_by`` sorts the rows of every written file by that column, so
         each Parquet row group covers a narrow range of it and a range filter
         on it skips row groups by their statistics (a local sort, no shuffle).
+        ``ttl_seconds`` overrides the store's lifetime for this page
+        (``math.inf``: until a refresh); ``refresh`` forces a new snapshot.
         """
+        ttl = self.ttl_seconds if ttl_seconds is None else ttl_seconds
         full_key = (spark.sparkContext.applicationId, name, key)
         with self._lock:
             key_lock = self._key_locks.setdefault(full_key, threading.Lock())
@@ -65,7 +69,7 @@ class SnapshotStore:
             with self._lock:
                 entry = self._entries.get(full_key)
             now = time.monotonic()
-            if entry is not None and now - entry.created < self.ttl_seconds:
+            if entry is not None and not refresh and now - entry.created < ttl:
                 return spark.read.parquet(entry.path)
             path = f"{shared_folder(spark)}/vitrina-snapshots/{name}-{uuid.uuid4().hex}"
             frame = build()
