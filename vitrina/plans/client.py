@@ -273,9 +273,9 @@ def directory(rows: DataFrame) -> DataFrame:
     fixed = ["nombre_completo", "genero", "ciudad", "pais", "fecha_registro",
              "nivel_fidelizacion", "puntos_acumulados"]
     listing = rows.groupBy("id_cliente").agg(*[F.max(c).alias(c) for c in fixed], pick)
-    return listing.select("id_cliente", *fixed,
-                          F.col("_pick.estado_membresia").alias("estado_membresia"),
-                          F.col("_pick.monto_venta").alias("monto_venta"))
+    return listing.select("*", F.col("_pick.estado_membresia").alias("estado_membresia"),
+                          F.col("_pick.monto_venta").alias("monto_venta")
+                          ).select(*DIRECTORY_COLUMNS)
 
 
 def write_directory(rows: DataFrame, folder: str, day: dt.date | None = None) -> str:
