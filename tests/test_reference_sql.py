@@ -42,14 +42,16 @@ def test_snapshots_are_reused_within_a_page(spark, data_dir):
     assert not set(third) & set(first)
 
 
-@pytest.mark.parametrize("name", ["star_detail", "client_detail", "client_detail_reduced"])
+@pytest.mark.parametrize("name", ["star_detail", "client_detail", "client_detail_reduced",
+                                  "purchase_detail"])
 def test_frames_with_salted_client_joins(spark, data_dir, name):
     """Frames built the way a large extract builds them (client-id joins salted)."""
-    from vitrina.plans import client, star
+    from vitrina.plans import client, purchase, star
     from vitrina.sources.tables import ShopTables
     build = {"star_detail": lambda t: star.star_frame(t).select(*star.DETAIL_COLUMNS),
              "client_detail": lambda t: client.client_frame(t).select(*client.DETAIL_COLUMNS),
-             "client_detail_reduced": client.reduced_frame}[name]
+             "client_detail_reduced": client.reduced_frame,
+             "purchase_detail": purchase.purchase_frame}[name]
     folder = f"{data_dir}/odd"
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "1")  # every read counts as large

@@ -95,8 +95,10 @@ def client_frame(tables: ShopTables) -> DataFrame:
     phones = tables.telefono_cliente.select("id_cliente", "numero_telefono")
     memberships = tables.historial_membresia.select(
         "id_cliente_registrado", F.col("estado").alias("estado_membresia"))
-    per_client = (clients.join(phones, "id_cliente", "left")
-                  .join(memberships, "id_cliente_registrado", "left"))
+    # memberships first, phones last: the per-client rows then come out
+    # partitioned by client id, the key of the sales join and the anti join
+    per_client = (clients.join(memberships, "id_cliente_registrado", "left")
+                  .join(phones, "id_cliente", "left"))
     sales = spread(tables.venta, "id_venta").filter(F.col("id_cliente").isNotNull()).select(
         "id_venta", "id_cliente", F.col("monto_total").alias("monto_venta"),
         "descuento_aplicado")
