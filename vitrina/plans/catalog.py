@@ -42,6 +42,7 @@ JOBS = {
     "star_payment_month": star.star_payment_month,
     "star_by_weekday": star.star_by_weekday,
     "star_by_quarter": star.star_by_quarter,
+    "star_branch_month": star.star_branch_month,
     "export_csv": star.export_csv,
     "client_detail": client.client_detail,
     "client_detail_reduced": client.client_detail_reduced,
@@ -71,6 +72,7 @@ JOBS = {
     "purchase_histogram": purchase.purchase_histogram,
     "purchase_top_products": purchase.purchase_top_products,
     "purchase_net_quantiles": purchase.purchase_net_quantiles,
+    "purchase_export": purchase.purchase_export,
     "inventory_page": inventory.inventory_page,
     "inv_options": inventory.inv_options,
     "inv_kpis": inventory.inv_kpis,
@@ -129,6 +131,7 @@ REFERENCE_SQL = {
     "star_payment_month": star.STAR_PAYMENT_MONTH_SQL,
     "star_by_weekday": star.STAR_BY_WEEKDAY_SQL,
     "star_by_quarter": star.STAR_BY_QUARTER_SQL,
+    "star_branch_month": star.STAR_BRANCH_MONTH_SQL,
     "export_csv": star.EXPORT_CSV_SQL,
     "client_detail": client.CLIENT_DETAIL_SQL,
     "client_detail_reduced": client.CLIENT_DETAIL_REDUCED_SQL,
@@ -154,6 +157,7 @@ REFERENCE_SQL = {
     "purchase_by_timestamp": purchase.PURCHASE_BY_TIMESTAMP_SQL,
     "purchase_histogram": purchase.PURCHASE_HISTOGRAM_SQL,
     "purchase_top_products": purchase.PURCHASE_TOP_PRODUCTS_SQL,
+    "purchase_export": purchase.PURCHASE_EXPORT_SQL,
     "inventory_page": inventory.INVENTORY_PAGE_SQL,
     "inv_options": inventory.INV_OPTIONS_SQL,
     "inv_kpis": inventory.INV_KPIS_SQL,

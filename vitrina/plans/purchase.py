@@ -27,7 +27,7 @@ from vitrina.operators.joins import salted_join
 from vitrina.operators.measures import (approx_percentiles, headline, histogram, money_by,
                                         options, top_k)
 from vitrina.operators.partitioning import is_thin, spread
-from vitrina.operators.sinks import write_csv
+from vitrina.operators.sinks import export_csv as write_and_check_csv
 from vitrina.plans.common import Page, day_bounds, empty_like
 from vitrina.session import shared_folder
 from vitrina.sources.snapshot import SNAPSHOTS, SnapshotStore
@@ -184,10 +184,9 @@ def page(spark: SparkSession, folder: str, first: dt.date | None = None,
     return Page(rows, dict(RESULTS), {"first": lo, "last": hi, "detail": detail})
 
 
-def export(rows: DataFrame, out: str) -> str:
-    """Write the (filtered) rows as a CSV folder on request; returns the folder."""
-    write_csv(rows.select(*DETAIL_COLUMNS), out)
-    return out
+def export(rows: DataFrame, out: str) -> DataFrame:
+    """Write the (filtered) rows as a CSV folder and read them back checked."""
+    return write_and_check_csv(rows.select(*DETAIL_COLUMNS), out)
 
 
 # ------------------------------------------------- jobs by name (spark, folder)
@@ -240,8 +239,8 @@ def purchase_net_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return net_quantiles(page(spark, folder).rows)
 
 
-def purchase_export(spark: SparkSession, folder: str, out: str | None = None) -> str:
-    """Write the page rows as a CSV folder; returns the folder."""
+def purchase_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Export the page rows as a CSV folder (a new one in the shared folder by default)."""
     target = out or f"{shared_folder(spark)}/exports/compras-{uuid.uuid4().hex}"
     return export(page(spark, folder).rows, target)
 
@@ -337,3 +336,4 @@ SELECT descripcion, CAST(sum(CAST(monto_neto AS DECIMAL(18,2))) AS DOUBLE) AS mo
 FROM page WHERE descripcion IS NOT NULL GROUP BY descripcion
 ORDER BY sum(CAST(monto_neto AS DECIMAL(18,2))) DESC, descripcion LIMIT 10
 """
+PURCHASE_EXPORT_SQL = PURCHASE_PAGE_SQL

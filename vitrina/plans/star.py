@@ -232,6 +232,11 @@ def by_weekday(rows: DataFrame) -> DataFrame:
     return with_share(grouped, "monto_neto", money=True)
 
 
+def branch_month(rows: DataFrame) -> DataFrame:
+    """Net sales per branch and month, known branches only."""
+    return money_by(rows, ["nombre_sucursal", "mes_anio"], "monto_neto")
+
+
 def by_quarter(rows: DataFrame) -> DataFrame:
     """Net sales and rows per calendar quarter of the sale."""
     return (non_null(rows, ["anio", "trimestre"]).groupBy("anio", "trimestre")
@@ -266,6 +271,7 @@ RESULTS = {
     "star_payment_month": payment_month,
     "star_by_weekday": by_weekday,
     "star_by_quarter": by_quarter,
+    "star_branch_month": branch_month,
 }
 
 
@@ -384,6 +390,11 @@ def star_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
     return by_quarter(page(spark, folder).rows)
 
 
+def star_branch_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Net sales per branch and month on the page."""
+    return branch_month(page(spark, folder).rows)
+
+
 def export_csv(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Export the page rows as a CSV folder (a new one in the shared folder by default)."""
     target = out or f"{shared_folder(spark)}/exports/ventas-{uuid.uuid4().hex}"
@@ -515,3 +526,4 @@ SELECT anio, trimestre, CAST(sum(CAST(monto_neto AS DECIMAL(18,2))) AS DOUBLE) A
        count(*) AS filas
 FROM page WHERE anio IS NOT NULL AND trimestre IS NOT NULL GROUP BY anio, trimestre
 """
+STAR_BRANCH_MONTH_SQL = _grouped_sql(STAR_PAGE_CTE, "nombre_sucursal, mes_anio")
