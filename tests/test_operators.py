@@ -100,7 +100,17 @@ def test_min_max_scaled(spark):
     assert got == {1: (0.0, 0.0), 2: (1.0, 0.0), 3: (None, 0.0), 4: (0.5, None)}
 
 
-def test_with_position_matches_a_sorted_list(spark):
+@pytest.mark.parametrize("partitions", ["8", "200"])
+def test_with_position_matches_a_sorted_list(spark, partitions):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        _check_positions(spark)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def _check_positions(spark):
     rng = random.Random(7)
     rows = [(f"id{rng.randint(0, 40):02d}", rng.choice([None, 1.0, 2.0, 3.5, 9.0]))
             for _ in range(300)]

@@ -155,8 +155,9 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "posicion"
     """
     spark = df.sparkSession
     shared_folder(spark)  # checkpoint() below writes there
-    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (df.repartitionByRange(slices, *order).sortWithinPartitions(*order)
+    # no slice count: adaptive execution may merge neighbouring slices, which
+    # keeps the order (slices stay contiguous ranges)
+    ordered = (df.repartitionByRange(*order).sortWithinPartitions(*order)
                .withColumn("_seq", F.monotonically_increasing_id()))
     # partition index in the upper 31 bits, record index in the lower 33
     ordered = ordered.withColumn("_slice", F.shiftright("_seq", 33)).checkpoint(eager=True)

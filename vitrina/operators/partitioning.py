@@ -24,7 +24,11 @@ def is_thin(df: DataFrame) -> bool:
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition ``df`` on ``keys`` when its scan has fewer splits than shuffle partitions."""
+    """Hash-partition ``df`` on ``keys`` when its scan has fewer splits than shuffle partitions.
+
+    No partition count is given, so adaptive execution sizes the partitions
+    from the data (a fixed count could not be coalesced).
+    """
     if not is_thin(df):
         return df
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return df.repartition(*keys)
