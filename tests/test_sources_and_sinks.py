@@ -46,6 +46,7 @@ def test_snapshot_is_reused_until_it_expires(spark):
 
 
 def test_csv_round_trip_keeps_awkward_text(spark, scratch):
+    # made-up text with separators, quotes, line breaks and spaces
     rows = [(1, "coma, dentro", "línea\nnueva", dt.datetime(2024, 5, 1, 10, 0, 0, 123456), 1.5),
             (2, 'comillas "dobles"', "  espacios  ", None, None),
             (3, "", None, dt.datetime(2024, 5, 2), -0.01),

@@ -20,6 +20,7 @@ def _sale(i, sold, recorded, total, discount, pago):
     return tuple(row[f.name] for f in SCHEMAS["venta"].fields)
 
 
+# made-up sales records for the test
 WAVE_1 = [_sale(1, TS(2024, 1, 5, 10), TS(2024, 1, 5, 10), 100.10, 5.05, 10),
           _sale(2, TS(2024, 1, 31, 23), TS(2024, 2, 1, 1), 50.0, None, 11),
           _sale(3, None, TS(2024, 2, 2), 70.0, 1.0, 12)]
