@@ -58,3 +58,16 @@ def test_month_label_and_iso_date(spark):
     got = [r[0] for r in df.select(iso_date("t")).collect()]
     assert [str(g) if g else None for g in got] == ["2025-02-28", None, None, None, None]
     assert df.select(month_label(iso_date("t"))).first()[0] == "2025-02"
+
+
+def test_round_half_up_ratio_against_decimal_arithmetic(spark):
+    import random
+    from decimal import ROUND_HALF_UP, Decimal
+    rng = random.Random(11)
+    pairs = [(rng.randint(-10**12, 10**12), rng.randint(1, 10**6)) for _ in range(1500)]
+    pairs += [(k * 5, 1000) for k in range(-300, 300)]  # exact halves at the third decimal
+    df = spark.createDataFrame(pairs, "n long, d long")
+    got = [r[0] for r in df.select(round_half_up_ratio("n", "d", 2)).collect()]
+    for (n, d), value in zip(pairs, got):
+        want = (Decimal(n) / Decimal(d)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        assert value == float(want), (n, d, value, want)

@@ -14,9 +14,9 @@ from vitrina.plans import catalog, client, employee, inventory, sales
 def test_directory_has_one_consistent_row_per_client(spark, data_dir):
     folder = f"{data_dir}/odd"
     rows = client.page(spark, folder).rows
-    listing = client.directory(rows)
+    listing = client.directory(client.client_summary(rows))
     assert listing.count() == rows.select("id_cliente").distinct().count()
-    again = client.directory(rows)
+    again = client.directory(client.client_summary(rows))
     assert sorted(map(tuple, listing.collect()), key=str) == sorted(map(tuple, again.collect()), key=str)
     # estado_membresia and monto_venta come from one real row of the client
     pairs = rows.select("id_cliente", "estado_membresia", "monto_venta").distinct()
@@ -25,8 +25,8 @@ def test_directory_has_one_consistent_row_per_client(spark, data_dir):
 
 
 def test_directory_file_is_dated(spark, data_dir, scratch):
-    rows = client.page(spark, f"{data_dir}/sf0.001").rows
-    path = client.write_directory(rows, scratch, dt.date(2025, 3, 9))
+    clients = client.page(spark, f"{data_dir}/sf0.001").base()
+    path = client.write_directory(clients, scratch, dt.date(2025, 3, 9))
     assert path.endswith("/clientes_tienda_deportiva_20250309.csv")
 
 
@@ -138,3 +138,14 @@ def test_star_page_list_choices(spark, data_dir):
     assert rows.count() == counted
     with pytest.raises(TypeError):
         star.page(spark, folder, colours=["Rojo"])
+
+
+def test_client_results_match_a_direct_count_over_the_rows(spark, data_dir):
+    """The per-client summary gives the same figures as counting over the fan-out rows."""
+    rows = client.page(spark, f"{data_dir}/odd").rows
+    summary = client.client_summary(rows)
+    exact = rows.agg(F.count_distinct("id_cliente").alias("c"),
+                     F.count(F.lit(1)).alias("n")).first()
+    kpis = client.kpis(summary).first()
+    assert kpis["total_clientes"] == exact["c"]
+    assert summary.agg(F.sum("filas")).first()[0] == exact["n"]

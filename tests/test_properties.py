@@ -40,7 +40,7 @@ def test_shares_add_up_to_one(spark, data_dir, extract):
     results = [sales.by_payment(sales.page(spark, folder).rows),
                star.by_brand(star.page(spark, folder).rows),
                star.by_gender(star.page(spark, folder).rows),
-               client.by_level(client.page(spark, folder).rows),
+               client.page(spark, folder).result("client_by_level"),
                inventory.status(inventory.page(spark, folder).rows),
                employee.by_state(employee.page(spark, folder).rows)]
     for result in results:
@@ -84,5 +84,5 @@ def test_every_client_appears_in_the_client_frame(spark, data_dir, extract):
     detail = client.client_detail(spark, folder)
     clients = ShopTables(spark, folder).cliente
     assert detail.select("id_cliente").distinct().count() == clients.count()
-    kpis = client.kpis(client.page(spark, folder).rows).first()
+    kpis = client.page(spark, folder).result("client_kpis").first()
     assert kpis["membresias_activas"] <= kpis["total_clientes"]

@@ -29,7 +29,9 @@ def serve(spark: SparkSession, folder: str, choice: str) -> Page:
     if choice == "clientes":
         reduced = client.reduced_snapshot(spark, folder)
         lo, hi = day_bounds(reduced, "fecha_registro")
-        return Page(client.filter_rows(reduced, lo, hi), {"client_kpis_reduced": client.kpis})
+        rows = client.filter_rows(reduced, lo, hi)
+        return Page(rows, {"client_kpis_reduced": client.kpis},
+                    basis=lambda: client.client_summary(rows))
     if choice == "empleados":
         return employee.page(spark, folder)
     raise ValueError(f"unknown menu choice {choice!r}; expected one of {MENU}")
@@ -49,7 +51,7 @@ _FIGURES = {
 def headline(spark: SparkSession, folder: str, choice: str) -> DataFrame:
     """Headline figures of one page as rows (pagina, indicador, valor)."""
     figures, names = _FIGURES[choice]
-    row = figures(serve(spark, folder, choice).rows)
+    row = figures(serve(spark, folder, choice).base())
     pairs = F.array(*[F.struct(F.lit(n).alias("indicador"), F.col(n).cast("double").alias("valor"))
                       for n in names])
     return row.select(F.lit(choice).alias("pagina"), F.inline(pairs))

@@ -36,7 +36,7 @@ from vitrina.functions.columns import (cents, exact_mean, from_cents, full_name,
                                        month_label)
 from vitrina.operators.filters import Empty, instant_range, member
 from vitrina.operators.joins import salted_join
-from vitrina.operators.measures import distinct_by, options, top_k, with_share
+from vitrina.operators.measures import count_by, options, top_k, with_share
 from vitrina.operators.partitioning import is_thin, spread
 from vitrina.operators.sinks import dated_name, read_csv, write_single_csv
 from vitrina.plans.common import Page, day_bounds, empty_like, instant_bounds
@@ -180,109 +180,124 @@ def filter_rows(detail: DataFrame, first: dt.date | None, last: dt.date | None,
 # ---------------------------------------------------------------- results
 
 
-def kpis(rows: DataFrame) -> DataFrame:
+# The client's own fields: equal on all of a client's rows of the frame.
+CLIENT_FIELDS = ["nombre_completo", "genero", "ciudad", "pais", "fecha_registro",
+                 "nivel_fidelizacion", "puntos_acumulados", "puntos_fidelizacion",
+                 "fecha_ultima_compra"]
+
+
+def client_summary(rows: DataFrame) -> DataFrame:
+    """One row per client of the given frame rows.
+
+    Holds the client's own fields, how many rows the client has (its fan-out
+    over phones, memberships, sales and products), whether any row has an
+    active membership, the sums of sale amounts and discounts over its rows
+    (in cents), and one (membership state, sale amount) pair picked from its
+    rows: the smallest, so the same input always gives the same pick.
+
+    Every result of the client page is a question about clients, so they all
+    start here: the fan-out is reduced once, with partial aggregation per
+    task, instead of once per result.
+    """
+    fields = [c for c in CLIENT_FIELDS if c in rows.columns]
+    picked = [c for c in ("estado_membresia", "monto_venta") if c in rows.columns]
+    return rows.groupBy("id_cliente").agg(
+        *[F.max(c).alias(c) for c in fields],
+        F.count(F.lit(1)).alias("filas"),
+        F.max(F.when(F.col("estado_membresia") == "Activa", 1).otherwise(0)).alias("activa"),
+        F.sum(cents("monto_venta")).alias("ventas_c"),
+        F.sum(cents("descuento_aplicado")).alias("descuentos_c"),
+        F.min(F.struct(*picked)).alias("_pick"))
+
+
+def kpis(clients: DataFrame) -> DataFrame:
     """Clients, clients with an active membership, mean points per client, sales.
 
-    Rows are reduced per client first (partial aggregation absorbs the fan-out
-    of a client with many rows), then summed over clients.
+    ``clients`` is a :func:`client_summary`; sales add up every row, so a sale
+    counts once per phone, membership and product row of its client.
     """
-    per_client = rows.groupBy("id_cliente").agg(
-        F.max("puntos_acumulados").alias("_points"),
-        F.max(F.when(F.col("estado_membresia") == "Activa", 1).otherwise(0)).alias("_active"),
-        F.sum(cents("monto_venta")).alias("_c"))
-    return per_client.agg(
+    return clients.agg(
         F.count(F.lit(1)).alias("total_clientes"),
-        F.coalesce(F.sum("_active"), F.lit(0)).cast("long").alias("membresias_activas"),
-        exact_mean("_points").alias("promedio_puntos"),
-        from_cents(F.coalesce(F.sum("_c"), F.lit(0))).alias("total_ventas"))
+        F.coalesce(F.sum("activa"), F.lit(0)).cast("long").alias("membresias_activas"),
+        exact_mean("puntos_acumulados").alias("promedio_puntos"),
+        from_cents(F.coalesce(F.sum("ventas_c"), F.lit(0))).alias("total_ventas"))
 
 
-def by_city(rows: DataFrame, k: int = 10) -> DataFrame:
-    """The k cities with the most distinct clients."""
-    return top_k(distinct_by(rows, ["ciudad"], "id_cliente", "clientes"), k, "clientes", "ciudad")
+def by_city(clients: DataFrame, k: int = 10) -> DataFrame:
+    """The k cities with the most clients."""
+    return top_k(count_by(clients, ["ciudad"], "clientes"), k, "clientes", "ciudad")
 
 
-def by_level(rows: DataFrame) -> DataFrame:
-    """Distinct clients and share per loyalty level."""
-    return with_share(distinct_by(rows, ["nivel_fidelizacion"], "id_cliente", "clientes"),
-                      "clientes")
+def by_level(clients: DataFrame) -> DataFrame:
+    """Clients and share per loyalty level."""
+    return with_share(count_by(clients, ["nivel_fidelizacion"], "clientes"), "clientes")
 
 
-def by_gender(rows: DataFrame) -> DataFrame:
-    """Distinct clients per gender label."""
-    return distinct_by(rows, ["genero"], "id_cliente", "clientes")
+def by_gender(clients: DataFrame) -> DataFrame:
+    """Clients per gender label."""
+    return count_by(clients, ["genero"], "clientes")
 
 
-def registrations_month(rows: DataFrame) -> DataFrame:
-    """Distinct clients registered per month."""
-    dated = rows.filter(F.col("fecha_registro").isNotNull()).withColumn(
+def registrations_month(clients: DataFrame) -> DataFrame:
+    """Clients registered per month."""
+    dated = clients.filter(F.col("fecha_registro").isNotNull()).withColumn(
         "mes_anio", month_label("fecha_registro"))
-    return distinct_by(dated, ["mes_anio"], "id_cliente", "clientes")
-
-
-def top_by_purchases(rows: DataFrame, k: int = 10) -> DataFrame:
-    """The k clients with the most rows (fan-out counts), with points."""
-    grouped = (rows.filter(F.col("nombre_completo").isNotNull())
-               .groupBy("id_cliente", "nombre_completo", "ciudad")
-               .agg(F.count(F.lit(1)).alias("num_compras"),
-                    F.max("puntos_acumulados").alias("puntos")))
-    return top_k(grouped, k, "num_compras", "id_cliente")
-
-
-def best_buyers(rows: DataFrame, k: int = 10) -> DataFrame:
-    """The k clients with the largest sales total, with discounts."""
-    grouped = (rows.filter(F.col("nombre_completo").isNotNull())
-               .groupBy("id_cliente", "nombre_completo", "nivel_fidelizacion")
-               .agg(from_cents(F.coalesce(F.sum(cents("monto_venta")), F.lit(0)))
-                    .alias("total_compras"),
-                    from_cents(F.coalesce(F.sum(cents("descuento_aplicado")), F.lit(0)))
-                    .alias("descuentos")))
-    return top_k(grouped, k, "total_compras", "id_cliente")
-
-
-def points_ranking(rows: DataFrame, k: int = 15) -> DataFrame:
-    """The k clients with the most loyalty points, with last purchase date."""
-    grouped = (rows.filter(F.col("nombre_completo").isNotNull())
-               .groupBy("id_cliente", "nombre_completo", "nivel_fidelizacion")
-               .agg(F.max("puntos_acumulados").alias("puntos_acumulados"),
-                    F.max("puntos_fidelizacion").alias("puntos_fidelizacion"),
-                    F.max("fecha_ultima_compra").alias("_last")))
-    ranked = top_k(grouped, k, "puntos_acumulados", "id_cliente")
+    return count_by(dated, ["mes_anio"], "clientes")
+
+
+def top_by_purchases(clients: DataFrame, k: int = 10) -> DataFrame:
+    """The k named clients with the most rows (fan-out counts, no sale counts 1), with points."""
+    named = clients.filter(F.col("nombre_completo").isNotNull()).select(
+        "id_cliente", "nombre_completo", "ciudad", F.col("filas").alias("num_compras"),
+        F.col("puntos_acumulados").alias("puntos"))
+    return top_k(named, k, "num_compras", "id_cliente")
+
+
+def best_buyers(clients: DataFrame, k: int = 10) -> DataFrame:
+    """The k named clients with the largest sales total over their rows, with discounts."""
+    named = clients.filter(F.col("nombre_completo").isNotNull()).select(
+        "id_cliente", "nombre_completo", "nivel_fidelizacion",
+        from_cents(F.coalesce("ventas_c", F.lit(0))).alias("total_compras"),
+        from_cents(F.coalesce("descuentos_c", F.lit(0))).alias("descuentos"))
+    return top_k(named, k, "total_compras", "id_cliente")
+
+
+def points_ranking(clients: DataFrame, k: int = 15) -> DataFrame:
+    """The k named clients with the most loyalty points, with their last purchase date."""
+    named = clients.filter(F.col("nombre_completo").isNotNull())
+    ranked = top_k(named, k, "puntos_acumulados", "id_cliente")
     return ranked.select(
         "id_cliente", "nombre_completo", "nivel_fidelizacion", "puntos_acumulados",
         "puntos_fidelizacion",
-        F.coalesce(F.date_format("_last", "yyyy-MM-dd"), F.lit("N/A")).alias("ultima_compra"))
+        F.coalesce(F.date_format("fecha_ultima_compra", "yyyy-MM-dd"), F.lit("N/A"))
+        .alias("ultima_compra"))
 
 
-def city_summary(rows: DataFrame, k: int = 15) -> DataFrame:
-    """The k cities with the most clients, with sales and row-weighted mean points."""
-    grouped = rows.filter(F.col("ciudad").isNotNull()).groupBy("ciudad").agg(
-        F.count_distinct("id_cliente").alias("total_clientes"),
-        from_cents(F.coalesce(F.sum(cents("monto_venta")), F.lit(0))).alias("ventas_totales"),
-        exact_mean("puntos_acumulados").alias("puntos_promedio"))
-    return top_k(grouped, k, "total_clientes", "ciudad")
+def city_summary(clients: DataFrame, k: int = 15) -> DataFrame:
+    """The k cities with the most clients, with sales and mean points over the rows.
 
+    The mean weighs each client by its number of rows (an exact decimal sum of
+    points times rows over the rows' count).
+    """
+    weighted = F.col("puntos_acumulados").cast("decimal(38,6)") * F.col("filas")
+    grouped = clients.filter(F.col("ciudad").isNotNull()).groupBy("ciudad").agg(
+        F.count(F.lit(1)).alias("total_clientes"),
+        from_cents(F.coalesce(F.sum("ventas_c"), F.lit(0))).alias("ventas_totales"),
+        F.try_divide(F.sum(weighted).cast("double"), F.sum("filas")).cast("double")
+        .alias("puntos_promedio"))
+    return top_k(grouped, k, "total_clientes", "ciudad")
 
-def directory(rows: DataFrame) -> DataFrame:
-    """One listing row per client.
 
-    The client's own fields are equal on all its rows; membership state and
-    sale amount come together from the row with the smallest (state, amount),
-    so the same input always gives the same listing.  Built with a grouped
-    aggregate (partial per task), never a per-client window.
-    """
-    pick = F.min(F.struct("estado_membresia", "monto_venta")).alias("_pick")
-    fixed = ["nombre_completo", "genero", "ciudad", "pais", "fecha_registro",
-             "nivel_fidelizacion", "puntos_acumulados"]
-    listing = rows.groupBy("id_cliente").agg(*[F.max(c).alias(c) for c in fixed], pick)
-    return listing.select("*", F.col("_pick.estado_membresia").alias("estado_membresia"),
-                          F.col("_pick.monto_venta").alias("monto_venta")
-                          ).select(*DIRECTORY_COLUMNS)
+def directory(clients: DataFrame) -> DataFrame:
+    """One listing row per client, state and sale amount from the client's picked row."""
+    return clients.select(
+        "*", F.col("_pick.estado_membresia").alias("estado_membresia"),
+        F.col("_pick.monto_venta").alias("monto_venta")).select(*DIRECTORY_COLUMNS)
 
 
-def write_directory(rows: DataFrame, folder: str, day: dt.date | None = None) -> str:
+def write_directory(clients: DataFrame, folder: str, day: dt.date | None = None) -> str:
     """Write the directory as one CSV file named with the run date; returns its path."""
-    return write_single_csv(directory(rows), folder, dated_name(DIRECTORY_PREFIX, day))
+    return write_single_csv(directory(clients), folder, dated_name(DIRECTORY_PREFIX, day))
 
 
 def by_city_approx(rows: DataFrame, relative_error: float = 0.01) -> DataFrame:
@@ -340,11 +355,22 @@ RESULTS = {
 
 def page(spark: SparkSession, folder: str, first: dt.date | None = None,
          last: dt.date | None = None, store: SnapshotStore = SNAPSHOTS, **choices) -> Page:
-    """The client page job: snapshot, default (or given) choices, results."""
+    """The client page job: snapshot, default (or given) choices, results.
+
+    The results come from the per-client summary of the page rows, written
+    once as a small snapshot (keyed by the frame snapshot and the choices).
+    """
     detail = detail_snapshot(spark, folder, store)
     lo, hi = day_bounds(detail, "fecha_registro")
     rows = filter_rows(detail, first or lo, last or hi, **choices)
-    return Page(rows, dict(RESULTS), {"first": lo, "last": hi, "detail": detail})
+    key = (store.version(spark, "client_detail", source_key(folder)), first or lo, last or hi,
+           tuple(sorted((k, tuple(v) if v is not None else None) for k, v in choices.items())))
+
+    def summary() -> DataFrame:
+        return store.frame(spark, "client_summary", key, lambda: client_summary(rows))
+
+    return Page(rows, dict(RESULTS), {"first": lo, "last": hi, "detail": detail},
+                basis=summary)
 
 
 # ------------------------------------------------- jobs by name (spark, folder)
@@ -385,14 +411,14 @@ def client_options(spark: SparkSession, folder: str) -> DataFrame:
 
 def client_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Headline figures of the client page."""
-    return kpis(page(spark, folder).rows)
+    return page(spark, folder).result("client_kpis")
 
 
 def client_kpis_reduced(spark: SparkSession, folder: str) -> DataFrame:
     """Headline client figures on the smaller frame."""
     reduced = reduced_snapshot(spark, folder)
     lo, hi = day_bounds(reduced, "fecha_registro")
-    return kpis(filter_rows(reduced, lo, hi))
+    return kpis(client_summary(filter_rows(reduced, lo, hi)))
 
 
 def client_count_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -402,7 +428,7 @@ def client_count_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def client_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """Ten cities with the most clients on the page."""
-    return by_city(page(spark, folder).rows)
+    return page(spark, folder).result("client_by_city")
 
 
 def client_by_city_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -412,45 +438,45 @@ def client_by_city_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def client_by_level(spark: SparkSession, folder: str) -> DataFrame:
     """Clients and share per loyalty level on the page."""
-    return by_level(page(spark, folder).rows)
+    return page(spark, folder).result("client_by_level")
 
 
 def client_by_gender(spark: SparkSession, folder: str) -> DataFrame:
     """Clients per gender on the page."""
-    return by_gender(page(spark, folder).rows)
+    return page(spark, folder).result("client_by_gender")
 
 
 def client_registrations_month(spark: SparkSession, folder: str) -> DataFrame:
     """Clients registered per month on the page."""
-    return registrations_month(page(spark, folder).rows)
+    return page(spark, folder).result("client_registrations_month")
 
 
 def client_top_by_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """Ten clients with the most purchase rows on the page."""
-    return top_by_purchases(page(spark, folder).rows)
+    return page(spark, folder).result("client_top_by_purchases")
 
 
 def client_best_buyers(spark: SparkSession, folder: str) -> DataFrame:
     """Ten clients with the highest purchases on the page."""
-    return best_buyers(page(spark, folder).rows)
+    return page(spark, folder).result("client_best_buyers")
 
 
 def client_points_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Fifteen clients with the most points on the page."""
-    return points_ranking(page(spark, folder).rows)
+    return page(spark, folder).result("client_points_ranking")
 
 
 def client_city_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Fifteen cities with the most clients on the page."""
-    return city_summary(page(spark, folder).rows)
+    return page(spark, folder).result("client_city_summary")
 
 
 def client_directory(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the dated directory CSV (in the shared folder by default) and read it back."""
     target = out or f"{shared_folder(spark)}/exports/clientes-{uuid.uuid4().hex}"
-    rows = page(spark, folder).rows
-    path = write_directory(rows, target)
-    return read_csv(spark, path, directory(rows).schema)
+    clients = page(spark, folder).base()
+    path = write_directory(clients, target)
+    return read_csv(spark, path, directory(clients).schema)
 
 
 # ------------------------------------------------------ reference SQL (DuckDB)

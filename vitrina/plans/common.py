@@ -15,18 +15,29 @@ class Page:
     """One dashboard page: its filtered rows and the results computed from them.
 
     ``rows`` is lazy over the page snapshot; every result is built on demand
-    from exactly these rows, so a caller pays only for what it shows.
+    from exactly these rows, so a caller pays only for what it shows.  A page
+    whose results all start from the same reduction of its rows gives that
+    reduction as ``basis``; it is built once, on the first result asked for.
     """
 
     rows: DataFrame
     builders: dict[str, Callable[[DataFrame], DataFrame]]
     extras: dict[str, object] = field(default_factory=dict)
+    basis: Callable[[], DataFrame] | None = None
+
+    def base(self) -> DataFrame:
+        """What the results are computed from: the rows, or their shared reduction."""
+        if self.basis is None:
+            return self.rows
+        if "basis" not in self.extras:
+            self.extras["basis"] = self.basis()
+        return self.extras["basis"]
 
     def result(self, name: str) -> DataFrame:
-        return self.builders[name](self.rows)
+        return self.builders[name](self.base())
 
     def results(self) -> dict[str, DataFrame]:
-        return {name: build(self.rows) for name, build in self.builders.items()}
+        return {name: self.result(name) for name in self.builders}
 
 
 def day_bounds(df: DataFrame, column: str) -> tuple[dt.date | None, dt.date | None]:

@@ -82,6 +82,12 @@ class SnapshotStore:
             delete_path(spark, entry.path)
         return spark.read.parquet(path)
 
+    def version(self, spark: SparkSession, name: str, key: Hashable) -> str | None:
+        """Folder of the current snapshot for ``key`` (None when there is none)."""
+        with self._lock:
+            entry = self._entries.get((spark.sparkContext.applicationId, name, key))
+        return entry.path if entry is not None else None
+
     def clear(self, spark: SparkSession | None = None) -> None:
         """Forget every snapshot; delete their folders when a session is given."""
         with self._lock:
