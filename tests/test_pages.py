@@ -149,3 +149,10 @@ def test_client_results_match_a_direct_count_over_the_rows(spark, data_dir):
     kpis = client.kpis(summary).first()
     assert kpis["total_clientes"] == exact["c"]
     assert summary.agg(F.sum("filas")).first()[0] == exact["n"]
+
+
+def test_client_results_read_the_summary_snapshot(spark, data_dir):
+    page = client.page(spark, f"{data_dir}/sf0.001")
+    for name in ("client_kpis", "client_by_city", "client_directory"):
+        files = page.result(name).inputFiles()
+        assert files and all("/client_summary-" in f for f in files), name
