@@ -156,3 +156,21 @@ def test_client_results_read_the_summary_snapshot(spark, data_dir):
     for name in ("client_kpis", "client_by_city", "client_directory"):
         files = page.result(name).inputFiles()
         assert files and all("/client_summary-" in f for f in files), name
+
+
+def test_shop_app_serves_one_menu_choice(spark, data_dir):
+    from vitrina.plans import app
+    folder = f"{data_dir}/sf0.001"
+    staff = app.shop_app(spark, folder, ["empleados"]).collect()
+    assert {r["pagina"] for r in staff} == {"empleados"}
+    assert [r["indicador"] for r in staff] == ["total_empleados", "activos", "duracion_promedio",
+                                               "sucursales_con_personal"]
+    with pytest.raises(ValueError):
+        app.serve(spark, folder, "caja")
+
+
+def test_command_line_lists_the_jobs(capsys):
+    from vitrina.__main__ import main
+    assert main(["--list"]) == 0
+    listed = capsys.readouterr().out.split()
+    assert "star_kpis" in listed and "sales_by_payment" in listed
