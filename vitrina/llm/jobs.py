@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm import packing, simhash, suffixes, tokens
+from vitrina.llm import credentials, licenses, neighbours, packing, quality, shards, simhash, suffixes, tokens
 from vitrina.llm import toxicity as tox
 from vitrina.llm.common import read_table
 
@@ -49,3 +49,37 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Documents after removal of all strings of 200 bytes that start more than once in the corpus."""
     found = suffixes.without_repeats(read_table(spark, folder, "documents"), depth=200)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with the counts behind the quality rules and the verdict on each."""
+    return quality.quality_verdicts(read_table(spark, folder, "documents"))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with the licenses that their text names."""
+    return licenses.license_labels(read_table(spark, folder, "documents"))
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Possible secrets in the documents, each with a digest instead of its value, and the verdict on it."""
+    found = credentials.find_secrets(read_table(spark, folder, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "place", F.length("value").alias("length"),
+                        F.sha2("value", 256).alias("value_sha256"), "score", "secret")
+
+
+def byte_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents in eight shards of near equal bytes, alike documents together."""
+    docs = read_table(spark, folder, "documents")
+    raw = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    rows = docs.select("doc_id", (F.octet_length(raw) + 1).cast("long").alias("size"), F.crc32(raw).alias("text_crc32"),
+                       "lang", "source")
+    found = shards.balanced_shards(rows, ["lang", "source", "size"])
+    return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"), "lang", "source")
+
+
+def vector_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors nearest to every twentieth vector."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.filter(F.col("vec_id") % 20 == 0), most=20)

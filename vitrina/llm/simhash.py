@@ -179,9 +179,9 @@ def without_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3
                             key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with only the document of the smallest key of each component.
 
-    Rows without a key can't be told apart and stay.
+    Of rows with one key, one stays.  Rows without a key can't be told apart and stay.
     """
     found = near_duplicates(docs.filter(docs[key].isNotNull()), shingle, distance, key, text)
     firsts = found.filter(found[key] == found["component_id"]).select(F.col(key).alias("_first")).distinct()
-    kept = docs.join(firsts, docs[key] == firsts["_first"], "left_semi")
+    kept = docs.join(firsts, docs[key] == firsts["_first"], "left_semi").dropDuplicates([key])
     return kept.unionByName(docs.filter(docs[key].isNull()))

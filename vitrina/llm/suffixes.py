@@ -24,6 +24,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vitrina.llm.common import saved, slices
 
@@ -121,15 +122,18 @@ def runs_of(texts: DataFrame, depth: int) -> DataFrame:
 
 
 def packed_texts(texts: DataFrame) -> DataFrame:
-    """``texts`` with each text compressed, for joins that move them."""
+    """``texts`` with the column text compressed to packed, for joins that move it."""
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         press = zstandard.ZstdCompressor(level=3)
         for batch in batches:
-            packed = [press.compress(x.as_buffer()) if x.is_valid else None for x in batch.column("text").cast(pa.binary())]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("sum"), pa.array(packed, pa.binary())],
-                                             ["id", "sum", "packed"])
+            at = batch.schema.get_field_index("text")
+            packed = [press.compress(x.as_buffer()) for x in batch.column(at).cast(pa.binary())]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(packed, pa.binary()) if i == at else c for i, c in enumerate(batch.columns)],
+                ["packed" if i == at else n for i, n in enumerate(batch.schema.names)])
 
-    return texts.mapInArrow(each, f"id {texts.schema['id'].dataType.simpleString()}, sum long, packed binary")
+    return texts.mapInArrow(each, T.StructType([
+        T.StructField("packed", T.BinaryType()) if f.name == "text" else f for f in texts.schema]))
 
 
 def single_windows(runs: DataFrame, texts: DataFrame, depth: int) -> DataFrame:
@@ -173,17 +177,20 @@ def repeated_windows(texts: DataFrame, depth: int) -> DataFrame:
     return equal.select("id", "sum", "start", "count").unionByName(windows)
 
 
-def without_repeats(docs: DataFrame, depth: int = 200, key: str = "doc_id", text: str = "text") -> DataFrame:
+def without_repeats(docs: DataFrame, depth: int = 200, key: str = "doc_id", text: str = "text",
+                    carried: list[str] | None = None) -> DataFrame:
     """Each document without the bytes of strings of ``depth`` bytes that also start elsewhere.
 
-    Returns key, kept (the remaining bytes), n_bytes, n_removed and n_spans (removed runs).
-    Every occurrence goes, also within one document.  A null text counts as empty; a row
-    that occurs twice repeats itself, and so all its windows go.  Null keys are kept.
+    Returns the columns ``carried`` (by default the key), kept (the remaining bytes),
+    n_bytes, n_removed and n_spans (removed runs).  Every occurrence goes, also within one
+    document.  A null text counts as empty; a row that occurs twice repeats itself, and so
+    all its windows go.  Null keys are kept.
     """
     raw = F.coalesce(docs[text].cast("string"), F.lit("")).cast("binary")
-    texts = docs.select(docs[key].alias("id"), F.crc32(raw).alias("sum"), raw.alias("text"))
-    known = texts.withColumn("id", F.coalesce("id", F.lit(-1).cast(texts.schema["id"].dataType)))
-    spans = repeated_windows(known, depth).groupBy("id", "sum").agg(
+    kind = docs.schema[key].dataType.simpleString()
+    texts = docs.select(F.coalesce(docs[key], F.lit(-1).cast(kind)).alias("id"), F.crc32(raw).alias("sum"),
+                        F.struct(*(carried or [key])).alias("doc"), raw.alias("text"))
+    spans = repeated_windows(texts.drop("doc"), depth).groupBy("id", "sum").agg(
         F.collect_list(F.struct("start", "count")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,11 +209,19 @@ def without_repeats(docs: DataFrame, depth: int = 200, key: str = "doc_id", text
                     rows.append((data[~gone[1:]].tobytes(), len(data), int(gone.sum()), int((gone[1:] & ~gone[:-1]).sum())))
                 kept, *counts = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array(kept, pa.binary()), *(pa.array(c, pa.int64()) for c in counts)],
-                    ["id", "kept", "n_bytes", "n_removed", "n_spans"])
-
-    kind = texts.schema["id"].dataType.simpleString()
-    joined = packed_texts(texts).withColumn("known", F.coalesce("id", F.lit(-1).cast(kind))).join(
-        spans.withColumnRenamed("id", "known"), ["known", "sum"], "left")
-    return joined.select("id", "packed", "spans").mapInArrow(
-        cut, f"id {kind}, kept binary, n_bytes long, n_removed long, n_spans long").withColumnRenamed("id", key)
+                    [part.column("doc"), pa.array(kept, pa.binary()), *(pa.array(c, pa.int64()) for c in counts)],
+                    ["doc", "kept", "n_bytes", "n_removed", "n_spans"])
+
+    joined = packed_texts(texts).join(spans, ["id", "sum"], "left").select("doc", "packed", "spans")
+    numbers = [T.StructField(n, T.LongType()) for n in ("n_bytes", "n_removed", "n_spans")]
+    found = joined.mapInArrow(cut, T.StructType([joined.schema["doc"], T.StructField("kept", T.BinaryType()), *numbers]))
+    return found.select("doc.*", "kept", "n_bytes", "n_removed", "n_spans")
+
+
+def documents_without_repeats(docs: DataFrame, depth: int = 200, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with repeated passages cut out of the text.  Of a character cut in two nothing stays."""
+    rows = docs.select(docs[key].alias("key"), docs[text].alias("text"), F.struct(*docs.columns).alias("row"))
+    found = without_repeats(rows, depth, "key", "text", ["row"])
+    left = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
+    return found.select(F.when(F.col("n_removed") == 0, F.col("row")).otherwise(
+        F.col("row").withField(text, left)).alias("row")).select("row.*")
