@@ -5,13 +5,14 @@ also start elsewhere.  Suffixes are told apart digit by digit, the most signific
 first, and a group that a digit leaves with one member is dropped, so only repeated text
 is ever sorted to the full depth:
 
-1. The first digit is the least 64-byte string (by hash) within the window.  It is the
+1. The first digit is the least 32-byte string (by hash) within the window.  It is the
    same for neighbouring windows, which therefore travel as one run.
 2. The second digit is the text of the whole run.  Equal runs are repeated as they are.
-3. Runs that share the first digit only are taken apart into windows, whose digit is
-   their text of full depth.
+3. Runs that share the first digit only are taken apart into blocks of 16 windows, and
+   told apart by the text that a block's windows have in common, then by all their text.
+4. Blocks that are still undecided are taken apart into windows of full depth.
 
-Equal groups of the last two digits are exactly the repeated windows.  Digits are 64-bit
+Equal groups that remain are exactly the repeated windows.  Digits are 64-bit
 hashes and are always compared together with the digits before.
 """
 
@@ -21,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +30,8 @@ from pyspark.sql import types as T
 
 from vitrina.llm.common import saved, slices
 
-FIRST_DIGIT = 64
+FIRST_DIGIT = 32
+BLOCK = 16
 SEGMENT = 1 << 20  # window starts handled at a time; their positions fit the low bits of a hash
 _POSITION = np.uint64(SEGMENT * 2 - 1)
 _BYTES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -136,45 +139,73 @@ def packed_texts(texts: DataFrame) -> DataFrame:
         T.StructField("packed", T.BinaryType()) if f.name == "text" else f for f in texts.schema]))
 
 
-def single_windows(runs: DataFrame, texts: DataFrame, depth: int) -> DataFrame:
-    """The windows of ``runs`` (id, sum, start, count, first) with their text of full depth as third digit."""
+def taken_apart(runs: DataFrame, texts: DataFrame, depth: int, size: int) -> DataFrame:
+    """``runs`` (id, sum, start, count, first) in blocks of ``size`` windows, with two more digits.
+
+    core is the text that all windows of a block have in common, second the text of the
+    whole block.  Blocks are counted from the place of the first digit, so equal texts are
+    cut alike.
+    """
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_text = zstandard.ZstdDecompressor()
         for batch in batches:
-            for row in range(batch.num_rows):
-                data = np.frombuffer(open_text.decompress(batch.column("packed")[row].as_py()), np.uint8)
-                runs = batch.column("runs")[row].values
-                start, count, first = (runs.field(i).to_numpy() for i in range(3))
-                found = []
-                for a, n, digit in zip(start.tolist(), count.tolist(), first.tolist()):
-                    _, whole = string_hashes(data[a:a + n + depth - 1], depth)
-                    found.append((np.arange(a, a + n), np.full(n, digit), whole.view(np.int64)))
-                at, digit, whole = (np.concatenate(x) for x in zip(*found))
-                same = pa.array(np.full(len(at), row))
+            for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
+                rows = np.repeat(np.arange(part.num_rows), pc.list_value_length(part.column("runs")).to_numpy())
+                start, count, first = (part.column("runs").flatten().field(i).to_numpy() for i in range(3))
+                count = np.minimum(count, depth - FIRST_DIGIT + 1)  # longer runs go on with the same windows
+                data = [np.frombuffer(open_text.decompress(x.as_py()), np.uint8) for x in part.column("packed")]
+                text = np.concatenate([data[r][a:a + n + depth - 1] for r, a, n in zip(rows.tolist(), start.tolist(), count.tolist())])
+                begin = np.cumsum(count + depth - 1) - (count + depth - 1)
+                digit, whole = string_hashes(text, depth)
+                core = string_hashes(text, depth - size + 1)[1]
+                reach = count + depth - FIRST_DIGIT
+                run = np.repeat(np.arange(len(count)), reach)
+                at = np.arange(len(run)) - np.repeat(np.cumsum(reach) - reach, reach) + begin[run]
+                same = np.flatnonzero(digit[at] == first.view(np.uint64)[run])
+                anchor = at[same[np.unique(run[same], return_index=True)[1]]]
+                run = np.repeat(np.arange(len(count)), count)
+                at = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count) + begin[run]
+                block = (anchor[run] - at) // size
+                new = np.flatnonzero((np.diff(run, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0))
+                many = np.diff(np.append(new, len(run)))
+                run, at, block = run[new], at[new], block[new]
+                shape = ((anchor[run] - at) << 20 | many).astype(np.uint64)
+                second = joined_hash(joined_hash(whole[at], whole[at + many - 1]), shape)
+                core = joined_hash(core[anchor[run] - block * size], block.astype(np.uint64))
+                row = pa.array(rows[run])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").take(same), batch.column("sum").take(same), pa.array(at), pa.array(digit),
-                     pa.array(whole)], ["id", "sum", "start", "first", "third"])
+                    [part.column("id").take(row), part.column("sum").take(row), pa.array(start[run] + at - begin[run]), pa.array(many),
+                     pa.array(first[run]), pa.array(core.view(np.int64)), pa.array(second.view(np.int64))],
+                    ["id", "sum", "start", "count", "first", "core", "second"])
 
     by_text = runs.groupBy("id", "sum").agg(F.collect_list(F.struct("start", "count", "first")).alias("runs"))
     kind = runs.schema["id"].dataType.simpleString()
     return texts.join(by_text, ["id", "sum"]).select("id", "sum", "packed", "runs").mapInArrow(
-        each, f"id {kind}, sum long, start long, first long, third long")
+        each, f"id {kind}, sum long, start long, count long, first long, core long, second long")
 
 
-def repeated_windows(texts: DataFrame, depth: int) -> DataFrame:
-    """id, sum, start and count of all runs of windows that also start elsewhere."""
-    runs = runs_of(texts, depth)
-    shared = (runs.groupBy("first").agg(F.sum("copies").alias("n")).filter("n > 1").select("first"))
-    runs = saved(runs.join(shared, "first"))
-    groups = runs.groupBy("first", "second").agg(
+def told_apart(runs: DataFrame, digits: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Runs equal to another in ``digits`` and second, and one of each text that shares ``digits`` with others only."""
+    groups = runs.groupBy(*digits, "second").agg(
         F.sum("copies").alias("n"), F.min(F.struct("id", "sum", "start", "count")).alias("one"))
-    equal = runs.join(groups.filter("n > 1").select("first", "second"), ["first", "second"])
-    several = groups.groupBy("first").agg(F.count("*").alias("kinds")).filter("kinds > 1").select("first")
-    apart = saved(single_windows(groups.join(several, "first").select("one.*", "first").distinct(),
-                                 packed_texts(texts), depth))
-    again = apart.groupBy("first", "third").agg(F.count("*").alias("n")).filter("n > 1").select("first", "third")
-    windows = apart.join(again, ["first", "third"]).select("id", "sum", "start", F.lit(1).cast("long").alias("count"))
-    return equal.select("id", "sum", "start", "count").unionByName(windows)
+    equal = runs.join(groups.filter("n > 1").select(*digits, "second"), [*digits, "second"])
+    several = groups.groupBy(*digits).agg(F.count("*").alias("kinds")).filter("kinds > 1").select(*digits)
+    return equal.select("id", "sum", "start", "count"), groups.join(several, digits).select("one.*", "first").distinct()
+
+
+def repeated_windows(docs: DataFrame, texts: DataFrame, depth: int) -> DataFrame:
+    """id, sum, start and count of all runs of windows that also start elsewhere.
+
+    ``docs`` has id, sum and text, ``texts`` the same with the text packed.
+    """
+    runs = runs_of(docs, depth)
+    shared = runs.groupBy("first").agg(F.sum("copies").alias("n")).filter("n > 1").select("first")
+    found, undecided = told_apart(saved(runs.join(shared, "first")), ["first"])
+    for size in (BLOCK, 1):
+        blocks = saved(taken_apart(saved(undecided), texts, depth, size).withColumn("copies", F.lit(1)))
+        equal, undecided = told_apart(blocks, ["first", "core"])
+        found = found.unionByName(equal)
+    return found
 
 
 def without_repeats(docs: DataFrame, depth: int = 200, key: str = "doc_id", text: str = "text",
@@ -190,7 +221,8 @@ def without_repeats(docs: DataFrame, depth: int = 200, key: str = "doc_id", text
     kind = docs.schema[key].dataType.simpleString()
     texts = docs.select(F.coalesce(docs[key], F.lit(-1).cast(kind)).alias("id"), F.crc32(raw).alias("sum"),
                         F.struct(*(carried or [key])).alias("doc"), raw.alias("text"))
-    spans = repeated_windows(texts.drop("doc"), depth).groupBy("id", "sum").agg(
+    packed = saved(packed_texts(texts).repartition("id", "sum"))
+    spans = repeated_windows(texts.drop("doc"), packed, depth).groupBy("id", "sum").agg(
         F.collect_list(F.struct("start", "count")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,7 +244,7 @@ def without_repeats(docs: DataFrame, depth: int = 200, key: str = "doc_id", text
                     [part.column("doc"), pa.array(kept, pa.binary()), *(pa.array(c, pa.int64()) for c in counts)],
                     ["doc", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    joined = packed_texts(texts).join(spans, ["id", "sum"], "left").select("doc", "packed", "spans")
+    joined = packed.join(spans, ["id", "sum"], "left").select("doc", "packed", "spans")
     numbers = [T.StructField(n, T.LongType()) for n in ("n_bytes", "n_removed", "n_spans")]
     found = joined.mapInArrow(cut, T.StructType([joined.schema["doc"], T.StructField("kept", T.BinaryType()), *numbers]))
     return found.select("doc.*", "kept", "n_bytes", "n_removed", "n_spans")
