@@ -27,6 +27,14 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of steps whose results are saved and that nothing refers to.
+
+    It does so when the driver collects garbage, which can be long after a step ended.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def text_column(df: DataFrame, text: str = "text"):
     """The text, with null taken as empty."""
     return F.coalesce(df[text].cast("string"), F.lit(""))

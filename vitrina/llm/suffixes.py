@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitrina.llm.common import saved, slices
+from vitrina.llm.common import release_shuffles, saved, slices
 
 FIRST_DIGIT = 32
 BLOCK = 16
@@ -200,11 +200,19 @@ def repeated_windows(docs: DataFrame, texts: DataFrame, depth: int) -> DataFrame
     """
     runs = runs_of(docs, depth)
     shared = runs.groupBy("first").agg(F.sum("copies").alias("n")).filter("n > 1").select("first")
-    found, undecided = told_apart(saved(runs.join(shared, "first")), ["first"])
+    runs = saved(runs.join(shared, "first"))
+    release_shuffles(docs.sparkSession)
+    equal, undecided = told_apart(runs, ["first"])
+    found = saved(equal)
     for size in (BLOCK, 1):
-        blocks = saved(taken_apart(saved(undecided), texts, depth, size).withColumn("copies", F.lit(1)))
-        equal, undecided = told_apart(blocks, ["first", "core"])
-        found = found.unionByName(equal)
+        undecided = saved(undecided)
+        runs = taken_apart(undecided, texts, depth, size).withColumn("copies", F.lit(1))
+        release_shuffles(docs.sparkSession)
+        runs = saved(runs)
+        release_shuffles(docs.sparkSession)
+        equal, undecided = told_apart(runs, ["first", "core"])
+        found = found.unionByName(saved(equal))
+    release_shuffles(docs.sparkSession)
     return found
 
 
@@ -221,7 +229,10 @@ def without_repeats(docs: DataFrame, depth: int = 200, key: str = "doc_id", text
     kind = docs.schema[key].dataType.simpleString()
     texts = docs.select(F.coalesce(docs[key], F.lit(-1).cast(kind)).alias("id"), F.crc32(raw).alias("sum"),
                         F.struct(*(carried or [key])).alias("doc"), raw.alias("text"))
-    packed = saved(packed_texts(texts).repartition("id", "sum"))
+    # With a fixed number of partitions, the joins below take the texts from where they are.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    packed = saved(packed_texts(texts).repartition(parts, "id", "sum"))
+    release_shuffles(docs.sparkSession)
     spans = repeated_windows(texts.drop("doc"), packed, depth).groupBy("id", "sum").agg(
         F.collect_list(F.struct("start", "count")).alias("spans"))
 
