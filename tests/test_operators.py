@@ -162,11 +162,20 @@ def test_salted_join_equals_the_plain_join(spark):
         "id long, k long, v double")
     dim = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (3, None), (5, "e")],
                                 "k long, label string")
-    assert [r["k"] for r in hot_keys(fact, "k", 0.2).collect()] == [1]
+    assert [tuple(r) for r in hot_keys(fact, "k", 100).collect()] == [(1, 5)]
     for how in ("inner", "left"):
         plain = sorted(map(tuple, fact.join(dim, "k", how).collect()), key=str)
-        salted = sorted(map(tuple, salted_join(fact, dim, "k", how, buckets=8, share=0.2)
+        salted = sorted(map(tuple, salted_join(fact, dim, "k", how, per_task=100)
                             .select("k", "id", "v", "label").collect()), key=str)
         assert salted == sorted(map(tuple, fact.join(dim, "k", how)
                                     .select("k", "id", "v", "label").collect()), key=str)
         assert len(salted) == len(plain)
+
+
+def test_left_join_deals_out_rows_without_a_key(spark):
+    from vitrina.operators.joins import left_join
+    fact = spark.createDataFrame([(i, None if i % 2 else i % 5) for i in range(400)], "id long, k long")
+    dim = spark.createDataFrame([(0, "a"), (2, "b"), (2, "c"), (None, "d")], "k long, label string")
+    joined = left_join(fact, dim, "k", merge=True)
+    assert sorted(map(tuple, joined.select("id", "k", "label").collect()), key=str) == sorted(
+        map(tuple, fact.join(dim, "k", "left").select("id", "k", "label").collect()), key=str)

@@ -117,17 +117,6 @@ def test_every_page_result_runs_on_odd_rows(spark, data_dir, page_name):
         assert result.count() >= 0, name
 
 
-def test_spread_only_splits_thin_reads(spark):
-    from vitrina.operators.partitioning import is_thin, spread
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    thin = spark.range(100).coalesce(1)
-    assert is_thin(thin)
-    assert "Exchange hashpartitioning(id" in spread(thin, "id")._jdf.queryExecution() \
-        .executedPlan().toString()
-    wide = spark.range(100).repartition(partitions + 3)
-    assert not is_thin(wide) and spread(wide, "id") is wide
-
-
 def test_star_page_list_choices(spark, data_dir):
     from vitrina.plans import star
     folder = f"{data_dir}/sf0.001"

@@ -45,7 +45,7 @@ def test_snapshots_are_reused_within_a_page(spark, data_dir):
 @pytest.mark.parametrize("name", ["star_detail", "client_detail", "client_detail_reduced",
                                   "purchase_detail"])
 def test_frames_with_salted_client_joins(spark, data_dir, name):
-    """Frames built the way a large extract builds them (client-id joins salted)."""
+    """Client-id joins are salted, whatever the size."""
     from vitrina.plans import client, purchase, star
     from vitrina.sources.tables import ShopTables
     build = {"star_detail": lambda t: star.star_frame(t).select(*star.DETAIL_COLUMNS),
@@ -53,13 +53,8 @@ def test_frames_with_salted_client_joins(spark, data_dir, name):
              "client_detail_reduced": client.reduced_frame,
              "purchase_detail": purchase.purchase_frame}[name]
     folder = f"{data_dir}/odd"
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "1")  # every read counts as large
-    try:
-        frame = build(ShopTables(spark, folder))
-        assert "_salt" in frame._jdf.queryExecution().optimizedPlan().toString()
-        got = frame.toPandas()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+    frame = build(ShopTables(spark, folder))
+    assert "_salt" in frame._jdf.queryExecution().optimizedPlan().toString()
+    got = frame.toPandas()
     want = duck(folder).sql(catalog.REFERENCE_SQL[name]).df()
     assert frame_difference(got, want) is None, frame_difference(got, want)

@@ -8,7 +8,7 @@ import time
 
 import pytest
 
-from vitrina.operators.sinks import export_csv, read_csv, same_rows, write_single_csv
+from vitrina.operators.sinks import export_csv, read_csv, same_rows, write_listing
 from vitrina.sources.snapshot import SnapshotStore
 from vitrina.sources.schemas import SCHEMAS
 from vitrina.sources.tables import SchemaMismatch, ShopTables, read_table
@@ -65,12 +65,12 @@ def test_same_rows_sees_a_missing_repeat(spark):
     assert not same_rows(df, df.distinct())
 
 
-def test_single_csv_file_is_named_and_complete(spark, scratch):
+def test_listing_is_named_complete_and_never_overwritten(spark, scratch):
     df = spark.range(50).selectExpr("id", "cast(id * 2 as string) as v").repartition(4)
-    path = write_single_csv(df, f"{scratch}/dl", "listado_20250101.csv")
-    assert os.path.isfile(path) and path.endswith("listado_20250101.csv")
-    visible = [f for f in os.listdir(f"{scratch}/dl") if not f.startswith(".")]
-    assert visible == ["listado_20250101.csv"]
+    path = write_listing(df, f"{scratch}/dl", "listado_20250101.csv")
+    assert path.endswith("/listado_20250101.csv")
+    again = write_listing(df.limit(1), f"{scratch}/dl", "listado_20250101.csv")
+    assert again.endswith("/listado_20250101-2.csv")
     back = read_csv(spark, path, df.schema)
     assert sorted(r["id"] for r in back.collect()) == list(range(50))
 
@@ -117,3 +117,30 @@ def test_refresh_builds_a_new_snapshot(spark):
     fresh = store.frame(spark, "t", "k", build, ttl_seconds=math.inf, refresh=True).inputFiles()
     assert not set(fresh) & set(first)
     store.clear(spark)
+
+
+def test_lifetime_starts_after_a_long_build(spark):
+    store = SnapshotStore(ttl_seconds=5.0)
+    calls = []
+
+    def build():
+        calls.append(1)
+        time.sleep(6)
+        return spark.range(3)
+
+    store.frame(spark, "t", "long", build)
+    store.frame(spark, "t", "long", build)
+    assert calls == [1]
+    store.clear(spark)
+
+
+def test_replaced_snapshots_stay_readable_for_the_retention_time(spark):
+    store = SnapshotStore(retention_seconds=2.0)
+    first = store.frame(spark, "t", "k", lambda: spark.range(3))
+    store.frame(spark, "t", "k", lambda: spark.range(4), refresh=True)
+    assert first.count() == 3
+    path = first.inputFiles()[0].removeprefix("file://")
+    time.sleep(2.1)
+    store.frame(spark, "t", "other", lambda: spark.range(1))
+    assert not os.path.exists(path)
+    store.clear(spark)

@@ -1,57 +1,68 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-A sales fact joined on the client id sends every sale of the walk-in client
-to one task.  ``salted_join`` finds such hot keys inside the plan (keys
-holding more than ``share`` of the rows, so at most ``1 / share`` of them,
-a proven bound that makes broadcasting them safe), spreads the fact rows of a
-hot key over ``buckets`` salt values taken from a hash of the row, and copies
-the dimension rows of that key once per salt value.  Other keys keep salt 0.
-The join then runs on (key, salt): no task receives more than about
-1 / buckets of a hot key's rows, whether or not adaptive execution is on.
+A sales fact joined on the client id sends every sale of the walk-in client to one task,
+and every sale without a client to another.  The joins here add a salt to the key:
+
+* Keys with more than ``per_task`` rows are found inside the plan, and each is dealt over
+  as many salt values as its rows need; the other side's rows of that key are copied once
+  per value.  At most MOST_HOT keys can be that large, as ``per_task`` is never less than
+  that part of all rows, so Spark may broadcast their table.
+* Rows without a key match nothing, so they are dealt out by a hash of the row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MOST_HOT = 10_000
+PER_TASK = 1_000_000
+
 
-def hot_keys(df: DataFrame, key: str, share: float) -> DataFrame:
-    """Keys holding more than ``share`` of the rows (at most 1 / share of them).
+def hot_keys(df: DataFrame, key: str, per_task: int = PER_TASK) -> DataFrame:
+    """Keys with more than ``per_task`` rows, and over how many buckets to deal each.
 
     Counted with partial aggregation, so the count itself never meets a hot
     key whole in one task.
     """
     counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n").alias("_total"))
-    return (counts.crossJoin(F.broadcast(total))
-            .filter(F.col("_n") > F.col("_total") * F.lit(share))
-            .select(key, F.lit(True).alias("_hot")))
+    most = F.greatest(F.lit(per_task).cast("double"), F.col("_total") / MOST_HOT)
+    return (counts.crossJoin(F.broadcast(total)).filter(F.col("_n") > most)
+            .select(key, F.ceil(F.col("_n") / most).alias("_buckets")))
+
+
+def _row_hash(df: DataFrame) -> Column:
+    """A hash of all columns, so a retried task salts a row the same way."""
+    return F.pmod(F.xxhash64(*df.columns), F.lit(1 << 40))
 
 
 def salted_join(fact: DataFrame, dimension: DataFrame, key: str, how: str = "inner",
-                buckets: int = 32, share: float = 0.001, salt: bool = True) -> DataFrame:
-    """``fact.join(dimension, key, how)`` with the hot keys of ``fact`` salted.
+                per_task: int = PER_TASK, counted: DataFrame | None = None) -> DataFrame:
+    """``fact.join(dimension, key, how)`` with hot and missing keys of ``fact`` dealt out.
 
-    ``how`` is 'inner' or 'left' (the fact is the preserved side).  The salt
-    of a fact row is a hash of all its columns, so a retried task salts it
-    the same way.  ``salt=False`` gives the plain join (for a fact too small
-    to be skewed, see ``vitrina.operators.partitioning.is_thin``).
+    ``how`` is 'inner' or 'left' (the fact is the preserved side).  Keys are counted in
+    ``counted``, by default the fact: a narrower table with the same keys saves work.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    if not salt:
-        return fact.join(dimension, key, how)
-    hot = F.broadcast(hot_keys(fact, key, share))
-    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
-    salted_fact = (fact.join(hot, key, "left")
-                   .withColumn("_salt", F.when(is_hot, F.pmod(F.xxhash64(*fact.columns),
-                                                              F.lit(buckets)))
-                               .otherwise(F.lit(0).cast("long")))
-                   .drop("_hot"))
-    copies = F.when(is_hot, F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))) \
-        .otherwise(F.array(F.lit(0).cast("long")))
-    salted_dimension = (dimension.join(hot, key, "left")
-                        .withColumn("_salt", F.explode(copies))
-                        .drop("_hot"))
+    hot = F.broadcast(hot_keys(fact if counted is None else counted, key, per_task))
+    salt = (F.when(F.col(key).isNull(), _row_hash(fact))
+            .when(F.col("_buckets").isNotNull(), F.pmod(_row_hash(fact), F.col("_buckets")))
+            .otherwise(F.lit(0).cast("long")))
+    salted_fact = fact.join(hot, key, "left").withColumn("_salt", salt).drop("_buckets")
+    copies = F.sequence(F.lit(0).cast("long"), F.coalesce("_buckets", F.lit(1).cast("long")) - 1)
+    salted_dimension = (dimension.join(hot, key, "left").withColumn("_salt", F.explode(copies))
+                        .drop("_buckets"))
     return salted_fact.join(salted_dimension, [key, "_salt"], how).drop("_salt")
+
+
+def left_join(fact: DataFrame, dimension: DataFrame, key: str, merge: bool = False) -> DataFrame:
+    """``fact.join(dimension, key, "left")`` for a key without hot values, rows without it dealt out.
+
+    ``merge`` asks for a sort-merge join, for a dimension that grows with the fact.
+    """
+    salt = F.when(F.col(key).isNull(), _row_hash(fact)).otherwise(F.lit(0).cast("long"))
+    other = dimension.withColumn("_salt", F.lit(0).cast("long"))
+    return (fact.withColumn("_salt", salt)
+            .join(other.hint("merge") if merge else other, [key, "_salt"], "left").drop("_salt"))

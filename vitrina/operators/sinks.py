@@ -8,17 +8,13 @@ apart.  Timestamps keep their microseconds.
 from __future__ import annotations
 
 import datetime as dt
-import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from vitrina.functions.columns import checksum
-from vitrina.sources.snapshot import delete_path
 
-log = logging.getLogger(__name__)
 
 CSV_OPTIONS = {
     "header": "true",
@@ -33,10 +29,6 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Above this many rows a "single file" export is written as a folder of parts
-# instead, so that no single task has to write an unbounded listing.
-SINGLE_FILE_MAX_ROWS = 5_000_000
-
 
 def write_csv(df: DataFrame, folder: str) -> None:
     """Write the rows as a folder of UTF-8 CSV parts, each with a header line."""
@@ -91,35 +83,22 @@ def dated_name(prefix: str, day: dt.date | None = None) -> str:
     return f"{prefix}{(day or dt.date.today()).strftime('%Y%m%d')}.csv"
 
 
-def write_single_csv(df: DataFrame, folder: str, file_name: str,
-                     max_rows: int = SINGLE_FILE_MAX_ROWS) -> str:
-    """Write the rows as one CSV file ``folder/file_name``; returns its path.
+def write_listing(df: DataFrame, folder: str, file_name: str) -> str:
+    """Write the rows as CSV parts in the folder ``folder/file_name``; returns its path.
 
-    A listing of at most ``max_rows`` rows is written by one task and renamed
-    into place.  A larger listing is written in parallel as a folder of parts
-    with that name (readable as one CSV dataset), so no task has to carry it
-    whole.
+    Every task writes its own rows, so a listing may be of any size.  If the name is
+    taken, by an earlier run on the same day, a number is added: nothing is overwritten.
     """
-    spark = df.sparkSession
-    target = f"{folder.rstrip('/')}/{file_name}"
-    if df.count() > max_rows:
-        log.warning("%s: listing too large for one file, writing parts", target)
-        write_csv(df, target)
-        return target
-    scratch = f"{folder.rstrip('/')}/_writing-{uuid.uuid4().hex}"
-    write_csv(df.coalesce(1), scratch)
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    src_dir = jvm.org.apache.hadoop.fs.Path(scratch)
-    fs = src_dir.getFileSystem(conf)
-    parts = [s.getPath() for s in fs.listStatus(src_dir) if s.getPath().getName().startswith("part-")]
-    if len(parts) != 1:
-        raise RuntimeError(f"expected one part in {scratch}, found {len(parts)}")
-    if not fs.rename(parts[0], jvm.org.apache.hadoop.fs.Path(target)):
-        raise RuntimeError(f"could not move the CSV into {target}")
-    delete_path(spark, scratch)
+    jvm = df.sparkSession.sparkContext._jvm
+    conf = df.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    first = target = f"{folder.rstrip('/')}/{file_name}"
+    number = 1
+    while (path := jvm.org.apache.hadoop.fs.Path(target)).getFileSystem(conf).exists(path):
+        number += 1
+        target = f"{first.removesuffix('.csv')}-{number}.csv"
+    write_csv(df, target)
     return target
 
 
 __all__ = ["CSV_OPTIONS", "write_csv", "read_csv", "same_rows", "export_csv",
-           "dated_name", "write_single_csv"]
+           "dated_name", "write_listing"]

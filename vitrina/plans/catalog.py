@@ -82,6 +82,7 @@ JOBS = {
     "inv_price_by_category": inventory.inv_price_by_category,
     "inv_by_provider": inventory.inv_by_provider,
     "inv_timeline": inventory.inv_timeline,
+    "inv_timeline_rejects": inventory.inv_timeline_rejects,
     "inv_search": inventory.inv_search,
     "inv_scaled": inventory.inv_scaled,
     "inv_top_stock": inventory.inv_top_stock,
@@ -167,6 +168,7 @@ REFERENCE_SQL = {
     "inv_price_by_category": inventory.INV_PRICE_BY_CATEGORY_SQL,
     "inv_by_provider": inventory.INV_BY_PROVIDER_SQL,
     "inv_timeline": inventory.INV_TIMELINE_SQL,
+    "inv_timeline_rejects": inventory.INV_TIMELINE_REJECTS_SQL,
     "inv_search": inventory.INV_SEARCH_SQL,
     "inv_scaled": inventory.INV_SCALED_SQL,
     "inv_top_stock": inventory.INV_TOP_STOCK_SQL,

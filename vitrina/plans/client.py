@@ -35,10 +35,9 @@ from pyspark.sql import functions as F
 from vitrina.functions.columns import (cents, exact_mean, from_cents, full_name, lenient_number,
                                        month_label)
 from vitrina.operators.filters import Empty, instant_range, member
-from vitrina.operators.joins import salted_join
+from vitrina.operators.joins import left_join, salted_join
 from vitrina.operators.measures import count_by, options, top_k, with_share
-from vitrina.operators.partitioning import is_thin, spread
-from vitrina.operators.sinks import dated_name, read_csv, write_single_csv
+from vitrina.operators.sinks import dated_name, read_csv, write_listing
 from vitrina.plans.common import Page, day_bounds, empty_like, instant_bounds
 from vitrina.session import shared_folder
 from vitrina.sources.snapshot import SNAPSHOTS, SnapshotStore
@@ -70,10 +69,13 @@ def _generic_label(column: str) -> str:
     return f"Sin {column}"
 
 
-def _with_sales(per_client: DataFrame, sales: DataFrame, salt: bool = True) -> DataFrame:
-    """Every per-client row times each of its sales rows; one empty entry when none."""
-    matched = salted_join(sales, per_client, "id_cliente", "inner", salt=salt)
-    buyers = sales.select("id_cliente").distinct()
+def _with_sales(per_client: DataFrame, sales: DataFrame, counted: DataFrame) -> DataFrame:
+    """Every per-client row times each of its sales rows; one empty entry when none.
+
+    ``counted`` has the client of each sale, before anything multiplies the sales.
+    """
+    matched = salted_join(sales, per_client, "id_cliente", "inner", counted=counted)
+    buyers = counted.select("id_cliente").distinct()
     idle = per_client.join(buyers, "id_cliente", "left_anti")
     for field in sales.schema.fields:
         if field.name != "id_cliente":
@@ -97,15 +99,15 @@ def client_frame(tables: ShopTables) -> DataFrame:
         "id_cliente_registrado", F.col("estado").alias("estado_membresia"))
     # memberships first, phones last: the per-client rows then come out
     # partitioned by client id, the key of the sales join and the anti join
-    per_client = (clients.join(memberships, "id_cliente_registrado", "left")
+    per_client = (left_join(clients, memberships, "id_cliente_registrado")
                   .join(phones, "id_cliente", "left"))
-    sales = spread(tables.venta, "id_venta").filter(F.col("id_cliente").isNotNull()).select(
+    sales = tables.venta.filter(F.col("id_cliente").isNotNull()).select(
         "id_venta", "id_cliente", F.col("monto_total").alias("monto_venta"),
         "descuento_aplicado")
     products = tables.producto.select("id_venta",
                                       F.col("descripcion").alias("producto_descripcion"))
     items = sales.join(products.hint("merge"), "id_venta", "left").drop("id_venta")
-    frame = _with_sales(per_client, items, salt=not is_thin(tables.venta))
+    frame = _with_sales(per_client, items, sales.select("id_cliente"))
     return frame.select(
         "id_cliente", "nombre_completo",
         F.coalesce(F.col("genero"), F.lit(PAGE_LABELS["genero"])).alias("genero"),
@@ -133,11 +135,11 @@ def reduced_frame(tables: ShopTables) -> DataFrame:
         lenient_number("puntos_acumulados").alias("puntos_acumulados"))
     memberships = tables.historial_membresia.select(
         "id_cliente_registrado", F.col("estado").alias("estado_membresia"))
-    per_client = clients.join(memberships, "id_cliente_registrado", "left")
-    sales = spread(tables.venta, "id_venta").filter(F.col("id_cliente").isNotNull()).select(
+    per_client = left_join(clients, memberships, "id_cliente_registrado")
+    sales = tables.venta.filter(F.col("id_cliente").isNotNull()).select(
         "id_cliente", F.col("monto_total").alias("monto_venta"), "descuento_aplicado",
         "fecha_venta")
-    frame = _with_sales(per_client, sales, salt=not is_thin(tables.venta))
+    frame = _with_sales(per_client, sales, sales.select("id_cliente"))
     labelled = [F.coalesce(F.col(c), F.lit(_generic_label(c))).alias(c)
                 for c in ("genero", "ciudad", "pais", "estado_membresia", "nivel_fidelizacion")]
     return frame.select(
@@ -296,8 +298,8 @@ def directory(clients: DataFrame) -> DataFrame:
 
 
 def write_directory(clients: DataFrame, folder: str, day: dt.date | None = None) -> str:
-    """Write the directory as one CSV file named with the run date; returns its path."""
-    return write_single_csv(directory(clients), folder, dated_name(DIRECTORY_PREFIX, day))
+    """Write the directory as a CSV folder named with the run date; returns its path."""
+    return write_listing(directory(clients), folder, dated_name(DIRECTORY_PREFIX, day))
 
 
 def by_city_approx(rows: DataFrame, relative_error: float = 0.01) -> DataFrame:

@@ -261,6 +261,11 @@ def inv_timeline(spark: SparkSession, folder: str) -> DataFrame:
     return timeline(page(spark, folder).rows)
 
 
+def inv_timeline_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """How many products the timeline leaves out, as their entry date is missing or not a valid date."""
+    return timeline_rejects(page(spark, folder).rows)
+
+
 def inv_search(spark: SparkSession, folder: str) -> DataFrame:
     """An example search: names, ids or brands containing 'an', dearest first."""
     return search(page(spark, folder).rows, "an", "precio", descending=True)
@@ -349,6 +354,9 @@ INV_TIMELINE_SQL = f"""
 SELECT CAST(date_trunc('month', d) AS DATE) AS mes, count(*) AS productos
 FROM (SELECT {_VALID_DATE} AS d FROM inventario) WHERE d IS NOT NULL GROUP BY 1
 """
+INV_TIMELINE_REJECTS_SQL = f"""
+SELECT count(*) AS sin_fecha_valida FROM inventario WHERE {_VALID_DATE} IS NULL
+"""
 INV_SEARCH_SQL = """
 SELECT row_number() OVER (ORDER BY precio DESC NULLS LAST, id) AS posicion,
        id, nombre, marca, categoria, precio, stock_actual, stock_minimo, stock_maximo,

@@ -26,7 +26,6 @@ from vitrina.operators.filters import Empty, day_range, member
 from vitrina.operators.joins import salted_join
 from vitrina.operators.measures import (approx_percentiles, headline, histogram, money_by,
                                         options, top_k)
-from vitrina.operators.partitioning import is_thin, spread
 from vitrina.operators.sinks import export_csv as write_and_check_csv
 from vitrina.plans.common import Page, day_bounds, empty_like
 from vitrina.session import shared_folder
@@ -55,14 +54,13 @@ def payment_type():
 def purchase_frame(tables: ShopTables) -> DataFrame:
     """The lazy purchase frame.
 
-    Client and article lookups run at purchase grain (the client lookup
-    salted, as the walk-in client holds a large share of purchases); the
+    Client and article lookups run at purchase grain (both
+    salted, as the walk-in client and some articles hold a large share of purchases); the
     branch list is exploded last and the (small) branch table looked up
     after it.
     """
     preload(tables, "compra", "cliente", "articulo", "sucursal")
-    skewable = not is_thin(tables.compra)
-    purchases = spread(tables.compra, "id_compra").select(
+    purchases = tables.compra.select(
         "id_compra", "fecha_compra", "monto",
         F.coalesce(F.col("descuento"), F.lit(0.0)).alias("descuento"),
         F.col("id_producto").alias("_articulo"), F.col("id_cliente").alias("_cliente"),
@@ -71,12 +69,12 @@ def purchase_frame(tables: ShopTables) -> DataFrame:
         F.col("id_cliente").alias("_cliente"), "id_cliente",
         full_name("nombre", "apellido_paterno", "apellido_materno").alias("nombre_cliente"),
         "ci", F.col("ciudad").alias("ciudad_cliente"))
-    articles = tables.articulo.select("id_producto", "codigo_producto", "descripcion", "color",
+    articles = tables.articulo.select(F.col("id_producto").alias("_articulo"), "id_producto", "codigo_producto", "descripcion", "color",
                                       "pais_fabrica", "nombre_fabrica", "sucursales")
     branches = tables.sucursal.select("id_sucursal", "numero_sucursal",
                                       F.col("ciudad").alias("ciudad_sucursal"))
-    wide = (salted_join(purchases, clients, "_cliente", "left", salt=skewable)
-            .join(articles, F.col("_articulo") == F.col("id_producto"), "left")
+    known = salted_join(purchases, clients, "_cliente", "left")
+    wide = (salted_join(known, articles, "_articulo", "left", counted=purchases)
             .select("*", F.explode_outer("sucursales").alias("_sucursal")))
     stocked = wide.join(branches, F.col("_sucursal") == F.col("id_sucursal"), "left")
     ts = F.col("fecha_compra")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from vitrina.functions.columns import cents, from_cents, month_label, round_half_up_ratio
 from vitrina.operators.filters import Empty, instant_range, member, member_or_null
 from vitrina.operators.measures import money_by, options, top_k, with_share
-from vitrina.operators.partitioning import spread
+from vitrina.operators.joins import left_join
 from vitrina.plans.common import Page, day_bounds, empty_like, instant_bounds
 from vitrina.sources.snapshot import SNAPSHOTS, SnapshotStore
 from vitrina.sources.tables import ShopTables, open_tables, preload, source_key
@@ -58,15 +58,15 @@ def sales_frame(tables: ShopTables) -> DataFrame:
     broadcast.
     """
     preload(tables, "venta", "pago", "detalle_factura")
-    sales = spread(tables.venta, "id_venta").select("id_venta", "fecha_venta", "monto_total",
+    sales = tables.venta.select("id_venta", "fecha_venta", "monto_total",
                                 "descuento_aplicado", "id_pago", "id_factura")
     payments = tables.pago.select("id_pago", "id_qr", "id_efectivo", "id_tarjeta",
                                   "tipo_tarjeta")
     lines = tables.detalle_factura.select(
         "id_factura", F.col("descripcion_producto").alias("nombre_producto"),
         "cantidad", F.col("monto_total").alias("subtotal"))
-    paid = sales.join(payments, "id_pago", "left")
-    return paid.join(lines.hint("merge"), "id_factura", "left").select(
+    paid = left_join(sales, payments, "id_pago")
+    return left_join(paid, lines, "id_factura", merge=True).select(
         "id_venta", "fecha_venta",
         month_label("fecha_venta").alias("mes"),
         "monto_total", "descuento_aplicado",

@@ -25,9 +25,8 @@ from pyspark.sql import functions as F
 
 from vitrina.functions.columns import cents, from_cents, full_name, month_label
 from vitrina.operators.filters import Empty, day_range, member
-from vitrina.operators.joins import salted_join
+from vitrina.operators.joins import left_join, salted_join
 from vitrina.operators.measures import headline, money_by, non_null, options, top_k, with_share
-from vitrina.operators.partitioning import is_thin, spread
 from vitrina.operators.sinks import export_csv as write_and_check_csv
 from vitrina.plans.common import Page, day_bounds, empty_like
 from vitrina.session import shared_folder
@@ -72,8 +71,7 @@ def star_frame(tables: ShopTables) -> DataFrame:
     with the sales, so that join is a sort-merge join, never a broadcast.
     """
     preload(tables, "venta", "cliente", "empleado", "sucursal", "pago", "producto")
-    skewable = not is_thin(tables.venta)
-    sales = spread(tables.venta, "id_venta").filter(F.col("fecha_venta").isNotNull()).select(
+    sales = tables.venta.filter(F.col("fecha_venta").isNotNull()).select(
         "id_venta", "fecha_venta", "monto_total", "impuesto",
         F.coalesce(F.col("descuento_aplicado"), F.lit(0.0)).alias("descuento_aplicado"),
         "precio_momento", F.col("id_cliente").alias("_cliente"),
@@ -92,15 +90,15 @@ def star_frame(tables: ShopTables) -> DataFrame:
         "id_empleado",
         full_name("nombre", "apellido_paterno", "apellido_materno").alias("nombre_empleado"),
         "id_sucursal").join(branches, "id_sucursal", "left").drop("id_sucursal")
-    payments = tables.pago.select("id_pago", payment_type().alias("tipo_pago"))
+    payments = tables.pago.select(F.col("id_pago").alias("_pago"), payment_type().alias("tipo_pago"))
     products = tables.producto.select(
         F.col("id_venta").alias("_venta"), "id_producto", "nombre_producto", "marca",
         "precio", "material", "talla", "temporada", F.col("estado").alias("estado_producto"),
         "nombre_categoria", "descripcion_categoria", "nombre_proveedor", "tipo_proveedor")
 
-    wide = (salted_join(sales, clients, "_cliente", "left", salt=skewable)
+    known = salted_join(sales, clients, "_cliente", "left")
+    wide = (left_join(known, payments, "_pago")
             .join(staff, F.col("_empleado") == F.col("id_empleado"), "left")
-            .join(payments, F.col("_pago") == F.col("id_pago"), "left")
             .join(products.hint("merge"), F.col("id_venta") == F.col("_venta"), "left"))
     ts = F.col("fecha_venta")
     return wide.select(

@@ -10,6 +10,9 @@ A snapshot is reused for at most ``ttl_seconds`` (600 by default; a page may
 keep its snapshot until an explicit refresh instead); after that the next
 request rebuilds it from the current extract.  A process that stops and starts again always builds a fresh
 snapshot, so a rerun reads the current data.
+
+The lifetime starts when the snapshot is written, however long that took.  Jobs may still
+read a snapshot that was replaced, so its folder is deleted only a day later.
 """
 
 from __future__ import annotations
@@ -25,12 +28,14 @@ from pyspark.sql import DataFrame, SparkSession
 from vitrina.session import shared_folder
 
 DEFAULT_TTL_SECONDS = 600.0
+RETENTION_SECONDS = 86_400.0  # far longer than any job that reads a snapshot
 
 
 @dataclass
 class _Entry:
     path: str
     created: float
+    ttl: float = 0.0
 
 
 def delete_path(spark: SparkSession, path: str) -> None:
@@ -44,8 +49,11 @@ def delete_path(spark: SparkSession, path: str) -> None:
 class SnapshotStore:
     """Write-once, reuse-until-expiry store of page frames."""
 
-    def __init__(self, ttl_seconds: float = DEFAULT_TTL_SECONDS):
+    def __init__(self, ttl_seconds: float = DEFAULT_TTL_SECONDS,
+                 retention_seconds: float = RETENTION_SECONDS):
         self.ttl_seconds = ttl_seconds
+        self.retention_seconds = retention_seconds
+        self._replaced: list[_Entry] = []           # with the time of their replacement
         self._entries: dict[Hashable, _Entry] = {}
         self._lock = threading.Lock()               # guards the two dictionaries
         self._key_locks: dict[Hashable, threading.Lock] = {}
@@ -68,8 +76,7 @@ class SnapshotStore:
         with key_lock:  # one build per page at a time; other pages build concurrently
             with self._lock:
                 entry = self._entries.get(full_key)
-            now = time.monotonic()
-            if entry is not None and not refresh and now - entry.created < ttl:
+            if entry is not None and not refresh and time.monotonic() - entry.created < ttl:
                 return spark.read.parquet(entry.path)
             path = f"{shared_folder(spark)}/vitrina-snapshots/{name}-{uuid.uuid4().hex}"
             frame = build()
@@ -77,11 +84,24 @@ class SnapshotStore:
                 frame = frame.sortWithinPartitions(cluster_by)
             frame.write.parquet(path)
             with self._lock:
-                self._entries[full_key] = _Entry(path, now)
-        if entry is not None:
-            delete_path(spark, entry.path)
+                self._entries[full_key] = _Entry(path, time.monotonic(), ttl)
+                if entry is not None:
+                    self._replaced.append(_Entry(entry.path, time.monotonic()))
+        self._delete_old(spark)
         return spark.read.parquet(path)
 
+    def _delete_old(self, spark: SparkSession) -> None:
+        """Delete snapshots replaced, or expired without being asked for, longer ago than the retention time."""
+        now = time.monotonic()
+        with self._lock:
+            for key, entry in list(self._entries.items()):
+                if now - entry.created > entry.ttl + self.retention_seconds:
+                    self._replaced.append(self._entries.pop(key))
+            old = [e for e in self._replaced if now - e.created > self.retention_seconds]
+            self._replaced = [e for e in self._replaced if e not in old]
+        for entry in old:
+            delete_path(spark, entry.path)
+
     def version(self, spark: SparkSession, name: str, key: Hashable) -> str | None:
         """Folder of the current snapshot for ``key`` (None when there is none)."""
         with self._lock:
@@ -91,7 +111,8 @@ class SnapshotStore:
     def clear(self, spark: SparkSession | None = None) -> None:
         """Forget every snapshot; delete their folders when a session is given."""
         with self._lock:
-            entries, self._entries = list(self._entries.values()), {}
+            entries = [*self._entries.values(), *self._replaced]
+            self._entries, self._replaced = {}, []
         if spark is not None:
             for entry in entries:
                 delete_path(spark, entry.path)
