@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from vitrina.llm.common import slices, text_column
 
 SPACE, DROPPED = 254, 255
-GAP = 0.7
+GAP = 0.6
 SPANS = [(1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4)]
 
 
@@ -247,11 +247,12 @@ def calibrated(worst: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     """Slope and shift of the logistic curve from worst word to label (Newton's method, slightly damped)."""
     x = np.stack([worst, np.ones_like(worst)], axis=1)
     goal = np.where(toxic, (toxic.sum() + 1) / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
+    each = np.where(toxic, 0.5 / max(1, toxic.sum()), 0.5 / max(1, (~toxic).sum())) * len(toxic)  # both classes count the same
     found = np.array([1.0, 0.0])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ found, -30, 30)))
-        slope = x.T @ (p - goal) + 1e-2 * found
-        found = found - np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(2), slope)
+        slope = x.T @ (each * (p - goal)) + 1e-2 * found
+        found = found - np.linalg.solve((x * (each * p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(2), slope)
     return float(found[0]), float(found[1])
 
 
