@@ -31,7 +31,7 @@ from vitrina.llm.common import slices, text_column
 BYTE_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Pieces and words that a worker keeps between batches.
-KEPT_PIECES = 400_000
+KEPT_PIECES = 250_000
 
 
 def byte_characters() -> list[str]:
@@ -185,7 +185,7 @@ def encode_texts(docs: DataFrame, raw: bytes, key: str = "doc_id", text: str = "
         encoder = encoding.encoder()
         lengths = token_lengths(encoding.raw.value)
         for batch in batches:
-            for part in slices(batch, "text", 24 << 20):
+            for part in slices(batch, "text", 8 << 20):
                 ids, ends = encoder(part.column("text"))
                 bounds = np.append(0, ends)
                 total = np.append(0, np.cumsum(lengths[ids], dtype=np.int64))
@@ -253,7 +253,7 @@ def token_pieces(docs: DataFrame, raw: bytes, capacity: int = 2048, end_id: int
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoding.encoder()
         for batch in batches:
-            for part in slices(batch, "text", 24 << 20):
+            for part in slices(batch, "text", 16 << 20):
                 ids, ends = encoder(part.column("text"))
                 ids = np.insert(ids, ends, end_id).astype("<u4")
                 ends = ends + np.arange(1, len(ends) + 1)

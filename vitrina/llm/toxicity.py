@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from vitrina.llm.common import slices, text_column
 
 SPACE, DROPPED = 254, 255
-GAP = 0.6
+GAP = 0.8
 SPANS = [(1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4)]
 
 
