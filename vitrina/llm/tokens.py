@@ -31,7 +31,7 @@ from vitrina.llm.common import slices, text_column
 BYTE_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Pieces and words that a worker keeps between batches.
-KEPT_PIECES = 250_000
+KEPT_PIECES = 80_000
 
 
 def byte_characters() -> list[str]:
