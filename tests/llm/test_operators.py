@@ -49,6 +49,8 @@ def test_byte_tokens_equal_tiktoken_and_decode_back(docs):
     decoded = tokens.decode_ids(encoded, raw).collect()
     assert Counter((r["doc_id"], bytes(r["decoded"])) for r in decoded) == Counter((k, t.encode()) for k, t in rows_of(docs))
     assert all(not r["ends"] or r["ends"][-1] == len(r["decoded"]) for r in decoded)
+    back = Counter((r["doc_id"], tuple(r["ids"]), bytes(r["decoded"])) for r in tokens.round_trip(docs, raw).collect())
+    assert back == Counter((k, tuple(plain.encode_ordinary(t)), t.encode()) for k, t in rows_of(docs))
 
 
 def test_pieces_equal_the_tokenizer_and_pack_without_gaps(docs):

@@ -13,11 +13,11 @@ from vitrina.llm.common import read_table
 def byte_bpe(spark: SparkSession, folder: str) -> DataFrame:
     """Documents encoded to byte-level tokens and decoded again, with digests of both."""
     raw = tokens.tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    encoded = tokens.encode_texts(read_table(spark, folder, "documents"), raw).select(
+    found = tokens.round_trip(read_table(spark, folder, "documents"), raw)
+    return found.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), "ids")
-    return tokens.decode_ids(encoded, raw).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:

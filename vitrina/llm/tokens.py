@@ -173,6 +173,32 @@ class Encoding:
         return _encoder(self.kind, hashlib.md5(raw).hexdigest(), raw)
 
 
+def encoded_batches(batches: Iterator[pa.RecordBatch], encoding: Encoding) -> Iterator[pa.RecordBatch]:
+    """Batches of key and text as key, ids and ends."""
+    encoder = encoding.encoder()
+    lengths = token_lengths(encoding.raw.value)
+    for batch in batches:
+        for part in slices(batch, "text", 2 << 20):
+            ids, ends = encoder(part.column("text"))
+            bounds = np.append(0, ends)
+            total = np.append(0, np.cumsum(lengths[ids], dtype=np.int64))
+            at = (total[1:] - np.repeat(total[bounds[:-1]], np.diff(bounds))).astype(np.int32)
+            offsets = pa.array(bounds, pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [part.column("key"), pa.ListArray.from_arrays(offsets, pa.array(ids)),
+                 pa.ListArray.from_arrays(offsets, pa.array(at))], ["key", "ids", "ends"])
+
+
+def decoded_texts(ids: pa.ListArray, raw: bytes) -> pa.Array:
+    """The bytes that each list of ids stands for."""
+    token = _token_bytes(raw).__getitem__
+    return pa.array([b"".join(map(token, x.values.to_numpy().tolist())) if x.is_valid else b"" for x in ids], pa.binary())
+
+
+def keyed_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
+    return docs.select(docs[key].alias("key"), text_column(docs, text).alias("text"))
+
+
 def encode_texts(docs: DataFrame, raw: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Token ids of each whole text under a byte-level rank file.
 
@@ -180,26 +206,29 @@ def encode_texts(docs: DataFrame, raw: bytes, key: str = "doc_id", text: str = "
     null or empty text has no ids.  Rows with equal keys are encoded one by one.
     """
     encoding = Encoding("ranks", docs.sparkSession.sparkContext.broadcast(raw))
+    schema = T.StructType([T.StructField("key", docs.schema[key].dataType), T.StructField("ids", T.ArrayType(T.IntegerType())),
+                           T.StructField("ends", T.ArrayType(T.IntegerType()))])
+    return keyed_texts(docs, key, text).mapInArrow(
+        lambda batches: encoded_batches(batches, encoding), schema).withColumnRenamed("key", key)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoding.encoder()
-        lengths = token_lengths(encoding.raw.value)
-        for batch in batches:
-            for part in slices(batch, "text", 8 << 20):
-                ids, ends = encoder(part.column("text"))
-                bounds = np.append(0, ends)
-                total = np.append(0, np.cumsum(lengths[ids], dtype=np.int64))
-                at = (total[1:] - np.repeat(total[bounds[:-1]], np.diff(bounds))).astype(np.int32)
-                offsets = pa.array(bounds, pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("key"), pa.ListArray.from_arrays(offsets, pa.array(ids)),
-                     pa.ListArray.from_arrays(offsets, pa.array(at))], ["key", "ids", "ends"])
 
-    kind = docs.schema[key].dataType
-    schema = T.StructType([T.StructField("key", kind), T.StructField("ids", T.ArrayType(T.IntegerType())),
-                           T.StructField("ends", T.ArrayType(T.IntegerType()))])
-    rows = docs.select(docs[key].alias("key"), text_column(docs, text).alias("text"))
-    return rows.mapInArrow(encode, schema).withColumnRenamed("key", key)
+def round_trip(docs: DataFrame, raw: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Each whole text encoded and decoded again: key, ids (array of int), decoded (bytes).
+
+    The results are those of ``encode_texts`` and ``decode_ids``, but one Python worker
+    does both, so a task holds one set of tables and the ids are moved once.
+    """
+    encoding = Encoding("ranks", docs.sparkSession.sparkContext.broadcast(raw))
+
+    def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in encoded_batches(batches, encoding):
+            ids = part.column("ids")
+            yield pa.RecordBatch.from_arrays(
+                [part.column("key"), ids, decoded_texts(ids, encoding.raw.value)], ["key", "ids", "decoded"])
+
+    schema = T.StructType([T.StructField("key", docs.schema[key].dataType), T.StructField("ids", T.ArrayType(T.IntegerType())),
+                           T.StructField("decoded", T.BinaryType())])
+    return keyed_texts(docs, key, text).mapInArrow(there_and_back, schema).withColumnRenamed("key", key)
 
 
 @lru_cache(maxsize=2)
@@ -225,15 +254,11 @@ def decode_ids(encoded: DataFrame, raw: bytes, ids: str = "ids") -> DataFrame:
     file = encoded.sparkSession.sparkContext.broadcast(raw)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = _token_bytes(file.value).__getitem__
         for batch in batches:
             at = batch.schema.get_field_index(ids)
-            column = batch.column(at)
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                texts = [b"".join(map(token, x.values.to_numpy().tolist())) if x.is_valid else b""
-                         for x in column.slice(start, 500)]
-                arrays = [pa.array(texts, pa.binary()) if i == at else part.column(i) for i in range(part.num_columns)]
+                arrays = [decoded_texts(c, file.value) if i == at else c for i, c in enumerate(part.columns)]
                 yield pa.RecordBatch.from_arrays(arrays, ["decoded" if n == ids else n for n in part.schema.names])
 
     fields = [T.StructField("decoded", T.BinaryType()) if f.name == ids else f for f in encoded.schema]
