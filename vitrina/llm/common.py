@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,8 +31,10 @@ def saved(df: DataFrame) -> DataFrame:
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of steps whose results are saved and that nothing refers to.
 
-    It does so when the driver collects garbage, which can be long after a step ended.
+    It does so when the driver collects garbage, which can be long after a step ended.  Python's
+    own garbage goes first, as it refers to objects of the JVM.
     """
+    gc.collect()
     spark.sparkContext._jvm.System.gc()
 
 

@@ -184,13 +184,17 @@ def taken_apart(runs: DataFrame, texts: DataFrame, depth: int, size: int) -> Dat
         each, f"id {kind}, sum long, start long, count long, first long, core long, second long")
 
 
-def told_apart(runs: DataFrame, digits: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Runs equal to another in ``digits`` and second, and one of each text that shares ``digits`` with others only."""
-    groups = runs.groupBy(*digits, "second").agg(
-        F.sum("copies").alias("n"), F.min(F.struct("id", "sum", "start", "count")).alias("one"))
-    equal = runs.join(groups.filter("n > 1").select(*digits, "second"), [*digits, "second"])
+def equal_runs(runs: DataFrame, digits: list[str]) -> DataFrame:
+    """Runs equal to another in ``digits`` and second."""
+    groups = runs.groupBy(*digits, "second").agg(F.sum("copies").alias("n")).filter("n > 1")
+    return runs.join(groups.drop("n"), [*digits, "second"]).select("id", "sum", "start", "count")
+
+
+def undecided_runs(runs: DataFrame, digits: list[str]) -> DataFrame:
+    """One run of each text that shares ``digits``, but not second, with others."""
+    groups = runs.groupBy(*digits, "second").agg(F.min(F.struct("id", "sum", "start", "count")).alias("one"))
     several = groups.groupBy(*digits).agg(F.count("*").alias("kinds")).filter("kinds > 1").select(*digits)
-    return equal.select("id", "sum", "start", "count"), groups.join(several, digits).select("one.*", "first").distinct()
+    return groups.join(several, digits).select("one.*", "first").distinct()
 
 
 def repeated_windows(docs: DataFrame, texts: DataFrame, depth: int) -> DataFrame:
@@ -198,21 +202,20 @@ def repeated_windows(docs: DataFrame, texts: DataFrame, depth: int) -> DataFrame
 
     ``docs`` has id, sum and text, ``texts`` the same with the text packed.
     """
+    def step(result: DataFrame) -> DataFrame:
+        release_shuffles(docs.sparkSession)
+        return result
+
+    # No name refers to a DataFrame that was saved, so its shuffle files can go at once.
     runs = runs_of(docs, depth)
     shared = runs.groupBy("first").agg(F.sum("copies").alias("n")).filter("n > 1").select("first")
-    runs = saved(runs.join(shared, "first"))
-    release_shuffles(docs.sparkSession)
-    equal, undecided = told_apart(runs, ["first"])
-    found = saved(equal)
+    runs = step(saved(runs.join(shared, "first")))
+    found, digits = step(saved(equal_runs(runs, ["first"]))), ["first"]
     for size in (BLOCK, 1):
-        undecided = saved(undecided)
-        runs = taken_apart(undecided, texts, depth, size).withColumn("copies", F.lit(1))
-        release_shuffles(docs.sparkSession)
-        runs = saved(runs)
-        release_shuffles(docs.sparkSession)
-        equal, undecided = told_apart(runs, ["first", "core"])
-        found = found.unionByName(saved(equal))
-    release_shuffles(docs.sparkSession)
+        undecided = step(saved(undecided_runs(runs, digits)))
+        runs = step(saved(taken_apart(undecided, texts, depth, size).withColumn("copies", F.lit(1))))
+        digits = ["first", "core"]
+        found = found.unionByName(step(saved(equal_runs(runs, digits))))
     return found
 
 
@@ -229,10 +232,7 @@ def without_repeats(docs: DataFrame, depth: int = 200, key: str = "doc_id", text
     kind = docs.schema[key].dataType.simpleString()
     texts = docs.select(F.coalesce(docs[key], F.lit(-1).cast(kind)).alias("id"), F.crc32(raw).alias("sum"),
                         F.struct(*(carried or [key])).alias("doc"), raw.alias("text"))
-    # With a fixed number of partitions, the joins below take the texts from where they are.
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    packed = saved(packed_texts(texts).repartition(parts, "id", "sum"))
-    release_shuffles(docs.sparkSession)
+    packed = saved(packed_texts(texts))
     spans = repeated_windows(texts.drop("doc"), packed, depth).groupBy("id", "sum").agg(
         F.collect_list(F.struct("start", "count")).alias("spans"))
 
