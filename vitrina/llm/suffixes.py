@@ -18,6 +18,7 @@ hashes and are always compared together with the digits before.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,10 +30,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrina.llm.common import release_shuffles, saved, slices
+from vitrina.session import shared_folder
+from vitrina.sources.snapshot import delete_path
 
 FIRST_DIGIT = 32
 BLOCK = 16
-SEGMENT = 1 << 20  # window starts handled at a time; their positions fit the low bits of a hash
+SEGMENT = 1 << 18  # window starts handled at a time; their positions fit the low bits of a hash
+RUNS_AT_ONCE = 2000  # runs taken apart at a time
 _POSITION = np.uint64(SEGMENT * 2 - 1)
 _BYTES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FACTOR, _SHIFT = np.uint64(0x9E3779B97F4A7C15), np.uint64(31)
@@ -146,37 +150,43 @@ def taken_apart(runs: DataFrame, texts: DataFrame, depth: int, size: int) -> Dat
     whole block.  Blocks are counted from the place of the first digit, so equal texts are
     cut alike.
     """
+    def in_blocks(part: pa.RecordBatch, data: list[np.ndarray], rows: np.ndarray, start: np.ndarray,
+                  count: np.ndarray, first: np.ndarray) -> pa.RecordBatch:
+        count = np.minimum(count, depth - FIRST_DIGIT + 1)  # longer runs go on with the same windows
+        text = np.concatenate([data[r][a:a + n + depth - 1] for r, a, n in zip(rows.tolist(), start.tolist(), count.tolist())])
+        begin = np.cumsum(count + depth - 1) - (count + depth - 1)
+        digit, whole = string_hashes(text, depth)
+        core = string_hashes(text, depth - size + 1)[1]
+        reach = count + depth - FIRST_DIGIT
+        run = np.repeat(np.arange(len(count)), reach)
+        at = np.arange(len(run)) - np.repeat(np.cumsum(reach) - reach, reach) + begin[run]
+        same = np.flatnonzero(digit[at] == first.view(np.uint64)[run])
+        anchor = at[same[np.unique(run[same], return_index=True)[1]]]
+        run = np.repeat(np.arange(len(count)), count)
+        at = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count) + begin[run]
+        block = (anchor[run] - at) // size
+        new = np.flatnonzero((np.diff(run, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0))
+        many = np.diff(np.append(new, len(run)))
+        run, at, block = run[new], at[new], block[new]
+        shape = ((anchor[run] - at) << 20 | many).astype(np.uint64)
+        second = joined_hash(joined_hash(whole[at], whole[at + many - 1]), shape)
+        core = joined_hash(core[anchor[run] - block * size], block.astype(np.uint64))
+        row = pa.array(rows[run])
+        return pa.RecordBatch.from_arrays(
+            [part.column("id").take(row), part.column("sum").take(row), pa.array(start[run] + at - begin[run]), pa.array(many),
+             pa.array(first[run]), pa.array(core.view(np.int64)), pa.array(second.view(np.int64))],
+            ["id", "sum", "start", "count", "first", "core", "second"])
+
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_text = zstandard.ZstdDecompressor()
         for batch in batches:
-            for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                rows = np.repeat(np.arange(part.num_rows), pc.list_value_length(part.column("runs")).to_numpy())
-                start, count, first = (part.column("runs").flatten().field(i).to_numpy() for i in range(3))
-                count = np.minimum(count, depth - FIRST_DIGIT + 1)  # longer runs go on with the same windows
+            for part in (batch.slice(i, 100) for i in range(0, batch.num_rows, 100)):
                 data = [np.frombuffer(open_text.decompress(x.as_py()), np.uint8) for x in part.column("packed")]
-                text = np.concatenate([data[r][a:a + n + depth - 1] for r, a, n in zip(rows.tolist(), start.tolist(), count.tolist())])
-                begin = np.cumsum(count + depth - 1) - (count + depth - 1)
-                digit, whole = string_hashes(text, depth)
-                core = string_hashes(text, depth - size + 1)[1]
-                reach = count + depth - FIRST_DIGIT
-                run = np.repeat(np.arange(len(count)), reach)
-                at = np.arange(len(run)) - np.repeat(np.cumsum(reach) - reach, reach) + begin[run]
-                same = np.flatnonzero(digit[at] == first.view(np.uint64)[run])
-                anchor = at[same[np.unique(run[same], return_index=True)[1]]]
-                run = np.repeat(np.arange(len(count)), count)
-                at = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count) + begin[run]
-                block = (anchor[run] - at) // size
-                new = np.flatnonzero((np.diff(run, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0))
-                many = np.diff(np.append(new, len(run)))
-                run, at, block = run[new], at[new], block[new]
-                shape = ((anchor[run] - at) << 20 | many).astype(np.uint64)
-                second = joined_hash(joined_hash(whole[at], whole[at + many - 1]), shape)
-                core = joined_hash(core[anchor[run] - block * size], block.astype(np.uint64))
-                row = pa.array(rows[run])
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id").take(row), part.column("sum").take(row), pa.array(start[run] + at - begin[run]), pa.array(many),
-                     pa.array(first[run]), pa.array(core.view(np.int64)), pa.array(second.view(np.int64))],
-                    ["id", "sum", "start", "count", "first", "core", "second"])
+                every = np.repeat(np.arange(part.num_rows), pc.list_value_length(part.column("runs")).to_numpy())
+                fields = [part.column("runs").flatten().field(i).to_numpy() for i in range(3)]
+                for least in range(0, len(every), RUNS_AT_ONCE):
+                    rows, start, count, first = (x[least:least + RUNS_AT_ONCE] for x in (every, *fields))
+                    yield in_blocks(part, data, rows, start, count, first)
 
     by_text = runs.groupBy("id", "sum").agg(F.collect_list(F.struct("start", "count", "first")).alias("runs"))
     kind = runs.schema["id"].dataType.simpleString()
@@ -202,20 +212,29 @@ def repeated_windows(docs: DataFrame, texts: DataFrame, depth: int) -> DataFrame
 
     ``docs`` has id, sum and text, ``texts`` the same with the text packed.
     """
-    def step(result: DataFrame) -> DataFrame:
-        release_shuffles(docs.sparkSession)
-        return result
+    spark = docs.sparkSession
+    folder = f"{shared_folder(spark)}/passages-{uuid.uuid4().hex}"
+
+    def step(rows: DataFrame, name: str) -> DataFrame:
+        """``rows`` by way of a file that goes when the steps are done; nothing refers to their shuffles any more."""
+        rows.write.parquet(f"{folder}/{name}")
+        del rows
+        release_shuffles(spark)
+        return spark.read.parquet(f"{folder}/{name}")
 
-    # No name refers to a DataFrame that was saved, so its shuffle files can go at once.
     runs = runs_of(docs, depth)
     shared = runs.groupBy("first").agg(F.sum("copies").alias("n")).filter("n > 1").select("first")
-    runs = step(saved(runs.join(shared, "first")))
-    found, digits = step(saved(equal_runs(runs, ["first"]))), ["first"]
+    runs = step(runs.join(shared, "first"), "runs")
+    found, digits, last = saved(equal_runs(runs, ["first"])), ["first"], "runs"
     for size in (BLOCK, 1):
-        undecided = step(saved(undecided_runs(runs, digits)))
-        runs = step(saved(taken_apart(undecided, texts, depth, size).withColumn("copies", F.lit(1))))
+        undecided = step(undecided_runs(runs, digits), f"undecided-{size}")
+        delete_path(spark, f"{folder}/{last}")
+        last = f"blocks-{size}"
+        runs = step(taken_apart(undecided, texts, depth, size).withColumn("copies", F.lit(1)), last)
         digits = ["first", "core"]
-        found = found.unionByName(step(saved(equal_runs(runs, digits))))
+        found = found.unionByName(saved(equal_runs(runs, digits)))
+        release_shuffles(spark)
+    delete_path(spark, folder)
     return found
 
 
@@ -232,6 +251,7 @@ def without_repeats(docs: DataFrame, depth: int = 200, key: str = "doc_id", text
     kind = docs.schema[key].dataType.simpleString()
     texts = docs.select(F.coalesce(docs[key], F.lit(-1).cast(kind)).alias("id"), F.crc32(raw).alias("sum"),
                         F.struct(*(carried or [key])).alias("doc"), raw.alias("text"))
+    release_shuffles(docs.sparkSession)
     packed = saved(packed_texts(texts))
     spans = repeated_windows(texts.drop("doc"), packed, depth).groupBy("id", "sum").agg(
         F.collect_list(F.struct("start", "count")).alias("spans"))
