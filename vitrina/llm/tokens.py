@@ -278,7 +278,7 @@ def token_pieces(docs: DataFrame, raw: bytes, capacity: int = 2048, end_id: int
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoding.encoder()
         for batch in batches:
-            for part in slices(batch, "text", 16 << 20):
+            for part in slices(batch, "text", 4 << 20):
                 ids, ends = encoder(part.column("text"))
                 ids = np.insert(ids, ends, end_id).astype("<u4")
                 ends = ends + np.arange(1, len(ends) + 1)
