@@ -191,6 +191,16 @@ def test_secrets_are_masked_and_words_are_not(spark):
         assert clean[i] == before.replace(made[i], "[secret]")
 
 
+def test_every_value_of_a_word_is_a_candidate(spark):
+    # Keys and tokens here are made up for the test.
+    key, web = "ghp_" + "a1B2c3" * 6, "eyJhbGciOiJIUzI1NiJ9.eyJzdWIiOiIxMjM0In0.c2lnbmF0dXJl"
+    rows = [(1, f'{{"first":"{key}","second":"AKIA{"Q7" * 8}"}}', "s"), (2, f"https://example.com/some-long-path-name/?token={key}", "s"),
+            (3, f"Bearer {web}", "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {(r["id"], r["value"], r["lead"]) for r in credentials.candidates(docs).collect()}
+    assert found >= {(1, key, '{"first":"'), (1, "AKIA" + "Q7" * 8, '","second":"'), (2, key, "?token="), (3, web, "")}
+
+
 def test_shards_are_near_equal_and_gapless(spark):
     rows = spark.range(4000).select(F.col("id").alias("doc_id"), (F.col("id") % 50 + 1).alias("size"),
                                     F.when(F.col("id") % 3 == 0, "hot").otherwise(F.concat(F.lit("s"), F.col("id") % 20)).alias("source"))

@@ -1,6 +1,6 @@
 """Secrets in texts: candidates by their looks, false findings removed by a random forest.
 
-A candidate is a long run of letters, digits and a few signs within a word.  The forest
+A candidate is a long run of letters, digits and a few signs; a word can hold many.  The forest
 sees its length, how usual its character transitions are, how much of it dictionary words
 cover, where it comes from, and the words beside it.  It is trained from labelled findings.
 """
@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 
 from vitrina.llm.common import saved
 
-VALUE = r"([A-Za-z0-9+/_-]{16,})"
+# A JSON web token with its three parts, or a long run.
+VALUE = r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+|[A-Za-z0-9+/_-]{16,}"
+# A value, and what stands between it and the value before.
+NEXT_VALUE = rf"(?s)\G(.*?)({VALUE})"
 # Names that secrets are assigned to.
 NAMES = r"(?i)pass(word|wd|phrase)?|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credential|auth"
-# Formats that issuers of keys give them: AWS, GitHub, Slack, Stripe, Google.
-ISSUED = r"^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[opsu]_[A-Za-z0-9]{36}$|^xox[abprs]-|^sk_live_|^AIza[A-Za-z0-9_-]{35}$"
+# Formats that issuers of keys give them: AWS, GitHub, Slack, Stripe, Google, JSON web tokens.
+ISSUED = r"^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[opsu]_[A-Za-z0-9]{36}$|^xox[abprs]-|^sk_live_|^AIza[A-Za-z0-9_-]{35}$|^eyJ[^.]+\.eyJ"
 FEATURES = ["length", "digits", "capitals", "switches", "transitions", "dictionary", "assigned", "named_before", "plain_source"]
 
 
@@ -33,9 +36,10 @@ def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", source:
     rows = docs.select(docs[key].alias("id"), F.xxhash64(docs[text].cast("string")).alias("sum"),
                        docs[source].cast("string").alias("source"), F.split(docs[text].cast("string"), r"\s+").alias("words"))
     rows = rows.select("*", F.posexplode("words").alias("place", "word")).filter(F.octet_length("word") >= 16)
-    rows = rows.withColumn("value", F.regexp_extract("word", VALUE, 1))
-    return rows.filter((F.col("value") != "") & F.col("value").rlike("[0-9]|^[A-Z]{16}|[a-z][A-Z]")).select(
-        "id", "sum", "source", "place", "value", F.regexp_extract("word", "^(.*?)" + VALUE, 1).alias("lead"),
+    rows = rows.withColumn("run", F.explode(F.arrays_zip(*[
+        F.regexp_extract_all("word", F.lit(NEXT_VALUE), F.lit(i)).alias(n) for i, n in ((1, "lead"), (2, "value"))])))
+    return rows.filter(F.col("run.value").rlike("[0-9]|^[A-Z]{16}|[a-z][A-Z]")).select(
+        "id", "sum", "source", "place", "run.value", "run.lead",
         F.concat_ws(" ", F.get("words", F.col("place") - 2), F.get("words", F.col("place") - 1)).alias("before"))
 
 
@@ -117,7 +121,9 @@ def without_secrets(docs: DataFrame, mark: str = "[secret]", key: str = "doc_id"
                     source: str = "source") -> DataFrame:
     """``docs`` with each secret in the text replaced by ``mark``.  Other documents keep their text as it is."""
     found = find_secrets(docs, None, 0.5, key, text, source).filter("secret")
-    by_text = found.groupBy("sum").agg(F.array_sort(F.collect_set("value")).alias("values"))
+    # The longest first, as a value can be a part of another.
+    by_text = found.groupBy("sum").agg(F.transform(F.sort_array(F.collect_set(
+        F.struct(F.length("value").alias("size"), "value")), False), lambda x: x["value"]).alias("values"))
     rows = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64(docs[text].cast("string")).alias("sum"))
     clean = F.aggregate("values", F.col(f"doc.{text}").cast("string"), lambda t, v: F.replace(t, v, F.lit(mark)))
     rows = rows.join(by_text, "sum", "left")
