@@ -201,6 +201,23 @@ def test_every_value_of_a_word_is_a_candidate(spark):
     assert found >= {(1, key, '{"first":"'), (1, "AKIA" + "Q7" * 8, '","second":"'), (2, key, "?token="), (3, web, "")}
 
 
+def test_assigned_values_of_any_length_are_masked(spark):
+    # Passwords here are made up for the test.
+    pick = random.Random(5)
+    made = ["".join(pick.choices("abcdefgXYZ23456789&!#", k=pick.randint(8, 14))) + "7x" for _ in range(40)]
+    rows = [(i, f'{text(i, 30)} password = "{one}" and a long-winded-explanation here', "s") for i, one in enumerate(made)]
+    more = ['the  db_password = "Tr0ub4dor&3" of the', "see user:pa55word@host now", "passphrase: correct-horse-battery-staple.",
+            'passphrase = "correct horse battery staple" x token=a,b;c&user=me']
+    docs = spark.createDataFrame([*rows, *((100 + i, t, "s") for i, t in enumerate(more))], "doc_id long, text string, source string")
+    found = {(r["id"], r["place"], r["value"]) for r in credentials.candidates(docs.filter("doc_id >= 100")).collect()}
+    assert found == {(100, 3, "Tr0ub4dor&3"), (101, 1, "pa55word"), (102, 1, "correct-horse-battery-staple"),
+                     (103, 2, "correct horse battery staple"), (103, 7, "a,b;c")}
+    clean = {r["doc_id"]: r["text"] for r in credentials.without_secrets(docs).collect()}
+    for i, before, _ in rows:
+        assert clean[i] == before.replace(f'"{made[i]}"', '"[secret]"')
+    assert clean[100] == 'the  db_password = "[secret]" of the'
+
+
 def test_shards_are_near_equal_and_gapless(spark):
     rows = spark.range(4000).select(F.col("id").alias("doc_id"), (F.col("id") % 50 + 1).alias("size"),
                                     F.when(F.col("id") % 3 == 0, "hot").otherwise(F.concat(F.lit("s"), F.col("id") % 20)).alias("source"))

@@ -1,6 +1,7 @@
 """Secrets in texts: candidates by their looks, false findings removed by a random forest.
 
-A candidate is a long run of letters, digits and a few signs; a word can hold many.  The forest
+A candidate is a long run of letters, digits and a few signs, or whatever is assigned to a
+secret's name or stands as a password before a host.  The forest
 sees its length, how usual its character transitions are, how much of it dictionary words
 cover, where it comes from, and the words beside it.  It is trained from labelled findings.
 """
@@ -12,7 +13,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml import Pipeline
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.llm.common import saved
@@ -22,27 +23,61 @@ VALUE = r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+|[A-Za-z0-9+/_-]{1
 # A value, and what stands between it and the value before.
 NEXT_VALUE = rf"(?s)\G(.*?)({VALUE})"
 # Names that secrets are assigned to.
-NAMES = r"(?i)pass(word|wd|phrase)?|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credential|auth"
+NAMES = r"(?i)pass(?:word|wd|phrase)?|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credential|auth"
+# Such a name up to the value: the rest of the name, a sign of assignment, an opening quote.
+ASSIGNMENT = rf"""(?:{NAMES})[\w.-]*["'\]]*\s*(?::=|=>|[=:])\s*["']?"""
+# What is assigned: all up to the closing quote, or up to a space without the signs that end a phrase or lead to the next name.
+ASSIGNED = (r"""(?<=")[^"\n]+(?=")|(?<=')[^'\n]+(?=')|[^\s"'](?:[^\s"'.,;&<>)\]}]+"""
+            r"""|[.,;&<>)\]}]+(?![\s"'.,;&<>)\]}/]|$|[\w-]+["']?[=:]))*+""")
+# An assigned value, unless it is a name with a value of its own, or the password in user:password@host.
+NEXT_ASSIGNED = (rf"""(?s)\G(.*?)(?:({ASSIGNMENT})(?!(?:{NAMES})[\w.-]*["']?\s*[=:])({ASSIGNED})"""
+                 r"""|(?<=\w)(:)([^\s:@/"'<>]+)(?=@\w))""")
 # Formats that issuers of keys give them: AWS, GitHub, Slack, Stripe, Google, JSON web tokens.
 ISSUED = r"^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[opsu]_[A-Za-z0-9]{36}$|^xox[abprs]-|^sk_live_|^AIza[A-Za-z0-9_-]{35}$|^eyJ[^.]+\.eyJ"
 FEATURES = ["length", "digits", "capitals", "switches", "transitions", "dictionary", "assigned", "named_before", "plain_source"]
 
 
 def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """Every candidate of every whole text: id, sum (hash of the text), source, place (its word, from 0), value, words beside.
+    """Every candidate of every whole text: id, sum (hash of the text), source, place (its word, from 0), value, lead, before.
 
-    Runs of letters alone in usual spelling (at most the first one a capital) are words.
+    ``lead`` is what stands right before the value, ``before`` what stands before that.
     """
     rows = docs.select(docs[key].alias("id"), F.xxhash64(docs[text].cast("string")).alias("sum"),
-                       docs[source].cast("string").alias("source"), F.split(docs[text].cast("string"), r"\s+").alias("words"))
+                       docs[source].cast("string").alias("source"), docs[text].cast("string").alias("text"))
+    return long_values(rows).unionByName(assigned_values(rows))
+
+
+def found_groups(text: str, pattern: str, names: dict[str, int]) -> Column:
+    """The groups of each match of ``pattern``, as an array of structs."""
+    return F.arrays_zip(*[F.regexp_extract_all(text, F.lit(pattern), F.lit(i)).alias(n) for n, i in names.items()])
+
+
+def long_values(rows: DataFrame) -> DataFrame:
+    """Candidates by their length alone."""
+    rows = rows.select("id", "sum", "source", F.split("text", r"\s+").alias("words"))
     rows = rows.select("*", F.posexplode("words").alias("place", "word")).filter(F.octet_length("word") >= 16)
-    rows = rows.withColumn("run", F.explode(F.arrays_zip(*[
-        F.regexp_extract_all("word", F.lit(NEXT_VALUE), F.lit(i)).alias(n) for i, n in ((1, "lead"), (2, "value"))])))
-    return rows.filter(F.col("run.value").rlike("[0-9]|^[A-Z]{16}|[a-z][A-Z]")).select(
+    return rows.withColumn("run", F.explode(found_groups("word", NEXT_VALUE, {"lead": 1, "value": 2}))).select(
         "id", "sum", "source", "place", "run.value", "run.lead",
         F.concat_ws(" ", F.get("words", F.col("place") - 2), F.get("words", F.col("place") - 1)).alias("before"))
 
 
+def assigned_values(rows: DataFrame) -> DataFrame:
+    """Candidates by what they are assigned to, of any length, without those that are long values anyway."""
+    def spaces(part: Column) -> Column:
+        return F.size(F.split(part, r"\s+")) - 1
+
+    rows = rows.filter(F.col("text").rlike(rf"{ASSIGNMENT}|\w:[^\s:@/]+@\w")).withColumn("all", found_groups(
+        "text", NEXT_ASSIGNED, {"gap": 1, "name": 2, "given": 3, "colon": 4, "password": 5}))
+    rows = rows.select("id", "sum", "source", F.transform("all", lambda x: F.struct(
+        F.concat(x["given"], x["password"]).alias("value"), F.concat(x["name"], x["colon"]).alias("lead"),
+        F.substring(x["gap"], -40, 40).alias("before"), spaces(F.concat(x["gap"], x["name"])).alias("skipped"))).alias("all"))
+    places = F.aggregate("all", F.array(F.lit(0)), lambda done, x: F.concat(F.slice(done, 1, F.size(done) - 1), F.array(
+        F.element_at(done, -1) + x["skipped"], F.element_at(done, -1) + x["skipped"] + spaces(x["value"]))))
+    rows = rows.withColumn("places", places).select("id", "sum", "source", "places", F.posexplode("all").alias("i", "one"))
+    return rows.filter(~F.col("one.value").rlike(f"^({VALUE})$")).select(
+        "id", "sum", "source", F.get("places", F.col("i")).alias("place"), "one.value", "one.lead", "one.before")
+
+
 def usual_pairs(docs: DataFrame, text: str = "text", most: int = 2000) -> DataFrame:
     """The share of each pair of letters in the corpus' common words, and those words: at most ``most`` of them.
 
@@ -79,9 +114,14 @@ def with_features(found: DataFrame, usual: DataFrame) -> DataFrame:
 
 
 def labelled_by_format(found: DataFrame) -> DataFrame:
-    """``found`` with label: 1 for issued formats and values assigned to a secret's name, else 0."""
+    """``found`` with label: 1 for issued formats and values assigned to a secret's name, else 0.
+
+    Null where the format can't tell: several words in quotes, and what stands before a host without a scheme.
+    """
     named = F.concat_ws(" ", "before", "lead").rlike(rf"({NAMES})\W*$") & ~F.col("value").rlike("^[A-Za-z]+$")
-    return found.withColumn("label", (F.col("value").rlike(ISSUED) | named).cast("double"))
+    in_url = (F.col("lead") == ":") & F.col("before").rlike(r"://[^\s/]*$")
+    unsure = F.col("value").rlike(r"\s") | ((F.col("lead") == ":") & (F.length("value") < 16))
+    return found.withColumn("label", F.when(F.col("value").rlike(ISSUED) | in_url, 1.0).when(~unsure, named.cast("double")))
 
 
 def train(labelled: DataFrame, per_label: int = 10_000, trees: int = 30, seed: int = 11) -> PipelineModel | None:
@@ -89,7 +129,7 @@ def train(labelled: DataFrame, per_label: int = 10_000, trees: int = 30, seed: i
 
     None if only one label occurs: then there is nothing to tell apart.
     """
-    distinct = labelled.groupBy("value").agg(F.max("label").alias("label"), *[F.max(f).alias(f) for f in FEATURES])
+    distinct = labelled.filter("label is not null").groupBy("value").agg(F.max("label").alias("label"), *[F.max(f).alias(f) for f in FEATURES])
     some = [distinct.filter(F.col("label") == x).orderBy(F.xxhash64("value"), "value").limit(per_label) for x in (0.0, 1.0)]
     sample = saved(some[0].unionByName(some[1]))
     if sample.select("label").distinct().count() < 2:
@@ -100,7 +140,7 @@ def train(labelled: DataFrame, per_label: int = 10_000, trees: int = 30, seed: i
 
 def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, least: float = 0.5, key: str = "doc_id",
                  text: str = "text", source: str = "source") -> DataFrame:
-    """Candidates with their score and whether they are secrets: id, sum, place, value, score, secret.
+    """Candidates with their score and whether they are secrets: id, sum, place, value, lead, score, secret.
 
     ``labelled`` holds findings as ``candidates`` returns them, with a label; by default the
     corpus' own findings are labelled by format.  Without two kinds of labels, the format
@@ -111,21 +151,24 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, least: floa
     featured = with_features(found, usual)
     model = train(labelled_by_format(featured) if labelled is None else with_features(labelled, usual))
     if model is None:
-        scored = labelled_by_format(featured).withColumn("score", F.col("label"))
+        scored = labelled_by_format(featured).withColumn("score", F.coalesce("label", F.lit(0.0)))
     else:
         scored = model.transform(featured).withColumn("score", vector_to_array("probability")[1])
-    return scored.select("id", "sum", "place", "value", "score", (F.col("score") >= least).alias("secret"))
+    return scored.select("id", "sum", "place", "value", "lead", "score", (F.col("score") >= least).alias("secret"))
 
 
 def without_secrets(docs: DataFrame, mark: str = "[secret]", key: str = "doc_id", text: str = "text",
                     source: str = "source") -> DataFrame:
     """``docs`` with each secret in the text replaced by ``mark``.  Other documents keep their text as it is."""
     found = find_secrets(docs, None, 0.5, key, text, source).filter("secret")
-    # The longest first, as a value can be a part of another.
-    by_text = found.groupBy("sum").agg(F.transform(F.sort_array(F.collect_set(
-        F.struct(F.length("value").alias("size"), "value")), False), lambda x: x["value"]).alias("values"))
+    # A long value goes wherever it stands; a short one, which can be a usual word, only where it is assigned.  Assigned
+    # values go first and longer ones before shorter ones, as a value can be a part of another.
+    lead = F.when(F.col("value").rlike(f"^({VALUE})$"), "").otherwise(F.col("lead"))
+    by_text = found.groupBy("sum").agg(F.sort_array(F.collect_set(F.struct(
+        (lead != "").alias("assigned"), F.length("value").alias("size"), "value", lead.alias("lead"))), False).alias("values"))
     rows = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64(docs[text].cast("string")).alias("sum"))
-    clean = F.aggregate("values", F.col(f"doc.{text}").cast("string"), lambda t, v: F.replace(t, v, F.lit(mark)))
+    clean = F.aggregate("values", F.col(f"doc.{text}").cast("string"), lambda t, v: F.replace(
+        t, F.concat(v["lead"], v["value"]), F.concat(v["lead"], F.lit(mark))))
     rows = rows.join(by_text, "sum", "left")
     return rows.select(F.when(F.col("values").isNull(), F.col("doc")).otherwise(
         F.col("doc").withField(text, clean)).alias("doc")).select("doc.*")
