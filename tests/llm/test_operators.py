@@ -218,6 +218,17 @@ def test_assigned_values_of_any_length_are_masked(spark):
     assert clean[100] == 'the  db_password = "[secret]" of the'
 
 
+def test_words_of_a_small_language_are_in_the_dictionary(spark):
+    # The large language has 3000 words, each more frequent than any of the small one.
+    letters = "abcdefghijklmno"
+    large = " ".join("q" + letters[i % 15] + letters[i // 15 % 15] + letters[i // 225] for i in range(3000))
+    rows = [*((i, large, "xx") for i in range(5)), (9, "zeitung und zeitung", "de")]
+    usual = credentials.usual_parts(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    found = {r["part"]: r["n"] for r in usual.collect()}
+    assert found["zeitung"] == 2 and found["ze"] == 2 and found["qaaa"] == 5 and "und" not in found
+    assert found[""] == 5 * 3000 * 3 + 14
+
+
 def test_shards_are_near_equal_and_gapless(spark):
     rows = spark.range(4000).select(F.col("id").alias("doc_id"), (F.col("id") % 50 + 1).alias("size"),
                                     F.when(F.col("id") % 3 == 0, "hot").otherwise(F.concat(F.lit("s"), F.col("id") % 20)).alias("source"))

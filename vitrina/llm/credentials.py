@@ -78,36 +78,55 @@ def assigned_values(rows: DataFrame) -> DataFrame:
         "id", "sum", "source", F.get("places", F.col("i")).alias("place"), "one.value", "one.lead", "one.before")
 
 
-def usual_pairs(docs: DataFrame, text: str = "text", most: int = 2000) -> DataFrame:
-    """The share of each pair of letters in the corpus' common words, and those words: at most ``most`` of them.
+def usual_parts(docs: DataFrame, text: str = "text", language: str = "lang", least: float = 1e-5) -> DataFrame:
+    """What usual text is made of: part and n.
 
-    Returns one row: pairs (a map) and words (an array).
+    Parts are all pairs of letters, with how often they occur, and the dictionary: words of
+    three letters and more that make up a share of ``least`` of a language's words.  A word
+    seen once is none, as it can be a piece of a secret.  The empty part has the number of all pairs.
     """
-    words = docs.select(F.explode(F.split(F.lower(docs[text].cast("string")), r"[^\p{L}]+")).alias("word"))
-    common = (words.filter(F.length("word").between(3, 30)).groupBy("word").agg(F.count("*").alias("n"))
-              .orderBy(F.desc("n"), "word").limit(most))
-    pairs = common.select("n", F.explode(F.transform(
-        F.sequence(F.lit(1), F.length("word") - 1), lambda i: F.substr("word", i, F.lit(2)))).alias("pair"))
-    shares = pairs.groupBy("pair").agg(F.sum("n").alias("n"))
-    total = shares.agg(F.map_from_entries(F.collect_list(F.struct("pair", "n"))).alias("pairs"), F.sum("n").alias("total"))
-    return saved(total.crossJoin(common.agg(F.collect_list("word").alias("words"))))
+    spoken = docs[language].cast("string") if language in docs.columns else F.lit(None).cast("string")
+    words = docs.select(spoken.alias("spoken"), F.explode(F.split(F.lower(docs[text].cast("string")), r"[^\p{L}]+")).alias("part"))
+    words = saved(words.filter(F.length("part") >= 2).groupBy("spoken", "part").agg(F.count("*").alias("n")))
+    pairs = words.select("n", F.explode(letter_pairs(F.col("part"))).alias("part")).groupBy("part").agg(F.sum("n").alias("n"))
+    sizes = words.groupBy("spoken").agg(F.sum("n").alias("all"))
+    usual = words.join(F.broadcast(sizes), words["spoken"].eqNullSafe(sizes["spoken"])).filter(
+        (F.length("part") >= 3) & (F.col("n") > 1) & (F.col("n") >= least * F.col("all")))
+    total = pairs.agg(F.lit("").alias("part"), F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
+    return saved(pairs.unionByName(usual.groupBy("part").agg(F.sum("n").alias("n"))).unionByName(total))
+
+
+def letter_pairs(word: Column) -> Column:
+    return F.when(F.length(word) >= 2, F.transform(
+        F.sequence(F.lit(1), F.length(word) - 1), lambda i: F.substr(word, i, F.lit(2))))
 
 
 def with_features(found: DataFrame, usual: DataFrame) -> DataFrame:
-    """``found`` with FEATURES; ``usual`` is a single row."""
-    value, low, size = F.col("value"), F.lower("value"), F.length("value")
-    pairs = F.transform(F.sequence(F.lit(1), size - 1), lambda i: F.substr(low, i, F.lit(2)))
-    strange = F.transform(pairs, lambda p: F.log((F.coalesce(F.try_element_at("pairs", p), F.lit(0)) + 1.0) / (F.col("total") + 1.0)))
-    parts = F.filter(F.split(low, r"[^a-z]+"), lambda x: F.length(x) >= 3)
-    covered = F.aggregate(F.filter(parts, lambda x: F.array_contains("words", x)), F.lit(0), lambda n, x: n + F.length(x))
+    """``found`` with FEATURES; ``usual`` is what ``usual_parts`` returns."""
+    value, size = F.col("value"), F.length("value")
+    low = F.lower("value")
+    words = F.filter(F.split(low, r"[^\p{L}]+"), lambda x: F.length(x) >= 3)
+    # Each distinct value's parts, under its hash, as a value can be long.
+    parts = (found.select("value").distinct().select(F.xxhash64("value").alias("hash"), F.explode(
+        F.concat(F.coalesce(letter_pairs(low), F.array().cast("array<string>")), words)).alias("part"))
+        .groupBy("hash", "part").agg(F.count("*").alias("times")))
+    total = F.broadcast(usual.filter("part = ''").select(F.col("n").alias("total")))
+    is_pair = F.length("part") == 2
+    known = parts.join(usual, "part", "left").crossJoin(total).groupBy("hash").agg(
+        F.sum(F.when(is_pair, F.col("times") * F.log((F.coalesce("n", F.lit(0)) + 1.0) / (F.col("total") + 1.0)))).alias("strange"),
+        F.sum(F.when(~is_pair & F.col("n").isNotNull(), F.col("times") * F.length("part"))).alias("covered"))
     kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace(value, "[a-z]+", "a"), "[A-Z]+", "b"), "[0-9]+", "c")
-    flag = lambda c: F.coalesce(c, F.lit(False)).cast("double")
-    return found.crossJoin(F.broadcast(usual)).select(
+
+    def flag(condition: Column) -> Column:
+        return F.coalesce(condition, F.lit(False)).cast("double")
+
+    return found.withColumn("hash", F.xxhash64("value")).join(known, "hash", "left").select(
         *found.columns, size.cast("double").alias("length"),
         (F.length(F.regexp_replace(value, "[^0-9]", "")) / size).alias("digits"),
         (F.length(F.regexp_replace(value, "[^A-Z]", "")) / size).alias("capitals"),
         (F.length(kinds) / size).alias("switches"),
-        (F.aggregate(strange, F.lit(0.0), lambda a, b: a + b) / size).alias("transitions"), (covered / size).alias("dictionary"),
+        (F.coalesce("strange", F.lit(0.0)) / size).alias("transitions"),
+        (F.coalesce("covered", F.lit(0)) / size).alias("dictionary"),
         flag(F.col("lead").rlike("[=:]")).alias("assigned"),
         flag(F.concat_ws(" ", "before", "lead").rlike(NAMES)).alias("named_before"),
         flag(F.col("source").rlike(r"(?i)test|example|docs?/|\.md$")).alias("plain_source"))
@@ -147,7 +166,7 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, least: floa
     decides.  Null texts have no candidates.
     """
     found = saved(candidates(docs, key, text, source))
-    usual = usual_pairs(docs, text)
+    usual = usual_parts(docs, text)
     featured = with_features(found, usual)
     model = train(labelled_by_format(featured) if labelled is None else with_features(labelled, usual))
     if model is None:
