@@ -179,6 +179,19 @@ def test_license_phrases_and_longer_notices(spark):
                    6: (6, 1, 1, 1, "apache-2", "apache-2")}
 
 
+def test_licenses_with_alike_notices_are_told_apart(spark):
+    commons, gnu = "Licensed under a Creative Commons Attribution{} 4.0 International License", "under the terms of the GNU {} License"
+    after = " as published by the Free Software Foundation"
+    rows = {commons.format(""): "cc-by", commons.format("-ShareAlike"): "cc-by-sa", commons.format("-Share Alike"): "cc-by-sa",
+            commons.format("-NonCommercial"): "cc-by-nc", gnu.format("General Public") + after: "gpl",
+            gnu.format("Lesser General Public") + after: "lgpl", gnu.format("Affero General Public") + after: "agpl",
+            "This work is licensed under the GNU General Public License version 2": "gpl-2",
+            "This work is licensed under the GNU General Public License (GPL), version 3.": "gpl-3",
+            "x This work is licensed under the GNU General Public License v3": "gpl-3"}
+    found = licenses.license_labels(spark.createDataFrame([(t, t) for t in rows], "doc_id string, text string"))
+    assert {r["doc_id"]: r["labels"] for r in found.collect()} == rows
+
+
 def test_secrets_are_masked_and_words_are_not(spark):
     # Keys and passwords here are made up for the test.
     pick = random.Random(4)
