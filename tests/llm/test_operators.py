@@ -170,13 +170,15 @@ def test_robust_distance_rejects_symbols_among_prose(spark):
 def test_license_phrases_and_longer_notices(spark):
     rows = [(1, "Released under the MIT License. x Under the MIT license"), (2, None), (3, "mit license under the"),
             (4, "Redistribution and use, in source or in binary forms, with or without modification, are permitted"),
-            (5, "CC BY-NC 4.0"), (5, "CC BY-NC 4.0"), (6, "the Apache License, Version 2.0")]
+            (5, "CC BY-NC 4.0"), (5, "CC BY-NC 4.0"), (6, "the Apache License, Version 2.0"), (None, None), (None, None),
+            (7, "under the MIT license"), (7, "under the MIT license"), (7, "under the MIT license")]
     found = licenses.license_labels(spark.createDataFrame(rows, "doc_id long, text string"))
-    got = {r["doc_id"]: (r["n_words"], r["n_base"], r["first_word"], r["last_word"], r["base_labels"], r["labels"])
-           for r in found.collect()}
-    assert got == {1: (10, 2, 1, 6, "mit", "mit"), 2: (0, 0, None, None, "", ""), 3: (4, 0, None, None, "", ""),
-                   4: (15, 0, None, None, "", "bsd"), 5: (5, 1, 0, 0, "cc-by-nc", "cc-by-nc"),
-                   6: (6, 1, 1, 1, "apache-2", "apache-2")}
+    got = Counter((r["doc_id"], r["n_words"], r["n_base"], r["first_word"], r["last_word"], r["base_labels"], r["labels"])
+                  for r in found.collect())
+    assert got == {(1, 10, 2, 1, 6, "mit", "mit"): 1, (2, 0, 0, None, None, "", ""): 1, (3, 4, 0, None, None, "", ""): 1,
+                   (4, 15, 0, None, None, "", "bsd"): 1, (5, 5, 1, 0, 0, "cc-by-nc", "cc-by-nc"): 2,
+                   (6, 6, 1, 1, 1, "apache-2", "apache-2"): 1, (None, 0, 0, None, None, "", ""): 2,
+                   (7, 4, 1, 0, 0, "mit", "mit"): 3}
 
 
 def test_licenses_with_alike_notices_are_told_apart(spark):

@@ -114,6 +114,7 @@ def license_labels(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices:
     hits = hits.filter(F.coalesce(F.col("at"), F.lit(0)).eqNullSafe(0) | true_hit).select(
         "id", "sum", "n_words", "at",
         F.when(true_hit, F.struct("notice", "label", "exact", "wording", "grams", "place", near.alias("near"))).alias("hit"))
+    # Each row has one start in every group that a start is in.
     copies = F.count(F.when(F.coalesce(F.col("at"), F.lit(0)) == 0, 1))
     hits = hits.select("id", "sum", "n_words", "at", "hit.*", (F.col("at") - F.col("hit.place")).alias("diagonal"))
 
@@ -124,7 +125,7 @@ def license_labels(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices:
     merged = (votes.withColumn("cluster", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(of_text))
               .groupBy("id", "sum", "n_words", "notice", "label", "exact", "wording", "grams", "cluster")
               .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"),
-                   F.min("diagonal").cast("long").alias("start"), F.flatten(F.collect_list("near")).alias("near")))
+                   F.max("copies").alias("copies"), F.min("diagonal").cast("long").alias("start"), F.flatten(F.collect_list("near")).alias("near")))
     # A word near several diagonals is inner if it is for one of them.
     near = F.array_sort(F.array_distinct("near"))
     near = F.filter(near, lambda x, i: ~F.coalesce(F.get(near, i + 1)["at"] == x["at"], F.lit(False)))
@@ -138,8 +139,10 @@ def license_labels(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices:
         return F.array_join(F.array_sort(F.collect_set(labels)), ",")
 
     found = merged.groupBy("id", "sum", "n_words").agg(
+        F.max("copies").alias("copies"),
         F.count(F.when(base, 1)).alias("n_base"), F.min(F.when(base, F.col("start"))).alias("first_word"),
         F.max(F.when(base, F.col("start"))).alias("last_word"), listed(F.when(base, F.col("label"))).alias("base_labels"),
         listed(label).alias("labels"),
         F.coalesce(F.max(F.when(base, 1.0).when(~F.col("exact"), share)), F.lit(0.0)).alias("score"))
-    return found.drop("sum").withColumnRenamed("id", key)
+    each = found.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    return each.drop("sum", "copies", "copy").withColumnRenamed("id", key)
