@@ -289,6 +289,19 @@ def test_toxicity_on_held_out_texts_and_altered_insults():
     assert len(set(toxicity.train(["a b", "c d"], np.array([0, 0])).scores(["x", "y"]))) == 1
 
 
+def test_toxicity_of_usual_words_together_and_spaced_letters():
+    # The texts are made up for the test; each word of the toxic phrase is in clean texts too.
+    texts, labels = [], []
+    for i in range(400):
+        words = text(i, 60).split()
+        words[i % 50:i % 50] = ["kill yourself"] if i % 4 == 0 else ["kill time", "help yourself"][i % 2:i % 2 + 1]
+        texts.append(" ".join(words))
+        labels.append(int(i % 4 == 0))
+    model = toxicity.train(texts[:300], np.array(labels[:300]))
+    assert ((model.scores(texts[300:]) >= 0.5) == np.array(labels[300:], bool)).mean() > 0.95
+    assert model.scores([text(900, 40) + " k i l l y o u r s e l f"])[0] >= 0.5
+
+
 def test_digest_of_kept_text_is_of_bytes(docs):
     kept = suffixes.without_repeats(docs.filter("doc_id = 10"), 200).first()
     one = docs.filter("doc_id = 10").first()["text"]

@@ -1,13 +1,15 @@
-"""Toxicity scores from a string-kernel support vector machine over words.
-
-Two words are compared by the letter triples they share in order, gaps allowed and
-discounted, so an insult with a letter put in or left out is still close to the plain
-one.  Landmark words span the kernel's feature space (Nystroem's method), in which a
-linear support vector machine separates words of toxic documents from words of clean
-ones.  A score of a word is then a sum over its triples of one number each: texts of
-any length are scored in one pass, without comparing them with the landmarks again.
-
-A document is as toxic as its most toxic word.
+"""Toxicity scores from a string-kernel support vector machine over short windows of text.
+
+Two windows are compared by the letter triples they share in order, gaps allowed and
+discounted, so an insult with a letter put in or left out is still close to the plain one.
+Triples cross spaces: words count together, and an insult with its letters spaced out is the
+plain one.  Landmark windows span the kernel's feature space (Nystroem's method), in which a
+linear support vector machine separates windows by the labels of their documents.  As only
+some windows of a toxic document are toxic, its worst one stands for it, chosen anew with
+each solution.  A score is then a sum over triples of one number each: texts of any length
+are scored in one pass, without comparing them with the landmarks again.
+
+A document is as toxic as its most toxic window.
 """
 
 from __future__ import annotations
@@ -27,6 +29,9 @@ from vitrina.llm.common import slices, text_column
 
 SPACE, DROPPED = 254, 255
 GAP = 0.8
+# Letters of the windows that start at each word.
+WINDOWS = (6, 12)
+LOWEST = -2.0
 SPANS = [(1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4)]
 
 
@@ -96,15 +101,36 @@ def norms(sizes: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(total, 1))
 
 
-def word_scores(words: Words, weights: np.ndarray) -> np.ndarray:
-    """The sum of ``weights`` over each word's triples, by the word's norm."""
+def worst_windows(words: Words, weights: np.ndarray, count: int) -> tuple[np.ndarray, list[bytes]]:
+    """For each of ``count`` texts its highest score of a window, and that window.
+
+    A window's score is the sum of ``weights`` over its triples, by its norm.
+    """
+    worst, found = np.full(count, LOWEST), [b""] * count
     if not len(words.starts):
-        return np.empty(0)
-    each = np.zeros(len(words.letters), np.float32)
-    for which, inside, weight in triples(words):
-        each[:len(which)] += weights[which] * (inside * np.float32(weight))
-    sizes = np.diff(words.starts, append=len(words.letters))
-    return np.add.reduceat(each, words.starts) / norms(sizes)
+        return worst, found
+    size = len(words.letters)
+    new = np.flatnonzero(np.diff(words.texts, prepend=-1))
+    left = np.repeat(np.append(words.starts[new[1:]], size), np.diff(new, append=len(words.starts))) - words.starts
+    sums = {}
+    for which, _, weight in triples(words):
+        each = sums.setdefault(weight, np.zeros(size + 1))
+        each[1:len(which) + 1] += weights[which] * np.float32(weight)
+    for each in sums.values():
+        np.cumsum(each, out=each)
+    best, length = np.full(len(words.starts), LOWEST), np.zeros(len(words.starts), np.int64)
+    for window in WINDOWS:
+        letters = np.minimum(left, window)
+        score = sum(each[words.starts + np.maximum(letters - last, 0)] - each[words.starts]
+                    for last, each in zip((2, 3, 4), sums.values())) / norms(letters)
+        better = (letters >= 3) & (score > best)
+        best[better], length[better] = score[better], letters[better]
+    order = np.lexsort([-best, words.texts])
+    firsts = order[new]
+    for text, i in zip(words.texts[new].tolist(), firsts.tolist()):
+        start = words.starts[i]
+        worst[text], found[text] = best[i], words.letters[start:start + length[i]].tobytes()
+    return worst, found
 
 
 def kernel(words: list[bytes], landmarks: list[bytes]) -> np.ndarray:
@@ -161,33 +187,20 @@ class ToxicityModel:
     shift: float
 
     def scores(self, texts: list[str]) -> np.ndarray:
-        """0 to 1 for each text; one without a word of three letters gets the lowest score of all."""
-        words = words_of(texts)
-        worst = np.full(len(texts), -2.0)
-        np.maximum.at(worst, words.texts, np.maximum(word_scores(words, self.weights), -2.0))
+        """0 to 1 for each text; one without three letters gets the lowest score of all."""
+        worst = worst_windows(words_of(texts), self.weights, len(texts))[0]
         return 1 / (1 + np.exp(-np.clip(self.slope * worst + self.shift, -30, 30)))
 
 
-def telling_words(toxic: list[set[bytes]], clean: list[set[bytes]]) -> list[list[bytes]]:
-    """For each toxic text, its words with a beginning that toxic texts use more often than clean ones.
-
-    Beginnings of three letters and more let the forms of one word count together.
-    """
-    def beginnings(words: set[bytes]) -> set[bytes]:
-        return {w[:n] for w in words for n in range(3, min(len(w), 9) + 1)}
-
-    seen = Counter(b for words in toxic for b in beginnings(words))
-    usual = Counter(b for words in clean for b in beginnings(words) if b in seen)
-    share = len(toxic) / max(1, len(toxic) + len(clean))
-
-    def tells(count: int, other: int) -> bool:
-        """Nearly all uses are toxic, and far more (by likelihood ratio) than chance explains."""
-        both = count + other
-        gain = count * np.log(count / both / share) + (other and other * np.log(other / both / (1 - share)))
-        return other * share < 0.02 * count * (1 - share) and gain > 12
-
-    telling = {b for b, n in seen.items() if n >= 6 and tells(n, usual[b])}
-    return [[w for w in words if any(w[:n] in telling for n in range(3, min(len(w), 9) + 1))] for words in toxic]
+def first_weights(texts: list[Words], toxic: np.ndarray) -> np.ndarray:
+    """How much more often each triple is in toxic texts than chance explains, in standard deviations."""
+    seen = np.zeros((2, 1 << 18), np.float32)
+    for words, label in zip(texts, toxic):
+        for which, _, weight in triples(words):
+            if weight == 1:
+                seen[int(label), np.unique(which)] += 1
+    expected = seen.sum(axis=0) * toxic.mean()
+    return (seen[1] - expected) / np.sqrt(expected + 1)
 
 
 def unlike(texts: list[set[bytes]], hashes: int = 8) -> np.ndarray:
@@ -208,43 +221,44 @@ def unlike(texts: list[set[bytes]], hashes: int = 8) -> np.ndarray:
 def train(texts: list[str], labels: np.ndarray, landmarks: int = 120, seed: int = 7) -> ToxicityModel:
     """A model from texts and their labels (1: toxic).  With one kind of label only, scores are constant."""
     random = np.random.default_rng(seed)
-    words = words_of(texts)
-    by_text: list[set[bytes]] = [set() for _ in texts]
-    for text, word in zip(words.texts.tolist(), words.spelled()):
-        if len(word) >= 3:
-            by_text[text].add(word)
-    single = unlike(by_text)
-    toxic = [by_text[i] for i in np.flatnonzero((labels == 1) & single)]
-    clean = [by_text[i] for i in np.flatnonzero((labels != 1) & single)]
-    found = Counter(w for some in telling_words(toxic, clean) for w in some)
-    common = Counter(w for some in clean for w in some)
-    if not found or not common:
-        rate = (len(toxic) + 1) / (len(texts) + 2)
+    each = [words_of([text]) for text in texts]
+    single = np.flatnonzero(unlike([{w for w in words.spelled() if len(w) >= 3} for words in each]))
+    some, toxic = [each[i] for i in single], labels[single] == 1
+    if toxic.all() or not toxic.any():
+        rate = (toxic.sum() + 1) / (len(texts) + 2)
         return ToxicityModel(np.zeros(1 << 18, np.float32), 0.0, float(np.log(rate / (1 - rate))))
-    positive = [w for w, _ in found.most_common(1500)]
-    others = sorted(common)
-    negative = [others[i] for i in random.permutation(len(others))[:3000]]
-    marks = positive[:landmarks * 3 // 4] + negative[:landmarks // 4]
-    among = kernel(marks, marks)
-    values, vectors = np.linalg.eigh((among + among.T) / 2)
-    kept = values > 1e-4 * values.max()
-    whiten = vectors[:, kept] / np.sqrt(values[kept])
-    for _ in range(3):
+
+    def worst(weights: np.ndarray, among: list[Words]) -> tuple[np.ndarray, list[bytes]]:
+        scored = [worst_windows(words, weights, 1) for words in among]
+        return np.array([score[0] for score, _ in scored]), [window[0] for _, window in scored]
+
+    clean = [words for words, label in zip(some, toxic) if not label and len(words.starts)]
+    usual = set()
+    for i in random.integers(0, max(1, len(clean)), 3000 if clean else 0):
+        start = clean[i].starts[random.integers(len(clean[i].starts))]
+        usual.add(clean[i].letters[start:start + WINDOWS[random.integers(len(WINDOWS))]].tobytes())
+    weights = first_weights(some, toxic)
+    for _ in range(6):
+        windows = worst(weights, some)[1]
+        positive = [w for w, label in zip(windows, toxic) if label and w]
+        usual.update(w for w, label in zip(windows, toxic) if not label and w)  # clean windows that look most toxic
+        negative = sorted(usual)
+        marks = [w for w, _ in Counter(positive).most_common(landmarks * 3 // 4)]
+        marks += [negative[i] for i in random.permutation(len(negative))[:landmarks // 4]]
+        among = kernel(marks, marks)
+        values, vectors = np.linalg.eigh((among + among.T) / 2)
+        kept = values > 1e-4 * values.max()
+        whiten = vectors[:, kept] / np.sqrt(values[kept])
         sample = positive + negative
         solved = separate(kernel(sample, marks) @ whiten, np.where(np.arange(len(sample)) < len(positive), 1.0, -1.0))
         weights = triple_weights(marks, whiten @ solved[:-1])
-        scored = word_scores(from_spelled(others), weights)
-        hardest = np.argsort(-scored)[:500]  # clean words that look most like insults join the sample
-        negative = sorted({*negative, *(others[i] for i in hardest)})
     model = ToxicityModel(weights, 1.0, 0.0)
-    odds = model.scores(texts)
-    worst = np.log(odds / (1 - odds))
-    model.slope, model.shift = calibrated(worst, labels == 1)
+    model.slope, model.shift = calibrated(worst(weights, each)[0], labels == 1)
     return model
 
 
 def calibrated(worst: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and shift of the logistic curve from worst word to label (Newton's method, slightly damped)."""
+    """Slope and shift of the logistic curve from worst window to label (Newton's method, slightly damped)."""
     x = np.stack([worst, np.ones_like(worst)], axis=1)
     goal = np.where(toxic, (toxic.sum() + 1) / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
     each = np.where(toxic, 0.5 / max(1, toxic.sum()), 0.5 / max(1, (~toxic).sum())) * len(toxic)  # both classes count the same
