@@ -167,6 +167,15 @@ def test_robust_distance_rejects_symbols_among_prose(spark):
     assert [r["doc_id"] for r in found.filter("not kept").collect()] == [999]
 
 
+def test_small_sources_and_languages_are_judged_too(spark):
+    rows = [(i, text(i, 120), "en", "s") for i in range(80)]
+    small = [("en", "t"), ("de", "s"), (None, None)]
+    rows += [(100 + i, text(100 + i, 120), *small[i % 3]) for i in range(9)]
+    rows += [(900 + i, text(900 + i, 120).replace(" ", "$$$ "), *one) for i, one in enumerate(small)]
+    found = quality.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert sorted(r["doc_id"] for r in found.filter("not kept").collect()) == [900, 901, 902]
+
+
 def test_license_phrases_and_longer_notices(spark):
     rows = [(1, "Released under the MIT License. x Under the MIT license"), (2, None), (3, "mit license under the"),
             (4, "Redistribution and use, in source or in binary forms, with or without modification, are permitted"),

@@ -89,17 +89,28 @@ def alike(row: str = "doc", language: str = "lang", source: str = "source") -> l
 def robust_estimates(rows: DataFrame, steps: int = 3, least: int = 50) -> DataFrame:
     """Centre, factored covariance and scale of the features of each language and source.
 
-    ``rows`` are those of ``with_statistics``.  Sources with fewer than ``least`` documents
-    are taken together by language; a language with fewer has no estimate.
+    ``rows`` are those of ``with_statistics``.  Sources with fewer than ``least`` documents have
+    the estimate of their whole language, and where that is missing or has fewer, of all documents.
     """
     size = len(FEATURES)
     names = [f"x{i}" for i in range(size)]
     rows = rows.filter("stats.n_words > 0").select(
         F.col("_lang"), F.col("_source"), *[F.col(f"stats.{f}").alias(n) for f, n in zip(FEATURES, names)])
-    counts = saved(rows.groupBy("_lang", "_source").agg(F.count("*").alias("n"))
-                   .select("_lang", "_source", F.when(F.col("n") >= least, F.col("_source")).alias("own")))
-    keys = F.struct("_lang", F.coalesce("own", F.lit("\1")).alias("source")).alias("group")
-    rows = saved(rows.join(counts, ["_lang", "_source"]).select(keys, *names))
+    def group(language: Column, source: Column) -> Column:
+        return F.struct(language.alias("language"), source.alias("source"))
+
+    whole = F.lit("\1")
+    sizes = saved(rows.groupBy("_lang", "_source").agg(F.count("*").alias("n")))
+    languages = sizes.groupBy("_lang").agg(
+        ((F.sum("n") >= least) & (F.col("_lang") != "\0")).alias("wide"), F.max(F.col("n") < least).alias("small"))
+    rest = languages.agg(F.coalesce(F.max(F.col("small") & ~F.col("wide")), F.lit(False)).alias("rest"))
+    own = F.when(F.col("n") >= least, group(F.col("_lang"), F.col("_source")))
+    of_language, of_all = F.when(F.col("wide"), group(F.col("_lang"), whole)), group(whole, whole)
+    counts = sizes.join(languages, "_lang").crossJoin(F.broadcast(rest))
+    # A document counts for every estimate over it that some source needs.
+    counts = saved(counts.select("_lang", "_source", F.coalesce(own, of_language, of_all).alias("group"), F.array_compact(
+        F.array(own, F.when(F.col("small"), of_language), F.when(F.col("rest"), of_all))).alias("groups")))
+    rows = saved(rows.join(counts, ["_lang", "_source"]).select(F.explode("groups").alias("group"), *names))
 
     def estimate(some: DataFrame) -> DataFrame:
         spread = [F.covar_pop(a, names[j]) + (USUAL_SPREAD[i] ** 2 if i == j else 0.0)
@@ -125,7 +136,7 @@ def robust_estimates(rows: DataFrame, steps: int = 3, least: int = 50) -> DataFr
     scale = distances(estimates).groupBy("group").agg(
         F.greatest(F.lit(1.0), F.percentile_approx("distance", 0.5) / CHI2_MEDIAN).alias("scale"), F.count("*").alias("all"))
     found = estimates.join(scale, "group").filter(F.col("all") >= least).drop("all")
-    return saved(counts.select("_lang", "_source", keys).join(found, "group").drop("group"))
+    return saved(counts.select("_lang", "_source", "group").join(found, "group").drop("group"))
 
 
 def judged(rows: DataFrame, estimates: DataFrame, furthest: float = 6.0) -> DataFrame:
