@@ -122,6 +122,13 @@ def test_fingerprints_and_groups(docs):
     assert sorted(k for k in kept if k is not None) == sorted(set(low.values())) and kept.count(None) == 1
 
 
+def test_texts_stay_apart_under_one_key_or_none(spark):
+    one, other, third, last = (text(i, 80) for i in range(4))
+    rows = [(1, one), (1, other), (2, one), (None, one), (None, third), (None, third), (3, last), (3, last)]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, one), (1, other), (None, third), (3, last)])
+
+
 def test_trie_join_finds_all_links():
     base = np.random.default_rng(1).integers(0, 1 << 63, 40, dtype=np.uint64)
     flips = np.random.default_rng(2).integers(0, 64, (40, 6)).astype(np.uint64)

@@ -177,11 +177,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3,
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3,
                             key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with only the document of the smallest key of each component.
+    """``docs`` with one document of each component: that of the smallest key, and of the smallest text hash among equal keys.
 
-    Of rows with one key, one stays.  Rows without a key can't be told apart and stay.
+    A document without a key stays only if its whole component has none.  Of rows equal in key and text one stays.
     """
-    found = near_duplicates(docs.filter(docs[key].isNotNull()), shingle, distance, key, text)
-    firsts = found.filter(found[key] == found["component_id"]).select(F.col(key).alias("_first")).distinct()
-    kept = docs.join(firsts, docs[key] == firsts["_first"], "left_semi").dropDuplicates([key])
-    return kept.unionByName(docs.filter(docs[key].isNull()))
+    order = F.struct(docs[key].isNull().alias("unnamed"), docs[key].alias("id"), F.xxhash64(docs[text].cast("string")).alias("sum"))
+    found = near_duplicates(docs.select(order.alias("_order"), docs[text].alias("_text")), shingle, distance, "_order", "_text")
+    firsts = found.filter(found["_order"] == found["component_id"]).select("_order").distinct()
+    kept = docs.withColumn("_order", order).join(firsts, "_order", "left_semi").dropDuplicates(["_order"])
+    return kept.drop("_order")
