@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import gc
+import string
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.session import shared_folder
@@ -43,6 +44,12 @@ def text_column(df: DataFrame, text: str = "text"):
     return F.coalesce(df[text].cast("string"), F.lit(""))
 
 
+def ascii_lower(text: Column) -> Column:
+    """``text`` with a-z for A-Z and all other letters as they are."""
+    plain = F.octet_length(text) == F.char_length(text)
+    return F.when(plain, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+
+
 def slices(batch: pa.RecordBatch, text: str, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """``batch`` in runs of rows whose texts hold at most ``max_bytes`` (or a single row)."""
     ends = np.cumsum(pc.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False))

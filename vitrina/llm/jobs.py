@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm import credentials, licenses, neighbours, packing, quality, shards, simhash, suffixes, tokens
+from vitrina.llm import (credentials, divergence, exact, licenses, neighbours, packing, quality, resampling, shards,
+                         simhash, suffixes, tokens)
 from vitrina.llm import toxicity as tox
 from vitrina.llm.common import read_table
 
@@ -83,3 +84,22 @@ def vector_search(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 vectors nearest to every twentieth vector."""
     vectors = read_table(spark, folder, "embeddings")
     return neighbours.nearest(vectors, vectors.filter(F.col("vec_id") % 20 == 0), most=20)
+
+
+def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with the group of equal texts they are in, and whether they stay."""
+    return exact.exact_duplicates(read_table(spark, folder, "documents"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source is from every other one of its language, and the ten terms that tell it from the language."""
+    profiles = divergence.Profiles(read_table(spark, folder, "documents"))
+    found = {"pair": divergence.best(profiles.pairs()), "term": divergence.best(profiles.telling_terms(), 10)}
+    pair, term = [rows.select("lang", "source", F.lit(part).alias("part"), "item", "value", "rank") for part, rows in found.items()]
+    return pair.union(term)
+
+
+def target_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents weighted by how much their words are like those of the benchmark, a tenth of them drawn and ranked."""
+    drawn = resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return resampling.ranked(drawn).select("doc_id", "n_features", "weight", "score", "rank")
