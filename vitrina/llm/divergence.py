@@ -11,15 +11,16 @@ the terms of ``min_docs`` documents or more, so it grows far slower than the cor
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from vitrina.llm.common import saved
+from vitrina.llm.common import saved, slices
 
 # Lower-cases A-Z, and puts a space for every other ASCII character but letters.
 TO_TERMS = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
@@ -28,16 +29,15 @@ BLOCK = 2000   # terms that a task compares
 TOGETHER = 200  # sources that a task compares with as many others
 
 
-@F.arrow_udf(T.ArrayType(T.StringType()))
-def terms_of(texts: pa.Array, langs: pa.Array) -> pa.Array:
+def terms_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The terms of each text, each followed by a space and the language."""
-    parts = []
-    for start in range(0, len(texts), 500):
-        batch = zip(texts[start:start + 500].cast(pa.binary()).to_pylist(), langs[start:start + 500].to_pylist())
-        terms = [[term + tail for term in text.translate(TO_TERMS).split()]
-                 for text, lang in batch for tail in [b" " + lang.encode()]]
-        parts.append(pa.array(terms, pa.list_(pa.binary())).cast(pa.list_(pa.string())))
-    return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.string()))
+    for batch in batches:
+        for part in slices(batch, "text", 1 << 20):
+            tails = [b" " + lang.encode() for lang in part.column("lang").to_pylist()]
+            terms = [[term + tail for term in text.translate(TO_TERMS).split()]
+                     for text, tail in zip(part.column("text").cast(pa.binary()).to_pylist(), tails)]
+            yield pa.record_batch({"lang": part.column("lang"), "source": part.column("source"),
+                                   "terms": pa.array(terms, pa.list_(pa.binary())).cast(pa.list_(pa.string()))})
 
 
 def share(count: Column, total: Column, terms: Column) -> Column:
@@ -58,7 +58,7 @@ class Profiles:
     def __init__(self, docs: DataFrame, min_docs: int = 10):
         """Null texts, languages and sources count as empty.  A language keeps the terms of ``min_docs`` documents or more."""
         text, lang, source = [F.coalesce(docs[c].cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source")]
-        rows = docs.select(lang, source, terms_of(text, lang).alias("terms"))
+        rows = docs.select(text, lang, source).mapInArrow(terms_of, "lang string, source string, terms array<string>")
         # CountVectorizer refuses a corpus without any term to keep, so there is one of no language.
         spark = docs.sparkSession
         spare = spark.range(min_docs).select(F.lit("").alias("lang"), F.lit("").alias("source"), F.array(F.lit("")).alias("terms"))
