@@ -8,7 +8,9 @@ import time
 
 import pytest
 
+from tests.conftest import duck
 from vitrina.operators.sinks import export_csv, read_csv, same_rows, write_listing
+from vitrina.sources.jdbc import JdbcSource, fixed_type, read_jdbc_table
 from vitrina.sources.snapshot import SnapshotStore
 from vitrina.sources.schemas import SCHEMAS
 from vitrina.sources.tables import SchemaMismatch, ShopTables, read_table
@@ -107,6 +109,65 @@ def test_jdbc_reads_use_the_fixed_types():
     assert text.startswith("id_venta bigint, fecha_venta timestamp_ntz, monto_total double")
 
 
+@pytest.mark.parametrize("name", sorted(SCHEMAS))
+def test_jdbc_statements_read_every_row_once(data_dir, name):
+    """The statements run on DuckDB here, as they would on the shop's database."""
+    con = duck(f"{data_dir}/odd")
+    rows = con.sql(f"SELECT count(*) FROM {name}").fetchall()[0][0]
+    for relation in (name, f"SELECT * FROM {name}", f"(SELECT * FROM {name})", f"(SELECT s.* FROM {name} s) t"):
+        source = JdbcSource("jdbc:none", {name: relation}, partitions=5, text_hash="hash({column})")
+        if name == "inventario":
+            parts = [con.sql(f"SELECT count(*) FROM {source.relation(name)} WHERE {condition}").fetchall()[0][0]
+                     for condition in source.hash_conditions(name)]
+            assert sum(parts) == rows and len(parts) == 5 and max(parts) < rows
+        else:
+            low, high = con.sql(source.bounds_statement(name)).fetchall()[0]
+            assert low <= high and source.key(name).dataType.simpleString() == "bigint"
+
+
+def test_jdbc_lists_are_read_from_text(spark):
+    texts = [("1,2,3",), ("[4, 5]",), ("",), (None,), ("{7,x}",)]
+    df = spark.createDataFrame(texts, "sucursales string")
+    found = df.select(fixed_type(SCHEMAS["articulo"]["sucursales"])).collect()
+    assert [r[0] for r in found] == [[1, 2, 3], [4, 5], [], None, [7, None]]
+    assert df.select(fixed_type(SCHEMAS["articulo"]["sucursales"])).schema["sucursales"].dataType.simpleString() == "array<bigint>"
+
+
+@pytest.mark.parametrize("name", sorted(SCHEMAS))
+def test_jdbc_reads_are_split(spark, name):
+    """What a read asks of Spark, recorded by a stand-in that returns an empty table."""
+    class Reader:
+        calls: list[dict] = []
+
+        def __init__(self, options=None):
+            self.settings = options or {}
+
+        def format(self, kind):
+            return self
+
+        def options(self, **options):
+            return Reader({**self.settings, **options})
+
+        def load(self):
+            Reader.calls.append(self.settings)
+            if "query" in self.settings:
+                return spark.createDataFrame([(3, 90)], "lo long, hi long")
+            return spark.createDataFrame([], self.settings["customSchema"])
+
+        def jdbc(self, url, table, predicates, properties):
+            Reader.calls.append({**properties, "dbtable": table, "predicates": predicates})
+            return spark.createDataFrame([], properties["customSchema"])
+
+    class Session:
+        read = Reader()
+
+    df = read_jdbc_table(Session, JdbcSource("jdbc:none", {name: name}, {"user": "made-up"}, partitions=7), name)
+    assert [f.dataType for f in df.schema.fields] == [f.dataType for f in SCHEMAS[name].fields]
+    last = Reader.calls[-1]
+    assert last["dbtable"] == name and last["user"] == "made-up"
+    assert len(last.get("predicates", [])) == 7 or (last["lowerBound"], last["upperBound"], last["numPartitions"]) == ("3", "90", "7")
+
+
 def test_refresh_builds_a_new_snapshot(spark):
     import math
     store = SnapshotStore(ttl_seconds=600)

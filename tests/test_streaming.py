@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from vitrina.sources.schemas import SCHEMAS
-from vitrina.streaming.sales_totals import start_month_totals, start_payment_totals
+from vitrina.streaming.sales_totals import read_totals, start_month_totals, start_payment_totals
 
 TS = dt.datetime
 
@@ -53,7 +53,7 @@ def test_month_totals_survive_restarts_and_late_rows(spark, scratch):
     # a further restart with no new file must not count anything twice
     start_month_totals(spark, landing, table, ckpt).awaitTermination()
     got = {r["mes"]: (r["num_ventas"], r["monto_neto"], r["descuentos"])
-           for r in spark.read.parquet(table).collect()}
+           for r in read_totals(spark, table).collect()}
     assert got == _expected_months(WAVE_1 + WAVE_2)
     assert got["2024-01"] == (3, 152.55, 7.55)
 
@@ -67,7 +67,7 @@ def test_payment_totals_look_up_payments(spark, scratch):
         _land(spark, wave, landing)
         start_payment_totals(spark, landing, payments, table, ckpt).awaitTermination()
     got = {r["tipo_pago"]: (r["num_ventas"], r["monto_neto"])
-           for r in spark.read.parquet(table).collect()}
+           for r in read_totals(spark, table).collect()}
     assert got == {"QR": (1, 95.05), "TARJETA": (1, 50.0), "SIN_REGISTRO": (2, 27.5)}
 
 
@@ -78,5 +78,5 @@ def test_several_micro_batches_add_up(spark, scratch, files_per_trigger):
         _land(spark, [row], landing)
     start_month_totals(spark, landing, table, ckpt,
                        files_per_trigger=files_per_trigger).awaitTermination()
-    got = {r["mes"]: r["num_ventas"] for r in spark.read.parquet(table).collect()}
+    got = {r["mes"]: r["num_ventas"] for r in read_totals(spark, table).collect()}
     assert got == {"2024-01": 3, "2024-02": 1}

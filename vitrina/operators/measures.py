@@ -213,3 +213,50 @@ def headline(rows: DataFrame, measure: str, label: str, names: Sequence[str]) ->
         F.col("_n").cast("long").alias(count),
         F.try_divide(from_cents("_c"), F.col("_k")).cast("double").alias(mean),
         F.coalesce(F.col("_top"), F.lit("N/A")).alias(top))
+
+
+def with_bands(df: DataFrame, measures: Mapping[str, str], bands: int = 5) -> DataFrame:
+    """Add a band from 1 (smallest) to ``bands`` for each whole-number measure.
+
+    A row's band is 1 + floor(bands * below / rows), where ``below`` is the number of rows
+    with a smaller value, so equal values share a band.  ``measures`` maps a column to the
+    name of its band; null has none.
+
+    The bands follow from the count of each distinct value.  The values are range-partitioned
+    and counted up slice by slice, and only the values at which a band starts reach Spark's
+    driver, so no window spans all rows.
+    """
+    shared_folder(df.sparkSession)  # checkpoint() below writes there
+    pairs = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("long").alias("value")) for m in measures])
+    counts = (df.select(F.inline(pairs)).filter(F.col("value").isNotNull())
+              .groupBy("measure", "value").agg(F.count(F.lit(1)).alias("n")))
+    ordered = (counts.repartitionByRange("measure", "value")
+               .withColumn("slice", F.spark_partition_id()).checkpoint())
+    slices = ordered.groupBy("measure", "slice").agg(F.sum("n").alias("in_slice"))
+    earlier = Window.partitionBy("measure").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.select("measure", "slice", F.coalesce(F.sum("in_slice").over(earlier), F.lit(0)).alias("before"),
+                           F.sum("in_slice").over(Window.partitionBy("measure")).alias("rows"))
+    smaller = (Window.partitionBy("measure", "slice").orderBy("value")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    below = F.col("before") + F.coalesce(F.sum("n").over(smaller), F.lit(0))
+    placed = ordered.join(F.broadcast(slices), ["measure", "slice"]).withColumn("below", below)
+    starts = placed.groupBy("measure").agg(*[
+        F.min(F.when(F.col("below") * bands >= F.col("rows") * band, F.col("value"))).alias(str(band))
+        for band in range(1, bands)])
+    found = {row["measure"]: row[1:] for row in starts.collect()}
+    for measure, name in measures.items():
+        band = F.lit(1)
+        for start in found.get(measure, ()):
+            if start is not None:
+                band = band + (F.col(measure).cast("long") >= start).cast("int")
+        df = df.withColumn(name, F.when(F.col(measure).isNotNull(), band))
+    return df
+
+
+def with_share_in(grouped: DataFrame, within: Sequence[str], measure: str, share: str = "share") -> DataFrame:
+    """Add a money measure's share of the total of its ``within`` group; null when that is 0.
+
+    For grouped results, where a group has few rows.
+    """
+    total = from_cents(F.sum(cents(measure)).over(Window.partitionBy(*within)))
+    return grouped.withColumn(share, F.when(total != 0, F.col(measure) / total))

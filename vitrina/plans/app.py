@@ -1,7 +1,7 @@
 """The combined shop app: one run serves the page picked from its menu.
 
 Menu choices: 'ventas' (sales page), 'inventario' (inventory page),
-'clientes' (client figures on the smaller client frame) and 'empleados'
+'clientes' (figures and charts on the smaller client frame) and 'empleados'
 (staff page).  ``serve`` returns the chosen page; ``headline`` returns its
 headline figures in long form (pagina, indicador, valor), the cards the app
 shows on top of each page.
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.plans import client, employee, inventory, sales
-from vitrina.plans.common import Page, day_bounds
+from vitrina.plans.common import Page
 
 MENU = ("ventas", "inventario", "clientes", "empleados")
 
@@ -27,11 +27,7 @@ def serve(spark: SparkSession, folder: str, choice: str) -> Page:
     if choice == "inventario":
         return inventory.page(spark, folder)
     if choice == "clientes":
-        reduced = client.reduced_snapshot(spark, folder)
-        lo, hi = day_bounds(reduced, "fecha_registro")
-        rows = client.filter_rows(reduced, lo, hi)
-        return Page(rows, {"client_kpis_reduced": client.kpis},
-                    basis=lambda: client.client_summary(rows))
+        return client.reduced_page(spark, folder)
     if choice == "empleados":
         return employee.page(spark, folder)
     raise ValueError(f"unknown menu choice {choice!r}; expected one of {MENU}")

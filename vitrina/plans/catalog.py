@@ -8,7 +8,8 @@ their own names); the tests compare the two.
 
 from __future__ import annotations
 
-from vitrina.plans import app, client, employee, inventory, purchase, sales, star
+from vitrina.plans import (app, assortment, audit, client, employee, inventory, loyalty, nightly, purchase,
+                           sales, star)
 
 JOBS = {
     "sales_detail": sales.sales_detail,
@@ -99,6 +100,15 @@ JOBS = {
     "emp_top_states": employee.emp_top_states,
     "emp_top_shifts": employee.emp_top_shifts,
     "shop_app": app.shop_app,
+    "star_branch_share": star.star_branch_share,
+    "client_page_reduced": client.client_page_reduced,
+    "client_charts_reduced": client.client_charts_reduced,
+    "client_rfm": loyalty.client_rfm,
+    "client_retention": loyalty.client_retention,
+    "product_companions": assortment.product_companions,
+    "product_forecast": assortment.product_forecast,
+    "shop_audit": audit.shop_audit,
+    "sales_nightly_load": nightly.sales_nightly_load,
 }
 
 REFERENCE_SQL = {
@@ -185,4 +195,12 @@ REFERENCE_SQL = {
     "emp_top_states": employee.EMP_TOP_STATES_SQL,
     "emp_top_shifts": employee.EMP_TOP_SHIFTS_SQL,
     "shop_app": app.SHOP_APP_SQL,
+    "star_branch_share": star.STAR_BRANCH_SHARE_SQL,
+    "client_page_reduced": client.CLIENT_PAGE_REDUCED_SQL,
+    "client_charts_reduced": client.CLIENT_CHARTS_REDUCED_SQL,
+    "client_rfm": loyalty.CLIENT_RFM_SQL,
+    "client_retention": loyalty.CLIENT_RETENTION_SQL,
+    "product_companions": assortment.PRODUCT_COMPANIONS_SQL,
+    "shop_audit": audit.SHOP_AUDIT_SQL,
+    "sales_nightly_load": nightly.SALES_NIGHTLY_LOAD_SQL,
 }

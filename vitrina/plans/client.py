@@ -29,7 +29,7 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrina.functions.columns import (cents, exact_mean, from_cents, full_name, lenient_number,
@@ -52,12 +52,20 @@ REDUCED_COLUMNS = ["id_cliente", "nombre_completo", "genero", "ciudad", "pais",
                    "fecha_registro", "estado_membresia", "nivel_fidelizacion",
                    "puntos_acumulados", "monto_venta", "descuento_aplicado", "fecha_venta"]
 
+REDUCED_PAGE_COLUMNS = ["id_cliente", "nombre_completo", "genero", "pais", "ciudad",
+                        "fecha_registro", "membresia_inicio", "membresia_expiracion",
+                        "estado_membresia", "puntos_acumulados", "nivel_fidelizacion",
+                        "fecha_ultima_compra", "monto_cliente_frecuente", "monto_venta",
+                        "fecha_venta", "descuento_aplicado"]
+
 DIRECTORY_COLUMNS = ["id_cliente", "nombre_completo", "genero", "ciudad", "pais",
                      "fecha_registro", "nivel_fidelizacion", "puntos_acumulados",
                      "estado_membresia", "monto_venta"]
 
 # File name of the client directory download, followed by the run date.
 DIRECTORY_PREFIX = "clientes_tienda_deportiva_"
+# The same for the rows of the combined app's client page.
+ROWS_PREFIX = "clientes_"
 
 # Labels for missing values on the client page.
 PAGE_LABELS = {"ciudad": "Sin ciudad", "pais": "Sin país", "genero": "No especificado",
@@ -126,15 +134,23 @@ def client_frame(tables: ShopTables) -> DataFrame:
 
 def reduced_frame(tables: ShopTables) -> DataFrame:
     """Clients times memberships times sales, with generic missing-value labels."""
+    return reduced_page_frame(tables).select(*REDUCED_COLUMNS)
+
+
+def reduced_page_frame(tables: ShopTables) -> DataFrame:
+    """The smaller frame with the dates of the membership, the last purchase and the frequent-buyer amount."""
     preload(tables, "cliente", "historial_membresia", "venta")
     clients = tables.cliente.select(
         "id_cliente",
         full_name("nombre", "apellido_paterno", "apellido_materno").alias("nombre_completo"),
         "genero", "ciudad", "pais", "fecha_registro", "id_cliente_registrado",
         F.col("nivel").alias("nivel_fidelizacion"),
-        lenient_number("puntos_acumulados").alias("puntos_acumulados"))
+        lenient_number("puntos_acumulados").alias("puntos_acumulados"), "fecha_ultima_compra",
+        F.coalesce("monto_frecuente", F.lit(0.0)).alias("monto_cliente_frecuente"))
     memberships = tables.historial_membresia.select(
-        "id_cliente_registrado", F.col("estado").alias("estado_membresia"))
+        "id_cliente_registrado", F.col("estado").alias("estado_membresia"),
+        F.col("fecha_inicio").alias("membresia_inicio"),
+        F.col("fecha_expiracion").alias("membresia_expiracion"))
     per_client = left_join(clients, memberships, "id_cliente_registrado")
     sales = tables.venta.filter(F.col("id_cliente").isNotNull()).select(
         "id_cliente", F.col("monto_total").alias("monto_venta"), "descuento_aplicado",
@@ -147,7 +163,8 @@ def reduced_frame(tables: ShopTables) -> DataFrame:
         "puntos_acumulados",
         F.coalesce(F.col("monto_venta"), F.lit(0.0)).alias("monto_venta"),
         F.coalesce(F.col("descuento_aplicado"), F.lit(0.0)).alias("descuento_aplicado"),
-        "fecha_venta")
+        "fecha_venta", "membresia_inicio", "membresia_expiracion", "fecha_ultima_compra",
+        "monto_cliente_frecuente")
 
 
 def detail_snapshot(spark: SparkSession, folder: str,
@@ -162,7 +179,7 @@ def reduced_snapshot(spark: SparkSession, folder: str,
                      store: SnapshotStore = SNAPSHOTS) -> DataFrame:
     """The smaller client frame written once as a table and reused."""
     return store.frame(spark, "client_detail_reduced", source_key(folder),
-                       lambda: reduced_frame(open_tables(spark, folder)))
+                       lambda: reduced_page_frame(open_tables(spark, folder)))
 
 
 def filter_rows(detail: DataFrame, first: dt.date | None, last: dt.date | None,
@@ -302,6 +319,32 @@ def write_directory(clients: DataFrame, folder: str, day: dt.date | None = None)
     return write_listing(directory(clients), folder, dated_name(DIRECTORY_PREFIX, day))
 
 
+def charts(clients: DataFrame, k: int = 10) -> DataFrame:
+    """All charts of the combined app's client page in one table, with its top clients.
+
+    One pass over the clients counts them by city, level, gender and registration month;
+    of the cities only the k largest stay.  The k named clients with the most rows follow.
+    """
+    keys = {"ciudad": F.col("ciudad"), "nivel": F.col("nivel_fidelizacion"), "genero": F.col("genero"),
+            "mes": month_label("fecha_registro")}
+    counts = count_by(clients.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("resultado"), key.alias("clave")) for name, key in keys.items()]))),
+        ["resultado", "clave"], "cantidad")
+    place = F.row_number().over(Window.partitionBy("resultado").orderBy(F.desc("cantidad"), "clave"))
+    nothing = [F.lit(None).cast("string").alias("nombre_completo"), F.lit(None).cast("string").alias("ciudad"),
+               F.lit(None).cast("double").alias("puntos")]
+    shown = (counts.withColumn("_place", place).filter((F.col("resultado") != "ciudad") | (F.col("_place") <= k))
+             .select("resultado", "clave", "cantidad", *nothing))
+    return shown.unionByName(top_by_purchases(clients, k).select(
+        F.lit("cliente").alias("resultado"), F.col("id_cliente").cast("string").alias("clave"),
+        F.col("num_compras").alias("cantidad"), "nombre_completo", "ciudad", "puntos"))
+
+
+def write_rows(rows: DataFrame, folder: str, day: dt.date | None = None) -> str:
+    """Write the combined app's page rows as a CSV folder named with the run date; returns its path."""
+    return write_listing(rows.select(*REDUCED_PAGE_COLUMNS), folder, dated_name(ROWS_PREFIX, day))
+
+
 def by_city_approx(rows: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Estimated distinct clients per city (every city), with bounded memory per group.
 
@@ -375,6 +418,25 @@ def page(spark: SparkSession, folder: str, first: dt.date | None = None,
                 basis=summary)
 
 
+def reduced_page(spark: SparkSession, folder: str, first: dt.date | None = None,
+                 last: dt.date | None = None, store: SnapshotStore = SNAPSHOTS, **choices) -> Page:
+    """The client page of the combined app: the smaller frame, the user's choices, figures and charts.
+
+    Both results come from one summary of the rows per client, written once.
+    """
+    detail = reduced_snapshot(spark, folder, store)
+    lo, hi = day_bounds(detail, "fecha_registro")
+    rows = filter_rows(detail, first or lo, last or hi, **choices)
+    key = (store.version(spark, "client_detail_reduced", source_key(folder)), first or lo, last or hi,
+           tuple(sorted((k, tuple(v) if v is not None else None) for k, v in choices.items())))
+
+    def summary() -> DataFrame:
+        return store.frame(spark, "client_summary_reduced", key, lambda: client_summary(rows))
+
+    return Page(rows, {"client_kpis_reduced": kpis, "client_charts_reduced": charts},
+                {"first": lo, "last": hi, "detail": detail}, basis=summary)
+
+
 # ------------------------------------------------- jobs by name (spark, folder)
 
 
@@ -418,9 +480,17 @@ def client_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 def client_kpis_reduced(spark: SparkSession, folder: str) -> DataFrame:
     """Headline client figures on the smaller frame."""
-    reduced = reduced_snapshot(spark, folder)
-    lo, hi = day_bounds(reduced, "fecha_registro")
-    return kpis(client_summary(filter_rows(reduced, lo, hi)))
+    return reduced_page(spark, folder).result("client_kpis_reduced")
+
+
+def client_page_reduced(spark: SparkSession, folder: str) -> DataFrame:
+    """The smaller frame's rows kept by the page defaults."""
+    return reduced_page(spark, folder).rows.select(*REDUCED_PAGE_COLUMNS)
+
+
+def client_charts_reduced(spark: SparkSession, folder: str) -> DataFrame:
+    """Charts and top clients of the combined app's client page."""
+    return reduced_page(spark, folder).result("client_charts_reduced")
 
 
 def client_count_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -536,7 +606,9 @@ WITH reduced AS (
          {_POINTS_SQL.format(c='c.puntos_acumulados')} AS puntos_acumulados,
          coalesce(v.monto_total, 0.0) AS monto_venta,
          coalesce(v.descuento_aplicado, 0.0) AS descuento_aplicado,
-         v.fecha_venta
+         v.fecha_venta, h.fecha_inicio AS membresia_inicio,
+         h.fecha_expiracion AS membresia_expiracion, c.fecha_ultima_compra,
+         coalesce(c.monto_frecuente, 0.0) AS monto_cliente_frecuente
   FROM cliente c
   LEFT JOIN historial_membresia h ON h.id_cliente_registrado = c.id_cliente_registrado
   LEFT JOIN venta v ON v.id_cliente = c.id_cliente
@@ -564,7 +636,24 @@ FROM per_client
 
 _COLS = ", ".join(DETAIL_COLUMNS)
 CLIENT_DETAIL_SQL = CLIENT_PAGE_CTE + f"SELECT {_COLS} FROM detail"
-CLIENT_DETAIL_REDUCED_SQL = CLIENT_REDUCED_CTE + "SELECT * FROM reduced"
+CLIENT_DETAIL_REDUCED_SQL = CLIENT_REDUCED_CTE + f"SELECT {', '.join(REDUCED_COLUMNS)} FROM reduced"
+CLIENT_PAGE_REDUCED_SQL = CLIENT_REDUCED_CTE + f"SELECT {', '.join(REDUCED_PAGE_COLUMNS)} FROM page"
+CLIENT_CHARTS_REDUCED_SQL = CLIENT_REDUCED_CTE + """
+, keys AS (
+  SELECT 'ciudad' AS resultado, ciudad AS clave, id_cliente FROM page
+  UNION ALL SELECT 'nivel', nivel_fidelizacion, id_cliente FROM page
+  UNION ALL SELECT 'genero', genero, id_cliente FROM page
+  UNION ALL SELECT 'mes', strftime(fecha_registro, '%Y-%m'), id_cliente FROM page
+),
+counts AS (SELECT resultado, clave, count(DISTINCT id_cliente) AS cantidad FROM keys GROUP BY ALL),
+cities AS (SELECT * FROM counts WHERE resultado = 'ciudad' ORDER BY cantidad DESC, clave LIMIT 10),
+top AS (SELECT id_cliente, nombre_completo, ciudad, count(*) AS n, max(puntos_acumulados) AS p
+        FROM page WHERE nombre_completo IS NOT NULL GROUP BY id_cliente, nombre_completo, ciudad
+        ORDER BY n DESC, id_cliente LIMIT 10)
+SELECT *, NULL::VARCHAR AS nombre_completo, NULL::VARCHAR AS ciudad, NULL::DOUBLE AS puntos
+FROM (SELECT * FROM counts WHERE resultado <> 'ciudad' UNION ALL SELECT * FROM cities)
+UNION ALL SELECT 'cliente', id_cliente::VARCHAR, n, nombre_completo, ciudad, p FROM top
+"""
 CLIENT_PAGE_SQL = CLIENT_PAGE_CTE + f"SELECT {_COLS} FROM page"
 CLIENT_FILTERED_SQL = CLIENT_PAGE_CTE + f"""
 SELECT {_COLS} FROM detail

@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from vitrina.functions.columns import cents, from_cents, full_name, month_label
 from vitrina.operators.filters import Empty, day_range, member
 from vitrina.operators.joins import left_join, salted_join
-from vitrina.operators.measures import headline, money_by, non_null, options, top_k, with_share
+from vitrina.operators.measures import (headline, money_by, non_null, options, top_k, with_share,
+                                       with_share_in)
 from vitrina.operators.sinks import export_csv as write_and_check_csv
 from vitrina.plans.common import Page, day_bounds, empty_like
 from vitrina.session import shared_folder
@@ -60,8 +61,8 @@ def payment_type(qr: str = "id_qr", card: str = "id_tarjeta", cash: str = "id_ef
             .otherwise(F.lit("SIN_REGISTRO")))
 
 
-def star_frame(tables: ShopTables) -> DataFrame:
-    """The lazy wide frame.
+def star_frame(tables: ShopTables, sales: DataFrame | None = None, extra: Sequence[str] = ()) -> DataFrame:
+    """The lazy wide frame of all sales, or of those given, with ``extra`` columns of the sales at its end.
 
     Lookups (client, employee with branch, payment) run at sale grain; the
     1:N product join comes last, so the fan-out is never shuffled again.  The
@@ -71,13 +72,13 @@ def star_frame(tables: ShopTables) -> DataFrame:
     with the sales, so that join is a sort-merge join, never a broadcast.
     """
     preload(tables, "venta", "cliente", "empleado", "sucursal", "pago", "producto")
-    sales = tables.venta.filter(F.col("fecha_venta").isNotNull()).select(
+    sales = (tables.venta if sales is None else sales).filter(F.col("fecha_venta").isNotNull()).select(
         "id_venta", "fecha_venta", "monto_total", "impuesto",
         F.coalesce(F.col("descuento_aplicado"), F.lit(0.0)).alias("descuento_aplicado"),
         "precio_momento", F.col("id_cliente").alias("_cliente"),
         F.col("id_empleado").alias("_empleado"), F.col("id_pago").alias("_pago"),
         "numero_factura", "nit", "razon_social", "tipo_promocion", "valor_promocion",
-        "nombre_promocion")
+        "nombre_promocion", *extra)
     clients = tables.cliente.select(
         F.col("id_cliente").alias("_cliente"), "id_cliente",
         full_name("nombre", "apellido_paterno", "apellido_materno").alias("nombre_cliente"),
@@ -119,7 +120,7 @@ def star_frame(tables: ShopTables) -> DataFrame:
         "tipo_proveedor",
         F.year(ts).alias("anio"), F.month(ts).alias("mes"), F.dayofmonth(ts).alias("dia"),
         month_label(ts).alias("mes_anio"), F.quarter(ts).alias("trimestre"),
-        F.date_format(ts, "EEEE").alias("dia_semana"))
+        F.date_format(ts, "EEEE").alias("dia_semana"), *extra)
 
 
 def detail_snapshot(spark: SparkSession, folder: str,
@@ -235,6 +236,11 @@ def branch_month(rows: DataFrame) -> DataFrame:
     return money_by(rows, ["nombre_sucursal", "mes_anio"], "monto_neto")
 
 
+def branch_share(rows: DataFrame) -> DataFrame:
+    """Net sales per month and branch, with the branch's share of the month, known branches only."""
+    return with_share_in(money_by(rows, ["mes_anio", "nombre_sucursal"], "monto_neto"), ["mes_anio"], "monto_neto")
+
+
 def by_quarter(rows: DataFrame) -> DataFrame:
     """Net sales and rows per calendar quarter of the sale."""
     return (non_null(rows, ["anio", "trimestre"]).groupBy("anio", "trimestre")
@@ -270,18 +276,22 @@ RESULTS = {
     "star_by_weekday": by_weekday,
     "star_by_quarter": by_quarter,
     "star_branch_month": branch_month,
+    "star_branch_share": branch_share,
 }
 
 
 def page(spark: SparkSession, folder: str, first: dt.date | None = None,
-         last: dt.date | None = None, store: SnapshotStore = SNAPSHOTS, **choices) -> Page:
+         last: dt.date | None = None, store: SnapshotStore = SNAPSHOTS,
+         detail: DataFrame | None = None, **choices) -> Page:
     """The sales-analysis page job: snapshot, default (or given) choices, results.
 
+    ``detail`` is a stored frame to use instead of a snapshot, such as the nightly load's.
+
     The default range runs over whole days from the first to the last sale
     day, which keeps every dated row; the frame holds dated sales only, so
     without a chosen range no bounds need computing.
     """
-    detail = detail_snapshot(spark, folder, store)
+    detail = detail_snapshot(spark, folder, store) if detail is None else detail
     if first is None and last is None:
         rows = detail
         for column, chosen in _list_choices(choices):
@@ -393,6 +403,11 @@ def star_branch_month(spark: SparkSession, folder: str) -> DataFrame:
     return branch_month(page(spark, folder).rows)
 
 
+def star_branch_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each branch in the monthly net sales on the page."""
+    return branch_share(page(spark, folder).rows)
+
+
 def export_csv(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Export the page rows as a CSV folder (a new one in the shared folder by default)."""
     target = out or f"{shared_folder(spark)}/exports/ventas-{uuid.uuid4().hex}"
@@ -525,3 +540,11 @@ SELECT anio, trimestre, CAST(sum(CAST(monto_neto AS DECIMAL(18,2))) AS DOUBLE) A
 FROM page WHERE anio IS NOT NULL AND trimestre IS NOT NULL GROUP BY anio, trimestre
 """
 STAR_BRANCH_MONTH_SQL = _grouped_sql(STAR_PAGE_CTE, "nombre_sucursal, mes_anio")
+STAR_BRANCH_SHARE_SQL = STAR_PAGE_CTE + """
+, g AS (SELECT mes_anio, nombre_sucursal, sum(CAST(monto_neto AS DECIMAL(18,2))) AS d
+        FROM page WHERE nombre_sucursal IS NOT NULL GROUP BY ALL)
+SELECT mes_anio, nombre_sucursal, CAST(d AS DOUBLE) AS monto_neto,
+       CASE WHEN sum(d) OVER (PARTITION BY mes_anio) <> 0
+            THEN CAST(d AS DOUBLE) / CAST(sum(d) OVER (PARTITION BY mes_anio) AS DOUBLE) END AS share
+FROM g
+"""

@@ -6,15 +6,18 @@ and must still count in its own month, so the totals are grouped by the sale
 date and never closed: there is no watermark.  The state is one row per month
 (or per payment type), so it stays small however long the stream runs.
 
-Each trigger rewrites the whole (small) totals table in place from the
-aggregation state (complete output mode through ``foreachBatch``).  Rerunning
-a batch after a failure writes the same table again, and the checkpoint
-records which files were consumed, so a restart resumes after the last
-committed batch without losing or double counting any row.
+Each trigger writes the whole (small) totals table from the aggregation state
+(complete output mode through ``foreachBatch``) as a new version, which takes
+the place of the last one in a single step: ``read_totals`` always gives a
+whole table.  Rerunning a batch after a failure writes the same table again,
+and the checkpoint records which files were consumed, so a restart resumes
+after the last committed batch without losing or double counting any row.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vitrina.functions.columns import cents, from_cents, month_label
 from vitrina.plans.star import payment_type
 from vitrina.sources.schemas import SCHEMAS
+from vitrina.sources.versions import VersionedTable
 
 
 def sales_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -70,13 +74,20 @@ def payment_table(state: DataFrame) -> DataFrame:
 
 def _rewrite(table: str, shape):
     def write(batch: DataFrame, batch_id: int) -> None:
-        shape(batch).coalesce(1).write.mode("overwrite").parquet(table)
+        path = f"{table}/data/{uuid.uuid4().hex}"
+        shape(batch).coalesce(1).write.parquet(path)
+        VersionedTable(batch.sparkSession, table).replace({"totals": path})
     return write
 
 
+def read_totals(spark: SparkSession, table: str) -> DataFrame:
+    """The totals as of the last finished trigger."""
+    return VersionedTable(spark, table).read()
+
+
 def start_totals(totals: DataFrame, shape, table: str, checkpoint: str,
                  available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Start keeping ``totals`` in the Parquet table ``table``.
+    """Start keeping ``totals`` in ``table``, which :func:`read_totals` reads.
 
     ``available_now`` processes every file present and stops (a scheduled
     run); otherwise the query runs continuously with ``processing_time``.
