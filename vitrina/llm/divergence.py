@@ -29,15 +29,19 @@ BLOCK = 2000   # terms that a task compares
 TOGETHER = 200  # sources that a task compares with as many others
 
 
-def terms_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The terms of each text, each followed by a space and the language."""
-    for batch in batches:
-        for part in slices(batch, "text", 1 << 20):
-            tails = [b" " + lang.encode() for lang in part.column("lang").to_pylist()]
-            terms = [[term + tail for term in text.translate(TO_TERMS).split()]
-                     for text, tail in zip(part.column("text").cast(pa.binary()).to_pylist(), tails)]
-            yield pa.record_batch({"lang": part.column("lang"), "source": part.column("source"),
-                                   "terms": pa.array(terms, pa.list_(pa.binary())).cast(pa.list_(pa.string()))})
+def terms_of(rows: DataFrame, once: bool = False) -> DataFrame:
+    """The source of each text, and its terms (each ``once``, if asked for), a space and the language after each."""
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text", 1 << 20):
+                terms = []
+                for text, lang in zip(part.column("text").cast(pa.binary()).to_pylist(), part.column("lang").to_pylist()):
+                    found, tail = text.translate(TO_TERMS).split(), b" " + lang.encode()
+                    terms.append([term + tail for term in (set(found) if once else found)])
+                yield pa.record_batch({"source": part.column("source"),
+                                       "terms": pa.array(terms, pa.list_(pa.binary())).cast(pa.list_(pa.string()))})
+
+    return rows.select("text", "lang", "source").mapInArrow(split, "source string, terms array<string>")
 
 
 def share(count: Column, total: Column, terms: Column) -> Column:
@@ -58,26 +62,28 @@ class Profiles:
     def __init__(self, docs: DataFrame, min_docs: int = 10):
         """Null texts, languages and sources count as empty.  A language keeps the terms of ``min_docs`` documents or more."""
         text, lang, source = [F.coalesce(docs[c].cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source")]
-        rows = docs.select(text, lang, source).mapInArrow(terms_of, "lang string, source string, terms array<string>")
+        rows = docs.select(text, lang, source)
         # CountVectorizer refuses a corpus without any term to keep, so there is one of no language.
         spark = docs.sparkSession
-        spare = spark.range(min_docs).select(F.lit("").alias("lang"), F.lit("").alias("source"), F.array(F.lit("")).alias("terms"))
-        model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=float(min_docs), vocabSize=2**31 - 1).fit(rows.union(spare))
+        spare = spark.range(min_docs).select(F.lit("").alias("source"), F.array(F.lit("")).alias("terms"))
+        # How often a document has a term doesn't matter to the vocabulary.
+        model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=float(min_docs), vocabSize=2**31 - 1).fit(
+            terms_of(rows, once=True).union(spare))
         kept = pd.DataFrame({"at": np.arange(len(model.vocabulary), dtype=np.int32), "token": model.vocabulary})
         vocabulary = spark.createDataFrame(kept, "at int, token string").filter("token != ''").select(
             "at", F.substring_index("token", " ", 1).alias("term"), F.expr("substring(token, instr(token, ' ') + 1)").alias("lang"))
 
-        vector = F.unwrap_udt("vector")
-        sums = (model.transform(rows).select("lang", "source", vector.alias("vector"))
-                .select("lang", "source", F.explode_outer(F.arrays_zip("vector.indices", "vector.values")).alias("x"))
-                .groupBy("lang", "source", F.col("x.indices").alias("at")).agg(F.sum(F.col("x.values").cast("long")).alias("n")))
-        sums = saved(sums)
+        vectors = model.transform(terms_of(rows)).select("source", F.unwrap_udt("vector").alias("vector"))
+        sums = (vectors.select("source", F.inline(F.arrays_zip("vector.indices", "vector.values")))
+                .groupBy("source", F.col("indices").alias("at")).agg(F.sum(F.col("values").cast("long")).alias("n")))
+        sums = saved(sums.join(vocabulary, "at").drop("at"))
         in_lang = vocabulary.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"))
-        sources = (sums.groupBy("lang", "source").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"))
-                   .join(in_lang, "lang", "left").fillna(0, ["terms"]))
+        totals = sums.groupBy("lang", "source").agg(F.sum("n").alias("total"))
+        sources = (rows.select("lang", "source").distinct().join(totals, ["lang", "source"], "left")
+                   .join(in_lang, "lang", "left").fillna(0, ["total", "terms"]))
         numbered = F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1
         self.sources = saved(sources.withColumn("number", numbered))
-        self.counts = (sums.join(vocabulary.drop("lang"), "at").join(self.sources, ["lang", "source"])
+        self.counts = (sums.join(self.sources, ["lang", "source"])
                        .withColumn("p", share(F.col("n"), F.col("total"), F.col("terms"))))
 
     def telling_terms(self) -> DataFrame:
