@@ -13,69 +13,67 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml import Pipeline
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrina.llm.common import saved
 
+RUN = "[A-Za-z0-9+/_-]"
 # A JSON web token with its three parts, or a long run.
-VALUE = r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+|[A-Za-z0-9+/_-]{16,}"
-# A value, and what stands between it and the value before.
-NEXT_VALUE = rf"(?s)\G(.*?)({VALUE})"
+VALUE = rf"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+|(?<!{RUN}){RUN}{{16,}}+"
 # Names that secrets are assigned to.
-NAMES = r"(?i)pass(?:word|wd|phrase)?|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credential|auth"
-# Such a name up to the value: the rest of the name, a sign of assignment, an opening quote.
-ASSIGNMENT = rf"""(?:{NAMES})[\w.-]*["'\]]*\s*(?::=|=>|[=:])\s*["']?"""
-# What is assigned: all up to the closing quote, or up to a space without the signs that end a phrase or lead to the next name.
-ASSIGNED = (r"""(?<=")[^"\n]+(?=")|(?<=')[^'\n]+(?=')|[^\s"'](?:[^\s"'.,;&<>)\]}]+"""
-            r"""|[.,;&<>)\]}]+(?![\s"'.,;&<>)\]}/]|$|[\w-]+["']?[=:]))*+""")
-# An assigned value, unless it is a name with a value of its own, or the password in user:password@host.
-NEXT_ASSIGNED = (rf"""(?s)\G(.*?)(?:({ASSIGNMENT})(?!(?:{NAMES})[\w.-]*["']?\s*[=:])({ASSIGNED})"""
-                 r"""|(?<=\w)(:)([^\s:@/"'<>]+)(?=@\w))""")
+NAMES = r"(?i:pass(?:word|wd|phrase)?|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credential|auth)"
+# An identifier with such a name, up to the value: a sign of assignment, an opening quote.
+ASSIGNMENT = rf"""(?<![\w.-])(?>[\w.-]*?{NAMES})[\w.-]*+["'\]]*+\s*+(?::=|=>|[=:])\s*+["']?"""
+# What is assigned: words in quotes, unless one is a long run, or all up to a quote or a space without the signs that end
+# a phrase or lead to the next name.
+SHORT = rf"{RUN}{{1,15}}+(?!{RUN})"
+ASSIGNED = (rf"""(?<=")(?:{SHORT}|[^"\nA-Za-z0-9+/_-])++(?=")|(?<=')(?:{SHORT}|[^'\nA-Za-z0-9+/_-])++(?=')"""
+            r"""|[^\s"'](?:[^\s"'.,;&<>)\]}]+"""
+            r"""|[.,;&<>)\]}]++(?![\s"'.,;&<>)\]}/]|$|[\w-]++["']?[=:]))*+""")
+# An assigned value, unless it is a name with a value of its own; the password in user:password@host; a long value.
+CANDIDATE = (rf"""({ASSIGNMENT})(?!{NAMES}[\w.-]*+["']?\s*+[=:])({ASSIGNED})"""
+             rf"""|(?<=\w)(:)([^\s:@/"'<>]++)(?=@\w)|({VALUE})""")
+# Signs that Unicode keeps out of texts: before what leads to a value, between the two, and after the value.
+LEAD, GIVEN, END = "\uFDD0", "\uFDD1", "\uFDD2"
 # Formats that issuers of keys give them: AWS, GitHub, Slack, Stripe, Google, JSON web tokens.
 ISSUED = r"^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[opsu]_[A-Za-z0-9]{36}$|^xox[abprs]-|^sk_live_|^AIza[A-Za-z0-9_-]{35}$|^eyJ[^.]+\.eyJ"
 FEATURES = ["length", "digits", "capitals", "switches", "transitions", "dictionary", "assigned", "named_before", "plain_source"]
 
 
-def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """Every candidate of every whole text: id, sum (hash of the text), source, place (its word, from 0), value, lead, before.
+def pieces(text: Column) -> Column:
+    """The text cut after each candidate: what is before it, LEAD, what leads to it, GIVEN, the candidate.  The rest comes last.
 
-    ``lead`` is what stands right before the value, ``before`` what stands before that.
+    One pass over the text finds all candidates, so long texts and long values take no more than their length.
     """
-    rows = docs.select(docs[key].alias("id"), F.xxhash64(docs[text].cast("string")).alias("sum"),
-                       docs[source].cast("string").alias("source"), docs[text].cast("string").alias("text"))
-    return long_values(rows).unionByName(assigned_values(rows))
-
-
-def found_groups(text: str, pattern: str, names: dict[str, int]) -> Column:
-    """The groups of each match of ``pattern``, as an array of structs."""
-    return F.arrays_zip(*[F.regexp_extract_all(text, F.lit(pattern), F.lit(i)).alias(n) for n, i in names.items()])
-
+    for sign in (LEAD, GIVEN, END):
+        text = F.replace(text, F.lit(sign), F.lit(" "))
+    return F.split(F.regexp_replace(text, CANDIDATE, f"{LEAD}$1$3{GIVEN}$2$4$5{END}"), END)
 
-def long_values(rows: DataFrame) -> DataFrame:
-    """Candidates by their length alone."""
-    rows = rows.select("id", "sum", "source", F.split("text", r"\s+").alias("words"))
-    rows = rows.select("*", F.posexplode("words").alias("place", "word")).filter(F.octet_length("word") >= 16)
-    return rows.withColumn("run", F.explode(found_groups("word", NEXT_VALUE, {"lead": 1, "value": 2}))).select(
-        "id", "sum", "source", "place", "run.value", "run.lead",
-        F.concat_ws(" ", F.get("words", F.col("place") - 2), F.get("words", F.col("place") - 1)).alias("before"))
 
+def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+    """Every candidate of every whole text: id, sum (hash of the text), number, source, place (its word, from 0), value, lead, before, login.
 
-def assigned_values(rows: DataFrame) -> DataFrame:
-    """Candidates by what they are assigned to, of any length, without those that are long values anyway."""
+    ``number`` counts the candidates of a text from 0.  ``lead`` is what stands right before the
+    value, ``before`` the end of what stands before that.  ``login``: a password before a host.
+    """
     def spaces(part: Column) -> Column:
         return F.size(F.split(part, r"\s+")) - 1
 
-    rows = rows.filter(F.col("text").rlike(rf"{ASSIGNMENT}|\w:[^\s:@/]+@\w")).withColumn("all", found_groups(
-        "text", NEXT_ASSIGNED, {"gap": 1, "name": 2, "given": 3, "colon": 4, "password": 5}))
-    rows = rows.select("id", "sum", "source", F.transform("all", lambda x: F.struct(
-        F.concat(x["given"], x["password"]).alias("value"), F.concat(x["name"], x["colon"]).alias("lead"),
-        F.substring(x["gap"], -40, 40).alias("before"), spaces(F.concat(x["gap"], x["name"])).alias("skipped"))).alias("all"))
-    places = F.aggregate("all", F.array(F.lit(0)), lambda done, x: F.concat(F.slice(done, 1, F.size(done) - 1), F.array(
-        F.element_at(done, -1) + x["skipped"], F.element_at(done, -1) + x["skipped"] + spaces(x["value"]))))
-    rows = rows.withColumn("places", places).select("id", "sum", "source", "places", F.posexplode("all").alias("i", "one"))
-    return rows.filter(~F.col("one.value").rlike(f"^({VALUE})$")).select(
-        "id", "sum", "source", F.get("places", F.col("i")).alias("place"), "one.value", "one.lead", "one.before")
+    rows = docs.select(docs[key].alias("id"), F.xxhash64(docs[text].cast("string")).alias("sum"),
+                       docs[source].cast("string").alias("source"), F.monotonically_increasing_id().alias("row"),
+                       pieces(docs[text].cast("string")).alias("pieces"))
+    rows = rows.select("id", "sum", "source", "row", F.posexplode("pieces").alias("number", "piece"))
+    gap, value = F.substring_index("piece", LEAD, 1), F.substring_index("piece", GIVEN, -1)
+    lead = F.substring_index(F.substring_index("piece", LEAD, -1), GIVEN, 1)
+    rows = rows.filter(F.col("piece").contains(GIVEN)).select(
+        "id", "sum", "source", "row", "number", value.alias("value"), F.substring(gap, -40, 40).alias("before"), lead.alias("lead"),
+        spaces(F.concat(gap, lead)).alias("skipped"), spaces(value).alias("inside"))
+    earlier = Window.partitionBy("row").orderBy("number")
+    place = F.sum(F.col("skipped") + F.col("inside")).over(earlier) - F.col("inside")
+    return rows.select("id", "sum", "number", "source", place.cast("int").alias("place"), "value",
+                       F.concat(F.regexp_extract("before", r"(\S*)$", 1), "lead").alias("lead"), "before",
+                       (F.col("lead") == ":").alias("login"))
 
 
 def usual_parts(docs: DataFrame, text: str = "text", language: str = "lang", least: float = 1e-5) -> DataFrame:
@@ -97,8 +95,8 @@ def usual_parts(docs: DataFrame, text: str = "text", language: str = "lang", lea
 
 
 def letter_pairs(word: Column) -> Column:
-    return F.when(F.length(word) >= 2, F.transform(
-        F.sequence(F.lit(1), F.length(word) - 1), lambda i: F.substr(word, i, F.lit(2))))
+    letters = F.split(word, "")
+    return F.array_compact(F.zip_with(letters, F.slice(letters, 2, F.size(letters)), lambda a, b: F.concat(a, b)))
 
 
 def with_features(found: DataFrame, usual: DataFrame) -> DataFrame:
@@ -107,9 +105,9 @@ def with_features(found: DataFrame, usual: DataFrame) -> DataFrame:
     low = F.lower("value")
     words = F.filter(F.split(low, r"[^\p{L}]+"), lambda x: F.length(x) >= 3)
     # Each distinct value's parts, under its hash, as a value can be long.
-    parts = (found.select("value").distinct().select(F.xxhash64("value").alias("hash"), F.explode(
-        F.concat(F.coalesce(letter_pairs(low), F.array().cast("array<string>")), words)).alias("part"))
-        .groupBy("hash", "part").agg(F.count("*").alias("times")))
+    parts = found.select("value").distinct().select(F.xxhash64("value").alias("hash"), F.concat(
+        F.coalesce(letter_pairs(low), F.array().cast("array<string>")), words).alias("parts"))
+    parts = parts.select("hash", F.explode("parts").alias("part")).groupBy("hash", "part").agg(F.count("*").alias("times"))
     total = F.broadcast(usual.filter("part = ''").select(F.col("n").alias("total")))
     is_pair = F.length("part") == 2
     known = parts.join(usual, "part", "left").crossJoin(total).groupBy("hash").agg(
@@ -138,8 +136,8 @@ def labelled_by_format(found: DataFrame) -> DataFrame:
     Null where the format can't tell: several words in quotes, and what stands before a host without a scheme.
     """
     named = F.concat_ws(" ", "before", "lead").rlike(rf"({NAMES})\W*$") & ~F.col("value").rlike("^[A-Za-z]+$")
-    in_url = (F.col("lead") == ":") & F.col("before").rlike(r"://[^\s/]*$")
-    unsure = F.col("value").rlike(r"\s") | ((F.col("lead") == ":") & (F.length("value") < 16))
+    in_url = F.col("login") & F.col("before").rlike(r"://[^\s/]*$")
+    unsure = F.col("value").rlike(r"\s") | (F.col("login") & (F.length("value") < 16))
     return found.withColumn("label", F.when(F.col("value").rlike(ISSUED) | in_url, 1.0).when(~unsure, named.cast("double")))
 
 
@@ -159,7 +157,7 @@ def train(labelled: DataFrame, per_label: int = 10_000, trees: int = 30, seed: i
 
 def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, least: float = 0.5, key: str = "doc_id",
                  text: str = "text", source: str = "source") -> DataFrame:
-    """Candidates with their score and whether they are secrets: id, sum, place, value, lead, score, secret.
+    """Candidates with their score and whether they are secrets: id, sum, number, place, value, lead, score, secret.
 
     ``labelled`` holds findings as ``candidates`` returns them, with a label; by default the
     corpus' own findings are labelled by format.  Without two kinds of labels, the format
@@ -173,21 +171,27 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, least: floa
         scored = labelled_by_format(featured).withColumn("score", F.coalesce("label", F.lit(0.0)))
     else:
         scored = model.transform(featured).withColumn("score", vector_to_array("probability")[1])
-    return scored.select("id", "sum", "place", "value", "lead", "score", (F.col("score") >= least).alias("secret"))
+    return scored.select("id", "sum", "number", "place", "value", "lead", "score", (F.col("score") >= least).alias("secret"))
 
 
 def without_secrets(docs: DataFrame, mark: str = "[secret]", key: str = "doc_id", text: str = "text",
                     source: str = "source") -> DataFrame:
-    """``docs`` with each secret in the text replaced by ``mark``.  Other documents keep their text as it is."""
-    found = find_secrets(docs, None, 0.5, key, text, source).filter("secret")
-    # A long value goes wherever it stands; a short one, which can be a usual word, only where it is assigned.  Assigned
-    # values go first and longer ones before shorter ones, as a value can be a part of another.
-    lead = F.when(F.col("value").rlike(f"^({VALUE})$"), "").otherwise(F.col("lead"))
-    by_text = found.groupBy("sum").agg(F.sort_array(F.collect_set(F.struct(
-        (lead != "").alias("assigned"), F.length("value").alias("size"), "value", lead.alias("lead"))), False).alias("values"))
+    """``docs`` with each secret in the text replaced by ``mark``.  Other documents keep their text as it is.
+
+    A long value found secret anywhere is one wherever it stands; a short one, which can be a
+    usual word, only where it is assigned.
+    """
+    found = saved(find_secrets(docs, None, 0.5, key, text, source))
+    known = found.filter("secret").filter(F.col("value").rlike(f"^({VALUE})$")).select("value").distinct()
+    hidden = found.join(known.withColumn("known", F.lit(True)), "value", "left").groupBy("sum", "number").agg(
+        F.max(F.col("secret") | F.coalesce("known", F.lit(False))).alias("secret"))
+    by_text = hidden.groupBy("sum").agg(F.array_sort(F.collect_list(F.struct("number", "secret"))).alias("hidden")).filter(
+        F.exists("hidden", lambda x: x["secret"]))
     rows = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64(docs[text].cast("string")).alias("sum"))
-    clean = F.aggregate("values", F.col(f"doc.{text}").cast("string"), lambda t, v: F.replace(
-        t, F.concat(v["lead"], v["value"]), F.concat(v["lead"], F.lit(mark))))
+    # The rest of the text is a piece without a verdict.
+    clean = F.array_join(F.zip_with(pieces(F.col(f"doc.{text}").cast("string")), "hidden", lambda piece, x: F.when(
+        x["secret"], F.concat(F.substring_index(piece, GIVEN, 1), F.lit(mark))).otherwise(piece)), "")
+    clean = F.replace(F.replace(clean, F.lit(LEAD), F.lit("")), F.lit(GIVEN), F.lit(""))
     rows = rows.join(by_text, "sum", "left")
-    return rows.select(F.when(F.col("values").isNull(), F.col("doc")).otherwise(
+    return rows.select(F.when(F.col("hidden").isNull(), F.col("doc")).otherwise(
         F.col("doc").withField(text, clean)).alias("doc")).select("doc.*")
