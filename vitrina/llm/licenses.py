@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrina.llm.common import saved
+
 GRAM = 3
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Words that tell licenses apart, in which a text must agree with a notice; so must the first number.
@@ -99,17 +101,23 @@ def license_labels(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices:
     body = F.lower(F.coalesce(docs[text].cast("string"), F.lit("")))
     rows = docs.select(docs[key].alias("id"), F.xxhash64(docs[text].cast("string")).alias("sum"),
                        F.array_remove(F.split(body, NOT_WORD), "").alias("words"))
-    rows = rows.select("id", "sum", F.size("words").cast("long").alias("n_words"), "words",
-                       F.posexplode_outer("words").alias("at", "word"))
-    run = [F.get("words", F.col("at") + i) for i in range(GRAM)]
-    hits = rows.withColumn("hash", F.xxhash64(*run)).join(
-        F.broadcast(notice_grams(docs, phrases, notices)), "hash", "left")
+    # Most runs are in no notice.  The others, and the start of each text, go on with the words around them.
+    grams = saved(notice_grams(docs, phrases, notices))
+    known = [r[0] for r in grams.select("hash").distinct().collect()]
+    around = max(len(notice.split()) for notice in [*phrases, *notices]) + drift + GRAM
+    places = F.filter(F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0))), lambda i: (i == 0) | F.xxhash64(
+        *[F.get("words", i + j) for j in range(GRAM)]).isin(known))
+    rows = rows.select("id", "sum", F.size("words").cast("long").alias("n_words"), F.explode(F.transform(places, lambda i: F.struct(
+        i.alias("at"), F.slice("words", F.greatest(i - around, F.lit(0)) + 1, F.lit(2 * around)).alias("words")))).alias("x"))
+    rows = rows.select("id", "sum", "n_words", "x.*", F.greatest(F.col("x.at") - around, F.lit(0)).alias("base"))
+    run = [F.get("words", F.col("at") - F.col("base") + i) for i in range(GRAM)]
+    hits = rows.withColumn("hash", F.xxhash64(*run)).join(F.broadcast(grams), "hash", "left")
     true_hit = F.col("gram") == F.concat_ws(" ", *run)
     # A row for each hit, and one for the start of each text, so that every text stays.
     # Hits of one diagonal have the same words near: where the notice should be, and some after it.
     first = F.greatest(F.col("at") - F.col("place"), F.lit(0))
     end = F.col("at") - F.col("place") + F.size("wording")
-    near = F.when(~F.col("exact"), F.transform(F.slice("words", first + 1, end - first + drift), lambda word, i: F.struct(
+    near = F.when(~F.col("exact"), F.transform(F.slice("words", first - F.col("base") + 1, end - first + drift), lambda word, i: F.struct(
         (first + i).alias("at"), word.alias("word"), (first + i < end).alias("inner"))))
     hits = hits.filter(F.coalesce(F.col("at"), F.lit(0)).eqNullSafe(0) | true_hit).select(
         "id", "sum", "n_words", "at",
