@@ -1,6 +1,8 @@
 """Nearest neighbours by inner product, from robustly pruned graphs.
 
 Vectors are dealt over shards of a bounded size, and each shard gets a directed graph.
+A shard holds vectors of like length only, and is scaled to it: beside a very long vector,
+the differences of all others would be lost in rounding.
 To place a vector, a greedy search of the graph so far proposes neighbours; pruning keeps
 those that no kept neighbour is clearly nearer to, so edges lead in all directions.  A
 query walks every shard's graph with a beam, and the shards' best are merged.
@@ -108,9 +110,11 @@ def build_graph(points: np.ndarray, width: int = 48, batch: int = 512, seed: int
 
 
 def with_level(points: np.ndarray) -> np.ndarray:
-    """``points`` with a coordinate that gives all the same norm: nearest then means largest inner product."""
-    square = (points.astype(np.float64) ** 2).sum(axis=1)
-    return np.hstack([points, np.sqrt(np.maximum(square.max() - square, 0))[:, None]]).astype(np.float32)
+    """``points``, scaled, with a coordinate that gives all the norm 1: nearest then means largest inner product."""
+    points = points.astype(np.float64)
+    points /= np.sqrt((points ** 2).sum(axis=1).max())
+    square = (points ** 2).sum(axis=1)
+    return np.hstack([points, np.sqrt(np.maximum(1 - square, 0))[:, None]]).astype(np.float32)
 
 
 def usable(vector: Column) -> Column:
@@ -131,7 +135,14 @@ def build_index(vectors: DataFrame, most: int, per_shard: int = 8000) -> DataFra
     parts = vectors.groupBy("vector", F.pmod(F.xxhash64("id"), F.lit(1024)).alias("part")).agg(F.collect_set("id").alias("ids"))
     distinct = saved(parts.withColumn("ids", fewest("ids")).groupBy("vector")
                      .agg(F.flatten(F.collect_list("ids")).alias("ids")).withColumn("ids", fewest("ids")))
-    shards = max(1, -(-distinct.count() // per_shard))
+    # Lengths in a band differ by a factor of 256 at most.
+    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
+    distinct = distinct.withColumn("band", F.floor(F.log2(square) / 16).cast("int"))
+    sizes = {band: count for band, count in distinct.groupBy("band").count().collect()}  # a few numbers
+    if not sizes:
+        sizes = {0: 0}
+    shards = F.create_map(*[F.lit(x) for band, count in sizes.items() for x in (band, max(1, -(-count // per_shard)))])
+    shard = F.pmod(F.xxhash64("vector"), shards[F.col("band")]) * 1024 + F.col("band") + 512
 
     def build(table: pa.Table) -> pa.Table:
         points = np.stack([x.values.to_numpy() for x in table.column("vector").combine_chunks()]).astype(np.float32)
@@ -143,7 +154,7 @@ def build_index(vectors: DataFrame, most: int, per_shard: int = 8000) -> DataFra
             "counts": pa.array([np.diff(ids.offsets.to_numpy()).astype(np.int64).tobytes()]),
             "edges": [edges.astype(np.int32).tobytes()], "starts": [starts.astype(np.int32).tobytes()]})
 
-    return saved(distinct.withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(shards))).groupBy("shard").applyInArrow(
+    return saved(distinct.withColumn("shard", shard).drop("band").groupBy("shard").applyInArrow(
         build, "shard long, points binary, ids binary, counts binary, edges binary, starts binary"))
 
 
@@ -182,8 +193,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, most: int = 20, width: int =
                 level = with_level(points)
                 for at in range(0, len(wanted), 256):
                     some = wanted[at:at + 256]
+                    # A query's length doesn't change the order of its neighbours.
+                    short = (some / np.abs(some).max(axis=1, keepdims=True)).astype(np.float32)
                     found, apart = beam_search(level, edges, value("starts", np.int32),
-                                               np.hstack([some, np.zeros((len(some), 1), np.float32)]), width)
+                                               np.hstack([short, np.zeros((len(some), 1), np.float32)]), width)
                     best = []
                     for i, query in enumerate(some.astype(np.float64)):
                         near = found[i][np.isfinite(apart[i])]
