@@ -30,8 +30,9 @@ from vitrina.llm.common import slices, text_column
 
 BYTE_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-# Pieces and words that a worker keeps between batches.
+# Pieces and words that a worker keeps between batches, and their most characters: text without spaces has long ones.
 KEPT_PIECES = 80_000
+KEPT_LENGTH = 32
 
 
 def byte_characters() -> list[str]:
@@ -113,7 +114,9 @@ class PieceEncoder:
         for word in self.split(piece):
             ids = self.words.get(word)
             if ids is None:
-                ids = self.words[word] = tuple([x.id for x in self.model.tokenize(as_characters(word.encode()))])
+                ids = tuple([x.id for x in self.model.tokenize(as_characters(word.encode()))])
+                if len(word) <= KEPT_LENGTH:
+                    self.words[word] = ids
             found += ids
         return found
 
@@ -136,7 +139,9 @@ class PieceEncoder:
         for piece in pieces.dictionary.to_numpy(zero_copy_only=False).tolist():
             ids = known.get(piece)
             if ids is None:
-                ids = known[piece] = self.piece_ids(piece)
+                ids = self.piece_ids(piece)
+                if len(piece) <= KEPT_LENGTH:
+                    known[piece] = ids
             each.append(ids)
         sizes = np.fromiter(map(len, each), np.int64, len(each))
         flat = np.fromiter(chain.from_iterable(each), np.int32, int(sizes.sum()))
