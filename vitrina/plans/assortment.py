@@ -1,4 +1,4 @@
-"""Products sold together, and units to expect of each product.
+"""Products sold together, units to expect of each product, and a clean catalogue.
 
 Sales of thousands of products are no exception here: the products of a sale are cut into
 blocks, and each two blocks are paired in a task of their own.  The pairs are counted
@@ -108,9 +108,40 @@ def forecast(products: DataFrame, last: int) -> DataFrame:
     return products.select("id_producto", F.inline(rows)).filter(F.col("pronostico").isNotNull())
 
 
+LABELS = ["nombre_producto", "marca", "material", "nombre_categoria"]
+
+
+def catalogue(sold: DataFrame) -> DataFrame:
+    """One row per product: for each label and the price, what most of its rows carry, and how many rows differ in price.
+
+    Spellings that differ in case or surrounding space are one value, written as on most rows of
+    the whole table.  Ties go to the smaller one.
+    """
+    def bare(name: str) -> Column:
+        return F.nullif(F.regexp_replace(name, r"^[ \t\r\n]+|[ \t\r\n]+$", ""), F.lit(""))
+
+    texts = sold.select("id_producto", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("label"), bare(name).alias("text")) for name in LABELS]))).filter(F.col("text").isNotNull())
+    counts = texts.groupBy("id_producto", "label", "text").agg(F.count(F.lit(1)).alias("n")).withColumn("value", F.lower("text"))
+    spellings = counts.groupBy("label", "value", "text").agg(F.sum("n").alias("n"))
+    written = spellings.groupBy("label", "value").agg(F.min(F.struct(-F.col("n"), "text"))["text"].alias("written"))
+    values = counts.groupBy("id_producto", "label", "value").agg(F.sum("n").alias("n")).join(written, ["label", "value"])
+    best = values.groupBy("id_producto").agg(*[
+        F.min(F.when(F.col("label") == name, F.struct(-F.col("n"), "written")))["written"].alias(name) for name in LABELS])
+    prices = sold.groupBy("id_producto", "precio").agg(F.count(F.lit(1)).alias("n")).groupBy("id_producto").agg(
+        F.min(F.struct((-F.col("n")).alias("less"), "precio")).alias("usual"), F.sum("n").alias("filas"))
+    return prices.join(best, "id_producto", "left").select(
+        "id_producto", *LABELS, "usual.precio", "filas", (F.col("filas") + F.col("usual.less")).alias("filas_otro_precio"))
+
+
 # ------------------------------------------------- jobs by name (spark, folder)
 
 
+def product_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """One entry per product and one spelling per brand."""
+    return catalogue(open_tables(spark, folder).producto)
+
+
 def product_companions(spark: SparkSession, folder: str) -> DataFrame:
     """The ten products most often sold with each product."""
     return companions(open_tables(spark, folder).producto)
@@ -134,3 +165,24 @@ SELECT r.id_producto, CAST(posicion AS INTEGER) AS posicion, id_companero, venta
        CAST(ventas_juntas AS DOUBLE) / ventas AS confianza
 FROM r JOIN n ON n.id_producto = r.id_producto WHERE posicion <= 10
 """
+
+
+def _catalogue_sql() -> str:
+    parts, columns, joins = [], [], []
+    for c in LABELS:
+        parts.append(f"""
+{c}_t AS (SELECT id_producto, nullif(trim({c}, ' ' || chr(9) || chr(10) || chr(13)), '') AS t FROM producto),
+{c}_w AS (SELECT lower(t) AS v, t AS w FROM {c}_t WHERE t IS NOT NULL GROUP BY t
+          QUALIFY row_number() OVER (PARTITION BY lower(t) ORDER BY count(*) DESC, t) = 1),
+{c}_b AS (SELECT id_producto, w FROM {c}_t JOIN {c}_w ON v = lower(t) GROUP BY id_producto, w
+          QUALIFY row_number() OVER (PARTITION BY id_producto ORDER BY count(*) DESC, w) = 1)""")
+        columns.append(f"{c}_b.w AS {c}")
+        joins.append(f"LEFT JOIN {c}_b ON {c}_b.id_producto = p.id_producto")
+    return ("WITH " + ",".join(parts) + """,
+p AS (SELECT id_producto, precio, count(*) AS n, CAST(sum(count(*)) OVER (PARTITION BY id_producto) AS BIGINT) AS filas
+      FROM producto GROUP BY id_producto, precio
+      QUALIFY row_number() OVER (PARTITION BY id_producto ORDER BY count(*) DESC, precio) = 1)
+""" + f"SELECT p.id_producto, {', '.join(columns)}, precio, filas, filas - n AS filas_otro_precio FROM p {' '.join(joins)}")
+
+
+PRODUCT_CATALOGUE_SQL = _catalogue_sql()

@@ -109,6 +109,9 @@ JOBS = {
     "product_forecast": assortment.product_forecast,
     "shop_audit": audit.shop_audit,
     "sales_nightly_load": nightly.sales_nightly_load,
+    "membership_months": loyalty.membership_months,
+    "promotion_effect": loyalty.promotion_effect,
+    "product_catalogue": assortment.product_catalogue,
 }
 
 REFERENCE_SQL = {
@@ -203,4 +206,7 @@ REFERENCE_SQL = {
     "product_companions": assortment.PRODUCT_COMPANIONS_SQL,
     "shop_audit": audit.SHOP_AUDIT_SQL,
     "sales_nightly_load": nightly.SALES_NIGHTLY_LOAD_SQL,
+    "membership_months": loyalty.MEMBERSHIP_MONTHS_SQL,
+    "promotion_effect": loyalty.PROMOTION_EFFECT_SQL,
+    "product_catalogue": assortment.PRODUCT_CATALOGUE_SQL,
 }
