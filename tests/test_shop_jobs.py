@@ -171,3 +171,26 @@ def test_reduced_client_page_choices_and_download(spark, data_dir, scratch):
     path = client.write_rows(page.rows, scratch, dt.date(2025, 3, 9))
     assert path.endswith("/clientes_20250309.csv")
     assert spark.read.option("header", "true").option("multiLine", "true").csv(path).columns == client.REDUCED_PAGE_COLUMNS
+
+
+def test_descriptions_name_the_longest_product(spark):
+    sold = [(5, "Bota ", "Korvo"), (3, "bota", " korvo"), (3, "bota", "KORVO"), (4, "Bota - Roja", None), (6, "Bota -", "x"), (7, " ", "y")]
+    tables = Tables(spark, producto=[{"id_producto": i, "nombre_producto": n, "marca": m, "precio": 1.0} for i, n, m in sold],
+                    detalle_factura=[{"descripcion_producto": d, "monto_total": 0.1} for d in (
+                        "BOTA", "BOTA", "bota - roja - nota", "bota - azul", "bota - - b", "botas", " ", None, "bota-roja")])
+    found = {r["descripcion_producto"]: (r["id_producto"], r["marca"], r["lineas"], r["monto"])
+             for r in assortment.described_products(tables.detalle_factura, tables.producto).collect()}
+    assert found == {"BOTA": (3, "KORVO", 2, 0.2), "bota - roja - nota": (4, None, 1, 0.1), "bota - azul": (3, "KORVO", 1, 0.1),
+                     "bota - - b": (6, "x", 1, 0.1), "botas": (None, None, 1, 0.1), " ": (None, None, 1, 0.1), "bota-roja": (None, None, 1, 0.1)}
+
+
+def test_members_whose_periods_overlap_end_early_or_stay_open(spark):
+    day = dt.date
+    clients = spark.createDataFrame([(1, 10), (2, 20), (3, None), (4, 20)], "id_cliente long, id_cliente_registrado long")
+    periods = spark.createDataFrame([
+        (10, day(2024, 1, 5), day(2024, 2, 28)), (10, day(2024, 1, 9), day(2024, 1, 31)), (10, day(2024, 4, 1), None),
+        (20, day(2024, 2, 2), day(2024, 2, 29)), (20, day(2024, 5, 9), day(2024, 5, 1)), (99, day(2020, 1, 1), None)],
+        "id_cliente_registrado long, fecha_inicio date, fecha_expiracion date")
+    assert [tuple(r) for r in loyalty.members_by_month(clients, periods).orderBy("mes").collect()] == [
+        ("2024-01", 1, 1, 0), ("2024-02", 2, 2, 1), ("2024-03", 0, 0, 2), ("2024-04", 1, 1, 0), ("2024-05", 1, 0, 0)]
+    assert loyalty.members_by_month(clients.limit(0), periods).count() == 0

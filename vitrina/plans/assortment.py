@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitrina.functions.columns import money_sum
 from vitrina.sources.tables import ShopTables, open_tables, preload
 
 BLOCK = 200  # products of a sale that are paired with as many others in one task
@@ -111,15 +112,17 @@ def forecast(products: DataFrame, last: int) -> DataFrame:
 LABELS = ["nombre_producto", "marca", "material", "nombre_categoria"]
 
 
+def bare(name: str) -> Column:
+    """A text without surrounding white space; null if nothing is left."""
+    return F.nullif(F.regexp_replace(name, r"^[ \t\r\n]+|[ \t\r\n]+$", ""), F.lit(""))
+
+
 def catalogue(sold: DataFrame) -> DataFrame:
     """One row per product: for each label and the price, what most of its rows carry, and how many rows differ in price.
 
     Spellings that differ in case or surrounding space are one value, written as on most rows of
     the whole table.  Ties go to the smaller one.
     """
-    def bare(name: str) -> Column:
-        return F.nullif(F.regexp_replace(name, r"^[ \t\r\n]+|[ \t\r\n]+$", ""), F.lit(""))
-
     texts = sold.select("id_producto", F.inline(F.array(*[
         F.struct(F.lit(name).alias("label"), bare(name).alias("text")) for name in LABELS]))).filter(F.col("text").isNotNull())
     counts = texts.groupBy("id_producto", "label", "text").agg(F.count(F.lit(1)).alias("n")).withColumn("value", F.lower("text"))
@@ -134,9 +137,35 @@ def catalogue(sold: DataFrame) -> DataFrame:
         "id_producto", *LABELS, "usual.precio", "filas", (F.col("filas") + F.col("usual.less")).alias("filas_otro_precio"))
 
 
+def described_products(lines: DataFrame, sold: DataFrame) -> DataFrame:
+    """Each invoice description with the product it names, its lines and their amount.
+
+    A description names a product if it is the product's name, or starts with it and goes on
+    with ' - '; the longest such name counts.  So each of its beginnings that could be a name
+    is looked up, and no description meets every product.
+    """
+    described = lines.filter(F.col("descripcion_producto").isNotNull()).groupBy("descripcion_producto").agg(
+        F.count(F.lit(1)).alias("lineas"), money_sum("monto_total").alias("monto")).withColumn("text", F.lower(bare("descripcion_producto")))
+    names = sold.select(F.lower(bare("nombre_producto")).alias("name"), "id_producto").filter(F.col("name").isNotNull()).groupBy(
+        "name").agg(F.min("id_producto").alias("id_producto"))
+    parts = described.select("text").filter(F.col("text").isNotNull()).distinct().withColumn("parts", F.split("text", "(?= - )"))
+    starts = parts.select("text", F.explode(F.transform(
+        F.sequence(F.lit(1), F.size("parts")), lambda k: F.array_join(F.slice("parts", 1, k), ""))).alias("name"))
+    found = starts.join(names, "name").groupBy("text").agg(F.max_by("id_producto", F.length("name")).alias("id_producto"))
+    labels = catalogue(sold).select("id_producto", "marca", "material", "nombre_categoria")
+    return described.join(found, "text", "left").join(labels, "id_producto", "left").select(
+        "descripcion_producto", "id_producto", "marca", "material", "nombre_categoria", "lineas", "monto")
+
+
 # ------------------------------------------------- jobs by name (spark, folder)
 
 
+def invoice_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalogue product behind each invoice description."""
+    tables = preload(open_tables(spark, folder), "detalle_factura", "producto")
+    return described_products(tables.detalle_factura, tables.producto)
+
+
 def product_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     """One entry per product and one spelling per brand."""
     return catalogue(open_tables(spark, folder).producto)
@@ -186,3 +215,15 @@ p AS (SELECT id_producto, precio, count(*) AS n, CAST(sum(count(*)) OVER (PARTIT
 
 
 PRODUCT_CATALOGUE_SQL = _catalogue_sql()
+
+INVOICE_PRODUCTS_SQL = f"""
+WITH catalogue AS ({PRODUCT_CATALOGUE_SQL}),
+d AS (SELECT descripcion_producto, count(*) AS lineas, CAST(sum(CAST(monto_total AS DECIMAL(18,2))) AS DOUBLE) AS monto,
+             lower(trim(descripcion_producto, ' ' || chr(9) || chr(10) || chr(13))) AS t
+      FROM detalle_factura WHERE descripcion_producto IS NOT NULL GROUP BY descripcion_producto),
+n AS (SELECT lower(trim(nombre_producto, ' ' || chr(9) || chr(10) || chr(13))) AS name, min(id_producto) AS id FROM producto GROUP BY 1),
+f AS (SELECT t, id FROM (SELECT DISTINCT t FROM d) JOIN n ON name <> '' AND (t = name OR starts_with(t, name || ' - '))
+      QUALIFY row_number() OVER (PARTITION BY t ORDER BY length(name) DESC) = 1)
+SELECT descripcion_producto, id AS id_producto, marca, material, nombre_categoria, lineas, monto
+FROM d LEFT JOIN f ON f.t = d.t LEFT JOIN catalogue c ON c.id_producto = f.id
+"""

@@ -112,6 +112,7 @@ JOBS = {
     "membership_months": loyalty.membership_months,
     "promotion_effect": loyalty.promotion_effect,
     "product_catalogue": assortment.product_catalogue,
+    "invoice_products": assortment.invoice_products,
 }
 
 REFERENCE_SQL = {
@@ -209,4 +210,5 @@ REFERENCE_SQL = {
     "membership_months": loyalty.MEMBERSHIP_MONTHS_SQL,
     "promotion_effect": loyalty.PROMOTION_EFFECT_SQL,
     "product_catalogue": assortment.PRODUCT_CATALOGUE_SQL,
+    "invoice_products": assortment.INVOICE_PRODUCTS_SQL,
 }
