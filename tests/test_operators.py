@@ -179,3 +179,26 @@ def test_left_join_deals_out_rows_without_a_key(spark):
     joined = left_join(fact, dim, "k", merge=True)
     assert sorted(map(tuple, joined.select("id", "k", "label").collect()), key=str) == sorted(
         map(tuple, fact.join(dim, "k", "left").select("id", "k", "label").collect()), key=str)
+
+
+def test_rows_without_a_key_reach_several_tasks(spark):
+    from vitrina.operators.joins import left_join
+    fact = spark.range(400).select("id", F.when(F.col("id") < 0, F.col("id")).alias("k"))
+    dim = spark.range(5).select(F.col("id").alias("k"), F.lit("a").alias("label"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        joined = left_join(fact, dim, "k", merge=True)
+        assert joined.select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_joins_over_a_given_number_of_tasks(spark):
+    from vitrina.operators.joins import left_join, salted_join, tasks_for
+    fact = spark.range(600).select("id", F.when(F.col("id") % 7 > 0, F.col("id") % 5).alias("k"))
+    dim = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "k long, label string")
+    plain = sorted(map(tuple, fact.join(dim, "k", "left").select("id", "k", "label").collect()), key=str)
+    for joined in (salted_join(fact, dim, "k", "left", per_task=50, tasks=19), left_join(fact, dim, "k", True, 19)):
+        assert joined.rdd.getNumPartitions() == 19
+        assert sorted(map(tuple, joined.select("id", "k", "label").collect()), key=str) == plain
+    assert tasks_for(fact) is None and tasks_for(fact, fact, rows_per_task=10) == 120

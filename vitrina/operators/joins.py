@@ -8,6 +8,9 @@ and every sale without a client to another.  The joins here add a salt to the ke
   per value.  At most MOST_HOT keys can be that large, as ``per_task`` is never less than
   that part of all rows, so Spark may broadcast their table.
 * Rows without a key match nothing, so they are dealt out by a hash of the row.
+
+Adaptive execution sizes tasks by what they read, compressed.  A join that multiplies rows can
+write many times that, so a join may be given a number of tasks from :func:`tasks_for`.
 """
 
 from __future__ import annotations
@@ -16,7 +19,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MOST_HOT = 10_000
-PER_TASK = 1_000_000
+PER_TASK = 100_000
+ROWS_PER_TASK = 200_000  # wide rows of this number sort in a few hundred MB
+
+
+def tasks_for(*tables: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> int | None:
+    """Over how many tasks to deal a join with about as many rows as the tables have together.
+
+    None, which leaves the number to Spark, when one task per core is enough.  Otherwise never less than
+    Spark's number of shuffle partitions: it would shuffle the rows again to reach that.
+    """
+    spark = tables[0].sparkSession
+    tasks = -(-sum(table.count() for table in tables) // rows_per_task)
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return None
+    return max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def dealt(df: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """The rows dealt over this many tasks by their keys; as they are when it is None."""
+    return df if tasks is None else df.repartition(tasks, *keys)
 
 
 def hot_keys(df: DataFrame, key: str, per_task: int = PER_TASK) -> DataFrame:
@@ -38,11 +60,13 @@ def _row_hash(df: DataFrame) -> Column:
 
 
 def salted_join(fact: DataFrame, dimension: DataFrame, key: str, how: str = "inner",
-                per_task: int = PER_TASK, counted: DataFrame | None = None) -> DataFrame:
+                per_task: int = PER_TASK, counted: DataFrame | None = None,
+                tasks: int | None = None) -> DataFrame:
     """``fact.join(dimension, key, how)`` with hot and missing keys of ``fact`` dealt out.
 
     ``how`` is 'inner' or 'left' (the fact is the preserved side).  Keys are counted in
     ``counted``, by default the fact: a narrower table with the same keys saves work.
+    ``tasks`` fixes the number of tasks of the join.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
@@ -54,15 +78,20 @@ def salted_join(fact: DataFrame, dimension: DataFrame, key: str, how: str = "inn
     copies = F.sequence(F.lit(0).cast("long"), F.coalesce("_buckets", F.lit(1).cast("long")) - 1)
     salted_dimension = (dimension.join(hot, key, "left").withColumn("_salt", F.explode(copies))
                         .drop("_buckets"))
-    return salted_fact.join(salted_dimension, [key, "_salt"], how).drop("_salt")
+    return (dealt(salted_fact, tasks, key, "_salt")
+            .join(dealt(salted_dimension, tasks, key, "_salt"), [key, "_salt"], how).drop("_salt"))
 
 
-def left_join(fact: DataFrame, dimension: DataFrame, key: str, merge: bool = False) -> DataFrame:
+def left_join(fact: DataFrame, dimension: DataFrame, key: str, merge: bool = False,
+              tasks: int | None = None) -> DataFrame:
     """``fact.join(dimension, key, "left")`` for a key without hot values, rows without it dealt out.
 
-    ``merge`` asks for a sort-merge join, for a dimension that grows with the fact.
+    ``merge`` asks for a sort-merge join, for a dimension that grows with the fact; ``tasks``
+    fixes the number of tasks of the join.
     """
     salt = F.when(F.col(key).isNull(), _row_hash(fact)).otherwise(F.lit(0).cast("long"))
-    other = dimension.withColumn("_salt", F.lit(0).cast("long"))
-    return (fact.withColumn("_salt", salt)
+    # always 0, but not as a constant: Spark would drop that from the keys that deal out the rows
+    zero = F.pmod(F.xxhash64(key), F.lit(1).cast("long"))
+    other = dealt(dimension.withColumn("_salt", zero), tasks, key, "_salt")
+    return (dealt(fact.withColumn("_salt", salt), tasks, key, "_salt")
             .join(other.hint("merge") if merge else other, [key, "_salt"], "left").drop("_salt"))

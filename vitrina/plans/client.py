@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from vitrina.functions.columns import (cents, exact_mean, from_cents, full_name, lenient_number,
                                        month_label)
 from vitrina.operators.filters import Empty, instant_range, member
-from vitrina.operators.joins import left_join, salted_join
+from vitrina.operators.joins import dealt, left_join, salted_join, tasks_for
 from vitrina.operators.measures import count_by, options, top_k, with_share
 from vitrina.operators.sinks import dated_name, read_csv, write_listing
 from vitrina.plans.common import Page, day_bounds, empty_like, instant_bounds
@@ -77,14 +77,16 @@ def _generic_label(column: str) -> str:
     return f"Sin {column}"
 
 
-def _with_sales(per_client: DataFrame, sales: DataFrame, counted: DataFrame) -> DataFrame:
+def _with_sales(per_client: DataFrame, sales: DataFrame, counted: DataFrame,
+                tasks: int | None) -> DataFrame:
     """Every per-client row times each of its sales rows; one empty entry when none.
 
     ``counted`` has the client of each sale, before anything multiplies the sales.
+    The rows are dealt over ``tasks`` tasks, so each can sort its own in memory.
     """
-    matched = salted_join(sales, per_client, "id_cliente", "inner", counted=counted)
+    matched = salted_join(sales, per_client, "id_cliente", "inner", counted=counted, tasks=tasks)
     buyers = counted.select("id_cliente").distinct()
-    idle = per_client.join(buyers, "id_cliente", "left_anti")
+    idle = dealt(per_client.join(buyers, "id_cliente", "left_anti"), tasks, "id_cliente")
     for field in sales.schema.fields:
         if field.name != "id_cliente":
             idle = idle.withColumn(field.name, F.lit(None).cast(field.dataType))
@@ -115,7 +117,8 @@ def client_frame(tables: ShopTables) -> DataFrame:
     products = tables.producto.select("id_venta",
                                       F.col("descripcion").alias("producto_descripcion"))
     items = sales.join(products.hint("merge"), "id_venta", "left").drop("id_venta")
-    frame = _with_sales(per_client, items, sales.select("id_cliente"))
+    frame = _with_sales(per_client, items, sales.select("id_cliente"),
+                        tasks_for(tables.venta, tables.producto))
     return frame.select(
         "id_cliente", "nombre_completo",
         F.coalesce(F.col("genero"), F.lit(PAGE_LABELS["genero"])).alias("genero"),
@@ -155,7 +158,7 @@ def reduced_page_frame(tables: ShopTables) -> DataFrame:
     sales = tables.venta.filter(F.col("id_cliente").isNotNull()).select(
         "id_cliente", F.col("monto_total").alias("monto_venta"), "descuento_aplicado",
         "fecha_venta")
-    frame = _with_sales(per_client, sales, sales.select("id_cliente"))
+    frame = _with_sales(per_client, sales, sales.select("id_cliente"), tasks_for(tables.venta))
     labelled = [F.coalesce(F.col(c), F.lit(_generic_label(c))).alias(c)
                 for c in ("genero", "ciudad", "pais", "estado_membresia", "nivel_fidelizacion")]
     return frame.select(
