@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from vitrina.functions.columns import cents, from_cents, full_name, month_label
 from vitrina.operators.filters import Empty, day_range, member
-from vitrina.operators.joins import left_join, salted_join
+from vitrina.operators.joins import dealt, left_join, salted_join, tasks_for
 from vitrina.operators.measures import (headline, money_by, non_null, options, top_k, with_share,
                                        with_share_in)
 from vitrina.operators.sinks import export_csv as write_and_check_csv
@@ -69,7 +69,8 @@ def star_frame(tables: ShopTables, sales: DataFrame | None = None, extra: Sequen
     client lookup is salted (the walk-in client holds a large share of sales);
     the sales side is always the preserved (left) side, which also lets
     adaptive execution split a hot employee partition.  Products sold grow
-    with the sales, so that join is a sort-merge join, never a broadcast.
+    with the sales, so that join is a sort-merge join, never a broadcast, and
+    its tasks grow in number with them: each can sort its wide rows in memory.
     """
     preload(tables, "venta", "cliente", "empleado", "sucursal", "pago", "producto")
     sales = (tables.venta if sales is None else sales).filter(F.col("fecha_venta").isNotNull()).select(
@@ -98,9 +99,11 @@ def star_frame(tables: ShopTables, sales: DataFrame | None = None, extra: Sequen
         "nombre_categoria", "descripcion_categoria", "nombre_proveedor", "tipo_proveedor")
 
     known = salted_join(sales, clients, "_cliente", "left")
-    wide = (left_join(known, payments, "_pago")
-            .join(staff, F.col("_empleado") == F.col("id_empleado"), "left")
-            .join(products.hint("merge"), F.col("id_venta") == F.col("_venta"), "left"))
+    looked_up = (left_join(known, payments, "_pago")
+                 .join(staff, F.col("_empleado") == F.col("id_empleado"), "left"))
+    tasks = tasks_for(tables.producto)
+    wide = dealt(looked_up, tasks, "id_venta").join(
+        dealt(products, tasks, "_venta").hint("merge"), F.col("id_venta") == F.col("_venta"), "left")
     ts = F.col("fecha_venta")
     return wide.select(
         "id_venta", "fecha_venta", "monto_total", "impuesto", "descuento_aplicado",
