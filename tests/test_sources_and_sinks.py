@@ -205,3 +205,11 @@ def test_replaced_snapshots_stay_readable_for_the_retention_time(spark):
     store.frame(spark, "t", "other", lambda: spark.range(1))
     assert not os.path.exists(path)
     store.clear(spark)
+
+
+def test_csv_parts_have_a_bounded_length(spark, scratch, monkeypatch):
+    from vitrina.operators import sinks
+    monkeypatch.setattr(sinks, "ROWS_PER_PART", 10)
+    rows = spark.range(95).coalesce(1)
+    back = sinks.export_csv(rows, f"{scratch}/out")
+    assert len(back.inputFiles()) == 10 and back.count() == 95

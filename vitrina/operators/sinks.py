@@ -30,9 +30,13 @@ CSV_OPTIONS = {
 }
 
 
+# Text with line breaks in its fields can't be split, so one task reads a whole part.
+ROWS_PER_PART = 100_000
+
+
 def write_csv(df: DataFrame, folder: str) -> None:
-    """Write the rows as a folder of UTF-8 CSV parts, each with a header line."""
-    df.write.options(**CSV_OPTIONS).mode("errorifexists").csv(folder)
+    """Write the rows as a folder of UTF-8 CSV parts of bounded length, each with a header line."""
+    df.write.options(**CSV_OPTIONS).option("maxRecordsPerFile", ROWS_PER_PART).mode("errorifexists").csv(folder)
 
 
 # Read-side stand-in for a quoted empty field, so it is not taken for a null
