@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from vitrina.functions.columns import cents, from_cents, month_label, round_half_up_ratio
 from vitrina.operators.filters import Empty, instant_range, member, member_or_null
 from vitrina.operators.measures import money_by, options, top_k, with_share
-from vitrina.operators.joins import left_join
+from vitrina.operators.joins import left_join, tasks_for
 from vitrina.plans.common import Page, day_bounds, empty_like, instant_bounds
 from vitrina.sources.snapshot import SNAPSHOTS, SnapshotStore
 from vitrina.sources.tables import ShopTables, open_tables, preload, source_key
@@ -55,7 +55,7 @@ def sales_frame(tables: ShopTables) -> DataFrame:
     The 1:1 payment lookup runs at sale grain first; the 1:N invoice-line
     join comes last so the fanned-out rows are never shuffled again.  Invoice
     lines are the largest table, so that join is a sort-merge join, never a
-    broadcast.
+    broadcast, and its tasks grow in number with them.
     """
     preload(tables, "venta", "pago", "detalle_factura")
     sales = tables.venta.select("id_venta", "fecha_venta", "monto_total",
@@ -66,7 +66,7 @@ def sales_frame(tables: ShopTables) -> DataFrame:
         "id_factura", F.col("descripcion_producto").alias("nombre_producto"),
         "cantidad", F.col("monto_total").alias("subtotal"))
     paid = left_join(sales, payments, "id_pago")
-    return left_join(paid, lines, "id_factura", merge=True).select(
+    return left_join(paid, lines, "id_factura", merge=True, tasks=tasks_for(lines)).select(
         "id_venta", "fecha_venta",
         month_label("fecha_venta").alias("mes"),
         "monto_total", "descuento_aplicado",
