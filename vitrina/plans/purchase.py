@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from vitrina.functions.columns import full_name, month_label
 from vitrina.operators.filters import Empty, day_range, member
-from vitrina.operators.joins import salted_join
+from vitrina.operators.joins import salted_join, tasks_for
 from vitrina.operators.measures import (approx_percentiles, headline, histogram, money_by,
                                         options, top_k)
 from vitrina.operators.sinks import export_csv as write_and_check_csv
@@ -38,6 +38,8 @@ DETAIL_COLUMNS = ["id_compra", "fecha_compra", "monto", "descuento", "monto_neto
                   "id_cliente", "nombre_cliente", "ci", "ciudad_cliente", "tipo_pago",
                   "anio", "mes", "dia", "mes_anio"]
 
+PURCHASES_PER_TASK = 50_000
+
 # Percentiles shown beside the histogram.
 PERCENTILES = [1, 5, 10, 25, 50, 75, 90, 95, 99]
 
@@ -74,7 +76,9 @@ def purchase_frame(tables: ShopTables) -> DataFrame:
     branches = tables.sucursal.select("id_sucursal", "numero_sucursal",
                                       F.col("ciudad").alias("ciudad_sucursal"))
     known = salted_join(purchases, clients, "_cliente", "left")
-    wide = (salted_join(known, articles, "_articulo", "left", counted=purchases)
+    # each purchase becomes a row for every branch, so a task gets fewer of them
+    tasks = tasks_for(purchases, rows_per_task=PURCHASES_PER_TASK)
+    wide = (salted_join(known, articles, "_articulo", "left", PURCHASES_PER_TASK, counted=purchases, tasks=tasks)
             .select("*", F.explode_outer("sucursales").alias("_sucursal")))
     stocked = wide.join(branches, F.col("_sucursal") == F.col("id_sucursal"), "left")
     ts = F.col("fecha_compra")
