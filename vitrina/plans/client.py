@@ -219,17 +219,22 @@ def client_summary(rows: DataFrame) -> DataFrame:
 
     Every result of the client page is a question about clients, so they all
     start here: the fan-out is reduced once, with partial aggregation per
-    task, instead of once per result.
+    task, instead of once per result.  Texts are keys in that first step, as
+    Spark sorts all rows of a task to find the largest text of each group.
     """
     fields = [c for c in CLIENT_FIELDS if c in rows.columns]
-    picked = [c for c in ("estado_membresia", "monto_venta") if c in rows.columns]
-    return rows.groupBy("id_cliente").agg(
-        *[F.max(c).alias(c) for c in fields],
+    states = rows.groupBy("id_cliente", *fields, "estado_membresia").agg(
         F.count(F.lit(1)).alias("filas"),
-        F.max(F.when(F.col("estado_membresia") == "Activa", 1).otherwise(0)).alias("activa"),
         F.sum(cents("monto_venta")).alias("ventas_c"),
         F.sum(cents("descuento_aplicado")).alias("descuentos_c"),
-        F.min(F.struct(*picked)).alias("_pick"))
+        F.min("monto_venta").alias("monto_venta"))
+    return states.groupBy("id_cliente").agg(
+        *[F.max(c).alias(c) for c in fields],
+        F.sum("filas").alias("filas"),
+        F.max(F.when(F.col("estado_membresia") == "Activa", 1).otherwise(0)).alias("activa"),
+        F.sum("ventas_c").alias("ventas_c"),
+        F.sum("descuentos_c").alias("descuentos_c"),
+        F.min(F.struct("estado_membresia", "monto_venta")).alias("_pick"))
 
 
 def kpis(clients: DataFrame) -> DataFrame:
