@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import duck
 from vitrina.operators.measures import with_bands
-from vitrina.plans import assortment, audit, client, loyalty, nightly, star
+from vitrina.plans import assortment, audit, client, loyalty, nightly, purchase, sales, star
 from vitrina.sources.schemas import SCHEMAS
 from vitrina.sources.tables import ShopTables
 from vitrina.sources.versions import VersionedTable
@@ -194,3 +194,25 @@ def test_members_whose_periods_overlap_end_early_or_stay_open(spark):
     assert [tuple(r) for r in loyalty.members_by_month(clients, periods).orderBy("mes").collect()] == [
         ("2024-01", 1, 1, 0), ("2024-02", 2, 2, 1), ("2024-03", 0, 0, 2), ("2024-04", 1, 1, 0), ("2024-05", 1, 0, 0)]
     assert loyalty.members_by_month(clients.limit(0), periods).count() == 0
+
+
+def test_large_frames_are_dealt_over_more_tasks(spark, data_dir, monkeypatch):
+    tables = ShopTables(spark, f"{data_dir}/odd")
+    for plan, frame in ((client, client.client_frame), (client, client.reduced_frame), (star, star.star_frame),
+                        (sales, sales.sales_frame), (purchase, purchase.purchase_frame)):
+        monkeypatch.setattr(plan, "tasks_for", lambda *tables, **options: 23)
+        assert frame(tables).rdd.getNumPartitions() >= 23, frame
+
+
+def test_audit_leaves_the_rows_where_they_are(spark, scratch):
+    tables = Tables(spark, venta=[{"id_venta": i, "id_cliente": i % 3} for i in range(50)],
+                    cliente=[{"id_cliente": 1}, {"id_cliente": 2}])
+    failing = audit.failing_rows(tables, "venta", scratch)
+    assert "SortMergeJoin" not in failing._jdf.queryExecution().executedPlan().toString()
+    assert failing.count() == 17
+
+
+def test_client_summary_does_not_sort_the_rows(spark, data_dir):
+    summary = client.client_summary(client.client_frame(ShopTables(spark, f"{data_dir}/odd")).localCheckpoint())
+    first_step = summary._jdf.queryExecution().executedPlan().toString().rpartition("Aggregate")[0]
+    assert first_step.endswith("Hash")

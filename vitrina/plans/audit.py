@@ -6,7 +6,8 @@ writes the rows that hold them to quarantine tables, one for each source table,
 
 References are checked on distinct values.  Only these meet the table they refer to, and
 only the few that lead nowhere are joined back to the rows, so a value with a large share
-of the rows costs no more than any other.
+of the rows costs no more than any other.  Those values are stored first: Spark then knows
+how few they are and brings them to the rows, which stay where they are.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql.types import ArrayType
 from vitrina.functions.columns import PLAIN_DECIMAL, iso_date
 from vitrina.operators.joins import left_join
 from vitrina.session import shared_folder
+from vitrina.sources.snapshot import delete_path
 from vitrina.sources.tables import ShopTables, open_tables, preload
 
 # For each table, its columns that refer to another table, and the column and table that must hold their values.
@@ -57,12 +59,17 @@ def dangling(values: DataFrame, column: str, known: DataFrame) -> DataFrame:
     return missing.select(column).distinct()
 
 
-def failing_rows(tables: ShopTables, name: str) -> DataFrame:
-    """Rows of a table with a failing value, once for each such column, which ``columna`` names."""
+def failing_rows(tables: ShopTables, name: str, scratch: str) -> DataFrame:
+    """Rows of a table with a failing value, once for each such column, which ``columna`` names.
+
+    The values that lead nowhere are stored below ``scratch``, which the result reads.
+    """
     rows = tables[name]
     failed = []
     for column, (key, target) in REFERENCES.get(name, {}).items():
-        bad = dangling(rows, column, tables[target].select(key)).withColumn(f"_bad_{column}", F.lit(True))
+        values = f"{scratch}/{name}.{column}"
+        dangling(tables[name], column, tables[target].select(key)).write.parquet(values)
+        bad = tables.spark.read.parquet(values).withColumn(f"_bad_{column}", F.lit(True))
         rows = left_join(rows, bad, column)
         failed.append(F.when(F.col(f"_bad_{column}"), F.lit(f"{name}.{column}")))
     for column, breaks in unreadable().get(name, {}).items():
@@ -77,8 +84,10 @@ def audit(tables: ShopTables, quarantine: str) -> DataFrame:
     """
     names = [*REFERENCES, *unreadable()]
     preload(tables, *names)
+    scratch = f"{shared_folder(tables.spark)}/audit-values-{uuid.uuid4().hex}"
     with ThreadPoolExecutor(max_workers=4) as pool:  # small jobs leave room for each other
-        list(pool.map(lambda name: failing_rows(tables, name).write.parquet(f"{quarantine}/{name}"), names))
+        list(pool.map(lambda name: failing_rows(tables, name, scratch).write.parquet(f"{quarantine}/{name}"), names))
+    delete_path(tables.spark, scratch)
     counts, failures = None, None
     for name in names:
         found = tables.spark.read.parquet(f"{quarantine}/{name}").select("columna")
