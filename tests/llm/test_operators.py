@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -322,3 +324,20 @@ def test_digest_of_kept_text_is_of_bytes(docs):
     kept = suffixes.without_repeats(docs.filter("doc_id = 10"), 200).first()
     one = docs.filter("doc_id = 10").first()["text"]
     assert hashlib.sha256(kept["kept"]).digest() == hashlib.sha256(one.encode()).digest()
+
+
+def test_words_of_a_large_vocabulary_are_encoded_once():
+    class Counting:
+        calls = 0
+
+        def tokenize(self, word):
+            self.calls += 1
+            return []
+
+    model = Counting()
+    encoder = tokens.PieceEncoder(model, tokens.WORD_PATTERN, folds=True)
+    letters = "abcdefghijklmnopqrst"
+    words = ["".join(w) for w in itertools.islice(itertools.product(letters, repeat=4), 120_000)]
+    for _ in range(2):
+        encoder(pa.array([" ".join(words)]))
+    assert model.calls == len(words)

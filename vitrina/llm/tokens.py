@@ -31,7 +31,8 @@ from vitrina.llm.common import slices, text_column
 BYTE_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Pieces and words that a worker keeps between batches, and their most characters: text without spaces has long ones.
-KEPT_PIECES = 80_000
+# Full tables are emptied, so with fewer entries than a corpus has common words these are encoded again and again.
+KEPT_PIECES = 400_000
 KEPT_LENGTH = 32
 
 
