@@ -153,6 +153,18 @@ def test_approx_percentiles_are_close_to_exact_ranks(spark):
         assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
 
 
+def test_keys_are_dealt_out_by_the_rows_that_a_join_makes(spark):
+    from vitrina.operators.joins import hot_keys, salted_join
+
+    fact = spark.createDataFrame([(i % 2 + 1, i) for i in range(100)] + [(None, 7)], "k long, v long")
+    dim = spark.createDataFrame([(1, i) for i in range(20)] + [(2, 0), (None, 1)], "k long, d long")
+    assert [tuple(r) for r in hot_keys(fact, "k", 100, dim).collect()] == [(1, 10)]
+    for how in ("inner", "left"):
+        salted = salted_join(fact, dim, "k", how, per_task=100, multiplies=True).select("k", "v", "d")
+        plain = fact.join(dim, "k", how).select("k", "v", "d")
+        assert salted.exceptAll(plain).isEmpty() and plain.exceptAll(salted).isEmpty()
+
+
 def test_salted_join_equals_the_plain_join(spark):
     from vitrina.operators.joins import hot_keys, salted_join
     # key 1 holds most rows, key None never matches, key 9 has no dimension row

@@ -41,13 +41,17 @@ def dealt(df: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
     return df if tasks is None else df.repartition(tasks, *keys)
 
 
-def hot_keys(df: DataFrame, key: str, per_task: int = PER_TASK) -> DataFrame:
+def hot_keys(df: DataFrame, key: str, per_task: int = PER_TASK, other: DataFrame | None = None) -> DataFrame:
     """Keys with more than ``per_task`` rows, and over how many buckets to deal each.
 
+    With ``other``, the rows are those that an inner join with it makes of the key.
     Counted with partial aggregation, so the count itself never meets a hot
     key whole in one task.
     """
     counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    if other is not None:
+        matches = other.groupBy(key).agg(F.count(F.lit(1)).alias("_matches"))
+        counts = counts.join(matches, key).select(key, (F.col("_n") * F.col("_matches")).alias("_n"))
     total = counts.agg(F.sum("_n").alias("_total"))
     most = F.greatest(F.lit(per_task).cast("double"), F.col("_total") / MOST_HOT)
     return (counts.crossJoin(F.broadcast(total)).filter(F.col("_n") > most)
@@ -61,16 +65,18 @@ def _row_hash(df: DataFrame) -> Column:
 
 def salted_join(fact: DataFrame, dimension: DataFrame, key: str, how: str = "inner",
                 per_task: int = PER_TASK, counted: DataFrame | None = None,
-                tasks: int | None = None) -> DataFrame:
+                tasks: int | None = None, multiplies: bool = False) -> DataFrame:
     """``fact.join(dimension, key, how)`` with hot and missing keys of ``fact`` dealt out.
 
     ``how`` is 'inner' or 'left' (the fact is the preserved side).  Keys are counted in
     ``counted``, by default the fact: a narrower table with the same keys saves work.
-    ``tasks`` fixes the number of tasks of the join.
+    ``tasks`` fixes the number of tasks of the join.  ``multiplies`` says that the dimension
+    has several rows of some keys, so a key is dealt out by the rows that the join makes of it.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    hot = F.broadcast(hot_keys(fact if counted is None else counted, key, per_task))
+    hot = F.broadcast(hot_keys(fact if counted is None else counted, key, per_task,
+                               dimension if multiplies else None))
     salt = (F.when(F.col(key).isNull(), _row_hash(fact))
             .when(F.col("_buckets").isNotNull(), F.pmod(_row_hash(fact), F.col("_buckets")))
             .otherwise(F.lit(0).cast("long")))

@@ -84,7 +84,8 @@ def _with_sales(per_client: DataFrame, sales: DataFrame, counted: DataFrame,
     ``counted`` has the client of each sale, before anything multiplies the sales.
     The rows are dealt over ``tasks`` tasks, so each can sort its own in memory.
     """
-    matched = salted_join(sales, per_client, "id_cliente", "inner", counted=counted, tasks=tasks)
+    matched = salted_join(sales, per_client, "id_cliente", "inner", counted=counted, tasks=tasks,
+                          multiplies=True)
     buyers = counted.select("id_cliente").distinct()
     idle = dealt(per_client.join(buyers, "id_cliente", "left_anti"), tasks, "id_cliente")
     for field in sales.schema.fields:
