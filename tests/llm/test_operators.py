@@ -341,3 +341,13 @@ def test_words_of_a_large_vocabulary_are_encoded_once():
     for _ in range(2):
         encoder(pa.array([" ".join(words)]))
     assert model.calls == len(words)
+
+
+def test_workers_keep_no_words_after_a_task():
+    class Shared:
+        value = tokens.tokenizer_file("word_bpe_49k.json")
+
+    with tokens.Encoding("tokenizer", Shared()).encoder() as encoder:
+        encoder(pa.array(["one two", "two three"]))
+        assert encoder.pieces and encoder.words
+    assert not encoder.pieces and not encoder.words

@@ -10,10 +10,12 @@ ids are those of the whole text.
 from __future__ import annotations
 
 import base64
+import gc
 import hashlib
 import os
 import unicodedata
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from itertools import chain
 
@@ -154,6 +156,12 @@ class PieceEncoder:
         last = np.searchsorted(cuts, offsets[1:], "left")  # pieces before each text's end
         return ids, np.append(0, ends)[last]
 
+    def rest(self) -> None:
+        """Give back the memory of the tables: a Python worker outlives its task, beside work that needs it."""
+        self.pieces, self.words = {}, {}
+        gc.collect()  # also drops the spare objects that keep Python from returning memory
+        pa.default_memory_pool().release_unused()
+
 
 @lru_cache(maxsize=4)
 def _encoder(kind: str, digest: str, raw: bytes) -> PieceEncoder:
@@ -174,25 +182,31 @@ class Encoding:
     def __init__(self, kind: str, raw: Broadcast):
         self.kind, self.raw = kind, raw
 
-    def encoder(self) -> PieceEncoder:
+    @contextmanager
+    def encoder(self) -> Iterator[PieceEncoder]:
+        """The worker's encoder, for one task."""
         raw = self.raw.value
-        return _encoder(self.kind, hashlib.md5(raw).hexdigest(), raw)
+        found = _encoder(self.kind, hashlib.md5(raw).hexdigest(), raw)
+        try:
+            yield found
+        finally:
+            found.rest()
 
 
 def encoded_batches(batches: Iterator[pa.RecordBatch], encoding: Encoding) -> Iterator[pa.RecordBatch]:
     """Batches of key and text as key, ids and ends."""
-    encoder = encoding.encoder()
     lengths = token_lengths(encoding.raw.value)
-    for batch in batches:
-        for part in slices(batch, "text", 2 << 20):
-            ids, ends = encoder(part.column("text"))
-            bounds = np.append(0, ends)
-            total = np.append(0, np.cumsum(lengths[ids], dtype=np.int64))
-            at = (total[1:] - np.repeat(total[bounds[:-1]], np.diff(bounds))).astype(np.int32)
-            offsets = pa.array(bounds, pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [part.column("key"), pa.ListArray.from_arrays(offsets, pa.array(ids)),
-                 pa.ListArray.from_arrays(offsets, pa.array(at))], ["key", "ids", "ends"])
+    with encoding.encoder() as encoder:
+        for batch in batches:
+            for part in slices(batch, "text", 2 << 20):
+                ids, ends = encoder(part.column("text"))
+                bounds = np.append(0, ends)
+                total = np.append(0, np.cumsum(lengths[ids], dtype=np.int64))
+                at = (total[1:] - np.repeat(total[bounds[:-1]], np.diff(bounds))).astype(np.int32)
+                offsets = pa.array(bounds, pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("key"), pa.ListArray.from_arrays(offsets, pa.array(ids)),
+                     pa.ListArray.from_arrays(offsets, pa.array(at))], ["key", "ids", "ends"])
 
 
 def decoded_texts(ids: pa.ListArray, raw: bytes) -> pa.Array:
@@ -282,24 +296,24 @@ def token_pieces(docs: DataFrame, raw: bytes, capacity: int = 2048, end_id: int
     encoding = Encoding("tokenizer", docs.sparkSession.sparkContext.broadcast(raw))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoding.encoder()
-        for batch in batches:
-            for part in slices(batch, "text", 4 << 20):
-                ids, ends = encoder(part.column("text"))
-                ids = np.insert(ids, ends, end_id).astype("<u4")
-                ends = ends + np.arange(1, len(ends) + 1)
-                sizes = np.diff(ends, prepend=0)
-                count = -(-sizes // capacity)
-                row = np.repeat(np.arange(len(sizes)), count)
-                piece = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-                start = piece * capacity
-                length = np.minimum(sizes[row] - start, capacity)
-                offsets = np.append(0, np.cumsum(length)) * 4
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("key").take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length),
-                     pa.BinaryArray.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(offsets.astype(np.int32)),
-                                                                         pa.py_buffer(ids)])],
-                    ["key", "piece", "start", "length", "ids"])
+        with encoding.encoder() as encoder:
+            for batch in batches:
+                for part in slices(batch, "text", 4 << 20):
+                    ids, ends = encoder(part.column("text"))
+                    ids = np.insert(ids, ends, end_id).astype("<u4")
+                    ends = ends + np.arange(1, len(ends) + 1)
+                    sizes = np.diff(ends, prepend=0)
+                    count = -(-sizes // capacity)
+                    row = np.repeat(np.arange(len(sizes)), count)
+                    piece = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+                    start = piece * capacity
+                    length = np.minimum(sizes[row] - start, capacity)
+                    offsets = np.append(0, np.cumsum(length)) * 4
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column("key").take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length),
+                         pa.BinaryArray.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(offsets.astype(np.int32)),
+                                                                             pa.py_buffer(ids)])],
+                        ["key", "piece", "start", "length", "ids"])
 
     schema = T.StructType([T.StructField("key", docs.schema[key].dataType), T.StructField("piece", T.IntegerType()),
                            T.StructField("start", T.LongType()), T.StructField("length", T.LongType()),
