@@ -1,8 +1,8 @@
 """How the sources of a language differ in their words.
 
-CountVectorizer turns each document into a sparse vector of exact term counts.  One fit
-serves all languages, as a term carries its language with it.  The vectors are summed by
-source, and a source's smoothed shares of the terms are compared with those of every other
+Tasks count the terms of many texts of a source at once, and CountVectorizer turns these
+into sparse vectors.  One fit serves all languages, as a term carries its language with it.
+The vectors are summed by source, and a source's smoothed shares of the terms are compared with those of every other
 source, and of the language.
 
 The vocabulary goes through Spark's driver, as CountVectorizer keeps it there.  It holds
@@ -11,6 +11,7 @@ the terms of ``min_docs`` documents or more, so it grows far slower than the cor
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,23 +26,68 @@ from vitrina.llm.common import saved, slices
 # Lower-cases A-Z, and puts a space for every other ASCII character but letters.
 TO_TERMS = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
 SHARES = 1_000_000_000  # what the shares of a source add up to, about
+HELD = 200_000  # counts that a task holds before it passes them on
 BLOCK = 2000   # terms that a task compares
 TOGETHER = 200  # sources that a task compares with as many others
 
 
-def terms_of(rows: DataFrame, once: bool = False) -> DataFrame:
-    """The source of each text, and its terms (each ``once``, if asked for), a space and the language after each."""
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text", 1 << 20):
-                terms = []
-                for text, lang in zip(part.column("text").cast(pa.binary()).to_pylist(), part.column("lang").to_pylist()):
-                    found, tail = text.translate(TO_TERMS).split(), b" " + lang.encode()
-                    terms.append([term + tail for term in (set(found) if once else found)])
-                yield pa.record_batch({"source": part.column("source"),
-                                       "terms": pa.array(terms, pa.list_(pa.binary())).cast(pa.list_(pa.string()))})
+def tallies(batches: Iterator[pa.RecordBatch], once: bool) -> Iterator[dict[tuple[str, str], Counter]]:
+    """Counts of the terms by language and source, over as many texts as give HELD counts; ``once`` a text, if asked for."""
+    counts: dict[tuple[str, str], Counter] = {}
+    for batch in batches:
+        for part in slices(batch, "text", 1 << 20):
+            texts = part.column("text").cast(pa.binary()).to_pylist()
+            for text, lang, source in zip(texts, part.column("lang").to_pylist(), part.column("source").to_pylist()):
+                found = text.translate(TO_TERMS).split()
+                counts.setdefault((lang, source), Counter()).update(set(found) if once else found)
+            if sum(map(len, counts.values())) > HELD:
+                yield counts
+                counts = {}
+    yield counts
 
-    return rows.select("text", "lang", "source").mapInArrow(split, "source string, terms array<string>")
+
+def terms_of(rows: DataFrame) -> DataFrame:
+    """The terms of each source, a space and the language after each: source, times, terms.
+
+    A term is at most once in a row, and counts ``times`` there.  These are powers of two,
+    so the texts of a source become a few short rows, however often they repeat a term.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for counts in tallies(batches, once=False):
+            found = []
+            for (lang, source), seen in counts.items():
+                tail, times = b" " + lang.encode(), 1
+                left = [(term + tail, n) for term, n in seen.items()]
+                while left:
+                    found.append((source, times, [term for term, n in left if n & 1]))
+                    left, times = [(term, n >> 1) for term, n in left if n > 1], 2 * times
+            yield pa.record_batch({"source": pa.array([x[0] for x in found], pa.string()),
+                                   "times": pa.array([x[1] for x in found], pa.int64()), "terms": strings([x[2] for x in found])})
+
+    return rows.select("text", "lang", "source").mapInArrow(count, "source string, times long, terms array<string>")
+
+
+def document_terms(rows: DataFrame, most: int) -> DataFrame:
+    """Rows of terms, a space and the language after each.
+
+    A term is in ``most`` rows or more if it is in as many texts, else in one row for each of its texts.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for counts in tallies(batches, once=True):
+            found = []
+            for (lang, _), seen in counts.items():
+                tail = b" " + lang.encode()
+                left = [(term + tail, min(n, most)) for term, n in seen.items()]
+                while left:
+                    found.append([term for term, _ in left])
+                    left = [(term, n - 1) for term, n in left if n > 1]
+            yield pa.record_batch({"terms": strings(found)})
+
+    return rows.select("text", "lang", F.lit("").alias("source")).mapInArrow(count, "terms array<string>")
+
+
+def strings(terms: list[list[bytes]]) -> pa.Array:
+    return pa.array(terms, pa.list_(pa.binary())).cast(pa.list_(pa.string()))
 
 
 def share(count: Column, total: Column, terms: Column) -> Column:
@@ -65,17 +111,16 @@ class Profiles:
         rows = docs.select(text, lang, source)
         # CountVectorizer refuses a corpus without any term to keep, so there is one of no language.
         spark = docs.sparkSession
-        spare = spark.range(min_docs).select(F.lit("").alias("source"), F.array(F.lit("")).alias("terms"))
-        # How often a document has a term doesn't matter to the vocabulary.
+        spare = spark.range(min_docs).select(F.array(F.lit("")).alias("terms"))
         model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=float(min_docs), vocabSize=2**31 - 1).fit(
-            terms_of(rows, once=True).union(spare))
+            document_terms(rows, min_docs).union(spare))
         kept = pd.DataFrame({"at": np.arange(len(model.vocabulary), dtype=np.int32), "token": model.vocabulary})
         vocabulary = spark.createDataFrame(kept, "at int, token string").filter("token != ''").select(
             "at", F.substring_index("token", " ", 1).alias("term"), F.expr("substring(token, instr(token, ' ') + 1)").alias("lang"))
 
-        vectors = model.transform(terms_of(rows)).select("source", F.unwrap_udt("vector").alias("vector"))
-        sums = (vectors.select("source", F.inline(F.arrays_zip("vector.indices", "vector.values")))
-                .groupBy("source", F.col("indices").alias("at")).agg(F.sum(F.col("values").cast("long")).alias("n")))
+        vectors = model.transform(terms_of(rows)).select("source", "times", F.unwrap_udt("vector").alias("vector"))
+        sums = (vectors.select("source", "times", F.explode("vector.indices").alias("at"))
+                .groupBy("source", "at").agg(F.sum("times").alias("n")))
         sums = saved(sums.join(vocabulary, "at").drop("at"))
         in_lang = vocabulary.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"))
         totals = sums.groupBy("lang", "source").agg(F.sum("n").alias("total"))
