@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from vitrina.operators import joins
 from vitrina.operators.filters import (Empty, day_range, instant_range, member, member_or_null,
                                        regex_search)
 from vitrina.operators.measures import (approx_percentiles, headline, histogram, min_max_scaled,
@@ -214,3 +216,17 @@ def test_joins_over_a_given_number_of_tasks(spark):
         assert joined.rdd.getNumPartitions() == 19
         assert sorted(map(tuple, joined.select("id", "k", "label").collect()), key=str) == plain
     assert tasks_for(fact) is None and tasks_for(fact, fact, rows_per_task=10) == 120
+
+
+@pytest.mark.parametrize("few", [0, 1000])
+def test_joined_in_place_equals_plain_left_joins(spark, monkeypatch, few):
+    monkeypatch.setattr(joins, "FEW", few)
+    fact = spark.createDataFrame([(i % 9, None if i % 5 == 0 else i % 4, "ab"[i % 7 == 0]) for i in range(60)],
+                                 "id int, k int, g string")
+    one = spark.createDataFrame([(1, "x"), (1, "y"), (2, "z"), (None, "n"), (8, "w")], "k int, a string")
+    two = spark.createDataFrame([(i, i * i) for i in (0, 1, 1, 5)], "id int, b int")
+    found = joins.joined_in_place(fact, "g", "id", {"k": one, "id": two}, per_task=10).select("id", "k", "g", "a", "b")
+    plain = fact.join(one, "k", "left").join(two, "id", "left").select("id", "k", "g", "a", "b")
+    assert Counter(map(tuple, found.collect())) == Counter(map(tuple, plain.collect()))
+    groups = found.groupBy(F.spark_partition_id()).agg(F.count_distinct("g").alias("n")).collect()
+    assert len(groups) > 2 and {r["n"] for r in groups} == {1}

@@ -140,6 +140,20 @@ def test_nightly_load_builds_only_the_months_of_new_sales(spark, data_dir, scrat
     assert page.result("star_by_month").count() == len(after)
 
 
+def test_large_months_are_written_without_shuffling_the_wide_rows(spark, data_dir, scratch, monkeypatch):
+    tables, store = ShopTables(spark, f"{data_dir}/odd"), VersionedTable(spark, scratch)
+    monkeypatch.setattr(nightly, "tasks_for", lambda *tables: 2)
+    frame = star.star_frame(tables, by_month=True)
+    in_tasks = frame.groupBy(F.spark_partition_id().alias("task")).agg(F.count_distinct("mes_anio").alias("months"))
+    assert {r["months"] for r in in_tasks.collect()} == {1}
+
+    def sums(rows):
+        return rows.agg(F.count("*"), F.sum(F.xxhash64(*star.DETAIL_COLUMNS).cast("decimal(38,0)"))).first()
+
+    nightly.load_sales(tables, store)
+    assert sums(store.read()) == sums(star.star_frame(tables)) == sums(frame)
+
+
 def test_a_change_that_stops_midway_changes_nothing(spark, scratch, monkeypatch):
     table = VersionedTable(spark, scratch)
     rows = spark.range(6).selectExpr("id % 2 AS part", "id")

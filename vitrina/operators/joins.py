@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 MOST_HOT = 10_000
 PER_TASK = 100_000
 ROWS_PER_TASK = 200_000  # wide rows of this number sort in a few hundred MB
+PER_PLACE = 50_000
+FEW = 1_000_000  # rows of two numbers that may be broadcast
 
 
 def tasks_for(*tables: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> int | None:
@@ -101,3 +103,29 @@ def left_join(fact: DataFrame, dimension: DataFrame, key: str, merge: bool = Fal
     other = dealt(dimension.withColumn("_salt", zero), tasks, key, "_salt")
     return (dealt(fact.withColumn("_salt", salt), tasks, key, "_salt")
             .join(other.hint("merge") if merge else other, [key, "_salt"], "left").drop("_salt"))
+
+
+def joined_in_place(fact: DataFrame, group: str, row_key: str, lookups: dict[str, DataFrame],
+                    per_task: int = PER_PLACE) -> DataFrame:
+    """``fact`` left-joined with each of ``lookups`` by its key; a task has rows of one ``group`` only.
+
+    A group has a task for every ``per_task`` rows, and ``row_key`` decides between them; groups are few
+    and not null.  The wide fact is shuffled once.  A lookup's row is sent to each task that asks
+    for its key, so a key with a large share of the rows meets no task alone.
+    """
+    spark = fact.sparkSession
+    counts = fact.groupBy(group).count().sort(group).collect()
+    places, tasks = [], 0
+    for value, rows in counts:
+        places.append((value, tasks, -(-rows // per_task)))
+        tasks += places[-1][2]
+    of_group = spark.createDataFrame(places, f"{group} {fact.schema[group].dataType.simpleString()}, _first int, _tasks int")
+    place = F.col("_first") + F.pmod(F.hash(row_key), F.col("_tasks"))
+    placed = fact.join(F.broadcast(of_group), group).withColumn("_place", place).drop("_first", "_tasks")
+    few = sum(rows for _, rows in counts) <= FEW
+    joined = placed.repartitionById(max(tasks, 1), "_place")
+    for key, lookup in lookups.items():
+        asked = placed.filter(F.col(key).isNotNull()).select(key, "_place").distinct()
+        found = lookup.join(F.broadcast(asked) if few else asked.hint("merge"), key)
+        joined = joined.join(found.repartitionById(max(tasks, 1), "_place").hint("shuffle_hash"), [key, "_place"], "left")
+    return joined.drop("_place")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.functions.columns import money_sum, month_label
+from vitrina.operators.joins import tasks_for
 from vitrina.plans.star import STAR_PAGE_CTE, star_frame
 from vitrina.session import shared_folder
 from vitrina.sources.tables import ShopTables, open_tables
@@ -38,7 +39,8 @@ def build_months(tables: ShopTables, store: VersionedTable, changed: Column, sal
             day=1, hour=0, minute=0, second=0, microsecond=0)
         inside = F.col("fecha_venta").between(F.lit(first).cast("timestamp_ntz"), F.lit(after).cast("timestamp_ntz"))
         rows = dated.filter(inside & month_label("fecha_venta").isin(months))
-        path = store.write_parts(star_frame(tables, rows, ["registrado_en"]), "mes_anio", "fecha_venta")
+        large = tasks_for(tables.producto) is not None
+        path = store.write_parts(star_frame(tables, rows, ["registrado_en"], by_month=large), "mes_anio", "fecha_venta", dealt=large)
         parts = {month: f"{path}/_part={month}" for month in months}
     store.replace(parts, until=until)
     return months

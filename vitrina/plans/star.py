@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from vitrina.functions.columns import cents, from_cents, full_name, month_label
 from vitrina.operators.filters import Empty, day_range, member
-from vitrina.operators.joins import dealt, left_join, salted_join, tasks_for
+from vitrina.operators.joins import dealt, joined_in_place, left_join, salted_join, tasks_for
 from vitrina.operators.measures import (headline, money_by, non_null, options, top_k, with_share,
                                        with_share_in)
 from vitrina.operators.sinks import export_csv as write_and_check_csv
@@ -61,7 +61,8 @@ def payment_type(qr: str = "id_qr", card: str = "id_tarjeta", cash: str = "id_ef
             .otherwise(F.lit("SIN_REGISTRO")))
 
 
-def star_frame(tables: ShopTables, sales: DataFrame | None = None, extra: Sequence[str] = ()) -> DataFrame:
+def star_frame(tables: ShopTables, sales: DataFrame | None = None, extra: Sequence[str] = (),
+               by_month: bool = False) -> DataFrame:
     """The lazy wide frame of all sales, or of those given, with ``extra`` columns of the sales at its end.
 
     Lookups (client, employee with branch, payment) run at sale grain; the
@@ -71,6 +72,9 @@ def star_frame(tables: ShopTables, sales: DataFrame | None = None, extra: Sequen
     adaptive execution split a hot employee partition.  Products sold grow
     with the sales, so that join is a sort-merge join, never a broadcast, and
     its tasks grow in number with them: each can sort its wide rows in memory.
+
+    ``by_month`` is for a large frame that is written by month: each task then has rows of one month, so
+    they need no further shuffle.
     """
     preload(tables, "venta", "cliente", "empleado", "sucursal", "pago", "producto")
     sales = (tables.venta if sales is None else sales).filter(F.col("fecha_venta").isNotNull()).select(
@@ -98,12 +102,17 @@ def star_frame(tables: ShopTables, sales: DataFrame | None = None, extra: Sequen
         "precio", "material", "talla", "temporada", F.col("estado").alias("estado_producto"),
         "nombre_categoria", "descripcion_categoria", "nombre_proveedor", "tipo_proveedor")
 
-    known = salted_join(sales, clients, "_cliente", "left")
-    looked_up = (left_join(known, payments, "_pago")
-                 .join(staff, F.col("_empleado") == F.col("id_empleado"), "left"))
-    tasks = tasks_for(tables.producto)
-    wide = dealt(looked_up, tasks, "id_venta").join(
-        dealt(products, tasks, "_venta").hint("merge"), F.col("id_venta") == F.col("_venta"), "left")
+    if by_month:
+        wide = joined_in_place(sales.withColumn("_mes", month_label("fecha_venta")), "_mes", "id_venta", {
+            "_cliente": clients, "_pago": payments, "_empleado": staff.withColumn("_empleado", F.col("id_empleado")),
+            "id_venta": products.withColumnRenamed("_venta", "id_venta")})
+    else:
+        known = salted_join(sales, clients, "_cliente", "left")
+        looked_up = (left_join(known, payments, "_pago")
+                     .join(staff, F.col("_empleado") == F.col("id_empleado"), "left"))
+        tasks = tasks_for(tables.producto)
+        wide = dealt(looked_up, tasks, "id_venta").join(
+            dealt(products, tasks, "_venta").hint("merge"), F.col("id_venta") == F.col("_venta"), "left")
     ts = F.col("fecha_venta")
     return wide.select(
         "id_venta", "fecha_venta", "monto_total", "impuesto", "descuento_aplicado",

@@ -46,14 +46,17 @@ class VersionedTable:
             raise ValueError(f"{self.folder} has no version yet")
         return self.spark.read.parquet(*sorted(parts.values()))
 
-    def write_parts(self, rows: DataFrame, part: str, order: str) -> str:
+    def write_parts(self, rows: DataFrame, part: str, order: str, dealt: bool = False) -> str:
         """Write rows to a new folder with one folder for each value of the column ``part``, sorted by ``order``.
 
-        Returns the new folder.  Large parts go to several tasks, small ones share a task.
+        Returns the new folder.  Large parts go to several tasks, small ones share a task; rows that
+        are ``dealt`` over the tasks like this already are not shuffled again.
         """
         path = f"{self.folder}/data/{uuid.uuid4().hex}"
-        dealt = rows.withColumn("_part", F.col(part)).hint("rebalance", F.col("_part"))
-        dealt.sortWithinPartitions("_part", order).write.partitionBy("_part").parquet(path)
+        rows = rows.withColumn("_part", F.col(part))
+        if not dealt:
+            rows = rows.hint("rebalance", F.col("_part"))
+        rows.sortWithinPartitions("_part", order).write.partitionBy("_part").parquet(path)
         return path
 
     def replace(self, parts: dict[str, str], **notes) -> None:
